@@ -1,45 +1,50 @@
 """Local ``hhmm`` clocks and UTC instants. Nothing here depends on the session's time zone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
 
-DST_RULES = ("midnight", "wall_clock")
+# Spark looks a constant zone up once, but a zone from a column again for every row, which costs
+# more than all the rest of a conversion. So the zones of most flights are handled as constants.
+_BUSY_ZONES = ("America/New_York", "America/Chicago", "America/Los_Angeles", "America/Denver")
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 _UTC_TEXT = rf"\A{_DATE}( {_TIME}|T{_TIME}\.\d{{6}}Z)\z"
 
 
-def is_clock(clock: Column) -> Column:
-    """Whether the text is three or four ASCII digits and nothing else."""
-    return clock.rlike(r"\A[0-9]{3,4}\z")
+def is_malformed(clock: Column) -> Column:
+    """Whether a clock is given, but as anything other than three or four ASCII digits."""
+    return ~clock.rlike(r"\A(?:[0-9]{3,4}+)?+\z")
 
 
 def hhmm_minutes(clock: Column) -> Column:
-    """Minutes after midnight: the first two characters are hours and the rest minutes.
+    """Minutes after midnight: the first two digits are hours and the rest minutes.
 
     There is no range check and no padding, so ``2400`` is the next midnight and ``930`` is 93
-    hours. Text that cannot be read this way gives null.
+    hours. An empty clock gives null. A malformed one never raises, but its value means nothing.
     """
-    hours = F.substring(clock, 1, 2).try_cast("int")
-    minutes = F.substr(clock, F.lit(3)).try_cast("smallint")
-    return F.when(F.length(clock) > 2, hours * 60 + minutes)
-
-
-def plus_seconds(instant: Column, seconds: Column | int) -> Column:
-    """The instant that lies the given elapsed time later."""
-    return F.timestamp_micros(F.unix_micros(instant) + F.lit(seconds).cast("bigint") * 1_000_000)
+    digits = F.when(clock != "", clock.try_cast("smallint"))
+    base = F.when(F.octet_length(clock) == 3, 10).otherwise(100)
+    return F.call_function("div", digits, base) * 60 + digits % base
 
 
 def _epoch_seconds(date: Column) -> Column:
     return F.unix_date(date).cast("bigint") * DAY_SECONDS
 
 
+def _instant_of(local_seconds: Column, zone: Column) -> Column:
+    reading = F.timestamp_seconds(local_seconds)
+    shortcuts = [F.when(zone == name, F.to_utc_timestamp(reading, name)) for name in _BUSY_ZONES]
+    return F.coalesce(*shortcuts, F.to_utc_timestamp(reading, zone))
+
+
 def local_midnight(date: Column, zone: Column) -> Column:
     """The instant at which the day starts in the zone."""
-    return F.to_utc_timestamp(F.timestamp_seconds(_epoch_seconds(date)), zone)
+    return _instant_of(_epoch_seconds(date), zone)
 
 
 def local_to_utc(date: Column, clock: Column, zone: Column, dst: str = "midnight") -> Column:
@@ -49,12 +54,34 @@ def local_to_utc(date: Column, clock: Column, zone: Column, dst: str = "midnight
     hour off after a daylight-saving change. The ``wall_clock`` rule takes the offset in force at
     the reading; a skipped or repeated local time takes the offset before the change.
     """
-    if dst not in DST_RULES:
-        raise ValueError(f"dst must be one of {DST_RULES}, not {dst!r}")
-    seconds = hhmm_minutes(clock) * 60
+    return clocks_to_utc(date, [clock], zone, dst)[0]
+
+
+def clocks_to_utc(date: Column, clocks: Sequence[Column], zone: Column, dst: str) -> list[Column]:
+    """:func:`local_to_utc` for several clocks of the same day and zone."""
+    elapsed = [hhmm_minutes(clock) * 60 for clock in clocks]
     if dst == "midnight":
-        return F.timestamp_seconds(F.unix_seconds(local_midnight(date, zone)) + seconds)
-    return F.to_utc_timestamp(F.timestamp_seconds(_epoch_seconds(date) + seconds), zone)
+        start = F.unix_seconds(local_midnight(date, zone))
+        return [F.timestamp_seconds(start + seconds) for seconds in elapsed]
+    if dst == "wall_clock":
+        start = _epoch_seconds(date)
+        return [_instant_of(start + seconds, zone) for seconds in elapsed]
+    raise ValueError(f"dst must be 'midnight' or 'wall_clock', not {dst!r}")
+
+
+def nearest_showing(clock: Column, zone: Column, expected: Column) -> Column:
+    """The instant within twelve hours of an expected one at which the local clock shows this."""
+    local = F.unix_seconds(F.from_utc_timestamp(expected, zone))
+    half_day = DAY_SECONDS // 2
+    gap = F.pmod(hhmm_minutes(clock) * 60 - local + half_day, F.lit(DAY_SECONDS)) - half_day
+    return F.timestamp_seconds(F.unix_seconds(expected) + gap)
+
+
+def next_showing(clock: Column, zone: Column, start: Column) -> Column:
+    """The first instant from the start on at which the local clock shows this."""
+    local = F.unix_seconds(F.from_utc_timestamp(start, zone))
+    wait = F.pmod(hhmm_minutes(clock) * 60 - local, F.lit(DAY_SECONDS))
+    return F.to_utc_timestamp(F.timestamp_seconds(local + wait), zone)
 
 
 def utc_offset_seconds(date: Column, zone: Column) -> Column:
@@ -64,7 +91,8 @@ def utc_offset_seconds(date: Column, zone: Column) -> Column:
 
 def roll_overnight(instant: Column, anchor: Column) -> Column:
     """Move an instant 24 hours later, once, if it lies strictly before the anchor."""
-    return F.when(instant < anchor, plus_seconds(instant, DAY_SECONDS)).otherwise(instant)
+    next_day = F.timestamp_micros(F.unix_micros(instant) + DAY_SECONDS * 1_000_000)
+    return F.when(instant < anchor, next_day).otherwise(instant)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -94,7 +94,7 @@ def ingest_monthly_archives(
     """
     wanted = None if months is None else sorted({parse_month(*month) for month in months})
     if isinstance(archives, str):
-        archives = read_archive_files(spark.read, archives, wanted)
+        archives = read_archive_files(spark, archives, wanted)
     if wanted is not None:
         serial = F.col("year") * 100 + F.col("month")
         in_months = serial.isin([year * 100 + month for year, month in wanted])
@@ -129,7 +129,7 @@ def extract_members(spark: SparkSession, archives: Archives, output: str) -> Dat
     Unreadable archives are quarantined.
     """
     if isinstance(archives, str):
-        archives = read_archive_files(spark.read, archives)
+        archives = read_archive_files(spark, archives)
     parts = accepted(write_checked(read_members(archives), f"{output}/members"))
     return parts.where("part = 0").select("archive_id", "member_name", "size_bytes", "md5")
 

@@ -13,6 +13,9 @@ from blocktime.operators.evaluation import PROBABILITY_CLIP
 # Adam's decay rates for its two moving averages, and its guard against division by zero.
 _MOMENTUM_DECAY, _VARIANCE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
+# Rows per forward pass, few enough for their activations to stay in the processor's cache.
+_TILE_ROWS = 1024
+
 
 def _row_by_row(inputs: np.ndarray, kernel: np.ndarray) -> np.ndarray:
     """A matrix product whose last bit, unlike that of BLAS, does not depend on the batch."""
@@ -34,16 +37,23 @@ def _forward(
         return inputs, 1 / (1 + np.exp(-(multiply(inputs[-1], kernel) + bias)[:, 0]))
 
 
-def predict(model: Model, slots: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """The on-time probabilities. Equal rows get equal values, however they are batched."""
-    return _forward(model, slots, numbers, _row_by_row)[1]
+def predict(
+    model: Model, slots: np.ndarray, numbers: np.ndarray, repeatable: bool = True
+) -> np.ndarray:
+    """The on-time probabilities. If ``repeatable``, equal rows agree to the last bit."""
+    multiply = _row_by_row if repeatable else np.matmul
+    probability = np.empty(len(numbers))
+    for start in range(0, len(numbers), _TILE_ROWS):
+        tile = slice(start, start + _TILE_ROWS)
+        _, probability[tile] = _forward(model, slots[tile], numbers[tile], multiply)
+    return probability
 
 
 def error_sums(
     model: Model, slots: np.ndarray, numbers: np.ndarray, labels: np.ndarray
 ) -> np.ndarray:
     """The summed cross-entropy, right answers and squared error of the rows."""
-    _, probability = _forward(model, slots, numbers)
+    probability = predict(model, slots, numbers, repeatable=False)
     clipped = probability.clip(PROBABILITY_CLIP, 1 - PROBABILITY_CLIP)
     return np.array(
         [

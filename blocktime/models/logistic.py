@@ -75,7 +75,12 @@ class _NewtonSearch:
         step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale, 1e-12)[0] / scale
         self.best, self.loss = self.trial, float(loss)
         self.trial = self.best - step
-        self.converged = bool(gradient @ step / 2 < TOLERANCE)
+        gain = float(gradient @ step / 2)
+        self.converged = gain < TOLERANCE
+        # A tiny last step doubles the correct digits, and its effect is known without a pass.
+        # Steps stay large where the labels can be separated.
+        if self.converged and np.abs(step * scale).sum() < 0.01 * np.abs(self.best * scale).sum():
+            self.best, self.loss = self.trial, self.loss - gain
 
 
 def _count_cells(labelled: DataFrame, group: Column, features: Sequence[str]) -> DataFrame:
@@ -98,19 +103,25 @@ def _with_score(cells: DataFrame, coefficients: dict[int, Sequence[float]]) -> D
     )
 
 
-def _newton_sums(size: int) -> Column:
-    """The aggregate that :meth:`_NewtonSearch.advance` takes, safe for scores of any size."""
+def _newton_sums(scored: DataFrame, size: int) -> DataFrame:
+    """Per group, what :meth:`_NewtonSearch.advance` takes. No score is large enough to overflow."""
     inputs = ["1", *(f"x{i}" for i in range(1, size))]
-    small = "exp(-abs(score))"
-    loss = f"rows * (greatest(score, 0) + log1p({small})) - ontime_rows * score"
-    residual = f"(rows * if(score < 0, {small}, 1) / (1 + {small}) - ontime_rows)"
-    curvature = f"(rows * {small} / ((1 + {small}) * (1 + {small})))"
     terms = [
-        loss,
-        *(f"{residual} * {x}" for x in inputs),
-        *(f"{curvature} * {x} * {y}" for x, y in combinations_with_replacement(inputs, 2)),
+        "loss",
+        *(f"residual * {x}" for x in inputs),
+        *(f"curvature * {x} * {y}" for x, y in combinations_with_replacement(inputs, 2)),
     ]
-    return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
+    return (
+        scored.selectExpr("*", "1 / (1 + exp(-abs(score))) AS likelier")
+        .selectExpr(
+            "*",
+            "rows * (greatest(score, 0) - ln(likelier)) - ontime_rows * score AS loss",
+            "rows * if(score < 0, 1 - likelier, likelier) - ontime_rows AS residual",
+            "rows * likelier * (1 - likelier) AS curvature",
+        )
+        .groupBy("group")
+        .agg(F.expr(f"array({', '.join(f'sum({term})' for term in terms)}) AS sums"))
+    )
 
 
 def _group_sizes(cells: DataFrame) -> dict[int, tuple[int, int]]:
@@ -130,13 +141,12 @@ def _solve(
 ) -> dict[int, LogisticFit]:
     size = len(features) + 1
     searches = {group: _NewtonSearch(*counts, size, start) for group, counts in sizes.items()}
-    sums = _newton_sums(size)
     for _ in range(max_iterations):
         trials = {group: s.trial.tolist() for group, s in searches.items() if not s.converged}
         if not trials:
             break
-        for group, totals in _with_score(cells, trials).groupBy("group").agg(sums).collect():
-            searches[group].advance(totals)
+        for group, sums in _newton_sums(_with_score(cells, trials), size).collect():
+            searches[group].advance(sums)
     if unfinished := [group for group, search in searches.items() if not search.converged]:
         log.warning("groups %s did not converge in %d iterations", unfinished, max_iterations)
     return {

@@ -70,6 +70,10 @@ class Model:
         first = np.vstack([embedded, numeric * scale[:, None]]), bias + centre @ numeric
         return replace(self, layers=(first, *later))
 
+    def for_raw_numbers(self, centre: np.ndarray, scale: np.ndarray) -> "Model":
+        """The inverse of :meth:`for_scaled_numbers`."""
+        return self.for_scaled_numbers(-centre / scale, 1 / scale)
+
     def coefficients(self) -> list[float]:
         """The intercept of a logistic model, followed by the weight of each number."""
         if self.categories or len(self.layers) > 1:

@@ -14,7 +14,6 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +35,7 @@ LEARNING_RATES = {"simple": 0.05, "deep": 0.005}
 # No task adds up the results of more shards than this.
 _FAN_IN = 64
 
-# Rows per forward pass when a shard is measured, so that its activations stay in cache.
-_MEASURE_ROWS = 2048
-
+_PACKED_SHARD = "shard int, slots binary, numbers binary, labels binary"
 _SHARD_SUMS = "shard int, sums binary"
 
 
@@ -47,8 +44,9 @@ class Schedule:
     """How long and how fast to train.
 
     ``learning_rate``, by default that of the model's kind, applies in epoch 1 and shrinks by
-    ``decay`` each epoch. ``max_steps`` cuts every shard's epoch short. A ``patience`` of None turns
-    early stopping off.
+    ``decay`` each epoch. A shard that ``steps`` batches of ``batch_size`` would not cover takes
+    larger batches, unless ``cover_all_rows`` is off. A ``patience`` of None turns early stopping
+    off.
     """
 
     last_epoch: int = 10
@@ -56,17 +54,23 @@ class Schedule:
     batch_size: int = BATCH_SIZE
     learning_rate: float | None = None
     decay: float = 0.8
-    max_steps: int | None = None
+    steps: int = 256
+    cover_all_rows: bool = True
     seed: int = 42
 
-    def rate(self, kind: str, epoch: int, steps: int) -> float:
-        """The step size. Long epochs take smaller steps, which keeps the shards close together."""
-        first = self.learning_rate or LEARNING_RATES[kind]
-        return first * self.decay ** (epoch - 1) / math.sqrt(max(1, steps / 128))
+    def rate(self, kind: str, epoch: int) -> float:
+        """The step size in an epoch."""
+        return (self.learning_rate or LEARNING_RATES[kind]) * self.decay ** (epoch - 1)
+
+    def batches(self, epoch: int, shard: int, rows: int) -> list[np.ndarray]:
+        """The positions of a shard's rows in each batch of an epoch."""
+        size = max(self.batch_size, math.ceil(rows / self.steps) if self.cover_all_rows else 0)
+        order = np.random.default_rng([self.seed, epoch, shard]).permutation(rows)
+        return np.split(order, range(size, rows, size))[: self.steps]
 
 
 # A smoke run that shows in seconds whether the files and the cluster are set up right.
-DEVELOPMENT = Schedule(last_epoch=2, max_steps=3)
+DEVELOPMENT = Schedule(last_epoch=2, steps=3, cover_all_rows=False)
 
 
 @dataclass(frozen=True)
@@ -75,7 +79,7 @@ class Sharding:
 
     min_rows: int = 8192
     max_rows: int = 500_000
-    spread: int = 64
+    spread: int = 16
 
     def count(self, rows: int) -> int:
         """The number of shards for this many rows."""
@@ -84,9 +88,9 @@ class Sharding:
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Encoded rows in shards. Those from number ``train_shards`` on hold the validation rows."""
+    """One packed row per shard. Those from number ``train_shards`` on hold validation rows."""
 
-    rows: DataFrame
+    packed: DataFrame
     train_rows: int
     val_rows: int
     train_shards: int
@@ -152,8 +156,39 @@ def training_set(
         *(category.slot().alias(category.slot_name) for category in FLIGHT_CATEGORIES),
         *NUMERIC_FEATURES,
     ).repartitionById(tasks, "shard")
-    with cached(encoded.sortWithinPartitions("shard")) as sharded:
-        yield TrainingSet(sharded, train_rows, val_rows, train_shards, shards, centre, scale)
+
+    def pack(rows: pa.Table) -> pa.Table:
+        return _pack(rows, centre, scale)
+
+    with cached(encoded.groupBy("shard").applyInArrow(pack, _PACKED_SHARD)) as packed:
+        yield TrainingSet(packed, train_rows, val_rows, train_shards, shards, centre, scale)
+
+
+def _pack(rows: pa.Table, centre: np.ndarray, scale: np.ndarray) -> pa.Table:
+    """A shard as three arrays in key order, which later epochs take without any row conversion."""
+    rows = rows.sort_by("key")
+    slots = np.column_stack([rows[category.slot_name].to_numpy() for category in FLIGHT_CATEGORIES])
+    numbers = np.column_stack([rows[name].to_numpy() for name in NUMERIC_FEATURES])
+    return pa.table(
+        {
+            "shard": rows["shard"][:1],
+            "slots": [slots.astype(np.int32).tobytes()],
+            "numbers": [((numbers - centre) / scale).tobytes()],
+            "labels": [rows["ontime"].to_numpy().astype(np.int8).tobytes()],
+        }
+    )
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The number of each packed shard, with its slots, scaled numbers and labels."""
+    for batch in batches:
+        for shard, slots, numbers, labels in zip(*batch.columns):
+            size = labels.as_buffer().size
+            yield shard.as_py(), [
+                np.frombuffer(slots.as_py(), np.int32).reshape(size, -1),
+                np.frombuffer(numbers.as_py(), np.float64).reshape(size, -1),
+                np.frombuffer(labels.as_py(), np.int8),
+            ]
 
 
 def should_stop(val_losses: Sequence[float | None], patience: int | None) -> bool:
@@ -161,7 +196,7 @@ def should_stop(val_losses: Sequence[float | None], patience: int | None) -> boo
     lowest, waited = math.inf, 0
     for loss in val_losses:
         if loss is not None:
-            lowest, waited = (loss, 0) if loss < lowest else (lowest, waited + 1)
+            lowest, waited = (loss, 0) if -math.inf < loss < lowest else (lowest, waited + 1)
     return patience is not None and waited >= patience
 
 
@@ -191,10 +226,10 @@ def train_epochs(
 
 def fit_network(data: TrainingSet, kind: str, schedule: Schedule = Schedule()) -> TrainingState:
     """Train a ``simple`` or ``deep`` network from fresh weights, and return its final state."""
-    state = TrainingState.starting_from(untrained_network(kind, schedule.seed))
-    for state in train_epochs(data, state, schedule):
-        pass
-    return state
+    # Random weights suit scaled numbers, but a state always holds the model for raw ones.
+    fresh = untrained_network(kind, schedule.seed).for_raw_numbers(data.centre, data.scale)
+    *_, final = train_epochs(data, TrainingState.starting_from(fresh), schedule)
+    return final
 
 
 def _run_pass(
@@ -204,32 +239,22 @@ def _run_pass(
     centre, scale, train_shards = data.centre, data.scale, data.train_shards
     model = state.model.for_scaled_numbers(centre, scale)
     epoch, moments, steps = state.epoch + 1, state.moments, state.steps
-    rate = schedule.rate(model.kind, epoch, data.train_rows // (train_shards * schedule.batch_size))
-
-    def visit(table: pa.Table) -> pa.Table:
-        shard, size = table["shard"][0].as_py(), table.num_rows
-        slots = np.column_stack([table[c.slot_name].to_numpy() for c in model.categories])
-        numbers = np.column_stack([table[name].to_numpy() for name in model.numbers])
-        columns = slots, (numbers - centre) / scale, table["ontime"].to_numpy()
-
-        def batches(order: np.ndarray, rows: int) -> Iterator[list[np.ndarray]]:
-            for start in range(0, size, rows):
-                yield [column[order[start : start + rows]] for column in columns]
-
-        by_key = np.argsort(table["key"].to_numpy(), kind="stable")
-        errors = np.zeros((2, 3))
-        errors[int(shard >= train_shards)] = sum(
-            backprop.error_sums(model, *batch) for batch in batches(by_key, _MEASURE_ROWS)
-        )
-        learned = np.zeros(1 + 3 * moments.shape[1])
-        if learn and shard < train_shards:
-            order = np.random.default_rng([schedule.seed, epoch, shard]).permutation(by_key)
-            taken = islice(batches(order, schedule.batch_size), schedule.max_steps)
-            own, own_moments, own_steps = backprop.adam_steps(model, moments, steps, taken, rate)
-            learned = size * np.concatenate([[own_steps], own.parameters(), *own_moments])
-        return _sums_table(shard, np.concatenate([*errors, learned]))
-
-    results = data.rows.groupBy("shard").applyInArrow(visit, _SHARD_SUMS)
+    rate = schedule.rate(model.kind, epoch)
+
+    def visit(shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, columns in _unpack(shards):
+            size = len(columns[0])
+            errors = np.zeros((2, 3))
+            errors[int(shard >= train_shards)] = backprop.error_sums(model, *columns)
+            learned = np.zeros(1 + 3 * moments.shape[1])
+            if learn and shard < train_shards:
+                picks = schedule.batches(epoch, shard, size)
+                batches = ([column[pick] for column in columns] for pick in picks)
+                own, own_moments, taken = backprop.adam_steps(model, moments, steps, batches, rate)
+                learned = size * np.concatenate([[taken], own.parameters(), *own_moments])
+            yield from _sums_table(shard, np.concatenate([*errors, learned])).to_batches()
+
+    results = data.packed.mapInArrow(visit, _SHARD_SUMS)
     train_errors, val_errors, learned = np.split(_add_shards(results, data.shards), [3, 6])
     metrics = {
         "epoch": state.epoch,
@@ -242,7 +267,7 @@ def _run_pass(
         return metrics, state
     mean = learned / data.train_rows
     weights, *mean_moments = mean[1:].reshape(3, -1)
-    averaged = model.with_parameters(weights).for_scaled_numbers(-centre / scale, 1 / scale)
+    averaged = model.with_parameters(weights).for_raw_numbers(centre, scale)
     return metrics, TrainingState(averaged, epoch, np.array(mean_moments), int(mean[0]))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.domain import CANCEL_THRESHOLD
+from blocktime.operators.frames import broadcast_if_small
 from blocktime.operators.ordering import closest_per_group, cut_by_range, running
 from blocktime.operators.populations import training_flights
 from blocktime.operators.quantiles import (
@@ -168,6 +169,27 @@ def apply_decision_table(flights: DataFrame, table: DataFrame) -> DataFrame:
     return banded.withColumn("cancel_meeting", F.col("dep_delay") > F.col("delay_thresh"))
 
 
+def apply_decision_tables(flights: DataFrame, tables: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Like :func:`apply_decision_table`, with a fitted table for each group of ``by``.
+
+    A flight meets only the five bands at most of its own group.
+    """
+    bands = broadcast_if_small(
+        tables.select(*by, "dist_thresh", "dist_upper", "delay_thresh").withColumnsRenamed(
+            {name: f"table_{name}" for name in by}
+        )
+    )
+    fits = [
+        *(F.col(name) == F.col(f"table_{name}") for name in by),
+        F.expr("distance >= dist_thresh AND (dist_upper IS NULL OR distance < dist_upper)"),
+    ]
+    return (
+        flights.join(bands, fits, "left")
+        .select(*flights.columns, "dist_thresh", "delay_thresh")
+        .withColumn("cancel_meeting", F.col("dep_delay") > F.col("delay_thresh"))
+    )
+
+
 def _checked_bands(table: DataFrame) -> list[tuple[float, float, float]]:
     rows = table.select("dist_thresh", "dist_upper", "delay_thresh").take(MAX_BANDS + 1)
     if len(rows) > MAX_BANDS:

@@ -94,7 +94,8 @@ def probability_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def calibration_bins(scored: DataFrame, bins: int = 10) -> DataFrame:
     """The mean probability and the observed on-time rate in each non-empty probability bin."""
     position = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
-    return scored.groupBy(position.alias("bin")).agg(
+    with_probability = scored.where("probability IS NOT NULL")
+    return with_probability.groupBy(position.alias("bin")).agg(
         F.count("*").alias("flights"),
         F.avg("probability").alias("mean_probability"),
         F.avg("ontime").alias("frac_ontime"),

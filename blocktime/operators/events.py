@@ -10,6 +10,7 @@ from blocktime.functions.categories import index_vocabulary
 from blocktime.functions.json_values import json_payload
 from blocktime.functions.literals import array_literal
 from blocktime.operators.flight_times import check_flights, convert_clocks
+from blocktime.operators.frames import split_generated_code
 
 
 def event_stage(event_type: Column) -> Column:
@@ -55,5 +56,6 @@ def events_with_rejects(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """
     reported = [name for name in flights.columns if name != REJECT_REASON]
     rejection = F.when(F.col(REJECT_REASON).isNotNull(), json_payload([*reported, REJECT_REASON]))
-    checked = check_flights(flights, airports).withColumn("rejection", rejection)
+    checked = check_flights(split_generated_code(flights), airports)
+    checked = split_generated_code(checked.withColumn("rejection", rejection))
     return mask_future_fields(expand_events(convert_clocks(checked)))

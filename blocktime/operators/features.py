@@ -38,17 +38,17 @@ def one_hot(
     slots, values, offset = [], [], 0
     for category in categories:
         slot = F.col(category.slot_name)
-        slots.append(F.when(slot != NO_SLOT, slot + offset))
-        values.append(F.when(slot != NO_SLOT, 1.0))
+        slots.append(slot + offset)
+        values.append((slot != NO_SLOT).cast("double"))
         offset += category.size
     for position, name in enumerate(numbers, start=offset):
-        number = F.col(name)
-        slots.append(F.when(number != 0, position))
-        values.append(F.when(number != 0, number))
+        slots.append(F.lit(position))
+        values.append(F.col(name))
+    used = [F.when(value == 0, NO_SLOT).otherwise(slot) for slot, value in zip(slots, values)]
     return encode_categories(rows, categories).withColumns(
         {
-            "slots": F.array_compact(F.array(*slots)),
-            "slot_values": F.array_compact(F.array(*values)),
+            "slots": F.array_remove(F.array(*used), NO_SLOT),
+            "slot_values": F.array_remove(F.array(*values), 0.0),
         }
     )
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from blocktime.domain import EVENT_TYPES, REJECT_REASON
 from blocktime.functions.clocks import parse_timestamp_text, timestamp_text
 from blocktime.functions.json_values import json_integer, json_number, json_string
+from blocktime.functions.literals import array_literal
+from blocktime.operators.events import event_stage
 from blocktime.operators.json_objects import extract_fields
 
 PAYLOAD_FIELDS = {
@@ -66,3 +68,36 @@ def pack_envelopes(
         F.create_map(F.lit(PUBLISH_TIME_ATTRIBUTE), published).alias("attributes"),
         REJECT_REASON,
     )
+
+
+def lost_events(feed: DataFrame) -> DataFrame:
+    """One row per flight and ``missing_type`` that comes before the furthest event it sent.
+
+    ``seen_type`` is that furthest event and ``noticed_at`` the time it first came in, from which
+    on a resend can be asked for.
+    """
+    stage, types = F.col("stage"), array_literal(EVENT_TYPES, "string")
+    flights = (
+        decode_payloads(feed.where(F.col("event_type").isin(*EVENT_TYPES)), ["flight_id"])
+        .where("flight_id IS NOT NULL")
+        .groupBy("flight_id")
+        .agg(
+            F.max(event_stage(F.col("event_type"))).alias("furthest"),
+            F.array(
+                *(
+                    F.min(F.when(F.col("event_type") == name, F.col("received_at")))
+                    for name in EVENT_TYPES
+                )
+            ).alias("first_received"),
+        )
+    )
+    return (
+        flights.select("*", F.posexplode(types).alias("stage", "missing_type"))
+        .where((stage < F.col("furthest")) & F.get("first_received", stage).isNull())
+        .select(
+            "flight_id",
+            "missing_type",
+            F.get(types, "furthest").alias("seen_type"),
+            F.get("first_received", "furthest").alias("noticed_at"),
+        )
+    )

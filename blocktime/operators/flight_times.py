@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from blocktime.domain import CLOCKS, CLOCKS_BY_SIDE, REJECT_REASON
 from blocktime.functions.clocks import (
-    is_clock,
+    clocks_to_utc,
+    is_malformed,
     local_to_utc,
+    nearest_showing,
+    next_showing,
     roll_overnight,
     seconds_between,
     utc_offset_seconds,
 )
 from blocktime.operators.airports import ZONE_COLUMNS, attach_airport_zones
-from blocktime.operators.frames import with_column_once
+from blocktime.operators.frames import split_generated_code, with_column_once
 
 # The times that move to the next day when they read earlier than the departure.
 _AFTER_DEPARTURE = ("wheels_off", "wheels_on", "crs_arr_time", "arr_time")
@@ -39,15 +42,11 @@ def _reject_reason() -> Column:
     unknown, unlocated, convertible, malformed = [], [], [], []
     for side, names in CLOCKS_BY_SIDE.items():
         status = F.col(f"{side}_status")
-        clocks = [F.col(name) for name in names]
-        present = [clock != "" for clock in clocks]
-        has_clock, has_zone = _any(present), status == "ok"
+        has_clock, has_zone = F.greatest(*names) != "", status == "ok"
         unknown.append(status == "unknown")
         unlocated.append((status == "invalid") & has_clock)
         convertible.append(has_zone & has_clock)
-        malformed.append(
-            has_zone & _any(given & ~is_clock(clock) for given, clock in zip(present, clocks))
-        )
+        malformed.append(has_zone & _any(is_malformed(F.col(name)) for name in names))
     return (
         F.when(_any(unknown), "unknown_airport")
         .when(_any(unlocated), "invalid_zone")
@@ -76,22 +75,12 @@ def reject_bad_flights(flights: DataFrame, airports: DataFrame) -> tuple[DataFra
     return checked.where(kept).drop(REJECT_REASON), checked.where(~kept).drop(*ZONE_COLUMNS)
 
 
-def _with_utc_times(zoned: DataFrame, dst: str, prefix: str = "") -> DataFrame:
-    day = F.col("fl_date")
-    converted = zoned.withColumns(
-        {
-            prefix + name: local_to_utc(day, F.col(name), F.col(f"{side}_tz"), dst)
-            for side, names in CLOCKS_BY_SIDE.items()
-            for name in names
-        }
-    )
-    departure = F.col(prefix + "dep_time")
-    return converted.withColumns(
-        {
-            prefix + name: roll_overnight(F.col(prefix + name), departure)
-            for name in _AFTER_DEPARTURE
-        }
-    )
+def _utc_times(dst: str) -> dict[str, Column]:
+    times = {}
+    for side, names in CLOCKS_BY_SIDE.items():
+        clocks = [F.col(name) for name in names]
+        times.update(zip(names, clocks_to_utc(F.col("fl_date"), clocks, F.col(f"{side}_tz"), dst)))
+    return times | {name: roll_overnight(times[name], times["dep_time"]) for name in _AFTER_DEPARTURE}
 
 
 def convert_clocks(zoned: DataFrame, dst: str = "midnight") -> DataFrame:
@@ -100,13 +89,12 @@ def convert_clocks(zoned: DataFrame, dst: str = "midnight") -> DataFrame:
     Times that read earlier than the actual departure move to the next day. The departure itself
     always stays on ``fl_date``; :func:`audit_utc_times` finds the flights that this misdates.
     """
-    offsets = {
-        name: F.when(
-            F.col(needed).isNotNull(), utc_offset_seconds(F.col("fl_date"), F.col(f"{side}_tz"))
-        ).otherwise(0.0)
-        for name, (side, needed) in _OFFSETS.items()
-    }
-    return _with_utc_times(zoned, dst).withColumns(offsets).drop(*ZONE_COLUMNS)
+    offsets = {}
+    for name, (side, needed) in _OFFSETS.items():
+        offset = utc_offset_seconds(F.col("fl_date"), F.col(f"{side}_tz"))
+        offsets[name] = F.coalesce(F.when(F.col(needed) != "", offset), F.lit(0.0))
+    # In one projection, the times and offsets of a side share a single lookup of its midnight.
+    return zoned.withColumns(_utc_times(dst) | offsets).drop(*ZONE_COLUMNS)
 
 
 def normalize_flight_times(
@@ -120,9 +108,9 @@ def normalize_flight_times(
 def compare_dst_rules(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Kept flights with wall-clock UTC times, and whether the midnight rule ``differs``."""
     kept, _ = reject_bad_flights(flights, airports)
-    both = _with_utc_times(_with_utc_times(kept, "midnight", "midnight_"), "wall_clock")
-    differs = _any(~F.col(name).eqNullSafe(F.col(f"midnight_{name}")) for name in CLOCKS)
-    return both.select(*flights.columns, differs.alias("differs"))
+    by_wall_clock, by_midnight = _utc_times("wall_clock"), _utc_times("midnight")
+    differs = _any(~by_wall_clock[name].eqNullSafe(by_midnight[name]) for name in CLOCKS)
+    return kept.withColumns({**by_wall_clock, "differs": differs}).drop(*ZONE_COLUMNS)
 
 
 def audit_utc_times(normalized: DataFrame, tolerance: float = 1.0) -> DataFrame:
@@ -140,3 +128,37 @@ def audit_utc_times(normalized: DataFrame, tolerance: float = 1.0) -> DataFrame:
         .select(*normalized.columns, "_gaps.*")
         .where(F.greatest(F.abs("dep_gap"), F.abs("arr_gap")) >= tolerance)
     )
+
+
+def date_times_by_delays(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """The kept flights in UTC, with each clock placed on the day that the reported delays imply.
+
+    Only the scheduled departure is tied to ``fl_date``. The scheduled arrival is the next time its
+    clock shows, and each actual time is the one nearest to its schedule plus delay and taxi time.
+    Unlike :func:`convert_clocks`, this is right for departures that slip past midnight, flights
+    across the date line and daylight-saving nights.
+    """
+
+    def near(name: str, side: str, anchor: str, minutes: Column) -> dict[str, Column]:
+        expected = F.timestamp_seconds(F.unix_seconds(anchor) + (minutes * 60).try_cast("int"))
+        return {name: nearest_showing(F.col(name), F.col(f"{side}_tz"), expected)}
+
+    def known(*names: str) -> Column:
+        return F.coalesce(*names, F.lit(0))
+
+    kept, _ = reject_bad_flights(flights, airports)
+    departs, arrives = F.col("crs_dep_time"), F.col("crs_arr_time")
+    departure = local_to_utc(F.col("fl_date"), departs, F.col("origin_tz"), "wall_clock")
+    scheduled = (
+        split_generated_code(kept)
+        .withColumn("crs_dep_time", departure)
+        .withColumn("crs_arr_time", next_showing(arrives, F.col("dest_tz"), departs))
+    )
+    late_out, late_in = known("dep_delay"), known("arr_delay", "dep_delay")
+    actual = (
+        near("dep_time", "origin", "crs_dep_time", late_out)
+        | near("wheels_off", "origin", "crs_dep_time", late_out + known("taxi_out"))
+        | near("wheels_on", "dest", "crs_arr_time", late_in - known("taxi_in"))
+        | near("arr_time", "dest", "crs_arr_time", late_in)
+    )
+    return split_generated_code(scheduled).withColumns(actual).drop(*ZONE_COLUMNS)

@@ -44,6 +44,15 @@ def with_column_once(rows: DataFrame, name: str, expensive: Column) -> DataFrame
     return rows.withColumn(name, F.explode(F.array(expensive)))
 
 
+def split_generated_code(rows: DataFrame) -> DataFrame:
+    """Make Spark continue in a new generated method here. It also ends column pruning.
+
+    Spark fuses consecutive projections into one method, and the JVM only interprets a method of
+    over 8,000 bytes, at a third of the speed. A generator that takes every column starts a new one.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of costly work per row.
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.functions.json_values import STRING_MARK, mark_strings
 from blocktime.operators.frames import with_column_once
 
 _STRICT = {
@@ -15,31 +16,33 @@ _STRICT = {
 
 
 def parse_objects(rows: DataFrame, text: str, names: Iterable[str]) -> DataFrame:
-    """Add ``document``: a struct with a variant for the upper-case key of each name.
+    """Add ``readable``, and for each name the untyped value under its upper-case key.
 
-    It is null unless the text is exactly one well-formed JSON object. Variants keep the JSON type
-    of each value, so one value of the wrong type cannot spoil the rest of its row.
+    Text is readable if it is exactly one well-formed JSON object. A value is null if it is absent
+    or ``null``, and is otherwise for the readers in :mod:`~blocktime.functions.json_values`.
     """
-    keys = ", ".join(f"`{name.upper()}`: variant" for name in names)
+    keys = {name: f"`{STRING_MARK}{name.upper()}`" for name in names}
     # Spark stops reading after the first value. Inside an envelope, whatever follows that value
     # either breaks the parse, becomes a second item or keeps the closing key from being reached.
-    envelope = F.concat(F.lit('{"items": ['), text, F.lit('], "closed": true}'))
-    schema = f"items array<struct<{keys}>>, closed boolean, fault string"
-    document = F.expr(
-        "CASE WHEN document.closed AND document.fault IS NULL AND size(document.items) = 1"
-        " THEN document.items[0] END"
+    envelope = F.concat(F.lit('{"items": ['), mark_strings(F.col(text)), F.lit('], "closed": true}'))
+    item = ", ".join(f"{key}: string" for key in keys.values())
+    schema = f"items array<struct<{item}>>, closed boolean, fault string"
+    is_whole = "_parsed.closed AND _parsed.fault IS NULL AND size(_parsed.items) = 1"
+    return (
+        with_column_once(rows, "_parsed", F.from_json(envelope, schema, _STRICT))
+        .withColumn("_object", F.expr(f"CASE WHEN {is_whole} THEN _parsed.items[0] END"))
+        .selectExpr(
+            "*",
+            "_object IS NOT NULL AS readable",
+            *(f"_object.{key} AS `{name}`" for name, key in keys.items()),
+        )
+        .drop("_parsed", "_object")
     )
-    parsed = with_column_once(rows, "document", F.from_json(envelope, schema, _STRICT))
-    return parsed.withColumn("document", document)
 
 
 def extract_fields(
     rows: DataFrame, text: str, readers: Mapping[str, Callable[[Column], Column]]
 ) -> DataFrame:
-    """Add ``readable``, and one column per reader from the key with its upper-case name."""
-    fields = {name: read(F.col(f"document.{name.upper()}")) for name, read in readers.items()}
-    return (
-        parse_objects(rows, text, readers)
-        .withColumns({"readable": F.col("document").isNotNull(), **fields})
-        .drop("document")
-    )
+    """Add ``readable``, and one typed column per reader. A bad value spoils no other column."""
+    typed = {name: read(F.col(name)) for name, read in readers.items()}
+    return parse_objects(rows, text, readers).withColumns(typed)

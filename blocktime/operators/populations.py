@@ -118,3 +118,20 @@ def count_ontime_by_split(flights: DataFrame, traindays: DataFrame) -> DataFrame
         .select(F.inline("totals"))
         .withColumn("frac_ontime", F.try_divide("ontime", "departed"))
     )
+
+
+def audit_calendar(flights: DataFrame, traindays: DataFrame) -> DataFrame:
+    """The days with flights that the calendar does not put into exactly one set, once.
+
+    The ``problem`` is ``in_both_sets``, which leaks test flights into training, ``repeated`` or
+    ``in_neither_set``.
+    """
+    days = flights.where("fl_date IS NOT NULL").groupBy("fl_date").agg(F.count("*").alias("flights"))
+    train, test = F.col("train_matches"), F.col("test_matches")
+    problem = (
+        F.when((train > 0) & (test > 0), "in_both_sets")
+        .when(train + test > 1, "repeated")
+        .otherwise("in_neither_set")
+    )
+    listed = count_day_listings(days, traindays)
+    return listed.where(train + test != 1).withColumn("problem", problem)

@@ -61,6 +61,14 @@ def evaluate_decision_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_advice(tested, by=["dist_thresh", "delay_thresh"])
 
 
+def evaluate_origin_decision_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the advice of each airport's own decision table is right on test days."""
+    tested = label_ontime(split_by_day(*flights_and_days(spark, data_dir), train=False))
+    tables = decision_tables_by_origin(spark, data_dir)
+    advised = decision_table.apply_decision_tables(tested, tables, by=["origin"])
+    return evaluate_advice(advised, by=["origin"])
+
+
 def archives_to_decision_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact decision table of the flights in the raw archives."""
     return decisions.archives_to_decision_table(

@@ -58,3 +58,12 @@ JOIN traindays USING (fl_date)
 WHERE NOT is_train_day AND cancel_meeting IS NOT NULL
 GROUP BY dist_thresh, delay_thresh
 """
+
+ADVICE_QUALITY_BY_ORIGIN = f"""
+SELECT origin, {decision_figures("dep_delay > delay_thresh")}
+FROM (SELECT *, CASE WHEN arr_delay < 15 THEN 1 ELSE 0 END AS ontime FROM flights)
+JOIN traindays USING (fl_date) JOIN ({DECISION_TABLES_BY_ORIGIN}) USING (origin)
+WHERE NOT is_train_day AND dep_delay IS NOT NULL
+    AND distance >= dist_thresh AND distance < coalesce(dist_upper, 'Infinity')
+GROUP BY origin
+"""

@@ -7,7 +7,7 @@ from blocktime.domain import CLOCKS, REJECT_REASON
 from blocktime.functions.clocks import timestamp_text, utc_date
 from blocktime.jobs import events
 from blocktime.operators import airports, flight_times
-from blocktime.operators.feed import PAYLOAD_FIELDS, decode_payloads
+from blocktime.operators.feed import PAYLOAD_FIELDS, decode_payloads, lost_events
 from blocktime.operators.frames import spread
 from blocktime.schemas import FLIGHT_REPORT
 from blocktime.session import new_run_folder
@@ -61,6 +61,11 @@ def audit_utc_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited.select("flight_id", "dep_gap", "arr_gap")
 
 
+def repair_flight_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every convertible flight with each UTC time on the day that its reported delays imply."""
+    return flight_times.date_times_by_delays(*_flights_and_airports(spark, data_dir))
+
+
 def backfill_flight_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the whole flight table, numbered in time order."""
     flights, zones = _flights_and_airports(spark, data_dir)
@@ -94,3 +99,8 @@ def decode_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_payloads(spread(read_table(spark, data_dir, "event_feed")))
     texts = {f"time_{style}": timestamp_text(F.col("event_time"), style) for style in ("plain", "iso")}
     return decoded.select("message_id", "readable", *PAYLOAD_FIELDS).distinct().withColumns(texts)
+
+
+def find_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that the feed never delivered, although a later one shows that they happened."""
+    return lost_events(spread(read_table(spark, data_dir, "event_feed")))

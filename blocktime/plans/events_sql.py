@@ -185,3 +185,16 @@ SELECT * EXCLUDE (event_type, notify_time, received_at, utc), timezone('UTC', ut
     strftime(utc, '%Y-%m-%dT%H:%M:%S.%fZ') AS time_iso
 FROM ({DECODED_MESSAGES})
 """
+
+LOST_EVENTS = f"""
+WITH stages(stage, name) AS (VALUES (1, 'departed'), (2, 'wheelsoff'), (3, 'arrived')), sent AS (
+    SELECT flight_id, stage, name, min(received_at) AS received_at
+    FROM ({DECODED_MESSAGES}) JOIN stages ON name = event_type
+    WHERE flight_id IS NOT NULL GROUP BY ALL
+), furthest AS (
+    SELECT * FROM sent QUALIFY stage = max(stage) OVER (PARTITION BY flight_id)
+)
+SELECT flight_id, due.name AS missing_type, furthest.name AS seen_type, received_at AS noticed_at
+FROM furthest JOIN stages due ON due.stage < furthest.stage
+WHERE NOT EXISTS (FROM sent WHERE flight_id = furthest.flight_id AND stage = due.stage)
+"""

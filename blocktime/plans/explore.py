@@ -50,6 +50,11 @@ def count_ontime_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return populations.count_ontime_by_split(*flights_and_days(spark, data_dir))
 
 
+def audit_train_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose flights count in both sets, in neither, or more than once."""
+    return populations.audit_calendar(*flights_and_days(spark, data_dir))
+
+
 def describe_training_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the model columns over completed training flights."""
     return explore.describe_columns(_completed_training_flights(spark, data_dir), MODEL_COLUMNS)

@@ -22,6 +22,15 @@ FROM (VALUES ('train'), ('test'), ('neither')) splits(split) LEFT JOIN assigned
 GROUP BY split
 """
 
+CALENDAR_PROBLEMS = """
+SELECT fl_date, count(DISTINCT flight_id) AS flights,
+    count(*) FILTER (is_train_day) // count(DISTINCT flight_id) AS train_matches,
+    count(*) FILTER (NOT is_train_day) // count(DISTINCT flight_id) AS test_matches,
+    ['in_neither_set', 'repeated', 'in_both_sets'][count(DISTINCT is_train_day) + 1] AS problem
+FROM flights LEFT JOIN traindays USING (fl_date)
+WHERE fl_date IS NOT NULL GROUP BY fl_date HAVING train_matches + test_matches <> 1
+"""
+
 _COMPLETED = """
 SELECT * FROM flights JOIN traindays USING (fl_date)
 WHERE is_train_day AND cancelled = 0 AND diverted = 0

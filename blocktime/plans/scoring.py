@@ -10,11 +10,12 @@ from blocktime.models.store import catalog_epochs, catalog_models, save_model
 from blocktime.operators import evaluation
 from blocktime.operators.frames import spread
 from blocktime.operators.histories import history_lists
-from blocktime.operators.populations import filter_trainable
+from blocktime.operators.populations import filter_trainable, model_flights, split_by_day
 from blocktime.plans.inputs import (
     DEEP_MODEL,
     LOGISTIC_MODEL,
     SIMPLE_MODEL,
+    flights_and_days,
     labelled_flights,
     saved_model,
 )
@@ -30,7 +31,7 @@ CURVE_SCENARIO = {"dep_delay": 20.0, "taxi_out": 10.0}
 
 def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and six values of each distinct prediction request."""
-    requests = read_score_requests(spark, read_table(spark, data_dir, "score_requests"))
+    requests = read_score_requests(spark, spread(read_table(spark, data_dir, "score_requests")))
     return validate_requests(requests).drop("body").distinct()
 
 
@@ -38,7 +39,7 @@ def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deep network's on-time probability for each distinct request that is valid."""
     output = new_run_folder(spark, "predictions")
     folder = save_model(spark, saved_model(spark, data_dir, DEEP_MODEL), f"{output}/model")
-    requests = read_table(spark, data_dir, "score_requests")
+    requests = spread(read_table(spark, data_dir, "score_requests"))
     return jobs.predict_requests(spark, requests, folder, output).select(
         "request_id", F.col(REJECT_REASON).isNull().alias("valid"), "probability"
     )
@@ -58,7 +59,8 @@ def score_modelvars(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = {
         column: save_model(spark, models[name], f"{output}/{name}") for column, name in names.items()
     }
-    return jobs.compare_advice(read_table(spark, data_dir, "modelvars"), "row_id", folders, output)
+    rows = spread(read_table(spark, data_dir, "modelvars"))
+    return jobs.compare_advice(rows, "row_id", folders, output)
 
 
 def response_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +74,7 @@ def probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-entropy, accuracy and RMSE of the three deployed models over the labelled table."""
     names = [LOGISTIC_MODEL, SIMPLE_MODEL, DEEP_MODEL]
     models = catalog_models(read_table(spark, data_dir, "saved_models"), names)
-    labelled = filter_trainable(read_table(spark, data_dir, "modelvars"))
+    labelled = filter_trainable(spread(read_table(spark, data_dir, "modelvars")))
     return scoring.measure_models(labelled, models)
 
 
@@ -80,7 +82,8 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of every saved epoch of the deep network, on training and on test days."""
     models = catalog_epochs(read_table(spark, data_dir, "saved_models"), "deep")
     output = new_run_folder(spark, "curves")
-    curves = scoring.learning_curves(spread(labelled_flights(spark, data_dir)), models)
+    flights, days = flights_and_days(spark, data_dir)
+    curves = scoring.learning_curves(split_by_day(model_flights(spread(flights)), days), models)
     curves = write_parquet(curves, f"{output}/curves")
     write_metrics(history_lists(curves).select(*HISTORY_METRICS), f"{output}/history.json")
     return curves

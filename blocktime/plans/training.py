@@ -7,6 +7,7 @@ from blocktime.models.logistic import backtest_by_quarter
 from blocktime.models.network import Schedule, TrainingState
 from blocktime.models.scoring import predict_probability
 from blocktime.models.store import save_new_version
+from blocktime.operators.frames import spread
 from blocktime.operators.histories import early_stop, history_lists
 from blocktime.operators.populations import filter_trainable, model_flights
 from blocktime.plans.inputs import LOGISTIC_MODEL, flights_and_days, labelled_flights, saved_model
@@ -51,7 +52,7 @@ def fit_categorical_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_and_score(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     output = new_run_folder(spark, kind)
-    splits = networks.export_splits(read_table(spark, data_dir, "modelvars"), output)
+    splits = networks.export_splits(spread(read_table(spark, data_dir, "modelvars")), output)
     train_files, val_files = (networks.split_files(output, split) for split in ("train", "val"))
     model = networks.train_network(spark, train_files, val_files, kind, output)
     scored = predict_probability(filter_trainable(splits), model)

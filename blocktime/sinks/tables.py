@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime import storage
-from blocktime.operators.frames import cached, local_table
+from blocktime.operators.frames import local_table
 from blocktime.operators.ordering import latest_per_key
 from blocktime.schemas import ddl
 
@@ -104,15 +104,29 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         """Merge rows in, so that each key keeps its last row in the given order.
 
-        The key must determine the partition. Only the partitions that the rows touch are read.
+        The key must determine the partition. Only partitions that the rows touch are read, and
+        new ones are written directly. Once the table exists, the rows are scanned more than once.
         """
-        changes = latest_per_key(rows.select(*self.columns), keys, order)
-        if not self.exists():
-            self.replace(self.clustered(changes))
-            return
-        with cached(changes):
-            if touched := self.partitions_of(changes):
-                self.rewrite(touched, lambda old: latest_per_key(old.union(changes), keys, order))
+        rows = rows.select(*self.columns)
+        if self.exists():
+            self._finish_interrupted_rewrites()
+            touched = self.partitions_of(rows)
+            stored = [name for name in touched if storage.exists(self.spark, f"{self.path}/{name}")]
+            is_stored = self._partition_name().isin(stored)
+            changes, rows = rows.where(is_stored), rows.where(~is_stored)
+            if stored:
+                self.rewrite(stored, lambda old: latest_per_key(old.union(changes), keys, order))
+            if stored == touched:
+                return
+        self.replace(self.clustered(latest_per_key(rows, keys, order)))
+
+    def _partition_name(self) -> Column:
+        values = (
+            F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION))
+            for name in self.partition_by
+        )
+        folders = (F.concat(F.lit(f"{name}="), v) for name, v in zip(self.partition_by, values))
+        return F.concat_ws("/", *folders)
 
     def _publish(self, note: Mapping) -> None:
         rows = self.spark.read.schema(ddl(self.columns)).parquet(note["rows"])

@@ -9,10 +9,9 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 
 from blocktime.domain import REJECT_REASON
 from blocktime.functions.parsing import parse_text
@@ -27,8 +26,6 @@ Month = tuple[int, int]
 # An archive is named for its year and its month, which is not padded.
 _ARCHIVE_NAME = r"_([0-9]{4})_([1-9]|1[0-2])\.zip\z"
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 _ORIGIN = [("archive_id", pa.int64()), ("year", pa.int32()), ("month", pa.int32())]
 _BLOCKS = pa.schema(
     [*_ORIGIN, ("block", pa.int32()), ("header", pa.list_(pa.string())), ("text", pa.string())]
@@ -46,14 +43,14 @@ _MEMBER_PARTS = pa.schema(
 
 
 def read_archive_files(
-    reader: DataFrameReader | DataStreamReader, folder: str, months: Sequence[Month] | None = None
+    spark: SparkSession, folder: str, months: Sequence[Month] | None = None
 ) -> DataFrame:
-    """The files below a staging folder as an archive table, with ``spark.read`` or ``readStream``.
+    """The files below a staging folder as an archive table.
 
     Given months, only their files are opened. A file counts as fetched when it was last changed.
     Spark does not see files whose name starts with an underscore or a dot.
     """
-    reader = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if months:
         endings = ",".join(f"{year}_{month}" for year, month in months)
         reader = reader.option("pathGlobFilter", f"*_{{{endings}}}.zip")

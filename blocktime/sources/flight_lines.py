@@ -8,15 +8,15 @@ from pyspark.sql.streaming import DataStreamReader
 
 from blocktime.domain import REJECT_REASON
 from blocktime.functions.json_values import json_code, json_integer, json_number, json_string
-from blocktime.functions.parsing import parse_text
+from blocktime.functions.parsing import iso_date
 from blocktime.operators.json_objects import extract_fields
 from blocktime.schemas import FLIGHT_REPORT, TABLES, ddl
 
 _READERS: Mapping[str, Callable[[Column], Column]] = {
     "string": json_code,
-    "date": json_string,
+    "date": lambda value: iso_date(json_string(value)),
     "double": json_number,
-    "int": lambda value: json_integer(value).try_cast("int"),
+    "int": lambda value: json_integer(value, "int"),
 }
 
 
@@ -47,10 +47,7 @@ def parse_flight_lines(lines: DataFrame, columns: Mapping[str, str] = FLIGHT_REP
     unreadable = ~F.col("readable")
     return extract_fields(lines, "line_text", readers).select(
         "line_id",
-        *(
-            parse_text(F.col(name), kind).alias(name) if kind in ("string", "date") else name
-            for name, kind in columns.items()
-        ),
+        *columns,
         F.when(unreadable, F.col("file_name")).alias("file_name"),
         F.when(unreadable, F.col("line_text")).alias("line_text"),
         F.when(unreadable, "unreadable_line").alias(REJECT_REASON),

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktime.functions.json_values import json_missing, json_number, json_string
+from blocktime.functions.json_values import json_number, json_string
 from blocktime.operators.frames import local_table
 from blocktime.operators.json_objects import parse_objects
 from blocktime.schemas import MODEL_INPUTS
@@ -43,26 +43,25 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     The status is ``not_object``, or ``missing_field`` or ``wrong_type`` for the first field at
     fault, or ``ok``.
     """
-    values, faults = {}, []
-    for name, kind in MODEL_INPUTS.items():
-        given = F.col(f"document.{name.upper()}")
-        values[name] = json_number(given) if kind == "double" else json_string(given)
-        fault = F.when(json_missing(given), "missing_field").otherwise("wrong_type")
-        faults.append((F.col(name).isNull(), fault, name.upper()))
-
-    unparsed = F.col("document").isNull()
-    status, bad_field = F.when(unparsed, "not_object"), F.when(unparsed, None)
-    for at_fault, fault, key in faults:
-        status, bad_field = status.when(at_fault, fault), bad_field.when(at_fault, key)
+    values = {
+        name: (json_number if kind == "double" else json_string)(F.col(name))
+        for name, kind in MODEL_INPUTS.items()
+    }
+    unreadable = ~F.col("readable")
+    status, bad_field = F.when(unreadable, "not_object"), F.when(unreadable, None)
+    for name, value in values.items():
+        fault = F.when(F.col(name).isNull(), "missing_field").otherwise("wrong_type")
+        at_fault = F.col(f"typed_{name}").isNull()
+        status, bad_field = status.when(at_fault, fault), bad_field.when(at_fault, name.upper())
     is_ok = F.col("status") == "ok"
     return (
         parse_objects(requests, "body", MODEL_INPUTS)
-        .withColumns(values)
+        .withColumns({f"typed_{name}": value for name, value in values.items()})
         .withColumns({"status": status.otherwise("ok"), "bad_field": bad_field})
         .select(
             *requests.columns,
             "status",
             "bad_field",
-            *(F.when(is_ok, F.col(name)).alias(name) for name in MODEL_INPUTS),
+            *(F.when(is_ok, F.col(f"typed_{name}")).alias(name) for name in MODEL_INPUTS),
         )
     )

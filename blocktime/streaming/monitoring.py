@@ -10,7 +10,7 @@ from blocktime.operators.events import event_stage
 from blocktime.operators.feed import decode_payloads
 from blocktime.sinks.quarantine import OUTCOME, with_outcome
 from blocktime.sinks.tables import PartitionedTable, id_bucket
-from blocktime.streaming.runtime import StreamOptions, append_files, drop_copies, each_batch
+from blocktime.streaming.runtime import StreamOptions, append_files, drop_copies, upsert_batches
 
 # A message is late if it comes in more than this long after its event.
 LATE_SECONDS = 3600
@@ -80,12 +80,8 @@ def monitor_feed(
         )
         .withColumns({"hour_start": F.col("window.start"), "day": utc_date(F.col("window.start"))})
     )
-
-    def store(changed: DataFrame, _: int) -> None:
-        table = feed_health_table(changed.sparkSession, output)
-        table.upsert(changed, ["hour_start", "topic"], order=["deliveries"])
-
-    return each_batch(figures, output, "feed_health", options, store)
+    table = feed_health_table(feed.sparkSession, output)
+    return upsert_batches(figures, table, options, ["hour_start", "topic"], order=["deliveries"])
 
 
 def flight_status_table(spark: SparkSession, output: str) -> PartitionedTable:
@@ -126,14 +122,14 @@ def track_flight_status(
         .withColumn("rejected_id", F.when(refused, F.col("message_id")))
         .withColumn("rejected_text", F.when(refused, F.col("event_data")))
         .withColumn("bucket", id_bucket(F.coalesce("rejected_id", "flight_id")))
-        .drop("event_data")
     )
-
-    def store(batch: DataFrame, _: int) -> None:
-        table = flight_status_table(batch.sparkSession, output)
-        table.upsert(batch, ["flight_id", "rejected_id"], ["stage", "received_at", "message_id"])
-
-    return each_batch(with_outcome(messages), output, "flight_status", options, store)
+    return upsert_batches(
+        with_outcome(messages),
+        flight_status_table(feed.sparkSession, output),
+        options,
+        keys=["flight_id", "rejected_id"],
+        order=["stage", "received_at", "message_id"],
+    )
 
 
 def delay_window_table(spark: SparkSession, output: str) -> PartitionedTable:
@@ -175,12 +171,8 @@ def track_airport_delays(
         )
         .withColumns({"window_start": start, "day": utc_date(start)})
     )
-
-    def store(changed: DataFrame, _: int) -> None:
-        table = delay_window_table(changed.sparkSession, output)
-        table.upsert(changed, ["origin", "window_start"], order=["departures"])
-
+    table = delay_window_table(feed.sparkSession, output)
     return [
-        each_batch(figures, output, "delay_windows", options, store),
+        upsert_batches(figures, table, options, ["origin", "window_start"], order=["departures"]),
         append_files(departures(_lag_seconds() > LATE_SECONDS), output, "too_late", options),
     ]

@@ -1,14 +1,16 @@
 """What the streaming jobs share: their options, sinks and the removal of repeated deliveries."""
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from blocktime.operators.frames import cached
 from blocktime.session import session_settings
+from blocktime.sinks.tables import PartitionedTable
 
 _STATE_STORE = {
     # Keeps state off the heap, and uploads only its changes after each micro-batch.
@@ -98,6 +100,23 @@ def each_batch(
     return _start(stream, writer, output, name, options)
 
 
+def upsert_batches(
+    stream: DataFrame,
+    table: PartitionedTable,
+    options: StreamOptions,
+    keys: Sequence[str],
+    order: Sequence[str],
+) -> StreamingQuery:
+    """Merge the new or changed rows of each micro-batch into a table, where the last row wins."""
+
+    def merge(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            replace(table, spark=batch.sparkSession).upsert(batch, keys, order)
+
+    output, _, name = table.path.rpartition("/")
+    return each_batch(stream.select(*table.columns), output, name, options, merge)
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     active = list(queries)

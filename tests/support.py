@@ -1,6 +1,7 @@
 """Helpers that the tests share."""
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
@@ -58,6 +59,13 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert [pair for pair in zip(actual, expected) if not _close(*pair)][:3] == []
 
 
+def assert_near_rank(ordered: list[float], value: float, percent: int) -> None:
+    """The value occurs, at a rank within 2% of the one asked for."""
+    first, last = bisect_left(ordered, value) + 1, bisect_right(ordered, value)
+    slack, wanted = 0.02 * len(ordered) + 1, len(ordered) * percent / 100
+    assert first <= last and first - slack <= wanted <= last + slack
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection in which each table of the folder is a view."""
     connection = duckdb.connect(config={"threads": 4})

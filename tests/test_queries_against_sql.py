@@ -33,8 +33,10 @@ DEFINITIONS = {
     events.audit_utc_times: events_sql.CONTRADICTORY_TIMES,
     events.backfill_flight_events: events_sql.NUMBERED_EVENTS,
     events.decode_event_payloads: events_sql.DECODED_PAYLOADS,
+    events.find_lost_events: events_sql.LOST_EVENTS,
     explore.query_flight_views: explore_sql.TRAINING_SET,
     explore.count_ontime_by_split: explore_sql.ONTIME_BY_SPLIT,
+    explore.audit_train_days: explore_sql.CALENDAR_PROBLEMS,
     explore.describe_training_columns: explore_sql.COLUMN_SUMMARIES,
     explore.filter_explored_flights: explore_sql.EXPLORED_FLIGHTS,
     explore.preview_flights: explore_sql.FLIGHT_PREVIEW,
@@ -50,6 +52,7 @@ DEFINITIONS = {
     decisions.decision_tables_by_origin: decisions_sql.DECISION_TABLES_BY_ORIGIN,
     decisions.apply_decision_table: decisions_sql.MEETING_ADVICE,
     decisions.evaluate_decision_table: decisions_sql.ADVICE_QUALITY_BY_BAND,
+    decisions.evaluate_origin_decision_tables: decisions_sql.ADVICE_QUALITY_BY_ORIGIN,
     features.assemble_labelled_points: features_sql.LABELLED_POINTS,
     features.encode_categories: features_sql.CATEGORY_SLOTS,
     features.one_hot_categories: features_sql.SPARSE_VECTORS,
