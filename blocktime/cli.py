@@ -106,7 +106,8 @@ def _train_logistic(spark: SparkSession, args: Arguments) -> None:
 
 def _export_splits(spark: SparkSession, args: Arguments) -> None:
     """Write the labelled table as train, val and test CSV files."""
-    networks.export_splits(open_source(spark, args.source).read("modelvars"), args.output, args.seed)
+    labelled = open_source(spark, args.source).read("modelvars")
+    networks.export_splits(labelled, args.output, args.seed)
 
 
 def _train_network(spark: SparkSession, args: Arguments) -> None:

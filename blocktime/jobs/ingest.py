@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from blocktime.domain import REJECT_REASON
 from blocktime.schemas import FLIGHT_REPORT, TABLES
 from blocktime.session import checkpoint
-from blocktime.sinks.quarantine import (
-    ACCEPTED,
-    OUTCOME,
-    QUARANTINED,
-    accepted,
-    with_outcome,
-    write_checked,
-)
+from blocktime.sinks.quarantine import OUTCOME, OUTCOMES, accepted, with_outcome, write_checked
 from blocktime.sinks.tables import PartitionedTable
 from blocktime.sources.archives import (
     Month,
@@ -110,7 +103,7 @@ def ingest_monthly_archives(
     table = record_table(spark, output)
     table.replace(
         records_to_load(archives, catalog, choose_fetches(catalog, fetch)),
-        [table.partition(side, *month) for month in found for side in (ACCEPTED, QUARANTINED)],
+        [table.partition(side, *month) for month in found for side in OUTCOMES],
     )
     return found
 

@@ -73,30 +73,27 @@ def train_network(
     Writes ``model`` and ``history.json``. ``develop`` runs only two epochs of three steps.
     """
     train, val = (
-        filter_trainable(read_labelled_csv(spark, files).withColumnRenamed("label", "ontime"))
-        for files in (train_files, val_files)
+        read_labelled_csv(spark, files).withColumn("split", F.lit(split))
+        for split, files in (("train", train_files), ("val", val_files))
     )
-    with training_set(train, val, "row_id") as data:
+    rows = filter_trainable(train.union(val).withColumnRenamed("label", "ontime"))
+    with training_set(rows, "row_id") as data:
         state = fit_network(data, kind, DEVELOPMENT if develop else Schedule())
     return _save_result(spark, state, output)
 
 
 def resume_training(
-    train: DataFrame,
-    val: DataFrame,
-    key: str,
-    start: TrainingState,
-    schedule: Schedule,
-    output: str,
+    labelled: DataFrame, key: str, start: TrainingState, schedule: Schedule, output: str
 ) -> DataFrame:
     """Train up to the schedule's last epoch, saving every epoch, and return the history.
 
-    If the output folder already holds epochs, training goes on from the last of them instead of
-    from ``start``, and ends exactly where an uninterrupted run would have.
+    Rows whose ``split`` is not ``train`` are only measured. If the output folder already holds
+    epochs, training goes on from the last of them instead of from ``start``, and ends exactly where
+    an uninterrupted run would have.
     """
-    spark = train.sparkSession
+    spark = labelled.sparkSession
     state = _last_saved_state(spark, output) or start
-    with training_set(train, val, key) as data:
+    with training_set(labelled, key) as data:
         for state in train_epochs(data, state, schedule):
             _save_state(spark, state, output)
     _save_result(spark, state, output)
@@ -126,16 +123,17 @@ def _last_saved_state(spark: SparkSession, output: str) -> TrainingState | None:
 def _fit_networks(labelled: DataFrame, key: str, kinds: Sequence[str]) -> dict[str, TrainingState]:
     """Train networks on the same shards, holding a fifth of the rows out for early stopping."""
     rows = split_train_val_test(labelled, key, held_out=0.2, test_share=0)
-    with training_set(rows.where("split = 'train'"), rows.where("split = 'val'"), key) as data:
+    with training_set(rows, key) as data:
         return {kind: fit_network(data, kind) for kind in kinds}
 
 
-def compare_models(train: DataFrame, test: DataFrame, key: str, output: str) -> DataFrame:
-    """Train all three kinds of model on the same rows, and judge their advice on the test rows.
+def compare_models(labelled: DataFrame, key: str, output: str) -> DataFrame:
+    """Train all three kinds of model on the ``train`` split, and judge their advice on ``test``.
 
     Writes a folder per kind, their ``predictions`` and ``comparison.json``.
     """
-    spark = train.sparkSession
+    spark = labelled.sparkSession
+    train, test = labelled.where("split = 'train'"), labelled.where("split = 'test'")
     logistic = save_model(spark, fit_logistic(train).model, f"{output}/logistic/model")
     models = {"logistic": load_model(spark, logistic)}
     for kind, state in _fit_networks(train, key, list(HIDDEN_LAYERS)).items():

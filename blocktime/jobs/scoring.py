@@ -29,7 +29,7 @@ def predict_requests(
     Retries are answered once. Invalid requests are quarantined with their fault, and are returned
     too, with a null probability.
     """
-    validated = validate_requests(read_score_requests(spark, requests)).drop("body").distinct()
+    validated = validate_requests(read_score_requests(spark, requests)).distinct()
     answers = answer_requests(validated, load_model(spark, model_folder))
     return write_checked(answers, f"{output}/predictions")
 

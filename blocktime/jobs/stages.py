@@ -10,7 +10,9 @@ from blocktime import storage
 log = logging.getLogger(__name__)
 
 
-def run_stages(spark: SparkSession, output: str, run_id: str, **stages: Callable[[], object]) -> None:
+def run_stages(
+    spark: SparkSession, output: str, run_id: str, **stages: Callable[[], object]
+) -> None:
     """Run the stages in order, skipping those that this ``run_id`` has already finished.
 
     A stage that was interrupted runs again from its start, so it must replace its own output.

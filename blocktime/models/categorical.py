@@ -28,6 +28,8 @@ def fit_categorical_logistic(
 
     In the returned model, each slot's weight is a vector of length one.
     """
+    if labelled.isEmpty():
+        raise ValueError("there are no rows to fit the model on")
     slots = [category.slot_name for category in categories]
     indicators = [f"{category.name}_indicator" for category in categories]
     # A code without a slot becomes one extra, last value, which the encoder turns into zeros.
@@ -55,7 +57,8 @@ def fit_categorical_logistic(
     kernel = np.vstack([np.ones((len(categories), 1)), numeric])
     # With only one label in the data Spark ML returns an infinite intercept.
     bias = np.nan_to_num([fitted.intercept], posinf=30, neginf=-30)
-    return Model("categorical", tuple(numbers), ((kernel, bias),), tuple(categories), tuple(vectors))
+    layers = ((kernel, bias),)
+    return Model("categorical", tuple(numbers), layers, tuple(categories), tuple(vectors))
 
 
 def weight_table(labelled: DataFrame, model: Model) -> DataFrame:

@@ -3,7 +3,7 @@
 Rows with equal inputs are counted first. Delays, taxi times and distances repeat so often that
 these counts stop growing long before the flights do. Each Newton iteration is then one aggregate
 over the counts, which returns a loss, gradient and Hessian per model. No model's rows are ever
-gathered, and a fit takes about a quarter of the passes that a quasi-Newton method needs.
+gathered, and a fit usually takes fewer than ten passes.
 """
 
 import logging

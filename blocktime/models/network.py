@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.domain import BATCH_SIZE, NUMERIC_FEATURES, PATIENCE
@@ -75,7 +75,7 @@ DEVELOPMENT = Schedule(last_epoch=2, steps=3, cover_all_rows=False)
 
 @dataclass(frozen=True)
 class Sharding:
-    """Shards have about ``min_rows`` until there are ``spread`` of them, then grow to ``max_rows``."""
+    """Shards have about ``min_rows`` until there are ``spread``, and then grow to ``max_rows``."""
 
     min_rows: int = 8192
     max_rows: int = 500_000
@@ -119,35 +119,21 @@ class TrainingState:
 
 @contextmanager
 def training_set(
-    train: DataFrame, val: DataFrame, key: str, sharding: Sharding = Sharding()
+    rows: DataFrame, key: str, sharding: Sharding = Sharding()
 ) -> Iterator[TrainingSet]:
     """Encode, shard and cache labelled rows whose numbers have no nulls.
 
-    Rows that share a key must be copies. Nothing about the validation rows affects the weights.
+    Rows whose ``split`` is not ``train`` are for validation, and nothing about them affects the
+    weights. Rows that share a key must be copies.
     """
-    inputs = [key, "ontime", *NUMERIC_FEATURES, *(c.name for c in FLIGHT_CATEGORIES)]
-    is_train = F.col("is_train")
-    rows = train.select(*inputs, F.lit(True).alias("is_train")).union(
-        val.select(*inputs, F.lit(False))
-    )
-    train_rows, val_rows, means, deviations = rows.agg(
-        F.count_if(is_train),
-        F.count_if(~is_train),
-        F.array(*(F.avg(F.when(is_train, F.col(name))) for name in NUMERIC_FEATURES)),
-        F.array(*(F.stddev_pop(F.when(is_train, F.col(name))) for name in NUMERIC_FEATURES)),
-    ).first()
-    if not train_rows:
-        raise ValueError("there are no rows to train the model on")
-    # Two digits are enough to even out the units, and hide the order in which rows were summed.
-    scale = np.array([float(f"{value:.2g}") if value > 1e-6 else 1.0 for value in deviations])
-    centre = np.rint(np.array(means) / scale * 16) / 16 * scale
-
+    is_train = F.col("split") == "train"
+    train_rows, val_rows, centre, scale = _sizes_and_scaling(rows, is_train)
     train_shards, val_shards = sharding.count(train_rows), sharding.count(val_rows)
     shards = train_shards + val_shards
     shard = F.when(is_train, keyed_shard(0, train_shards, key)).otherwise(
         keyed_shard(0, val_shards, key) + train_shards
     )
-    cores = train.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(shards, max(cores, (train_rows + val_rows) // sharding.max_rows))
     encoded = rows.select(
         shard.alias("shard"),
@@ -164,6 +150,25 @@ def training_set(
         yield TrainingSet(packed, train_rows, val_rows, train_shards, shards, centre, scale)
 
 
+def _sizes_and_scaling(
+    rows: DataFrame, is_train: Column
+) -> tuple[int, int, np.ndarray, np.ndarray]:
+    """The sizes of both sets, and the centre and scale of each number among the training rows."""
+    numbers = [F.when(is_train, F.col(name)) for name in NUMERIC_FEATURES]
+    train_rows, val_rows, means, deviations = rows.agg(
+        F.count_if(is_train),
+        F.count_if(~is_train),
+        F.array(*map(F.avg, numbers)),
+        F.array(*map(F.stddev_pop, numbers)),
+    ).first()
+    if not train_rows:
+        raise ValueError("there are no rows to train the model on")
+    # Two digits are enough to even out the units, and hide the order in which rows were summed.
+    scale = np.array([float(f"{value:.2g}") if value > 1e-6 else 1.0 for value in deviations])
+    centre = np.rint(np.array(means) / scale * 16) / 16 * scale
+    return train_rows, val_rows, centre, scale
+
+
 def _pack(rows: pa.Table, centre: np.ndarray, scale: np.ndarray) -> pa.Table:
     """A shard as three arrays in key order, which later epochs take without any row conversion."""
     rows = rows.sort_by("key")
@@ -288,12 +293,13 @@ def _add_in_order(results: pa.Table) -> np.ndarray:
 
 
 def _add_shards(results: DataFrame, shards: int) -> np.ndarray:
-    """Add the shards' results up in a tree of fixed shape, so that the sum is exactly repeatable."""
+    """Add the shards' results in a tree of fixed shape, so that the sum is exactly repeatable."""
 
     def add_branch(branch: pa.Table) -> pa.Table:
         return _sums_table(branch["branch"][0].as_py(), _add_in_order(branch))
 
     while shards > _FAN_IN:
         branches = results.withColumn("branch", F.expr(f"shard DIV {_FAN_IN}")).groupBy("branch")
-        results, shards = branches.applyInArrow(add_branch, _SHARD_SUMS), math.ceil(shards / _FAN_IN)
+        results = branches.applyInArrow(add_branch, _SHARD_SUMS)
+        shards = math.ceil(shards / _FAN_IN)
     return _add_in_order(results.toArrow())

@@ -34,10 +34,8 @@ def linear_score(model: Model) -> Column:
     return score
 
 
-def probability(model: Model) -> Column:
-    """The chance of arriving on time, from the raw input columns. It is null if a number is."""
-    if len(model.layers) == 1:
-        return 1 / (1 + F.exp(-linear_score(model)))
+def predict_network(model: Model) -> Column:
+    """The forward pass of a model of any depth. The codes are encoded in the JVM beforehand."""
 
     @F.arrow_udf("double")
     def network(*columns: pa.Array) -> pa.Array:
@@ -49,6 +47,13 @@ def probability(model: Model) -> Column:
     return network(*(category.slot() for category in model.categories), *model.numbers)
 
 
+def probability(model: Model) -> Column:
+    """The chance of arriving on time, from the raw input columns. It is null if a number is."""
+    if len(model.layers) == 1:
+        return 1 / (1 + F.exp(-linear_score(model)))
+    return predict_network(model)
+
+
 def predict_probability(rows: DataFrame, model: Model) -> DataFrame:
     """Add ``probability``, for a model of any kind."""
     return rows.withColumn("probability", probability(model))
@@ -106,7 +111,8 @@ def learning_curves(labelled: DataFrame, models: Mapping[int, Model]) -> DataFra
             )
         )
     )
-    return local_table(labelled.sparkSession, zip(models), "epoch int").join(curves, "epoch", "left")
+    epochs = local_table(labelled.sparkSession, zip(models), "epoch int")
+    return epochs.join(curves, "epoch", "left")
 
 
 def response_curve(

@@ -80,7 +80,9 @@ def _utc_times(dst: str) -> dict[str, Column]:
     for side, names in CLOCKS_BY_SIDE.items():
         clocks = [F.col(name) for name in names]
         times.update(zip(names, clocks_to_utc(F.col("fl_date"), clocks, F.col(f"{side}_tz"), dst)))
-    return times | {name: roll_overnight(times[name], times["dep_time"]) for name in _AFTER_DEPARTURE}
+    for name in _AFTER_DEPARTURE:
+        times[name] = roll_overnight(times[name], times["dep_time"])
+    return times
 
 
 def convert_clocks(zoned: DataFrame, dst: str = "midnight") -> DataFrame:

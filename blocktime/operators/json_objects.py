@@ -24,7 +24,8 @@ def parse_objects(rows: DataFrame, text: str, names: Iterable[str]) -> DataFrame
     keys = {name: f"`{STRING_MARK}{name.upper()}`" for name in names}
     # Spark stops reading after the first value. Inside an envelope, whatever follows that value
     # either breaks the parse, becomes a second item or keeps the closing key from being reached.
-    envelope = F.concat(F.lit('{"items": ['), mark_strings(F.col(text)), F.lit('], "closed": true}'))
+    marked = mark_strings(F.col(text))
+    envelope = F.concat(F.lit('{"items": ['), marked, F.lit('], "closed": true}'))
     item = ", ".join(f"{key}: string" for key in keys.values())
     schema = f"items array<struct<{item}>>, closed boolean, fault string"
     is_whole = "_parsed.closed AND _parsed.fault IS NULL AND size(_parsed.items) = 1"

@@ -126,7 +126,8 @@ def audit_calendar(flights: DataFrame, traindays: DataFrame) -> DataFrame:
     The ``problem`` is ``in_both_sets``, which leaks test flights into training, ``repeated`` or
     ``in_neither_set``.
     """
-    days = flights.where("fl_date IS NOT NULL").groupBy("fl_date").agg(F.count("*").alias("flights"))
+    dated = flights.where("fl_date IS NOT NULL")
+    days = dated.groupBy("fl_date").agg(F.count("*").alias("flights"))
     train, test = F.col("train_matches"), F.col("test_matches")
     problem = (
         F.when((train > 0) & (test > 0), "in_both_sets")

@@ -97,7 +97,8 @@ def archives_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed payload of every message of the feed, with its time in both text styles."""
     decoded = decode_payloads(spread(read_table(spark, data_dir, "event_feed")))
-    texts = {f"time_{style}": timestamp_text(F.col("event_time"), style) for style in ("plain", "iso")}
+    time = F.col("event_time")
+    texts = {"time_plain": timestamp_text(time, "plain"), "time_iso": timestamp_text(time, "iso")}
     return decoded.select("message_id", "readable", *PAYLOAD_FIELDS).distinct().withColumns(texts)
 
 

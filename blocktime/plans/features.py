@@ -24,7 +24,8 @@ def assemble_labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_model_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled table as read back from its train, val and test CSV files."""
-    splits = export_splits(read_table(spark, data_dir, "modelvars"), new_run_folder(spark, "splits"))
+    labelled = read_table(spark, data_dir, "modelvars")
+    splits = export_splits(labelled, new_run_folder(spark, "splits"))
     return splits.select("row_id", "split", "ontime", *MODEL_INPUTS)
 
 

@@ -57,7 +57,8 @@ def score_modelvars(spark: SparkSession, data_dir: str) -> DataFrame:
     names = {"p_simple": SIMPLE_MODEL, "p_deep": DEEP_MODEL}
     models = catalog_models(read_table(spark, data_dir, "saved_models"), list(names.values()))
     folders = {
-        column: save_model(spark, models[name], f"{output}/{name}") for column, name in names.items()
+        column: save_model(spark, models[name], f"{output}/{name}")
+        for column, name in names.items()
     }
     rows = spread(read_table(spark, data_dir, "modelvars"))
     return jobs.compare_advice(rows, "row_id", folders, output)

@@ -12,7 +12,7 @@ from blocktime.operators.histories import early_stop, history_lists
 from blocktime.operators.populations import filter_trainable, model_flights
 from blocktime.plans.inputs import LOGISTIC_MODEL, flights_and_days, labelled_flights, saved_model
 from blocktime.session import new_run_folder
-from blocktime.sinks.files import replacing
+from blocktime.sinks.files import write_json_lines
 from blocktime.sources.tables import FolderSource, read_table
 
 # The saved epoch of the deep network that training goes on from, and where each sitting ends.
@@ -69,26 +69,21 @@ def train_deep_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_score(spark, data_dir, "deep")
 
 
-def _train_and_test_flights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    flights = labelled_flights(spark, data_dir)
-    return flights.where("split = 'train'"), flights.where("split = 'test'")
-
-
 def resume_deep_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of a saved deep network that is trained for three more epochs in two sittings."""
-    train, val = _train_and_test_flights(spark, data_dir)
+    flights = labelled_flights(spark, data_dir)
     model = saved_model(spark, data_dir, f"deep_{RESUMED_EPOCH:02}")
     start, output = TrainingState.starting_from(model, RESUMED_EPOCH), new_run_folder(spark, "deep")
     for last_epoch in SITTINGS_END_AFTER:
         schedule = Schedule(last_epoch, patience=None)
-        history = networks.resume_training(train, val, "flight_id", start, schedule, output)
+        history = networks.resume_training(flights, "flight_id", start, schedule, output)
     return history
 
 
 def compare_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advice of logistic, simple and deep models of the same days, on the same test days."""
-    train, test = _train_and_test_flights(spark, data_dir)
-    return networks.compare_models(train, test, "flight_id", new_run_folder(spark, "comparison"))
+    flights = labelled_flights(spark, data_dir)
+    return networks.compare_models(flights, "flight_id", new_run_folder(spark, "comparison"))
 
 
 def export_learned_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +100,4 @@ def early_stop_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_training_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-epoch metric lists of each logged run, as read back from one JSON object per run."""
     runs = history_lists(read_table(spark, data_dir, "training_history"), by=["run_id"])
-    path = new_run_folder(spark, "histories")
-    replacing(runs, path).json(path)
-    return spark.read.schema(runs.schema).json(path, mode="FAILFAST")
+    return write_json_lines(runs, new_run_folder(spark, "histories"))

@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets Spark release a checkpoint once nothing refers to it, which long streams depend on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative fits and side-by-side streams reuse more generated classes than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -23,7 +23,7 @@ def event_lines(events: DataFrame) -> DataFrame:
 
     Its ``destination`` is the event type, or ``quarantined`` for a refused flight.
     """
-    event = json_payload(name for name in events.columns if name not in (REJECT_REASON, "rejection"))
+    event = json_payload(events.drop(REJECT_REASON, "rejection").columns)
     return events.select(
         F.coalesce("rejection", event).alias("value"),
         F.coalesce("event_type", F.lit(QUARANTINED)).alias(DESTINATION),

@@ -5,7 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from blocktime import storage
-from blocktime.functions.json_values import json_payload
+from blocktime.functions.json_values import JSON_TIME_OPTIONS
 
 # Standard CSV: quotes are doubled, spaces are data, and only a null is written as nothing.
 CSV_DIALECT = {
@@ -45,11 +45,11 @@ def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.partitionBy(*partition_by).csv(path)
 
 
-def write_json_lines(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Write sharded JSON lines with upper-case keys and UTC times. Null fields are left out."""
-    line = json_payload(name for name in rows.columns if name not in partition_by)
-    lines = rows.select(line.alias("value"), *partition_by)
-    replacing(lines, path).partitionBy(*partition_by).text(path)
+def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
+    """Write sharded JSON lines with UTC times and no null fields, and return them as read back."""
+    replacing(rows, path).options(**JSON_TIME_OPTIONS).json(path, ignoreNullFields=True)
+    reader = rows.sparkSession.read.schema(rows.schema).options(**JSON_TIME_OPTIONS)
+    return reader.json(path, mode="FAILFAST")
 
 
 def write_metrics(summary: DataFrame, path: str) -> DataFrame:

@@ -15,6 +15,7 @@ from blocktime.sinks.files import write_parquet
 OUTCOME = "outcome"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
+OUTCOMES = (ACCEPTED, QUARANTINED)
 
 
 def with_outcome(checked: DataFrame) -> DataFrame:

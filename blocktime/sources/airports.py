@@ -22,7 +22,7 @@ def parse_airports(
 ) -> DataFrame:
     """The id and coordinates of a country's airports. Of an id's lines, the last one counts.
 
-    Short lines are set aside; :func:`~blocktime.sources.csv_files.read_positional_csv` lists them.
+    Short lines are left out here; :func:`~blocktime.jobs.files.load_airports` stores them.
     """
     records = read_positional_csv(lines, positions).where(
         F.col(REJECT_REASON).isNull() & (F.col("airport_seq_id") != "")

@@ -52,8 +52,9 @@ def read_labelled_csv(
     unnamed = any(name == f"_c{position}" for position, name in enumerate(header))
     records = _reader(spark, multiline).csv(pattern, schema, enforceSchema=unnamed)
     value = whole_number(F.col(label))
+    row_id = F.col("row_id") if "row_id" in present else F.monotonically_increasing_id()
     return records.select(
-        (F.col("row_id") if "row_id" in present else F.monotonically_increasing_id()).alias("row_id"),
+        row_id.alias("row_id"),
         value.alias("label"),
         *(
             (finite(F.col(name)) if kind == "double" else F.col(name)).alias(name)
@@ -63,9 +64,9 @@ def read_labelled_csv(
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of one text file, compressed or not, with a ``line_no`` that sorts in file order."""
+    """The lines of one text file, plain or compressed, with a ``line_no`` that sorts them."""
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    return spark.read.text(path).select(position.alias("line_no"), F.col("value").alias("line_text"))
+    return spark.read.text(path).select(position, "value").toDF("line_no", "line_text")
 
 
 def read_positional_csv(lines: DataFrame, positions: Mapping[str, int]) -> DataFrame:

@@ -41,7 +41,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """Add ``status``, ``bad_field`` and the six inputs, which are null unless the status is ok.
 
     The status is ``not_object``, or ``missing_field`` or ``wrong_type`` for the first field at
-    fault, or ``ok``.
+    fault, or ``ok``. Only a faulty request keeps its ``body``, so that it can be looked into.
     """
     values = {
         name: (json_number if kind == "double" else json_string)(F.col(name))
@@ -59,7 +59,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .withColumns({f"typed_{name}": value for name, value in values.items()})
         .withColumns({"status": status.otherwise("ok"), "bad_field": bad_field})
         .select(
-            *requests.columns,
+            *requests.drop("body").columns,
+            F.when(~is_ok, F.col("body")).alias("body"),
             "status",
             "bad_field",
             *(F.when(is_ok, F.col(f"typed_{name}")).alias(name) for name in MODEL_INPUTS),

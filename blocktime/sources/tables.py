@@ -50,26 +50,16 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Read one of the declared tables as a stream of its present and future files."""
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(ddl(TABLES[name])).options(maxBytesPerTrigger=bytes_per_batch)
     # A stream accepts a table that is a single file only if its path is a glob pattern.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def query_views(spark: SparkSession, statement: str, /, **tables: DataFrame) -> DataFrame:
-    """Run a SQL statement over the given tables, each under its keyword as a view name.
+    """Run a SQL query over the given tables, each under its keyword as its name.
 
-    The views last only while the statement is resolved, and views of the same name come back
-    afterwards.
+    The names hold only inside the query, so the session's own views and tables are not affected.
     """
-    temporary = spark.sql("SHOW VIEWS").where("isTemporary").select("viewName").collect()
-    taken = {name for (name,) in temporary}
-    earlier = {name: spark.table(name) for name in tables if name.lower() in taken}
-    try:
-        for name, table in tables.items():
-            table.createOrReplaceTempView(name)
-        return spark.sql(statement)
-    finally:
-        for name in tables:
-            spark.catalog.dropTempView(name)
-        for name, view in earlier.items():
-            view.createTempView(name)
+    views = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}}})" for name in tables)
+    query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {views} ({query}\n)", **tables)

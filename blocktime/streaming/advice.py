@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blocktime.models.model import Model
 from blocktime.models.scoring import advise, answer_requests, predict_probability
 from blocktime.operators.feed import decode_payloads
-from blocktime.operators.frames import broadcast_if_small, cached
+from blocktime.operators.frames import broadcast_if_small, cached, split_generated_code
 from blocktime.operators.outcomes import match_arrivals
 from blocktime.schemas import ddl
 from blocktime.sinks.quarantine import OUTCOME, read_checked, with_outcome
@@ -49,7 +49,7 @@ def serve_predictions(
     requests: DataFrame, model: Model, output: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Answer each request once, however often it is retried. Invalid ones are quarantined."""
-    validated = options.bounded(validate_requests(requests).drop("body"), "received_at")
+    validated = options.bounded(validate_requests(requests), "received_at")
     answers = answer_requests(drop_copies(validated, "request_id", "received_at"), model)
     return append_files(with_outcome(answers), output, "answers", options, OUTCOME)
 
@@ -69,7 +69,8 @@ def _take_offs(feed: DataFrame) -> DataFrame:
 
 
 def _advise_take_offs(take_offs: DataFrame, routes: DataFrame, model: Model) -> DataFrame:
-    located = take_offs.join(broadcast_if_small(routes), ["origin", "dest"], "left")
+    lookup = broadcast_if_small(routes)
+    located = split_generated_code(take_offs).join(lookup, ["origin", "dest"], "left")
     return advise(predict_probability(located, model))
 
 
@@ -113,7 +114,7 @@ def track_alert_outcomes(
     A stream-stream join could not revise an outcome when a corrected arrival comes. So each batch
     is merged into a narrow table of messages, and the buckets it touched are matched afresh.
     """
-    advice = _advise_take_offs(_take_offs(feed), routes, model).where("cancel_meeting IS NOT NULL")
+    advice = _advise_take_offs(_take_offs(feed), routes, model).where("distance IS NOT NULL")
     arrivals = decode_payloads(feed.where("event_type = 'arrived'"), ["flight_id", "arr_delay"])
     arrivals = arrivals.where("flight_id IS NOT NULL AND arr_delay IS NOT NULL")
     bucket = id_bucket(F.col("flight_id"))

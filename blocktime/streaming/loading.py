@@ -12,7 +12,7 @@ from blocktime.jobs.ingest import record_table, records_to_load
 from blocktime.operators.decision_table import choose_thresholds, count_by_distance, exact_rate_grid
 from blocktime.operators.frames import broadcast_if_small, cached
 from blocktime.operators.populations import training_flights
-from blocktime.sinks.quarantine import ACCEPTED, QUARANTINED
+from blocktime.sinks.quarantine import OUTCOMES
 from blocktime.sinks.tables import PartitionedTable
 from blocktime.sources.archives import choose_fetches, inspect_archives
 from blocktime.streaming.runtime import StreamOptions, each_batch
@@ -60,7 +60,7 @@ def load_archive_batch(archives: DataFrame, batch: int, output: str) -> None:
         if folders:
             gone = broadcast_if_small(displaced.select("archive_id"))
             records.rewrite(
-                [records.partition(side, *at) for at in folders for side in (ACCEPTED, QUARANTINED)],
+                [records.partition(side, *folder) for folder in folders for side in OUTCOMES],
                 lambda stored: stored.join(gone, "archive_id", "anti"),
             )
     records.replace(records_to_load(archives, arrived, chosen).withColumn("batch", number))

@@ -50,7 +50,8 @@ def _lag_seconds() -> Column:
 
 def feed_health_table(spark: SparkSession, output: str) -> PartitionedTable:
     """The table that :func:`monitor_feed` keeps, by UTC day."""
-    return PartitionedTable(spark, f"{output}/feed_health", {**FEED_HEALTH, "day": "date"}, ("day",))
+    columns = {**FEED_HEALTH, "day": "date"}
+    return PartitionedTable(spark, f"{output}/feed_health", columns, ("day",))
 
 
 def monitor_feed(

@@ -22,7 +22,8 @@ def utc(text: str) -> datetime:
 def table_of(spark: SparkSession, name: str, records: Iterable[Mapping]) -> DataFrame:
     """One of the declared tables, with nulls for the columns that a record leaves out."""
     columns = TABLES[name]
-    return local_table(spark, ([record.get(c) for c in columns] for record in records), ddl(columns))
+    values = ([record.get(column) for column in columns] for record in records)
+    return local_table(spark, values, ddl(columns))
 
 
 def records(result: DataFrame) -> list[dict]:

@@ -35,7 +35,8 @@ def test_the_last_line_of_each_domestic_airport_counts(spark, tmp_path):
 
 def test_country_and_positions_are_parameters(spark, tmp_path):
     positions = {"airport_seq_id": 7, "latitude": 0, "longitude": 26}
-    assert_rows(parse_airports(_lines(spark, tmp_path), positions, "Canada"), [("Canada", 1.0, 0.0)])
+    airports = parse_airports(_lines(spark, tmp_path), positions, "Canada")
+    assert_rows(airports, [("Canada", 1.0, 0.0)])
 
 
 def test_short_lines_are_set_aside(spark, tmp_path):

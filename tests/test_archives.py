@@ -25,7 +25,12 @@ from blocktime.streaming.runtime import StreamOptions, wait_for
 from tests.builders import deliver, zip_of
 from tests.support import assert_rows, rows, table_of, utc
 
-_READERS = {"string": str, "date": date.fromisoformat, "double": float, "int": lambda t: int(float(t))}
+_READERS = {
+    "string": str,
+    "date": date.fromisoformat,
+    "double": float,
+    "int": lambda text: int(float(text)),
+}
 
 
 def _typed(text, kind):
@@ -36,7 +41,7 @@ def _typed(text, kind):
 
 
 def _unpack(fetch):
-    """A fetch with its month, members, typed records and bad records, worked out in plain Python."""
+    """A fetch with its month, members, typed records and bad records, in plain Python."""
     name = re.search(r"_(\d{4})_([1-9]|1[012])\.zip$", fetch["file_path"])
     try:
         with zipfile.ZipFile(io.BytesIO(fetch["content"])) as archive:
@@ -68,7 +73,7 @@ def _last_usable(fetches):
 
 
 def _flights(fetches):
-    return [(f["archive_id"], *f["month"], *flight.values()) for f in fetches for flight in f["good"]]
+    return [(f["archive_id"], *f["month"], *row.values()) for f in fetches for row in f["good"]]
 
 
 def _totals(fetch):

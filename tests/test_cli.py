@@ -19,14 +19,16 @@ def test_from_the_labelled_table_to_a_prediction(spark, sample_dir, tmp_path):
 
     main(["export-splits", "--source", sample_dir, *output])
     main(["train-network", "--train", train, "--val", val, "--kind", "simple", *output])
-    main(["predict", "--requests", f"{tmp_path}/late.json", "--model", f"{tmp_path}/model", *output])
+    model = f"{tmp_path}/model"
+    main(["predict", "--requests", f"{tmp_path}/late.json", "--model", model, *output])
     assert_rows(spark.read.parquet(f"{tmp_path}/predictions").select("cancel_meeting"), [(True,)])
 
 
 def test_months_are_chosen_by_name(spark, tmp_path):
     for month in (3, 4):
         (tmp_path / f"report_2023_{month}.zip").write_bytes(zip_of({"a.csv": "CARRIER\nAA\n"}))
-    main(["ingest", "--archives", str(tmp_path), "--months", "2023-03", "--output", f"{tmp_path}/out"])
+    folders = ["--archives", str(tmp_path), "--output", f"{tmp_path}/out"]
+    main(["ingest", "--months", "2023-03", *folders])
     assert_rows(ingested_flights(spark, f"{tmp_path}/out").select("month", "carrier"), [(3, "AA")])
 
 

@@ -17,7 +17,8 @@ LOGIN = {"host": "db.example", "database": "ontime", "user": "app", "password":
 @pytest.fixture
 def source(spark, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    embedded = {"database": tmp_path.name, "url_template": "jdbc:derby:memory:{database};create=true"}
+    url = "jdbc:derby:memory:{database};create=true"
+    embedded = {"database": tmp_path.name, "url_template": url}
     (tmp_path / "login.json").write_text(json.dumps(LOGIN | embedded))
     return open_source(spark, str(tmp_path / "login.json"))
 

@@ -20,7 +20,9 @@ BANDS = "dist_thresh double, dist_upper double, delay_thresh double"
 
 
 def test_the_sketched_table_is_exact_given_its_edges(spark, data_dir, sql):
-    query = f"SELECT distance, dep_delay, ontime FROM ({TRAINING_FLIGHTS}) WHERE distance IS NOT NULL"
+    query = f"""
+        SELECT distance, dep_delay, ontime FROM ({TRAINING_FLIGHTS}) WHERE distance IS NOT NULL
+    """
     flights = sorted(sql.sql(query).fetchall())
     distances = [distance for distance, _, _ in flights]
     table = rows(plans.fit_decision_table(spark, data_dir))
@@ -44,11 +46,12 @@ def test_an_origin_may_straddle_several_partitions(spark, sample_dir):
 def test_repeated_edges_merge_and_empty_bands_keep_their_number(spark):
     # The edges are 100, 100, 200, 200 and 300, and the first band has no delay from 10 to 18.
     legs = [(100, 9.9, 0), (100, 19, 0), (150, -3, 0), (200, 10, 14), (200, 10.9, 15)]
-    legs += [(200, 18.5, None), (250, 18, 0), (300, 12, 0), (900, 12, 0), (900, 0, 0), (None, 10, 0)]
+    legs += [(200, 18.5, None), (250, 18, 0), (300, 12, 0), (900, 12, 0), (900, 0, 0)]
+    legs += [(None, 10, 0)]
     flights = table_of(
         spark,
         "flights",
-        ({"fl_date": DAY, "distance": x, "dep_delay": out, "arr_delay": back} for x, out, back in legs),
+        (dict(zip(["fl_date", "distance", "dep_delay", "arr_delay"], [DAY, *leg])) for leg in legs),
     )
     days = table_of(spark, "traindays", [{"fl_date": DAY, "is_train_day": True}])
     band = (200.0, 300.0, 10.0, 2, 0.5, 0.2)

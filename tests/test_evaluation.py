@@ -78,7 +78,9 @@ def test_the_stopping_rule_on_a_log_is_the_one_that_training_uses(spark):
 
 
 def test_history_lists_are_valid_json_with_gaps_in_place(spark):
-    log = [{"run_id": 1, "epoch": e, "loss": x} for e, x in [(4, math.inf), (1, 0.5), (2, math.nan)]]
-    (text,) = history_lists(table_of(spark, "training_history", log * 2), ["run_id"]).toJSON().collect()
+    losses = {4: math.inf, 1: 0.5, 2: math.nan}
+    log = [{"run_id": 1, "epoch": epoch, "loss": loss} for epoch, loss in losses.items()]
+    runs = history_lists(table_of(spark, "training_history", log * 2), ["run_id"])
+    (text,) = runs.toJSON().collect()
     run = json.loads(text)
     assert (run["epochs"], run["loss"], run["rmse"]) == ([1, 2, 4], [0.5, None, None], [None] * 3)

@@ -184,7 +184,8 @@ def test_the_stream_equals_the_batch_job_across_restarts(spark, raw_files, tmp_p
     for number, lines in enumerate([[_line(), "[]"], [_line(), _line(fl_date="2021-03-14")]]):
         (tmp_path / "flights" / f"{number}.json").write_text("\n".join(lines))
         arriving = read_json_lines(spark.readStream, folder)
-        wait_for(stream_flight_events(arriving, airports, str(output), StreamOptions(interval=None)))
+        once = StreamOptions(interval=None)
+        wait_for(stream_flight_events(arriving, airports, str(output), once))
 
     batch = jobs.flights_to_events(spark, *raw_files, str(tmp_path / "batch")).drop("line_id")
     assert len(records(batch)) == 9

@@ -64,11 +64,17 @@ def test_sorted_files_give_the_places_in_name_order(spark, sample_dir):
 
 
 def test_constant_columns_have_one_bin_and_no_correlation(spark):
-    points = local_table(spark, [(0.1, 1.0), (0.1, 2.0), (0.1, 3.0), (None, 3.0)], "x double, y double")
+    values = [(0.1, 1.0), (0.1, 2.0), (0.1, 3.0), (None, 3.0)]
+    points = local_table(spark, values, "x double, y double")
     assert_rows(explore.correlate_columns(points, ["x", "y"]), [("x", "y", 3, None)])
     assert_rows(
         explore.marginal_histograms(points, ["x", "y"], bins=2),
-        [("x", 0, 0.1, 0.1, 3), ("x", 1, 0.1, 0.1, 0), ("y", 0, 1.0, 2.0, 1), ("y", 1, 2.0, 3.0, 3)],
+        [
+            ("x", 0, 0.1, 0.1, 3),
+            ("x", 1, 0.1, 0.1, 0),
+            ("y", 0, 1.0, 2.0, 1),
+            ("y", 1, 2.0, 3.0, 3),
+        ],
     )
     assert_rows(
         explore.hexbin_density(points, "x", "y"),

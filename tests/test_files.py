@@ -24,10 +24,10 @@ def test_csv_keeps_every_value_as_it_was(spark, tmp_path):
     assert rows(read_csv(spark, str(tmp_path), columns)) == rows(table)
 
 
-def test_json_lines_have_upper_case_keys_utc_times_and_no_nulls(spark, tmp_path):
+def test_json_lines_have_utc_times_and_no_nulls(spark, tmp_path):
     table = local_table(spark, [(utc("2023-03-12 02:30"), None)], "at timestamp, note string")
     write_json_lines(table, str(tmp_path))
-    assert_rows(spark.read.text(str(tmp_path)), [('{"AT":"2023-03-12 02:30:00"}',)])
+    assert_rows(spark.read.text(str(tmp_path)), [('{"at":"2023-03-12 02:30:00"}',)])
 
 
 def test_metrics_are_one_json_object(spark, tmp_path):
@@ -52,7 +52,8 @@ def test_only_earlier_output_is_replaced(spark, tmp_path):
 
 def test_labelled_files_may_have_an_index_column_and_bad_labels(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f",{HEADER}\n0,1,-2,10,300,AA,SAN,PHX\n1,yes,1,2,3,,,\n")
-    (tmp_path / "b.csv").write_text(f',{HEADER}\n0,0.0,n/a,NaN,3,"",x,y\n1,,1,2,3,,,\n2,2,1,2,3,,,\n')
+    odd_records = '0,0.0,n/a,NaN,3,"",x,y\n1,,1,2,3,,,\n2,2,1,2,3,,,\n'
+    (tmp_path / "b.csv").write_text(f",{HEADER}\n{odd_records}")
     read = read_labelled_csv(spark, f"{tmp_path}/*.csv")
     assert read.select("row_id").distinct().count() == 5
     assert_rows(
@@ -74,16 +75,23 @@ def test_labelled_files_must_exist_have_the_label_and_agree(spark, tmp_path):
 
 
 def test_a_bad_value_on_a_flight_line_spoils_only_its_own_column(spark):
-    report = {"FL_DATE": "2023-02-30", "DEP_TIME": 930, "ARR_TIME": 930.0, "CARRIER": "", "DEST": " x"}
+    report = {"FL_DATE": "2023-02-30", "DEP_TIME": 930, "ARR_TIME": 930.0}
+    report |= {"CARRIER": "", "DEST": " x"}
     report |= {"DEP_DELAY": "12", "DISTANCE": 300, "CANCELLED": 1.0, "DIVERTED": 1, "taxi_in": 5}
     lines = table_of(spark, "flight_lines", [{"line_id": 1, "line_text": json.dumps(report)}])
-    parsed = {name: v for name, v in parse_flight_lines(lines).first().asDict().items() if v is not None}
-    assert parsed == {"line_id": 1, "dep_time": "930", "dest": " x", "distance": 300.0, "diverted": 1}
+    parsed = parse_flight_lines(lines).first().asDict()
+    expected = {"line_id": 1, "dep_time": "930", "dest": " x", "distance": 300.0, "diverted": 1}
+    assert parsed == dict.fromkeys(parsed) | expected
 
 
 def test_a_statement_leaves_the_sessions_own_views_alone(spark):
     spark.range(7).createOrReplaceTempView("mine")
     statement = "SELECT count(*) FROM mine JOIN other USING (id)"
     assert_rows(query_views(spark, statement, mine=spark.range(3), other=spark.range(5)), [(3,)])
+    nested = "WITH few AS (FROM mine) SELECT '{id}' || id AS x FROM few ORDER BY id DESC; "
+    assert [x for (x,) in query_views(spark, nested, mine=spark.range(2)).collect()] == [
+        "{id}1",
+        "{id}0",
+    ]
     assert spark.table("mine").count() == 7
     assert spark.catalog.dropTempView("mine") and not spark.catalog.dropTempView("other")

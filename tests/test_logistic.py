@@ -118,7 +118,8 @@ def test_separable_constant_and_one_label_groups_do_not_break_the_fit(spark):
     separable = [(3, int(x > 4), float(x), 2.0 * x) for x in range(10)]
     constant = [(7, int(x > 0), 5.0, 0.0) for x in range(4)]
     others = [(8, 1, 1.0, 2.0), (None, 0, 1.0, 2.0), (None, 1, 2.0, 2.0)]
-    table = local_table(spark, separable + constant + others, "g int, ontime int, a double, b double")
+    schema = "g int, ontime int, a double, b double"
+    table = local_table(spark, separable + constant + others, schema)
     fits = fit_logistic_per_group(table, F.col("g"), ["a", "b"])
     assert list(fits) == [3, 7] and all(fit.converged for fit in fits.values())
     assert fits[3].loss < 1e-6
@@ -144,5 +145,5 @@ def test_the_listed_category_weights_are_near_optimal_and_saved(spark, data_dir,
     labels = labelled["ontime"].to_numpy(float)
     loss = _loss([row["weight"] for row in weights], inputs, labels)
     assert loss <= _loss(_best_weights(inputs, labels), inputs, labels) + 0.005 < 0.3
-    scored = predict_probability(filter_trainable(table), load_model(spark, str(tmp_path / "model")))
+    scored = predict_probability(filter_trainable(table), load_model(spark, f"{tmp_path}/model"))
     assert probability_metrics(scored).first()["loss"] == pytest.approx(loss, rel=1e-4)

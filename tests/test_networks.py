@@ -41,6 +41,10 @@ def by_airport(spark):
     return table_of(spark, "modelvars", labelled)
 
 
+def _with_split(train, val):
+    return train.withColumn("split", F.lit("train")).union(val.withColumn("split", F.lit("val")))
+
+
 @pytest.mark.parametrize("kind", ["simple", "deep"])
 def test_gradients_match_finite_differences(kind):
     generator = np.random.default_rng(0)
@@ -60,7 +64,8 @@ def test_gradients_match_finite_differences(kind):
 @pytest.mark.parametrize("query", [plans.train_simple_model, plans.train_deep_model])
 def test_trained_networks_beat_the_base_rate_on_held_out_rows(spark, data_dir, query):
     scored = query(spark, data_dir)
-    used = split_train_val_test(filter_trainable(read_table(spark, data_dir, "modelvars")), "row_id")
+    labelled = filter_trainable(read_table(spark, data_dir, "modelvars"))
+    used = split_train_val_test(labelled, "row_id")
     assert rows(scored.drop("probability")) == rows(used.select("row_id", "split", "ontime"))
     (share,) = used.where("split = 'train'").agg(F.avg("ontime")).first()
     learned, guessed = (
@@ -74,7 +79,7 @@ def test_many_shards_give_the_same_model_however_the_input_is_laid_out(by_airpor
     sharding, schedule = Sharding(min_rows=10, max_rows=50), Schedule(last_epoch=2, batch_size=8)
     states = []
     for train, val in [(by_airport, by_airport), (by_airport.repartition(5), by_airport.limit(0))]:
-        with training_set(train, val, "row_id", sharding) as data:
+        with training_set(_with_split(train, val), "row_id", sharding) as data:
             assert data.train_shards == 80
             states.append(fit_network(data, "deep", schedule))
     assert np.array_equal(*(state.model.parameters() for state in states))
@@ -86,7 +91,7 @@ def test_many_shards_give_the_same_model_however_the_input_is_laid_out(by_airpor
 
 def test_training_stops_when_validation_keeps_getting_worse(by_airport):
     contrary = by_airport.withColumn("ontime", 1 - F.col("ontime"))
-    with training_set(by_airport, contrary, "row_id") as data:
+    with training_set(_with_split(by_airport, contrary), "row_id") as data:
         state = fit_network(data, "simple")
     assert [epoch["epoch"] for epoch in state.history] == [1, 2, 3, 4] and state.epoch == 4
     assert state.history[-1]["accuracy"] == 1
@@ -105,15 +110,17 @@ def test_development_mode_takes_two_epochs_of_three_steps(spark, by_airport, tmp
     files = jobs.split_files(output, "train"), jobs.split_files(output, "val")
     jobs.train_network(spark, *files, "deep", output, develop=True)
     history = json.loads((tmp_path / "history.json").read_text())
-    assert {name: len(values) for name, values in history.items()} == dict.fromkeys(HISTORY_METRICS, 2)
+    assert tuple(history) == HISTORY_METRICS
+    assert all(len(values) == 2 for values in history.values())
 
 
-def test_a_restart_repeats_no_epoch_and_ends_where_an_unbroken_run_does(spark, by_airport, tmp_path):
+def test_a_restart_repeats_no_epoch_and_equals_an_unbroken_run(spark, by_airport, tmp_path):
     start, schedule = TrainingState.starting_from(untrained_network("deep", 1)), Schedule(3)
 
     def run(folder, last_epoch):
         until = replace(schedule, last_epoch=last_epoch)
-        return jobs.resume_training(by_airport, by_airport, "row_id", start, until, str(folder))
+        labelled = _with_split(by_airport, by_airport)
+        return jobs.resume_training(labelled, "row_id", start, until, str(folder))
 
     run(tmp_path / "stopped", 2)
     saved = {file: file.stat().st_mtime_ns for file in (tmp_path / "stopped" / "epochs").iterdir()}
@@ -126,7 +133,8 @@ def test_a_restart_repeats_no_epoch_and_ends_where_an_unbroken_run_does(spark, b
 def test_resumed_training_starts_from_the_saved_model_and_improves_it(spark, data_dir):
     history = records(plans.resume_deep_training(spark, data_dir))
     assert [epoch["epoch"] for epoch in history] == [3, 4, 5, 6]
-    scored = predict_probability(labelled_flights(spark, data_dir), saved_model(spark, data_dir, "deep_03"))
+    model = saved_model(spark, data_dir, "deep_03")
+    scored = predict_probability(labelled_flights(spark, data_dir), model)
     (_, val_rows, *val), (_, train_rows, *train) = rows(probability_metrics(scored, ["split"]))
     assert list(history[0].values()) == pytest.approx([3, train_rows, val_rows, *train, *val], 1e-9)
     assert history[-1]["loss"] < history[0]["loss"]
@@ -138,7 +146,8 @@ def test_every_compared_model_beats_never_cancelling(spark, data_dir):
     comparison = records(plans.compare_trained_models(spark, data_dir))
     assert [row["kind"] for row in comparison] == ["deep", "logistic", "simple"]
     for row in comparison:
-        right = sum(row[f"total_{side}"] * row[f"correct_{side}"] for side in ("cancel", "noncancel"))
+        sides = "cancel", "noncancel"
+        right = sum(row[f"total_{side}"] * row[f"correct_{side}"] for side in sides)
         assert (row["test_rows"], row["ontime_rows"]) == (size, ontime)
         assert row["accuracy"] == pytest.approx(right / size)
         assert row["accuracy"] > ontime / size + 0.05

@@ -50,7 +50,8 @@ def test_rows_are_numbered_without_gaps_and_stay_in_order(spark, skewed):
 
 def test_the_latest_row_is_kept_whole_with_its_nulls(spark):
     table = local_table(spark, [("a", 1, 5), ("a", 2, None), (None, 1, 7), (None, 3, 8)], SCHEMA)
-    assert_rows(ordering.latest_per_key(table, ["key"], ["position"]), [("a", 2, None), (None, 3, 8)])
+    last = ordering.latest_per_key(table, ["key"], ["position"])
+    assert_rows(last, [("a", 2, None), (None, 3, 8)])
     first = ordering.latest_per_key(table, ["key"], ["position"], reverse=True)
     assert_rows(first, [("a", 1, 5), (None, 1, 7)])
 

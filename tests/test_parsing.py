@@ -31,7 +31,8 @@ def test_text_is_read_strictly(spark, kind):
 
 def test_csv_lines_split_as_the_csv_module_splits_them(spark):
     long_field = '"' + 'x,""' * 50_000 + '"'
-    lines = ["a,,c,", '"a,b","say ""hi""",""', ' a , "b"', '5" nail,b', '""""', f"é,{long_field},z"]
+    lines = ["a,,c,", '"a,b","say ""hi""",""', ' a , "b"', '5" nail,b', '""""']
+    lines.append(f"é,{long_field},z")
     split = local_table(spark, zip(lines), "line string").select(
         csv_fields(F.col("line")).alias("fields")
     )

@@ -12,7 +12,14 @@ from blocktime.models.store import load_model, save_model, to_document
 from blocktime.plans.inputs import saved_model
 from tests.support import assert_rows, rows, table_of
 
-REQUEST = {"DEP_DELAY": 8, "TAXI_OUT": 21.0, "DISTANCE": 640, "CARRIER": "DL", "ORIGIN": "", "DEST": "é"}
+REQUEST = {
+    "DEP_DELAY": 8,
+    "TAXI_OUT": 21.0,
+    "DISTANCE": 640,
+    "CARRIER": "DL",
+    "ORIGIN": "",
+    "DEST": "é",
+}
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +28,8 @@ def deep(spark, sample_dir):
 
 
 def test_a_model_is_unchanged_by_saving_and_loading(spark, deep, tmp_path):
-    assert to_document(load_model(spark, save_model(spark, deep, str(tmp_path)))) == to_document(deep)
+    loaded = load_model(spark, save_model(spark, deep, str(tmp_path)))
+    assert to_document(loaded) == to_document(deep)
 
 
 def test_models_of_the_wrong_shape_or_name_are_refused(spark, sample_dir, deep, tmp_path):
@@ -50,8 +58,9 @@ def test_predictions_do_not_depend_on_the_batching(deep, size):
 
 @pytest.mark.parametrize("name", ["logistic", "simple_10", "deep_10"])
 def test_extreme_and_missing_numbers_never_raise(spark, sample_dir, name):
-    flights = ({"dep_delay": delay, "taxi_out": 9.0, "distance": 1.0} for delay in (-1e9, 1e9, None))
-    scored = predict_probability(table_of(spark, "flights", flights), saved_model(spark, sample_dir, name))
+    flights = ({"dep_delay": late, "taxi_out": 9.0, "distance": 1.0} for late in (-1e9, 1e9, None))
+    model = saved_model(spark, sample_dir, name)
+    scored = predict_probability(table_of(spark, "flights", flights), model)
     assert_rows(scored.select("dep_delay", "probability"), [(-1e9, 1.0), (1e9, 0.0), (None, None)])
 
 
@@ -66,7 +75,8 @@ def test_requests_come_from_files_or_from_memory(spark, deep, tmp_path):
     (tmp_path / "request.json").write_text(json.dumps(REQUEST, indent=4))
     from_file = predict_requests(spark, tmp_path / "request.json", model, output)
     ((chance,),) = rows(from_file.select("probability"))
-    assert rows(predict_requests(spark, REQUEST, model, output).select("probability")) == [(chance,)]
+    from_memory = predict_requests(spark, REQUEST, model, output)
+    assert rows(from_memory.select("probability")) == [(chance,)]
 
     batch = [REQUEST, REQUEST | {"TAXI_OUT": True, "DEST": None}, REQUEST | {"DEST": None}]
     answers = predict_requests(spark, batch, model, output)

@@ -34,8 +34,8 @@ def output(tmp_path):
 
 
 @pytest.fixture
-def run_in_deliveries(spark, sample_dir, tmp_path):
-    def run(name, start):
+def run_in_deliveries(spark, sample_dir, tmp_path, output):
+    def run(name, *jobs, **inputs):
         table = pq.read_table(f"{sample_dir}/{name}.parquet")
         order = np.random.default_rng(0).permutation(table.num_rows)
         for number, positions in enumerate(np.array_split(order, 3)):
@@ -44,14 +44,16 @@ def run_in_deliveries(spark, sample_dir, tmp_path):
                 for commit in tmp_path.glob("out/checkpoints/*/commits/*1*"):
                     commit.unlink()
             deliver(tmp_path, name, table.take(positions))
-            started = start(stream_table(spark, str(tmp_path), name))
-            wait_for(*(started if isinstance(started, list) else [started]))
+            for job in jobs:
+                stream = stream_table(spark, str(tmp_path), name)
+                started = job(stream, output=output, options=ONCE, **inputs)
+                wait_for(*(started if isinstance(started, list) else [started]))
 
     return run
 
 
 def test_routing(spark, sample_dir, run_in_deliveries, output):
-    run_in_deliveries("event_feed", lambda feed: delivery.route_events(feed, output, options=ONCE))
+    run_in_deliveries("event_feed", delivery.route_events)
     topics = delivery.read_topics(spark, output)
     delivered = topics.select("message_id", "topic", "notify_time", "event_data")
     assert_matches_sql(delivered, streams_sql.ROUTED_MESSAGES, sample_dir)
@@ -61,10 +63,11 @@ def test_routing(spark, sample_dir, run_in_deliveries, output):
 
 def test_publishing(spark, sample_dir, run_in_deliveries, output):
     began = f"{datetime.now(UTC):%FT%T}"
-    run_in_deliveries("event_feed", lambda feed: delivery.publish_envelopes(feed, output, options=ONCE))
+    run_in_deliveries("event_feed", delivery.publish_envelopes)
     envelopes = delivery.read_envelopes(spark, output)
     assert envelopes.count() == read_table(spark, sample_dir, "event_feed").count()
-    published = accepted(envelopes).selectExpr("message_id", "topic", "string(payload) payload_text")
+    text = F.col("payload").cast("string").alias("payload_text")
+    published = accepted(envelopes).select("message_id", "topic", text)
     expected = f"SELECT message_id, topic, payload_text FROM ({streams_sql.PUBLISHED_ENVELOPES})"
     assert_matches_sql(published, expected, sample_dir)
     for (stamp,) in rows(envelopes.select(F.col("attributes")["EventTimeStamp"]).distinct()):
@@ -72,23 +75,24 @@ def test_publishing(spark, sample_dir, run_in_deliveries, output):
 
 
 def test_feed_health(spark, sample_dir, run_in_deliveries, output):
-    run_in_deliveries("event_feed", lambda feed: monitoring.monitor_feed(feed, output, ONCE))
+    run_in_deliveries("event_feed", monitoring.monitor_feed)
     table = monitoring.feed_health_table(spark, output).read().select(*monitoring.FEED_HEALTH)
     assert_matches_sql(table, streams_sql.FEED_HEALTH, sample_dir)
 
 
 def test_flight_status(spark, sample_dir, run_in_deliveries, output):
-    run_in_deliveries("event_feed", lambda feed: monitoring.track_flight_status(feed, output, ONCE))
+    run_in_deliveries("event_feed", monitoring.track_flight_status)
     table = monitoring.flight_status_table(spark, output).read()
     status = accepted(table).select(*monitoring.FLIGHT_STATUS)
     assert_matches_sql(status, streams_sql.FLIGHT_STATUS, sample_dir)
     refused = rows(quarantined(table).select("message_id", "reject_reason"))
     assert len(dict(refused)) == len(refused)
-    assert set(dict(refused).values()) == {"unknown_type", "unreadable_payload", "missing_flight_id"}
+    reasons = {reason for _, reason in refused}
+    assert reasons == {"unknown_type", "unreadable_payload", "missing_flight_id"}
 
 
 def test_airport_delays(spark, sample_dir, run_in_deliveries, output):
-    run_in_deliveries("event_feed", lambda feed: monitoring.track_airport_delays(feed, output, ONCE))
+    run_in_deliveries("event_feed", monitoring.track_airport_delays)
     table = monitoring.delay_window_table(spark, output).read().select(*monitoring.DELAY_WINDOW)
     assert_matches_sql(table, streams_sql.AIRPORT_DELAY_WINDOWS, sample_dir)
     too_late = records(spark.read.parquet(f"{output}/too_late"))
@@ -98,17 +102,17 @@ def test_airport_delays(spark, sample_dir, run_in_deliveries, output):
 
 def test_alerts_and_their_outcomes(spark, sample_dir, run_in_deliveries, output):
     routes = route_distances(read_table(spark, sample_dir, "flights"))
-    inputs = routes, saved_model(spark, sample_dir, "logistic"), output, ONCE
+    model = saved_model(spark, sample_dir, "logistic")
     jobs = advice.alert_travellers, advice.track_alert_outcomes
-    run_in_deliveries("event_feed", lambda feed: [job(feed, *inputs) for job in jobs])
+    run_in_deliveries("event_feed", *jobs, routes=routes, model=model)
     assert_matches_sql(advice.read_alerts(spark, output), streams_sql.MEETING_ALERTS, sample_dir)
     outcomes = advice.outcome_table(spark, output).read().select(*advice.ALERT_OUTCOME)
     assert_matches_sql(outcomes, streams_sql.ALERT_OUTCOMES, sample_dir)
 
 
 def test_predictions(spark, sample_dir, run_in_deliveries, output):
-    inputs = saved_model(spark, sample_dir, "deep_10"), output, ONCE
-    run_in_deliveries("score_requests", lambda requests: advice.serve_predictions(requests, *inputs))
+    model = saved_model(spark, sample_dir, "deep_10")
+    run_in_deliveries("score_requests", advice.serve_predictions, model=model)
     answers = advice.read_answers(spark, output)
     assert_matches_sql(accepted(answers), streams_sql.ANSWERED_REQUESTS, sample_dir)
     every_request = "SELECT DISTINCT request_id FROM score_requests"
@@ -116,8 +120,8 @@ def test_predictions(spark, sample_dir, run_in_deliveries, output):
 
 
 def test_decision_table(spark, sample_dir, run_in_deliveries, output):
-    inputs = read_table(spark, sample_dir, "traindays"), output, ONCE
-    run_in_deliveries("flights", lambda flights: loading.maintain_decision_table(flights, *inputs))
+    days = read_table(spark, sample_dir, "traindays")
+    run_in_deliveries("flights", loading.maintain_decision_table, traindays=days)
     table = read_decision_table(spark, output)
     assert_matches_sql(table, decisions_sql.EXACT_DECISION_TABLE, sample_dir)
 
@@ -189,7 +193,8 @@ def test_matching_arrivals_equals_trying_every_pair(spark):
     draw = random.Random(11)
 
     def message(number):
-        happened = NOON + timedelta(hours=12 * draw.randrange(-3, 4), microseconds=draw.randrange(-1, 2))
+        half_days, jitter = draw.randrange(-3, 4), draw.randrange(-1, 2)
+        happened = NOON + timedelta(hours=12 * half_days, microseconds=jitter)
         values = draw.choice([(True, None), (False, None), (None, float(draw.randrange(30)))])
         flight = draw.choice([0, draw.randrange(150)])
         received = NOON + timedelta(seconds=draw.randrange(5))

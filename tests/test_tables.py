@@ -1,4 +1,5 @@
 import shutil
+from datetime import date
 
 import pytest
 
@@ -46,8 +47,8 @@ def test_a_stop_in_the_middle_of_replacing_a_partition_loses_nothing(table, tmp_
 
 
 def test_loads_can_be_merged_twice_and_in_any_order(spark, tmp_path):
-    flight = {"fl_date": utc("2023-01-15").date(), "carrier": "AA", "flight_number": "1", "origin": ""}
-    early, late = {**flight, "loaded_at": utc("2023-02-01")}, {**flight, "loaded_at": utc("2023-03-01")}
+    flight = {"fl_date": date(2023, 1, 15), "carrier": "AA", "flight_number": "1", "origin": ""}
+    early, late = ({**flight, "loaded_at": utc(day)} for day in ("2023-02-01", "2023-03-01"))
     first = [{**early, "flight_id": 9, "dest": "X"}, {**early, "flight_id": 1, "carrier": None}]
     second = [{**late, "flight_id": 2, "dest": "Y"}, {**late, "flight_id": 3}]
     second += [{**late, "flight_id": 4, "carrier": "aa"}, {**late, "flight_id": 5, "carrier": None}]
