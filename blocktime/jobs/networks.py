@@ -11,15 +11,9 @@ from blocktime.domain import CANCEL_THRESHOLD, HISTORY_METRICS
 from blocktime.functions.literals import array_literal
 from blocktime.models.logistic import fit_logistic
 from blocktime.models.model import HIDDEN_LAYERS, Model
-from blocktime.models.network import (
-    DEVELOPMENT,
-    Schedule,
-    TrainingState,
-    fit_network,
-    train_epochs,
-    training_set,
-)
+from blocktime.models.network import DEVELOPMENT, Schedule, TrainingState, fit_network, train_epochs
 from blocktime.models.scoring import predict_with_each
+from blocktime.models.shards import training_set
 from blocktime.models.store import from_document, load_model, save_model, to_document
 from blocktime.operators.evaluation import decision_figures
 from blocktime.operators.features import count_codes

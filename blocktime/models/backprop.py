@@ -19,14 +19,19 @@ _TILE_ROWS = 1024
 
 def _row_by_row(inputs: np.ndarray, kernel: np.ndarray) -> np.ndarray:
     """A matrix product whose last bit, unlike that of BLAS, does not depend on the batch."""
-    return np.einsum("ni,ij->nj", inputs, kernel)
+    # The innermost loop follows the kernel's layout, and is fastest along its longer side.
+    layout = "F" if kernel.shape[0] > kernel.shape[1] else "C"
+    return np.einsum("ni,ij->nj", inputs, np.asarray(kernel, order=layout))
 
 
 def _forward(
     model: Model, slots: np.ndarray, numbers: np.ndarray, multiply: Callable = np.matmul
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """The input of every layer, and the probabilities."""
-    embedded = [table[slot] * (slot >= 0)[:, None] for table, slot in zip(model.vectors, slots.T)]
+    embedded = [
+        table.take(slot, axis=0) * (slot >= 0)[:, None]
+        for table, slot in zip(model.vectors, slots.T)
+    ]
     inputs = [np.ascontiguousarray(np.concatenate([*embedded, numbers], axis=1))]
     for kernel, bias in model.layers[:-1]:
         units = multiply(inputs[-1], kernel)

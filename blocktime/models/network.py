@@ -1,43 +1,28 @@
 """Data-parallel training of the embedding networks.
 
-Rows are dealt once into shards of bounded size by a hash of their key. In an epoch, every shard
-takes Adam steps over all its rows from the same weights, and the results are averaged by row count
-(Zinkevich et al., 2010; McMahan et al., 2017). The same pass measures the weights it starts from,
-so an epoch costs one scan of the cached shards and no shuffle of rows.
-
-Sharding, shuffling and averaging depend only on the data and the seed. A retried task, a different
-cluster or a restart therefore gives the same model.
+In an epoch, every shard takes Adam steps over all its rows from the same weights, and the results
+are averaged by row count (Zinkevich et al., 2010; McMahan et al., 2017). The same pass measures the
+weights it starts from, so an epoch costs one scan of the cached shards and no shuffle of rows.
 """
 
 import logging
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from blocktime.domain import BATCH_SIZE, NUMERIC_FEATURES, PATIENCE
 from blocktime.functions.categories import FLIGHT_CATEGORIES
 from blocktime.models import backprop
 from blocktime.models.model import Model, untrained_network
-from blocktime.operators.frames import cached
-from blocktime.operators.sampling import keyed_shard
+from blocktime.models.shards import Shard, Sums, TrainingSet
 
 log = logging.getLogger(__name__)
 
 # A single unit has further to move each weight than a deep network, where many weights add up.
 LEARNING_RATES = {"simple": 0.05, "deep": 0.005}
 
-# No task adds up the results of more shards than this.
-_FAN_IN = 64
-
-_PACKED_SHARD = "shard int, slots binary, numbers binary, labels binary"
-_SHARD_SUMS = "shard int, sums binary"
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -73,32 +58,6 @@ class Schedule:
 DEVELOPMENT = Schedule(last_epoch=2, steps=3, cover_all_rows=False)
 
 
-@dataclass(frozen=True)
-class Sharding:
-    """Shards have about ``min_rows`` until there are ``spread``, and then grow to ``max_rows``."""
-
-    min_rows: int = 8192
-    max_rows: int = 500_000
-    spread: int = 16
-
-    def count(self, rows: int) -> int:
-        """The number of shards for this many rows."""
-        return max(1, min(rows // self.min_rows, self.spread), math.ceil(rows / self.max_rows))
-
-
-@dataclass(frozen=True, eq=False)
-class TrainingSet:
-    """One packed row per shard. Those from number ``train_shards`` on hold validation rows."""
-
-    packed: DataFrame
-    train_rows: int
-    val_rows: int
-    train_shards: int
-    shards: int
-    centre: np.ndarray
-    scale: np.ndarray
-
-
 @dataclass(frozen=True, eq=False)
 class TrainingState:
     """All that is needed to go on after ``epoch``. ``history`` has the measured epochs so far."""
@@ -117,91 +76,16 @@ class TrainingState:
         return cls(model, epoch, np.zeros((2, len(model.parameters()))))
 
 
-@contextmanager
-def training_set(
-    rows: DataFrame, key: str, sharding: Sharding = Sharding()
-) -> Iterator[TrainingSet]:
-    """Encode, shard and cache labelled rows whose numbers have no nulls.
-
-    Rows whose ``split`` is not ``train`` are for validation, and nothing about them affects the
-    weights. Rows that share a key must be copies.
-    """
-    is_train = F.col("split") == "train"
-    train_rows, val_rows, centre, scale = _sizes_and_scaling(rows, is_train)
-    train_shards, val_shards = sharding.count(train_rows), sharding.count(val_rows)
-    shards = train_shards + val_shards
-    shard = F.when(is_train, keyed_shard(0, train_shards, key)).otherwise(
-        keyed_shard(0, val_shards, key) + train_shards
-    )
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(shards, max(cores, (train_rows + val_rows) // sharding.max_rows))
-    encoded = rows.select(
-        shard.alias("shard"),
-        F.col(key).alias("key"),
-        "ontime",
-        *(category.slot().alias(category.slot_name) for category in FLIGHT_CATEGORIES),
-        *NUMERIC_FEATURES,
-    ).repartitionById(tasks, "shard")
-
-    def pack(rows: pa.Table) -> pa.Table:
-        return _pack(rows, centre, scale)
-
-    with cached(encoded.groupBy("shard").applyInArrow(pack, _PACKED_SHARD)) as packed:
-        yield TrainingSet(packed, train_rows, val_rows, train_shards, shards, centre, scale)
-
-
-def _sizes_and_scaling(
-    rows: DataFrame, is_train: Column
-) -> tuple[int, int, np.ndarray, np.ndarray]:
-    """The sizes of both sets, and the centre and scale of each number among the training rows."""
-    numbers = [F.when(is_train, F.col(name)) for name in NUMERIC_FEATURES]
-    train_rows, val_rows, means, deviations = rows.agg(
-        F.count_if(is_train),
-        F.count_if(~is_train),
-        F.array(*map(F.avg, numbers)),
-        F.array(*map(F.stddev_pop, numbers)),
-    ).first()
-    if not train_rows:
-        raise ValueError("there are no rows to train the model on")
-    # Two digits are enough to even out the units, and hide the order in which rows were summed.
-    scale = np.array([float(f"{value:.2g}") if value > 1e-6 else 1.0 for value in deviations])
-    centre = np.rint(np.array(means) / scale * 16) / 16 * scale
-    return train_rows, val_rows, centre, scale
-
-
-def _pack(rows: pa.Table, centre: np.ndarray, scale: np.ndarray) -> pa.Table:
-    """A shard as three arrays in key order, which later epochs take without any row conversion."""
-    rows = rows.sort_by("key")
-    slots = np.column_stack([rows[category.slot_name].to_numpy() for category in FLIGHT_CATEGORIES])
-    numbers = np.column_stack([rows[name].to_numpy() for name in NUMERIC_FEATURES])
-    return pa.table(
-        {
-            "shard": rows["shard"][:1],
-            "slots": [slots.astype(np.int32).tobytes()],
-            "numbers": [((numbers - centre) / scale).tobytes()],
-            "labels": [rows["ontime"].to_numpy().astype(np.int8).tobytes()],
-        }
-    )
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """The number of each packed shard, with its slots, scaled numbers and labels."""
-    for batch in batches:
-        for shard, slots, numbers, labels in zip(*batch.columns):
-            size = labels.as_buffer().size
-            yield shard.as_py(), [
-                np.frombuffer(slots.as_py(), np.int32).reshape(size, -1),
-                np.frombuffer(numbers.as_py(), np.float64).reshape(size, -1),
-                np.frombuffer(labels.as_py(), np.int8),
-            ]
-
-
 def should_stop(val_losses: Sequence[float | None], patience: int | None) -> bool:
     """Whether the last ``patience`` measured epochs all failed to reach a new lowest loss."""
     lowest, waited = math.inf, 0
     for loss in val_losses:
-        if loss is not None:
-            lowest, waited = (loss, 0) if -math.inf < loss < lowest else (lowest, waited + 1)
+        if loss is None:
+            continue
+        if math.isfinite(loss) and loss < lowest:
+            lowest, waited = loss, 0
+        else:
+            waited += 1
     return patience is not None and waited >= patience
 
 
@@ -217,6 +101,7 @@ def train_epochs(
         losses = [epoch["val_loss"] for epoch in state.history]
         return state.epoch >= schedule.last_epoch or should_stop(losses, schedule.patience)
 
+    # Untrained weights get no entry in the history, and a restart already has its own.
     measured = state.epoch == 0 or any(entry["epoch"] == state.epoch for entry in state.history)
     while not (measured and finished(state)):
         metrics, advanced = _run_pass(data, state, schedule, learn=not finished(state))
@@ -241,65 +126,44 @@ def _run_pass(
     data: TrainingSet, state: TrainingState, schedule: Schedule, learn: bool
 ) -> tuple[dict, TrainingState]:
     """Measure the state's weights on all rows and, in the same scan, train the next epoch."""
-    centre, scale, train_shards = data.centre, data.scale, data.train_shards
-    model = state.model.for_scaled_numbers(centre, scale)
+    model = state.model.for_scaled_numbers(data.centre, data.scale)
     epoch, moments, steps = state.epoch + 1, state.moments, state.steps
     rate = schedule.rate(model.kind, epoch)
 
-    def visit(shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, columns in _unpack(shards):
-            size = len(columns[0])
-            errors = np.zeros((2, 3))
-            errors[int(shard >= train_shards)] = backprop.error_sums(model, *columns)
-            learned = np.zeros(1 + 3 * moments.shape[1])
-            if learn and shard < train_shards:
-                picks = schedule.batches(epoch, shard, size)
-                batches = ([column[pick] for column in columns] for pick in picks)
-                own, own_moments, taken = backprop.adam_steps(model, moments, steps, batches, rate)
-                learned = size * np.concatenate([[taken], own.parameters(), *own_moments])
-            yield from _sums_table(shard, np.concatenate([*errors, learned])).to_batches()
-
-    results = data.packed.mapInArrow(visit, _SHARD_SUMS)
-    train_errors, val_errors, learned = np.split(_add_shards(results, data.shards), [3, 6])
+    def visit(shard: Shard) -> Sums:
+        errors = backprop.error_sums(model, *shard.rows())
+        sums = {"train_errors" if shard.is_train else "val_errors": errors}
+        if learn and shard.is_train:
+            size = len(shard.labels)
+            batches = map(shard.rows, schedule.batches(epoch, shard.number, size))
+            own, own_moments, own_steps = backprop.adam_steps(model, moments, steps, batches, rate)
+            sums["weights"] = size * own.parameters()
+            sums["moments"] = size * own_moments
+            sums["steps"] = size * own_steps
+        return sums
+
+    sums = data.sum_over_shards(visit)
     metrics = {
         "epoch": state.epoch,
         "train_rows": data.train_rows,
         "val_rows": data.val_rows,
-        **_metrics("", train_errors, data.train_rows),
-        **_metrics("val_", val_errors, data.val_rows),
+        **_metrics("", sums["train_errors"], data.train_rows),
+        **_metrics("val_", sums.get("val_errors"), data.val_rows),
     }
     if not learn:
         return metrics, state
-    mean = learned / data.train_rows
-    weights, *mean_moments = mean[1:].reshape(3, -1)
-    averaged = model.with_parameters(weights).for_raw_numbers(centre, scale)
-    return metrics, TrainingState(averaged, epoch, np.array(mean_moments), int(mean[0]))
+    mean = {name: total / data.train_rows for name, total in sums.items()}
+    return metrics, TrainingState(
+        model=model.with_parameters(mean["weights"]).for_raw_numbers(data.centre, data.scale),
+        epoch=epoch,
+        moments=mean["moments"].reshape(moments.shape),
+        steps=int(mean["steps"].item()),
+    )
 
 
-def _metrics(prefix: str, errors: np.ndarray, rows: int) -> dict:
+def _metrics(prefix: str, errors: np.ndarray | None, rows: int) -> dict:
     names = [f"{prefix}{name}" for name in ("loss", "accuracy", "rmse")]
-    if not rows:
+    if errors is None:
         return dict.fromkeys(names)
     loss, accuracy, squared_error = (errors / rows).tolist()
     return dict(zip(names, (loss, accuracy, math.sqrt(squared_error))))
-
-
-def _sums_table(shard: int, sums: np.ndarray) -> pa.Table:
-    return pa.table({"shard": pa.array([shard], pa.int32()), "sums": [sums.tobytes()]})
-
-
-def _add_in_order(results: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(sums.as_buffer()) for sums in results.sort_by("shard")["sums"])
-
-
-def _add_shards(results: DataFrame, shards: int) -> np.ndarray:
-    """Add the shards' results in a tree of fixed shape, so that the sum is exactly repeatable."""
-
-    def add_branch(branch: pa.Table) -> pa.Table:
-        return _sums_table(branch["branch"][0].as_py(), _add_in_order(branch))
-
-    while shards > _FAN_IN:
-        branches = results.withColumn("branch", F.expr(f"shard DIV {_FAN_IN}")).groupBy("branch")
-        results = branches.applyInArrow(add_branch, _SHARD_SUMS)
-        shards = math.ceil(shards / _FAN_IN)
-    return _add_in_order(results.toArrow())

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.domain import CANCEL_THRESHOLD, HISTORY_METRICS, REJECT_REASON
+from blocktime.domain import CANCEL_THRESHOLD, REJECT_REASON
 from blocktime.functions.literals import array_literal
 from blocktime.models import backprop
 from blocktime.models.model import Model
@@ -96,19 +96,13 @@ def learning_curves(labelled: DataFrame, models: Mapping[int, Model]) -> DataFra
     by_name = {str(epoch): model for epoch, model in models.items()}
     rows = labelled.withColumn("held_out", F.col("split") != "train")
     scored = predict_with_each(rows, by_name, ["held_out", "ontime"], "epoch")
+    held_out, names = F.col("held_out"), ("loss", "accuracy", "rmse")
     curves = (
         probability_metrics(scored, ["epoch", "held_out"])
         .groupBy(F.col("epoch").cast("int").alias("epoch"))
         .agg(
-            *(
-                F.max(
-                    F.when(
-                        F.col("held_out") == name.startswith("val_"),
-                        F.col(name.removeprefix("val_")),
-                    )
-                ).alias(name)
-                for name in HISTORY_METRICS
-            )
+            *(F.max(F.when(~held_out, F.col(name))).alias(name) for name in names),
+            *(F.max(F.when(held_out, F.col(name))).alias(f"val_{name}") for name in names),
         )
     )
     epochs = local_table(labelled.sparkSession, zip(models), "epoch int")

@@ -107,8 +107,8 @@ def exact_rate_grid(
     )
     if not by:
         return ontime_rate_grid(blocks, edges.first(), by, open_last_band)
-    own_edges = [F.col(name) for name in names]
-    return ontime_rate_grid(blocks.join(edges, list(by)), own_edges, by, open_last_band)
+    with_edges = blocks.join(broadcast_if_small(edges), list(by))
+    return ontime_rate_grid(with_edges, [F.col(name) for name in names], by, open_last_band)
 
 
 def choose_thresholds(
@@ -174,17 +174,14 @@ def apply_decision_tables(flights: DataFrame, tables: DataFrame, by: Sequence[st
 
     A flight meets only the five bands at most of its own group.
     """
-    bands = broadcast_if_small(
-        tables.select(*by, "dist_thresh", "dist_upper", "delay_thresh").withColumnsRenamed(
-            {name: f"table_{name}" for name in by}
-        )
-    )
+    keys = [F.col(name).alias(f"table_{name}") for name in by]
+    bands = tables.select(*keys, "dist_thresh", "dist_upper", "delay_thresh")
     fits = [
         *(F.col(name) == F.col(f"table_{name}") for name in by),
         F.expr("distance >= dist_thresh AND (dist_upper IS NULL OR distance < dist_upper)"),
     ]
     return (
-        flights.join(bands, fits, "left")
+        flights.join(broadcast_if_small(bands), fits, "left")
         .select(*flights.columns, "dist_thresh", "delay_thresh")
         .withColumn("cancel_meeting", F.col("dep_delay") > F.col("delay_thresh"))
     )

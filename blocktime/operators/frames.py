@@ -7,25 +7,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
-BROADCAST_ROWS = 500_000
-BROADCAST_BYTES = 32 * 1024 * 1024
+from blocktime.session import checkpoint
 
+BROADCAST_BYTES = 128 * 1024 * 1024
 
-def broadcast_if_small(
-    lookup: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """Mark a join side for broadcast if it proves to be within both bounds.
 
-    The probe fetches at most one row more than the bound. A table that fits is then complete, and
-    the fetched copy serves every later join and micro-batch. A larger table is returned as it
-    came, for a shuffle join in which adaptive execution splits the hot keys.
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a join side, and mark it for broadcast if its rows fit the bound.
+
+    The side is checkpointed first. It is then computed once, and every later join and micro-batch
+    gets the very rows that were measured. One that is too large takes a shuffle join, in which
+    adaptive execution splits the hot keys.
     """
-    probe = lookup.limit(max_rows + 1).toArrow()
-    if probe.num_rows > max_rows or probe.nbytes > max_bytes:
-        return lookup
-    return F.broadcast(lookup.sparkSession.createDataFrame(probe, lookup.schema))
+    lookup = checkpoint(lookup)
+    # A row has a header and a slot per column, and other values than numbers may follow, padded.
+    row_bytes = F.lit(8 + 8 * len(lookup.schema))
+    for field in lookup.schema:
+        if not isinstance(field.dataType, NumericType):
+            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")) + 7, F.lit(0))
+    (total,) = lookup.agg(F.sum(row_bytes)).first()
+    return F.broadcast(lookup) if (total or 0) <= max_bytes else lookup
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -80,6 +80,7 @@ class PartitionedTable:
         }
         writer = rows.select(*self.columns).write.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path, mode="overwrite")
+        # Spark replaces only partitions that get rows. The others still have their earlier files.
         for name, file in earlier_files.items():
             if file is not None and storage.exists(self.spark, file):
                 no_rows = self.read([]).drop(*self.partition_by)
@@ -97,6 +98,7 @@ class PartitionedTable:
         with storage.scratch_folder(self.spark, f"{self.path}.rewrites") as scratch:
             note = {"rows": f"{scratch}/rows", "partitions": list(partitions)}
             rows.sortWithinPartitions(*self.partition_by).write.parquet(note["rows"])
+            # The note has a folder of its own so that it is gone before the rows are.
             with storage.scratch_folder(self.spark, scratch) as pending:
                 storage.write_json(self.spark, f"{pending}/pending.json", note)
                 self._publish(note)
@@ -121,6 +123,7 @@ class PartitionedTable:
         self.replace(self.clustered(latest_per_key(rows, keys, order)))
 
     def _partition_name(self) -> Column:
+        """What :meth:`partition` gives for each row."""
         values = (
             F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION))
             for name in self.partition_by

@@ -8,6 +8,7 @@ import csv
 import hashlib
 import io
 import lzma
+import math
 import struct
 import zipfile
 import zlib
@@ -51,7 +52,7 @@ def member_parts(content: bytes, block_bytes: int) -> Iterator[tuple[str, int, s
             with archive.open(member) as stream:
                 digest = hashlib.file_digest(stream, "md5").hexdigest()
             with archive.open(member) as stream:
-                for part, _ in enumerate(range(0, max(member.file_size, 1), block_bytes)):
+                for part in range(max(1, math.ceil(member.file_size / block_bytes))):
                     yield member.filename, member.file_size, digest, part, stream.read(block_bytes)
 
 

@@ -84,7 +84,7 @@ def alert_travellers(
     """Append advice on the meeting for each wheels-off message, from a logistic model.
 
     These events hide the distance, so it comes from ``routes``, which has one row per ``origin``
-    and ``dest``. On an unknown route the advice is null.
+    and ``dest`` and is read once at the start. On an unknown route the advice is null.
     """
     take_offs = options.bounded(_take_offs(feed), "received_at")
     alerts = _advise_take_offs(drop_copies(take_offs, "message_id", "received_at"), routes, model)

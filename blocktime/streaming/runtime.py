@@ -3,8 +3,8 @@
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -42,7 +42,7 @@ class StreamOptions:
 
 
 def drop_copies(stream: DataFrame, key: str, time: str) -> DataFrame:
-    """Pass only the first delivery of each integer key. Copies must agree in the time column.
+    """Pass only the first delivery of each key. Copies must agree in the time column.
 
     Streaming deduplication has no combine step of its own, so a flood of retries would all go to
     one task. Repeats are therefore first removed within each Arrow batch, before the shuffle.
@@ -50,7 +50,7 @@ def drop_copies(stream: DataFrame, key: str, time: str) -> DataFrame:
 
     def first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
     return stream.mapInArrow(first_in_batch, stream.schema).dropDuplicates([key, time])
 

@@ -64,14 +64,14 @@ def test_the_most_delayed_flights_need_no_full_sort(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    ("bounds", "is_broadcast"),
-    [({"max_rows": 100}, True), ({"max_rows": 99}, False), ({"max_bytes": 99}, False)],
+    ("size", "width", "is_broadcast"), [(100, 1, True), (900, 1, False), (100, 500, False)]
 )
-def test_a_lookup_is_broadcast_only_within_its_bounds_and_is_never_cut(spark, bounds, is_broadcast):
+def test_only_a_small_lookup_is_broadcast_and_none_is_cut(spark, size, width, is_broadcast):
+    lookup = spark.range(size).selectExpr("id", f"repeat('x', {width}) AS text")
     with session_settings(spark, NO_AUTOMATIC_BROADCAST):
-        joined = spark.range(1000).join(broadcast_if_small(spark.range(100), **bounds), "id")
+        joined = spark.range(1000).join(broadcast_if_small(lookup, max_bytes=10_000), "id")
         assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
-        assert joined.count() == 100
+        assert joined.count() == size
 
 
 def test_only_a_scan_with_few_splits_is_spread(spark):

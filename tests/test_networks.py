@@ -9,8 +9,9 @@ from blocktime.domain import HISTORY_METRICS
 from blocktime.jobs import networks as jobs
 from blocktime.models import backprop, network
 from blocktime.models.model import untrained_network
-from blocktime.models.network import Schedule, Sharding, TrainingState, fit_network, training_set
+from blocktime.models.network import Schedule, TrainingState, fit_network, train_epochs
 from blocktime.models.scoring import predict_probability
+from blocktime.models.shards import Sharding, training_set
 from blocktime.models.store import load_model
 from blocktime.operators.evaluation import probability_metrics
 from blocktime.operators.populations import filter_trainable
@@ -89,6 +90,15 @@ def test_many_shards_give_the_same_model_however_the_input_is_laid_out(by_airpor
     assert states[1].history[-1]["val_loss"] is None
 
 
+def test_losing_the_cached_shards_does_not_change_the_model(spark, by_airport):
+    start = TrainingState.starting_from(untrained_network("deep", 1))
+    with training_set(_with_split(by_airport, by_airport), "row_id", Sharding(500)) as data:
+        *_, undisturbed = train_epochs(data, start, Schedule(3))
+        for disturbed in train_epochs(data, start, Schedule(3)):
+            spark.catalog.clearCache()
+    assert np.array_equal(disturbed.model.parameters(), undisturbed.model.parameters())
+
+
 def test_training_stops_when_validation_keeps_getting_worse(by_airport):
     contrary = by_airport.withColumn("ontime", 1 - F.col("ontime"))
     with training_set(_with_split(by_airport, contrary), "row_id") as data:

@@ -1,5 +1,8 @@
 """Each named query whose result SQL can state is compared with DuckDB."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from blocktime.plans import (
@@ -20,6 +23,7 @@ from blocktime.plans import (
     training,
     training_sql,
 )
+from blocktime.schemas import TABLES
 from tests.support import assert_matches_sql
 
 DEFINITIONS = {
@@ -87,3 +91,37 @@ DEFINITIONS = {
 @pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), DEFINITIONS[query], data_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(sample_dir, tmp_path_factory):
+    """The saved models, and every other table without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        schema = pq.read_schema(f"{sample_dir}/{name}.parquet")
+        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
+    shutil.copyfile(f"{sample_dir}/saved_models.parquet", folder / "saved_models.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        explore.count_ontime_by_split,
+        explore.describe_training_columns,
+        explore.feature_correlations,
+        explore.marginal_histograms,
+        explore.quantile_edges_exact,
+        explore.sort_flights_by_delay,
+        decisions.apply_decision_table,
+        scoring.evaluate_decisions,
+        scoring.learning_curves,
+        scoring.probability_metrics,
+        scoring.ranking_quality,
+        scoring.response_curve,
+        scoring.sweep_cancel_thresholds,
+        streams.stream_feed_health,
+    ],
+)
+def test_query_keeps_its_shape_without_input(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), DEFINITIONS[query], empty_dir)
