@@ -19,12 +19,21 @@ from blocktime.streaming.runtime import StreamOptions, wait_for
 
 Arguments = argparse.Namespace
 
+
+def _month(text: str) -> tuple[int, int]:
+    year, _, month = text.partition("-")
+    try:
+        return ingest.parse_month(year, month)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a month like 2023-03") from None
+
+
 _OPTIONS = {
     "output": {"required": True, "help": "folder for everything that the job writes"},
     "source": {"required": True, "help": "folder of Parquet tables, or a credentials .json file"},
     "tables": {"required": True, "help": "folder of Parquet tables that new files are added to"},
     "archives": {"required": True, "help": "staging folder of monthly ZIP archives"},
-    "months": {"nargs": "+", "metavar": "YYYY-MM", "help": "default: all that are present"},
+    "months": {"nargs": "+", "type": _month, "metavar": "YYYY-MM", "help": "default: all present"},
     "flights": {"required": True, "help": "JSON-lines flight files"},
     "airports": {"required": True, "help": "airport CSV file, plain or gzipped"},
     "zones": {"required": True, "help": "Parquet grid of time zones"},
@@ -58,8 +67,7 @@ def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load monthly archives into the flight table."""
-    months = args.months and [month.split("-") for month in args.months]
-    ingest.ingest_monthly_archives(spark, args.archives, args.output, months)
+    ingest.ingest_monthly_archives(spark, args.archives, args.output, args.months)
 
 
 def _extract(spark: SparkSession, args: Arguments) -> None:

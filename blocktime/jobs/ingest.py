@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blocktime import storage
 from blocktime.domain import REJECT_REASON
 from blocktime.schemas import FLIGHT_REPORT, TABLES
 from blocktime.session import checkpoint
@@ -36,6 +37,10 @@ INGESTED_RECORD = {
     OUTCOME: "string",
 }
 
+# The folder in which the streaming ingest lists its fetches. Its table has another layout than that
+# of the batch ingest, so the two refuse to share a destination.
+STREAM_CATALOG = "archive_catalog"
+
 # What identifies a flight across its filings.
 FLIGHT_KEY = ("fl_date", "carrier", "flight_number", "origin")
 
@@ -85,6 +90,8 @@ def ingest_monthly_archives(
     were first reported. A loaded month replaces that month in the table and leaves the others.
     Raises :class:`MissingArchiveError`, before writing anything, if a given month has no archive.
     """
+    if storage.exists(spark, f"{output}/{STREAM_CATALOG}"):
+        raise FileExistsError(f"the flight table in {output} belongs to a streaming ingest")
     wanted = None if months is None else sorted({parse_month(*month) for month in months})
     if isinstance(archives, str):
         archives = read_archive_files(spark, archives, wanted)

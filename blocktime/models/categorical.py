@@ -15,7 +15,7 @@ from blocktime.functions.literals import array_literal
 from blocktime.models.model import Model
 
 # An L2 penalty just strong enough to keep the weight of a rare airport finite.
-PENALTY = 1e-5
+PENALTY = 2e-6
 
 
 def fit_categorical_logistic(
@@ -48,7 +48,10 @@ def fit_categorical_logistic(
     stages = [
         OneHotEncoder(inputCols=slots, outputCols=indicators, dropLast=True),
         VectorAssembler(inputCols=[*indicators, *numbers], outputCol="features"),
-        LogisticRegression(labelCol="ontime", family="binomial", regParam=penalty, tol=1e-4),
+        # Penalising weights in their own units leaves those of the numbers all but free.
+        LogisticRegression(
+            labelCol="ontime", family="binomial", regParam=penalty, standardization=False, tol=1e-5
+        ),
     ]
     fitted = Pipeline(stages=stages).fit(encoded).stages[-1]
 

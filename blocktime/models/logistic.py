@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -47,21 +48,41 @@ class LogisticFit:
     converged: bool
 
 
+class _Group(NamedTuple):
+    """The rows of one model, and the point from which their features are measured."""
+
+    rows: int
+    ontime_rows: int
+    centre: np.ndarray
+
+    def has_both_labels(self) -> bool:
+        return 0 < self.ontime_rows < self.rows
+
+
 class _NewtonSearch:
-    """One model's progress. ``trial`` holds the coefficients that the next pass must measure."""
-
-    def __init__(self, rows: int, ontime: int, size: int, start: Model | None) -> None:
-        self.rows, self.ontime = rows, ontime
-        share = (ontime + 0.5) / (rows + 1)
-        self.best = np.array([math.log(share / (1 - share))] + [0.0] * (size - 1))
-        self.loss = -(ontime * math.log(share) + (rows - ontime) * math.log1p(-share)) / rows
-        self.trial = self.best if start is None else np.array(start.coefficients())
+    """One model's progress, in centred features. ``trial`` is what the next pass must measure."""
+
+    def __init__(self, group: _Group, start: Model | None) -> None:
+        self.group = group
+        share = (group.ontime_rows + 0.5) / (group.rows + 1)
+        self.best = np.array([math.log(share / (1 - share)), *np.zeros_like(group.centre)])
+        self.loss = -math.log1p(-share) - self.best[0] * group.ontime_rows / group.rows
+        self.trial = self.best
+        if start is not None:
+            centred = start.for_scaled_numbers(group.centre, np.ones_like(group.centre))
+            self.trial = np.array(centred.coefficients())
         self.iterations, self.converged = 0, False
 
+    def result(self, features: Sequence[str]) -> LogisticFit:
+        """The best model so far, for features in their own units."""
+        rows, ontime_rows, centre = self.group
+        model = logistic_model(self.best, features).for_raw_numbers(centre, np.ones_like(centre))
+        return LogisticFit(model, rows, ontime_rows, self.loss, self.iterations, self.converged)
+
     def advance(self, sums: Sequence[float]) -> None:
         """Take in the summed loss, gradient and upper Hessian at ``trial``, and choose the next."""
         size = len(self.best)
-        (loss,), gradient, upper = np.split(np.array(sums) / self.rows, [1, 1 + size])
+        (loss,), gradient, upper = np.split(np.array(sums) / self.group.rows, [1, 1 + size])
         self.iterations += 1
         if not loss <= self.loss + TOLERANCE:
             # A start that is worse than guessing is dropped; a step that overshot is halved.
@@ -90,32 +111,36 @@ def _count_cells(labelled: DataFrame, group: Column, features: Sequence[str]) ->
     )
 
 
-def _with_score(cells: DataFrame, coefficients: dict[int, Sequence[float]]) -> DataFrame:
-    """Keep the cells of the given groups, and add their ``weights`` and log-odds ``score``."""
-    first, last = min(coefficients), max(coefficients)
-    table = [list(coefficients.get(group, ())) for group in range(first, last + 1)]
-    terms = "".join(f" + weights[{i}] * x{i}" for i in range(1, len(table[0])))
-    weights = F.get(array_literal(table, "array<double>"), F.col("group") - first)
-    return (
-        cells.withColumn("weights", weights)
-        .where("size(weights) > 0")
-        .withColumn("score", F.expr(f"weights[0]{terms}"))
-    )
+def _with_parameters(cells: DataFrame, parameters: dict[int, Sequence[float]]) -> DataFrame:
+    """Keep the cells of the given groups, and add each group's ``parameters`` as an array."""
+    first, last = min(parameters), max(parameters)
+    table = [list(parameters.get(group, ())) for group in range(first, last + 1)]
+    own = F.get(array_literal(table, "array<double>"), F.col("group") - first)
+    return cells.withColumn("parameters", own).where("size(parameters) > 0")
+
+
+def _score(inputs: Sequence[str]) -> str:
+    """The log-odds, for parameters that start with the intercept and the inputs' weights."""
+    return " + ".join(f"parameters[{i}] * {x}" for i, x in enumerate(["1", *inputs]))
 
 
-def _newton_sums(scored: DataFrame, size: int) -> DataFrame:
+def _newton_sums(cells: DataFrame, searches: dict[int, _NewtonSearch], width: int) -> DataFrame:
     """Per group, what :meth:`_NewtonSearch.advance` takes. No score is large enough to overflow."""
-    inputs = ["1", *(f"x{i}" for i in range(1, size))]
+    parameters = {key: [*search.trial, *search.group.centre] for key, search in searches.items()}
+    centred = [f"(x{i} - parameters[{width + i}])" for i in range(1, width + 1)]
+    inputs = ["1", *(f"z{i}" for i in range(1, width + 1))]
     terms = [
-        "loss",
-        *(f"residual * {x}" for x in inputs),
-        *(f"curvature * {x} * {y}" for x, y in combinations_with_replacement(inputs, 2)),
+        "rows * (greatest(score, 0) - ln(likelier)) - ontime_rows * score",
+        *(f"residual * {z}" for z in inputs),
+        *(f"curvature * {y} * {z}" for y, z in combinations_with_replacement(inputs, 2)),
     ]
     return (
-        scored.selectExpr("*", "1 / (1 + exp(-abs(score))) AS likelier")
+        _with_parameters(cells, parameters)
         .selectExpr(
             "*",
-            "rows * (greatest(score, 0) - ln(likelier)) - ontime_rows * score AS loss",
+            *(f"{value} AS {name}" for value, name in zip(centred, inputs[1:])),
+            f"{_score(inputs[1:])} AS score",
+            "1 / (1 + exp(-abs(score))) AS likelier",
             "rows * if(score < 0, 1 - likelier, likelier) - ontime_rows AS residual",
             "rows * likelier * (1 - likelier) AS curvature",
         )
@@ -124,37 +149,37 @@ def _newton_sums(scored: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _group_sizes(cells: DataFrame) -> dict[int, tuple[int, int]]:
-    totals = cells.groupBy("group").sum("rows", "ontime_rows").take(MAX_GROUP_SPAN + 1)
-    sizes = {group: (rows, ontime) for group, rows, ontime in sorted(totals)}
-    if sizes and max(sizes) - min(sizes) >= MAX_GROUP_SPAN:
+def _describe_groups(cells: DataFrame, width: int) -> dict[int, _Group]:
+    # Unlike a mean, a value that occurs turns a constant feature into exact zeros.
+    centre = F.array(*(F.min(f"x{i}") for i in range(1, width + 1)))
+    totals = cells.groupBy("group").agg(F.sum("rows"), F.sum("ontime_rows"), centre)
+    groups = {
+        key: _Group(rows, ontime_rows, np.array(point))
+        for key, rows, ontime_rows, point in sorted(totals.take(MAX_GROUP_SPAN + 1))
+    }
+    if groups and max(groups) - min(groups) >= MAX_GROUP_SPAN:
         raise ValueError(f"group numbers must lie within {MAX_GROUP_SPAN} of each other")
-    return sizes
+    return groups
 
 
 def _solve(
     cells: DataFrame,
-    sizes: dict[int, tuple[int, int]],
+    groups: dict[int, _Group],
     features: Sequence[str],
     start: Model | None = None,
     max_iterations: int = MAX_ITERATIONS,
 ) -> dict[int, LogisticFit]:
-    size = len(features) + 1
-    searches = {group: _NewtonSearch(*counts, size, start) for group, counts in sizes.items()}
+    searches = {key: _NewtonSearch(group, start) for key, group in groups.items()}
+    unfinished = searches
     for _ in range(max_iterations):
-        trials = {group: s.trial.tolist() for group, s in searches.items() if not s.converged}
-        if not trials:
+        if not unfinished:
             break
-        for group, sums in _newton_sums(_with_score(cells, trials), size).collect():
-            searches[group].advance(sums)
-    if unfinished := [group for group, search in searches.items() if not search.converged]:
-        log.warning("groups %s did not converge in %d iterations", unfinished, max_iterations)
-    return {
-        group: LogisticFit(
-            logistic_model(s.best, features), s.rows, s.ontime, s.loss, s.iterations, s.converged
-        )
-        for group, s in searches.items()
-    }
+        for key, sums in _newton_sums(cells, unfinished, len(features)).collect():
+            searches[key].advance(sums)
+        unfinished = {key: search for key, search in searches.items() if not search.converged}
+    if unfinished:
+        log.warning("groups %s did not converge in %d iterations", list(unfinished), max_iterations)
+    return {key: search.result(features) for key, search in searches.items()}
 
 
 def fit_logistic(
@@ -165,10 +190,10 @@ def fit_logistic(
 ) -> LogisticFit:
     """Fit ``ontime`` on features that have no nulls, from scratch or from an earlier model."""
     with cached(_count_cells(labelled, F.lit(0), features)) as cells:
-        sizes = _group_sizes(cells)
-        if not sizes:
+        groups = _describe_groups(cells, len(features))
+        if not groups:
             raise ValueError("there are no rows to fit the model on")
-        return _solve(cells, sizes, features, start, max_iterations)[0]
+        return _solve(cells, groups, features, start, max_iterations)[0]
 
 
 def fit_logistic_per_group(
@@ -176,8 +201,8 @@ def fit_logistic_per_group(
 ) -> dict[int, LogisticFit]:
     """Fit a model for each value of an integer expression whose rows show both labels."""
     with cached(_count_cells(labelled.where(group.isNotNull()), group, features)) as cells:
-        sizes = {key: size for key, size in _group_sizes(cells).items() if 0 < size[1] < size[0]}
-        return _solve(cells, sizes, features)
+        groups = _describe_groups(cells, len(features))
+        return _solve(cells, {k: g for k, g in groups.items() if g.has_both_labels()}, features)
 
 
 def backtest_by_quarter(
@@ -193,18 +218,19 @@ def backtest_by_quarter(
     dated = labelled.where("fl_date IS NOT NULL")
     quarter = F.year("fl_date") * 4 + F.quarter("fl_date") - 1
     with cached(_count_cells(dated, quarter, features)) as cells:
-        earlier, rows, ontime = {}, 0, 0
-        for group, (own_rows, own_ontime) in _group_sizes(cells).items():
-            if 0 < ontime < rows:
-                earlier[group] = rows, ontime
-            rows, ontime = rows + own_rows, ontime + own_ontime
+        earlier, rows, ontime_rows = {}, 0, 0
+        for key, own in _describe_groups(cells, len(features)).items():
+            before = _Group(rows, ontime_rows, own.centre)
+            if before.has_both_labels():
+                earlier[key] = before
+            rows, ontime_rows = rows + own.rows, ontime_rows + own.ontime_rows
         training = (
             cells.withColumnRenamed("group", "own_quarter")
             .withColumn("group", F.explode(array_literal(list(earlier), "int")))
             .where("own_quarter < group")
         )
         fits = _solve(training, earlier, features)
-        judged = _judge(cells, fits, threshold)
+        evaluated = _evaluate(cells, fits, len(features), threshold)
 
     weights = ", ".join(f"w_{name} double" for name in features)
     return local_table(
@@ -217,20 +243,24 @@ def backtest_by_quarter(
                 *fits[group].model.coefficients(),
                 *figures,
             )
-            for group, test_rows, *figures in judged
+            for group, test_rows, *figures in evaluated
         ),
         "quarter_start date, train_rows bigint, test_rows bigint, intercept double,"
         f" {weights}, {ddl(DECISION_FIGURES)}",
     )
 
 
-def _judge(cells: DataFrame, fits: dict[int, LogisticFit], threshold: float) -> list[Row]:
+def _evaluate(
+    cells: DataFrame, fits: dict[int, LogisticFit], width: int, threshold: float
+) -> list[Row]:
     """For each fitted group, its own row count and the decision figures on those rows."""
     if not fits:
         return []
-    scored = _with_score(cells, {group: fit.model.coefficients() for group, fit in fits.items()})
-    by_label = scored.selectExpr(
-        "group", "score", "stack(2, 1, ontime_rows, 0, rows - ontime_rows) AS (ontime, rows)"
+    coefficients = {group: fit.model.coefficients() for group, fit in fits.items()}
+    by_label = _with_parameters(cells, coefficients).selectExpr(
+        "group",
+        f"{_score([f'x{i}' for i in range(1, width + 1)])} AS score",
+        "stack(2, 1, ontime_rows, 0, rows - ontime_rows) AS (ontime, rows)",
     )
     cancel = 1 / (1 + F.exp(-F.col("score"))) < threshold
     figures = decision_figures(cancel, F.col("rows"))

@@ -21,7 +21,7 @@ from blocktime.models.shards import Shard, Sums, TrainingSet
 log = logging.getLogger(__name__)
 
 # A single unit has further to move each weight than a deep network, where many weights add up.
-LEARNING_RATES = {"simple": 0.05, "deep": 0.005}
+LEARNING_RATES = {"simple": 0.02, "deep": 0.005}
 
 
 @dataclass(frozen=True)

@@ -126,9 +126,13 @@ def training_set(
 def _sizes_and_scaling(
     rows: DataFrame, is_train: Column
 ) -> tuple[int, int, np.ndarray, np.ndarray]:
-    """The sizes of both sets, and the centre and scale of each number among the training rows."""
-    numbers = [F.when(is_train, F.col(name)) for name in NUMERIC_FEATURES]
-    train_rows, val_rows, means, deviations = rows.agg(
+    """The sizes of both sets, and the centre and scale of each number among the training rows.
+
+    A few enormous delays would dominate a plain standard deviation and squeeze all others together.
+    So the moments are taken on an arcsinh scale, and one deviation either way is mapped back.
+    """
+    numbers = [F.when(is_train, F.asinh(name)) for name in NUMERIC_FEATURES]
+    train_rows, val_rows, *moments = rows.agg(
         F.count_if(is_train),
         F.count_if(~is_train),
         F.array(*map(F.avg, numbers)),
@@ -136,10 +140,10 @@ def _sizes_and_scaling(
     ).first()
     if not train_rows:
         raise ValueError("there are no rows to train the model on")
-    # Two digits are enough to even out the units, and hide the order in which rows were summed.
-    scale = np.array([float(f"{value:.2g}") if value > 1e-6 else 1.0 for value in deviations])
-    centre = np.around(np.array(means) / scale, 2) * scale
-    return train_rows, val_rows, centre, scale
+    # Four places are enough to even out the units, and hide the order in which rows were summed.
+    mean, deviation = np.around(moments, 4)
+    scale = (np.sinh(mean + deviation) - np.sinh(mean - deviation)) / 2
+    return train_rows, val_rows, np.sinh(mean), np.where(scale > 0, scale, 1.0)
 
 
 def _pack(rows: pa.Table, centre: np.ndarray, scale: np.ndarray) -> pa.Table:

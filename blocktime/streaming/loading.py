@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blocktime.domain import REJECT_REASON
 from blocktime.jobs.decisions import write_decision_table
-from blocktime.jobs.ingest import record_table, records_to_load
+from blocktime.jobs.ingest import STREAM_CATALOG, record_table, records_to_load
 from blocktime.operators.decision_table import choose_thresholds, count_by_distance, exact_rate_grid
 from blocktime.operators.frames import broadcast_if_small, cached
 from blocktime.operators.populations import training_flights
@@ -30,7 +30,7 @@ _CATALOG = {
 
 def archive_catalog(spark: SparkSession, output: str) -> PartitionedTable:
     """One row for every fetch that :func:`ingest_archives` has seen, usable or not."""
-    return PartitionedTable(spark, f"{output}/archive_catalog", _CATALOG, ("batch",))
+    return PartitionedTable(spark, f"{output}/{STREAM_CATALOG}", _CATALOG, ("batch",))
 
 
 def load_archive_batch(archives: DataFrame, batch: int, output: str) -> None:
@@ -71,9 +71,11 @@ def ingest_archives(
 ) -> StreamingQuery:
     """Keep the flight table at the latest usable fetch of every path, in whatever order they come.
 
-    Read it with :func:`~blocktime.jobs.ingest.ingested_flights`. The batch ingest must not write
-    to the same output.
+    Read it with :func:`~blocktime.jobs.ingest.ingested_flights`.
     """
+    spark = archives.sparkSession
+    if record_table(spark, output).exists() and not archive_catalog(spark, output).exists():
+        raise FileExistsError(f"the flight table in {output} belongs to the batch ingest")
 
     def store(arrived: DataFrame, batch: int) -> None:
         load_archive_batch(arrived, batch, output)

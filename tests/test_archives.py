@@ -272,3 +272,13 @@ def test_a_stream_keeps_the_latest_fetch_whatever_the_order_of_arrival(spark, tm
 
     loading.load_archive_batch(second, 1, str(output))
     assert (_loaded(spark, output), _refused(spark, output)) == expected
+
+
+def test_the_batch_and_the_streaming_ingest_refuse_to_share_a_table(spark, tmp_path):
+    archives = _archives(spark, (1, "r_2023_1.zip", 1, _report("AA")))
+    ingest.ingest_monthly_archives(spark, archives, f"{tmp_path}/batch")
+    loading.load_archive_batch(archives, 0, f"{tmp_path}/stream")
+    with pytest.raises(FileExistsError, match="streaming ingest"):
+        ingest.ingest_monthly_archives(spark, archives, f"{tmp_path}/stream")
+    with pytest.raises(FileExistsError, match="batch ingest"):
+        loading.ingest_archives(archives, f"{tmp_path}/batch")

@@ -37,7 +37,15 @@ def test_a_stream_can_be_run_once(spark, sample_dir, tmp_path):
     assert read_topics(spark, str(tmp_path)).select("topic").distinct().count() == 4
 
 
-def test_a_missing_option_is_reported(capsys):
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("decision-table --output somewhere", "required: --source"),
+        ("ingest --archives here --months 2023 --output there", "'2023' is not a month"),
+        ("ingest --archives here --months 2023-13 --output there", "'2023-13' is not a month"),
+    ],
+)
+def test_bad_arguments_are_reported(capsys, command, complaint):
     with pytest.raises(SystemExit):
-        main(["decision-table", "--output", "somewhere"])
-    assert "--source" in capsys.readouterr().err
+        main(command.split())
+    assert complaint in capsys.readouterr().err

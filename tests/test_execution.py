@@ -74,6 +74,13 @@ def test_only_a_small_lookup_is_broadcast_and_none_is_cut(spark, size, width, is
         assert joined.count() == size
 
 
+def test_a_lookup_cannot_grow_after_it_was_measured(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path), mode="append")
+    lookup = broadcast_if_small(spark.read.parquet(str(tmp_path)))
+    spark.range(1000).write.parquet(str(tmp_path), mode="overwrite")
+    assert spark.range(1000).join(lookup, "id").count() == 3
+
+
 def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in physical_plan(spread(spark.range(0, 1000, 1, cores)))

@@ -129,6 +129,13 @@ def test_separable_constant_and_one_label_groups_do_not_break_the_fit(spark):
         fit_logistic(table.where("g = 0"), ["a", "b"])
 
 
+def test_a_feature_that_barely_varies_is_still_used(spark):
+    points = [(int(x > 2), 100_000 + x / 1000, 0.001) for x in range(10)]
+    table = local_table(spark, points, "ontime int, a double, constant double")
+    scored = predict_probability(table, fit_logistic(table, ["a", "constant"]).model)
+    assert probability_metrics(scored).first()["loss"] < 1e-6
+
+
 def test_the_listed_category_weights_are_near_optimal_and_saved(spark, data_dir, sql, tmp_path):
     table = read_table(spark, data_dir, "modelvars")
     weights = records(jobs.train_categorical_logistic(table, str(tmp_path)))

@@ -76,6 +76,15 @@ def test_trained_networks_beat_the_base_rate_on_held_out_rows(spark, data_dir, q
     assert all(learned[split] < 0.5 * guessed[split] for split in ("val", "test"))
 
 
+def test_a_few_enormous_delays_do_not_stall_training(spark, sample_dir):
+    delay = F.expr("if(dep_delay > 300, 100 * dep_delay, dep_delay)")
+    labelled = filter_trainable(read_table(spark, sample_dir, "modelvars"))
+    stretched = split_train_val_test(labelled.withColumn("dep_delay", delay), "row_id")
+    with training_set(stretched, "row_id") as data:
+        for kind in ("simple", "deep"):
+            assert fit_network(data, kind).history[-1]["val_loss"] < 0.25
+
+
 def test_many_shards_give_the_same_model_however_the_input_is_laid_out(by_airport):
     sharding, schedule = Sharding(min_rows=10, max_rows=50), Schedule(last_epoch=2, batch_size=8)
     states = []
