@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,9 @@ _OPTIONS = {
     "flights": {"required": True, "help": "JSON-lines flight files"},
     "airports": {"required": True, "help": "airport CSV file, plain or gzipped"},
     "zones": {"required": True, "help": "Parquet grid of time zones"},
+    "event-table": {"required": True, "help": "the table that backfill wrote"},
+    "start": {"required": True, "type": datetime.fromisoformat, "help": "like 2023-11-03T00:00Z"},
+    "end": {"required": True, "type": datetime.fromisoformat, "help": "the first time left out"},
     "flights-table": {"default": "flights"},
     "days-table": {"default": "traindays"},
     "exact": {"action": "store_true", "help": "use exact distance edges"},
@@ -93,6 +97,11 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     events.backfill_events(flights, airports, args.output)
 
 
+def _export_feed(spark: SparkSession, args: Arguments) -> None:
+    """Turn a time range of past events into a feed for the streaming jobs."""
+    events.events_to_feed(spark.read.parquet(args.event_table), args.start, args.end, args.output)
+
+
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run a SQL statement and store its result."""
     source = open_source(spark, args.source)
@@ -191,6 +200,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "merge": (_merge, "source flights-table"),
     "events": (_events, "flights airports zones"),
     "backfill": (_backfill, "source flights-table airports zones"),
+    "export-feed": (_export_feed, "event-table start end"),
     "sql": (_sql, "source statement"),
     "decision-table": (_decision_table, "source exact open-last-band"),
     "train-logistic": (_train_logistic, "source flights-table days-table"),

@@ -1,6 +1,7 @@
 """Batch jobs that turn flight reports into UTC events."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +10,16 @@ from blocktime.jobs.ingest import Archives, ingest_monthly_archives, ingested_fl
 from blocktime.jobs.stages import run_stages
 from blocktime.operators.airports import ZONE_COLUMNS
 from blocktime.operators.events import events_with_rejects, expand_events, mask_future_fields
+from blocktime.operators.feed import encode_messages
 from blocktime.operators.flight_times import check_flights, normalize_flight_times
 from blocktime.operators.frames import spread
-from blocktime.sinks.events import read_event_files, write_event_files, write_event_table
+from blocktime.sinks.events import (
+    events_between,
+    read_event_files,
+    write_event_files,
+    write_event_table,
+)
+from blocktime.sinks.files import write_parquet
 from blocktime.sinks.quarantine import accepted, quarantined, write_checked
 from blocktime.sources.airports import read_zoned_airports
 from blocktime.sources.flight_lines import parse_flight_lines, read_json_lines
@@ -56,6 +64,18 @@ def backfill_events(
     return write_event_table(events, f"{output}/event_table")
 
 
+def events_to_feed(
+    event_table: DataFrame, start: datetime, end: datetime, output: str
+) -> DataFrame:
+    """Write a time range of past events as an ``event_feed`` table, and return it.
+
+    Every streaming job can read the output folder, so past days can be published or monitored
+    just like live ones.
+    """
+    messages = encode_messages(events_between(event_table, start, end))
+    return write_parquet(messages, f"{output}/event_feed.parquet")
+
+
 def archives_to_events(
     spark: SparkSession, archives: Archives, airports: DataFrame, output: str, run_id: str
 ) -> DataFrame:

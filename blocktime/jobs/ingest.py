@@ -17,11 +17,11 @@ from blocktime.sources.archives import (
     Month,
     choose_fetches,
     inspect_archives,
+    name_ending,
     read_archive_files,
     read_members,
     read_records,
     select_archives,
-    with_month,
 )
 
 # An archive table, or a staging folder of ZIP files.
@@ -96,9 +96,9 @@ def ingest_monthly_archives(
     if isinstance(archives, str):
         archives = read_archive_files(spark, archives, wanted)
     if wanted is not None:
-        serial = F.col("year") * 100 + F.col("month")
-        in_months = serial.isin([year * 100 + month for year, month in wanted])
-        archives = with_month(archives).where(in_months)
+        # Parquet can test an ending against its dictionary, and skip the content of other months.
+        endings = (F.col("file_path").endswith(name_ending(month)) for month in wanted)
+        archives = archives.where(reduce(or_, endings, F.lit(False)))
 
     catalog = checkpoint(inspect_archives(archives))
     usable = catalog.where(F.col(REJECT_REASON).isNull())

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from blocktime.domain import EVENT_TYPES, REJECT_REASON
 from blocktime.functions.clocks import parse_timestamp_text, timestamp_text
-from blocktime.functions.json_values import json_integer, json_number, json_string
+from blocktime.functions.json_values import json_integer, json_number, json_payload, json_string
 from blocktime.functions.literals import array_literal
 from blocktime.operators.events import event_stage
 from blocktime.operators.json_objects import extract_fields
+from blocktime.schemas import FLIGHT_EVENT
 
 PAYLOAD_FIELDS = {
     "flight_id": json_integer,
@@ -30,6 +31,17 @@ TOPICS = {name: f"{name}_topic" for name in EVENT_TYPES}
 PUBLISH_TIME_ATTRIBUTE = "EventTimeStamp"
 
 
+def encode_messages(events: DataFrame) -> DataFrame:
+    """Rows of the event table as messages of the feed, each received at the moment it happened."""
+    return events.select(
+        F.col("event_no").alias("message_id"),
+        "event_type",
+        F.col("event_time").alias("notify_time"),
+        json_payload(["flight_id", *FLIGHT_EVENT]).alias("event_data"),
+        F.col("event_time").alias("received_at"),
+    )
+
+
 def decode_payloads(feed: DataFrame, fields: Iterable[str] = PAYLOAD_FIELDS) -> DataFrame:
     """Add ``readable`` and the named fields of the JSON payload in ``event_data``."""
     readers = {name: PAYLOAD_FIELDS[name] for name in fields}

@@ -75,7 +75,7 @@ def shuffled_batches(
     The key must be unique.
     """
     shards = max(1, math.ceil(rows.count() / shard_rows))
-    shuffled = Window.partitionBy("epoch", "shard").orderBy(keyed_hash(seed, "epoch", key), key)
+    shuffled = Window.partitionBy("shard", "epoch").orderBy(keyed_hash(seed, "epoch", key), key)
     return (
         rows.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
         .withColumn("shard", keyed_shard(seed, shards, "epoch", key))

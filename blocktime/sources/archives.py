@@ -42,6 +42,11 @@ _MEMBER_PARTS = pa.schema(
 )
 
 
+def name_ending(month: Month) -> str:
+    """How the file name of a month's archive ends."""
+    return "_{:04}_{}.zip".format(*month)
+
+
 def read_archive_files(
     spark: SparkSession, folder: str, months: Sequence[Month] | None = None
 ) -> DataFrame:
@@ -52,8 +57,7 @@ def read_archive_files(
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if months:
-        endings = ",".join(f"{year}_{month}" for year, month in months)
-        reader = reader.option("pathGlobFilter", f"*_{{{endings}}}.zip")
+        reader = reader.option("pathGlobFilter", "*{" + ",".join(map(name_ending, months)) + "}")
     return reader.load(folder).select(
         F.xxhash64("path", "modificationTime").alias("archive_id"),
         F.col("path").alias("file_path"),
@@ -86,9 +90,9 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
 
 def choose_fetches(catalog: DataFrame, fetch: str = "latest") -> DataFrame:
     """Of inspected archives, the ``latest`` or the ``earliest`` usable one of each path."""
-    usable = catalog.where(F.col(REJECT_REASON).isNull())
     if fetch not in ("latest", "earliest"):
         raise ValueError(f"fetch must be 'latest' or 'earliest', not {fetch!r}")
+    usable = catalog.where(F.col(REJECT_REASON).isNull())
     order = ["fetched_at", "archive_id"]
     return latest_per_key(usable, ["file_path"], order, reverse=fetch == "earliest")
 

@@ -8,12 +8,14 @@ import pytest
 from blocktime.domain import CLOCKS
 from blocktime.jobs import events as jobs
 from blocktime.operators import flight_times
+from blocktime.operators.feed import decode_payloads
 from blocktime.operators.frames import local_table
 from blocktime.plans import events as plans
 from blocktime.sinks.events import events_between, read_event_files
 from blocktime.sources.airports import read_zoned_airports
 from blocktime.sources.flight_lines import read_json_lines
-from blocktime.streaming.delivery import stream_flight_events
+from blocktime.sources.tables import stream_table
+from blocktime.streaming.delivery import read_topics, route_events, stream_flight_events
 from blocktime.streaming.runtime import StreamOptions, wait_for
 from tests.builders import airport_line
 from tests.support import assert_rows, records, rows, table_of, utc
@@ -133,6 +135,22 @@ def test_the_event_table_is_in_time_order_and_readable_by_range(spark, airports,
         events_between(table, datetime(2023, 1, 1), datetime(2023, 1, 2))
 
 
+def test_a_range_of_past_events_can_be_delivered_like_a_live_feed(spark, airports, tmp_path):
+    folder = str(tmp_path)
+    table = jobs.backfill_events(_flights(spark, {}), airports, folder)
+    jobs.events_to_feed(table, utc("2023-01-16 04:45"), utc("2023-01-17"), folder)
+    feed = stream_table(spark, folder, "event_feed")
+    wait_for(route_events(feed, folder, options=StreamOptions(interval=None)))
+    delivered = decode_payloads(read_topics(spark, folder))
+    assert_rows(
+        delivered.select("topic", "flight_id", "event_time", "arr_delay"),
+        [
+            ("wheelsoff", 0, utc("2023-01-16 04:45"), None),
+            ("arrived", 0, utc("2023-01-16 06:10"), 5.0),
+        ],
+    )
+
+
 @pytest.fixture
 def raw_files(spark, tmp_path):
     """A folder for flight files, an airport file and a zone map."""
