@@ -69,7 +69,7 @@ def airport_day_offsets(flights: DataFrame, airports: DataFrame) -> DataFrame:
         flights.where(day.isNotNull())
         .groupBy(key, "fl_date")
         .agg(F.count("*").alias("flights"))
-        .join(zones, key)
+        .join(broadcast_if_small(zones), key)
         .select(
             key,
             "fl_date",

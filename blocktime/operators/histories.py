@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from blocktime.domain import HISTORY_METRICS, PATIENCE
 from blocktime.functions.parsing import finite
-from blocktime.operators.ordering import cut_by_value, running
-
-# A very long run is handled in blocks of this many epochs.
-_EPOCHS_PER_BLOCK = 4096
+from blocktime.operators.ordering import cut_by_range, running
 
 
 def history_lists(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -40,12 +37,8 @@ def early_stop(history: DataFrame, patience: int = PATIENCE, run: str = "run_id"
     loss = finite(F.col("val_loss"))
     # The lowest of these pairs is the first epoch that reached the lowest loss.
     candidate = F.when(loss.isNotNull(), F.struct(loss.alias("loss"), "epoch"))
-    log = history.select(run, "epoch", "val_loss").distinct()
-    progress = running(
-        cut_by_value(log, F.floor(F.col("epoch") / _EPOCHS_PER_BLOCK), by=[run]),
-        ["epoch"],
-        {"best": ("min", candidate), "logged": ("sum", F.lit(1))},
-    )
+    log = cut_by_range(history.select(run, "epoch", "val_loss").distinct(), ["epoch"], by=[run])
+    progress = running(log, ["epoch"], {"best": ("min", candidate), "logged": ("sum", F.lit(1))})
     # Spark limits this window before the shuffle, so a long plateau does not fill one task.
     plateau = Window.partitionBy(run, "best.epoch").orderBy("epoch")
     remaining = (F.col("logged_overall") - F.col("logged")).alias("remaining")

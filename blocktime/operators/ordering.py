@@ -24,11 +24,6 @@ def _add(earlier: Column, own: Column) -> Column:
 _AGGREGATES = {"sum": (F.sum, _add), "min": (F.min, F.least), "max": (F.max, F.greatest)}
 
 
-def _group_key(by: Sequence[str]) -> Column:
-    """One join key for the group. Unlike bare columns, structs with null fields match."""
-    return F.struct(*by) if by else F.lit(0)
-
-
 def cut_by_range(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Cut groups into blocks no larger than a partition, whatever the values look like.
 
@@ -36,18 +31,15 @@ def cut_by_range(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ())
     every later step the same blocks.
     """
     ranged = rows.repartitionByRange(*by, *order)
-    return checkpoint(ranged.withColumns({_GROUP: _group_key(by), _BLOCK: F.spark_partition_id()}))
-
-
-def cut_by_value(rows: DataFrame, block: Column, by: Sequence[str]) -> DataFrame:
-    """Cut groups by an expression that rises with the order and bounds the size of a block."""
-    return rows.withColumns({_GROUP: _group_key(by), _BLOCK: block})
+    # Unlike bare columns, structs with null fields match in a join.
+    group = F.struct(*by) if by else F.lit(0)
+    return checkpoint(ranged.withColumns({_GROUP: group, _BLOCK: F.spark_partition_id()}))
 
 
 def running(
     blocks: DataFrame, order: Sequence[str], aggregates: Mapping[str, tuple[str, Column]]
 ) -> DataFrame:
-    """Add running aggregates to rows from :func:`cut_by_range` or :func:`cut_by_value`.
+    """Add running aggregates to rows from :func:`cut_by_range`.
 
     ``aggregates`` maps a new column name to ``("sum" | "min" | "max", value)``. That column covers
     the group up to and including the row, and ``<name>_overall`` covers the whole group.
@@ -67,7 +59,9 @@ def running(
         results[name] = combine(F.col(name), aggregate(value).over(up_to_row))
 
     carry = blocks.groupBy(_GROUP, _BLOCK).agg(*summaries).select(_GROUP, _BLOCK, *carried)
-    return blocks.join(carry, [_GROUP, _BLOCK]).withColumns(results).drop(_GROUP, _BLOCK)
+    # Both sides grow with the data, and the window reuses the shuffle of a merge join.
+    joined = blocks.join(carry.hint("merge"), [_GROUP, _BLOCK])
+    return joined.withColumns(results).drop(_GROUP, _BLOCK)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

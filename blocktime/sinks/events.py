@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blocktime.domain import REJECT_REASON
 from blocktime.functions.clocks import utc_date
-from blocktime.functions.json_values import JSON_TIME_OPTIONS, json_payload
+from blocktime.functions.json_values import json_payload
 from blocktime.operators.events import event_stage
 from blocktime.operators.ordering import number_rows
 from blocktime.schemas import FLIGHT_EVENT, ddl, upper_case
@@ -41,7 +41,8 @@ def read_event_files(
     """Read the events of all types back, with any extra columns that the flights carried."""
     columns = {**(extra_columns or {}), **FLIGHT_EVENT}
     schema = ddl({**upper_case(columns), DESTINATION: "string"})
-    lines = spark.read.schema(schema).options(**JSON_TIME_OPTIONS, mode="FAILFAST").json(path)
+    # Spark's default time parser reads this format too, and faster than a pattern would.
+    lines = spark.read.schema(schema).options(timeZone="UTC", mode="FAILFAST").json(path)
     return lines.where(F.col(DESTINATION) != QUARANTINED).drop(DESTINATION).toDF(*columns)
 
 

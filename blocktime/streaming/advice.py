@@ -59,18 +59,16 @@ def read_answers(spark: SparkSession, output: str) -> DataFrame:
     return read_checked(spark, f"{output}/answers", _ANSWER)
 
 
-def _take_offs(feed: DataFrame) -> DataFrame:
-    fields = ["flight_id", "origin", "dest", "dep_delay", "taxi_out"]
-    return (
-        decode_payloads(feed.where("event_type = 'wheelsoff'"), fields)
-        .where("flight_id IS NOT NULL AND dep_delay IS NOT NULL AND taxi_out IS NOT NULL")
-        .select("message_id", "notify_time", "received_at", *fields)
-    )
+def _flight_messages(feed: DataFrame, *event_types: str) -> DataFrame:
+    """The messages of the given types that name a flight, with the payload reduced to columns."""
+    fields = ["flight_id", "origin", "dest", "dep_delay", "taxi_out", "arr_delay"]
+    decoded = decode_payloads(feed.where(F.col("event_type").isin(*event_types)), fields)
+    narrow = decoded.select("message_id", "event_type", "notify_time", "received_at", *fields)
+    return split_generated_code(narrow).where("flight_id IS NOT NULL")
 
 
-def _advise_take_offs(take_offs: DataFrame, routes: DataFrame, model: Model) -> DataFrame:
-    lookup = broadcast_if_small(routes)
-    located = split_generated_code(take_offs).join(lookup, ["origin", "dest"], "left")
+def _with_advice(messages: DataFrame, routes: DataFrame, model: Model) -> DataFrame:
+    located = messages.join(broadcast_if_small(routes), ["origin", "dest"], "left")
     return advise(predict_probability(located, model))
 
 
@@ -86,8 +84,9 @@ def alert_travellers(
     These events hide the distance, so it comes from ``routes``, which has one row per ``origin``
     and ``dest`` and is read once at the start. On an unknown route the advice is null.
     """
-    take_offs = options.bounded(_take_offs(feed), "received_at")
-    alerts = _advise_take_offs(drop_copies(take_offs, "message_id", "received_at"), routes, model)
+    take_offs = _flight_messages(feed, "wheelsoff").dropna(subset=["dep_delay", "taxi_out"])
+    first_seen = drop_copies(options.bounded(take_offs, "received_at"), "message_id", "received_at")
+    alerts = _with_advice(first_seen, routes, model)
     return append_files(alerts.select(*ALERT), output, "alerts", options)
 
 
@@ -114,11 +113,14 @@ def track_alert_outcomes(
     A stream-stream join could not revise an outcome when a corrected arrival comes. So each batch
     is merged into a narrow table of messages, and the buckets it touched are matched afresh.
     """
-    advice = _advise_take_offs(_take_offs(feed), routes, model).where("distance IS NOT NULL")
-    arrivals = decode_payloads(feed.where("event_type = 'arrived'"), ["flight_id", "arr_delay"])
-    arrivals = arrivals.where("flight_id IS NOT NULL AND arr_delay IS NOT NULL")
-    bucket = id_bucket(F.col("flight_id"))
-    messages = advice.unionByName(arrivals, allowMissingColumns=True).withColumn("bucket", bucket)
+    event_type, bucket = F.col("event_type"), id_bucket(F.col("flight_id"))
+    messages = (
+        _with_advice(_flight_messages(feed, "wheelsoff", "arrived"), routes, model)
+        .withColumn("cancel_meeting", F.when(event_type == "wheelsoff", F.col("cancel_meeting")))
+        .withColumn("arr_delay", F.when(event_type == "arrived", F.col("arr_delay")))
+        .where("cancel_meeting IS NOT NULL OR arr_delay IS NOT NULL")
+        .withColumn("bucket", bucket)
+    )
 
     def store(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession

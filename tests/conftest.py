@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from blocktime.session import build_session, session_settings
+from tests.built_tables import write_built_tables
 from tests.support import connect
 
 
@@ -30,18 +31,34 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables at the scale at which models have enough rows to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """The sample tables, and their copy with more nulls and repeats."""
-    folder = Path(os.environ["TEST_DATA_DIR"], request.param)
-    if request.param == "odd" and not folder.exists():
+def _sample_folder(name: str) -> str:
+    folder = Path(os.environ["TEST_DATA_DIR"], name)
+    if name == "odd" and not folder.exists():
         pytest.skip("the sample data has no odd copy")
     return str(folder)
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def full_dir(request: pytest.FixtureRequest) -> str:
+    """All sample tables, and their copy with more nulls and repeats."""
+    return _sample_folder(request.param)
+
+
+@pytest.fixture(scope="session", params=["built", "sf0.01", "odd"])
+def data_dir(
+    request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> str:
+    """The tables that the tests build, and both sets of sample tables."""
+    if request.param != "built":
+        return _sample_folder(request.param)
+    folder = tmp_path_factory.mktemp("built")
+    write_built_tables(spark, folder)
+    return str(folder)
+
+
 @pytest.fixture
 def sql(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
     """DuckDB over the tables of ``data_dir``."""

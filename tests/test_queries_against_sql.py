@@ -89,8 +89,8 @@ DEFINITIONS = {
 
 
 @pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), DEFINITIONS[query], data_dir)
+def test_query_matches_its_sql(spark, full_dir, query):
+    assert_matches_sql(query(spark, full_dir), DEFINITIONS[query], full_dir)
 
 
 @pytest.fixture(scope="module")
