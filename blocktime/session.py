@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Splits the hot key of a shuffle join even where an aggregate could reuse its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Few bytes can mean much work, as with zipped reports, so small shuffles keep several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike the INT96 default, this encoding lets Parquet skip row groups on time filters.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets Spark release a checkpoint once nothing refers to it, which long streams depend on.

@@ -50,7 +50,7 @@ def serve_predictions(
 ) -> StreamingQuery:
     """Answer each request once, however often it is retried. Invalid ones are quarantined."""
     validated = options.bounded(validate_requests(requests), "received_at")
-    answers = answer_requests(drop_copies(validated, "request_id", "received_at"), model)
+    answers = answer_requests(drop_copies(validated, "request_id", options), model)
     return append_files(with_outcome(answers), output, "answers", options, OUTCOME)
 
 
@@ -85,7 +85,7 @@ def alert_travellers(
     and ``dest`` and is read once at the start. On an unknown route the advice is null.
     """
     take_offs = _flight_messages(feed, "wheelsoff").dropna(subset=["dep_delay", "taxi_out"])
-    first_seen = drop_copies(options.bounded(take_offs, "received_at"), "message_id", "received_at")
+    first_seen = drop_copies(options.bounded(take_offs, "received_at"), "message_id", options)
     alerts = _with_advice(first_seen, routes, model)
     return append_files(alerts.select(*ALERT), output, "alerts", options)
 

@@ -53,7 +53,7 @@ def route_events(
             raise ValueError(f"{topic!r} cannot be the name of a destination")
     for topic in (*destinations.values(), UNROUTED):
         storage.make_folder(feed.sparkSession, f"{output}/topics/topic={topic}")
-    messages = drop_copies(options.bounded(feed, "received_at"), "message_id", "received_at")
+    messages = drop_copies(options.bounded(feed, "received_at"), "message_id", options)
     routed = assign_topics(messages, destinations).fillna({"topic": UNROUTED})
     return append_files(routed, output, "topics", options, "topic")
 

@@ -66,7 +66,7 @@ def monitor_feed(
         _lag_seconds().alias("lag"),
     )
     # A stream cannot count distinct values, so each message joins its deliveries as one more row.
-    messages = drop_copies(deliveries, "message_id", "received_at")
+    messages = drop_copies(deliveries, "message_id", options)
     is_message, lag = F.col("is_message"), F.col("lag")
     figures = (
         deliveries.withColumn("is_message", F.lit(False))
@@ -159,7 +159,7 @@ def track_airport_delays(
         usable = decoded.where("origin IS NOT NULL AND dep_delay IS NOT NULL").select(
             "message_id", "notify_time", "received_at", "origin", "dep_delay"
         )
-        return drop_copies(options.bounded(usable, "notify_time"), "message_id", "notify_time")
+        return drop_copies(options.bounded(usable, "notify_time"), "message_id", options)
 
     start = F.col("window.start")
     figures = (

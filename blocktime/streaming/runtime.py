@@ -41,8 +41,8 @@ class StreamOptions:
         return stream if self.horizon is None else stream.withWatermark(time, self.horizon)
 
 
-def drop_copies(stream: DataFrame, key: str, time: str) -> DataFrame:
-    """Pass only the first delivery of each key. Copies must agree in the time column.
+def drop_copies(stream: DataFrame, key: str, options: StreamOptions) -> DataFrame:
+    """Pass only the first delivery of each key, on a stream from :meth:`StreamOptions.bounded`.
 
     Streaming deduplication has no combine step of its own, so a flood of retries would all go to
     one task. Repeats are therefore first removed within each Arrow batch, before the shuffle.
@@ -52,7 +52,10 @@ def drop_copies(stream: DataFrame, key: str, time: str) -> DataFrame:
         for batch in batches:
             yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
-    return stream.mapInArrow(first_in_batch, stream.schema).dropDuplicates([key, time])
+    thinned = stream.mapInArrow(first_in_batch, stream.schema)
+    if options.horizon is None:
+        return thinned.dropDuplicates([key])
+    return thinned.dropDuplicatesWithinWatermark([key])
 
 
 def _start(

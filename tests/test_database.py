@@ -33,7 +33,8 @@ def test_a_table_is_read_in_parallel_with_filters_pushed_down(spark, source):
     _store(source, "reports", stored.withColumn("Dep_Delay", stored.Dep_Delay.cast("decimal(9,2)")))
     flights = source.read("flights", "reports")
     assert flights.dtypes == [("flight_id", "bigint"), ("dep_delay", "double")]
-    assert flights.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    connections = min(spark.sparkContext.defaultParallelism, source.max_connections)
+    assert flights.rdd.getNumPartitions() == connections
     assert_rows(flights, expected)
     plan = physical_plan(flights.where("flight_id > 5"))
     assert "GreaterThan(FLIGHT_ID,5)" in plan and LOGIN["password"] not in plan

@@ -145,6 +145,15 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path, output
         delivery.route_events(feed, output, {"departed": "../elsewhere"})
 
 
+@pytest.mark.parametrize("horizon", [None, "1 day"])
+def test_a_redelivery_with_a_later_arrival_time_is_still_a_copy(spark, tmp_path, output, horizon):
+    options = StreamOptions(interval=None, state_partitions=1, horizon=horizon)
+    for received_at in (NOON, NOON + timedelta(hours=5)):
+        feed = _feed(spark, tmp_path, {"message_id": 1, "received_at": received_at})
+        wait_for(delivery.route_events(feed, output, options=options))
+    assert_rows(delivery.read_topics(spark, output).select("received_at"), [(NOON,)])
+
+
 def test_a_horizon_empties_the_state_but_not_the_tables(spark, tmp_path, output):
     bounded = StreamOptions(interval=None, state_partitions=1, horizon="1 day")
     just_in_time = {"message_id": 1, "received_at": NOON + timedelta(hours=1)}
