@@ -1,6 +1,6 @@
 """Local ``hhmm`` clocks and UTC instants. Nothing here depends on the session's time zone."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,10 +36,13 @@ def _epoch_seconds(date: Column) -> Column:
     return F.unix_date(date).cast("bigint") * DAY_SECONDS
 
 
+def _convert(function: Callable, time: Column, zone: Column) -> Column:
+    shortcuts = [F.when(zone == name, function(time, name)) for name in _BUSY_ZONES]
+    return F.coalesce(*shortcuts, function(time, zone))
+
+
 def _instant_of(local_seconds: Column, zone: Column) -> Column:
-    reading = F.timestamp_seconds(local_seconds)
-    shortcuts = [F.when(zone == name, F.to_utc_timestamp(reading, name)) for name in _BUSY_ZONES]
-    return F.coalesce(*shortcuts, F.to_utc_timestamp(reading, zone))
+    return _convert(F.to_utc_timestamp, F.timestamp_seconds(local_seconds), zone)
 
 
 def local_midnight(date: Column, zone: Column) -> Column:
@@ -71,7 +74,7 @@ def clocks_to_utc(date: Column, clocks: Sequence[Column], zone: Column, dst: str
 
 def nearest_showing(clock: Column, zone: Column, expected: Column) -> Column:
     """The instant within twelve hours of an expected one at which the local clock shows this."""
-    local = F.unix_seconds(F.from_utc_timestamp(expected, zone))
+    local = F.unix_seconds(_convert(F.from_utc_timestamp, expected, zone))
     half_day = DAY_SECONDS // 2
     gap = F.pmod(hhmm_minutes(clock) * 60 - local + half_day, F.lit(DAY_SECONDS)) - half_day
     return F.timestamp_seconds(F.unix_seconds(expected) + gap)

@@ -35,8 +35,9 @@ def flights_to_events(
 ) -> DataFrame:
     """Turn JSON-lines flight files into JSON-lines events, and return the events as read back.
 
-    Unreadable lines and rejected flights are quarantined in the same single pass, which has no
-    shuffle. See :func:`~blocktime.sources.flight_lines.read_json_lines` for ``wrapped``.
+    Unreadable lines and rejected flights are quarantined in the same single pass. Only an input
+    with too few splits for the cores is shuffled. For ``wrapped``, see
+    :func:`~blocktime.sources.flight_lines.read_json_lines`.
     """
     airports = read_zoned_airports(spark, airport_file, zone_map)
     flights = parse_flight_lines(spread(read_json_lines(spark.read, flight_files, wrapped)))

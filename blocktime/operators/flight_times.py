@@ -33,6 +33,14 @@ _OFFSETS = {
     "arr_airport_tzoffset": ("dest", "arr_time"),
 }
 
+# Each actual time, with its side, its schedule and the minutes after that at which it is due.
+_EXPECTED_TIMES = {
+    "dep_time": ("origin", "crs_dep_time", "coalesce(dep_delay, 0)"),
+    "wheels_off": ("origin", "crs_dep_time", "coalesce(dep_delay, 0) + coalesce(taxi_out, 0)"),
+    "wheels_on": ("dest", "crs_arr_time", "coalesce(arr_delay, dep_delay, 0) - nvl(taxi_in, 0)"),
+    "arr_time": ("dest", "crs_arr_time", "coalesce(arr_delay, dep_delay, 0)"),
+}
+
 
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
@@ -140,27 +148,20 @@ def date_times_by_delays(flights: DataFrame, airports: DataFrame) -> DataFrame:
     Unlike :func:`convert_clocks`, this is right for departures that slip past midnight, flights
     across the date line and daylight-saving nights.
     """
-
-    def near(name: str, side: str, anchor: str, minutes: Column) -> dict[str, Column]:
-        expected = F.timestamp_seconds(F.unix_seconds(anchor) + (minutes * 60).try_cast("int"))
-        return {name: nearest_showing(F.col(name), F.col(f"{side}_tz"), expected)}
-
-    def known(*names: str) -> Column:
-        return F.coalesce(*names, F.lit(0))
-
     kept, _ = reject_bad_flights(flights, airports)
     departs, arrives = F.col("crs_dep_time"), F.col("crs_arr_time")
     departure = local_to_utc(F.col("fl_date"), departs, F.col("origin_tz"), "wall_clock")
-    scheduled = (
+    expected, actual = {}, {}
+    for name, (side, schedule, minutes) in _EXPECTED_TIMES.items():
+        seconds = F.unix_seconds(schedule) + (F.expr(minutes) * 60).try_cast("int")
+        expected[f"due_{name}"] = F.timestamp_seconds(seconds)
+        actual[name] = nearest_showing(F.col(name), F.col(f"{side}_tz"), F.col(f"due_{name}"))
+    return (
         split_generated_code(kept)
         .withColumn("crs_dep_time", departure)
         .withColumn("crs_arr_time", next_showing(arrives, F.col("dest_tz"), departs))
+        .withColumns(expected)
+        .transform(split_generated_code)
+        .withColumns(actual)
+        .drop(*expected, *ZONE_COLUMNS)
     )
-    late_out, late_in = known("dep_delay"), known("arr_delay", "dep_delay")
-    actual = (
-        near("dep_time", "origin", "crs_dep_time", late_out)
-        | near("wheels_off", "origin", "crs_dep_time", late_out + known("taxi_out"))
-        | near("wheels_on", "dest", "crs_arr_time", late_in - known("taxi_in"))
-        | near("arr_time", "dest", "crs_arr_time", late_in)
-    )
-    return split_generated_code(scheduled).withColumns(actual).drop(*ZONE_COLUMNS)

@@ -1,14 +1,20 @@
 """The shapes of plan and the settings that large runs depend on."""
 
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
+from blocktime.models import backprop
+from blocktime.models.model import untrained_network
 from blocktime.operators.events import events_with_rejects
 from blocktime.operators.frames import broadcast_if_small, spread
 from blocktime.plans import events, explore, features, scoring
 from blocktime.session import checkpoint, new_run_folder, session_settings, shared_folder
 from blocktime.sinks.events import event_lines
+from blocktime.sources import unzip
 from blocktime.sources.flight_lines import parse_flight_lines
 from blocktime.sources.tables import read_table
 from tests.support import physical_plan
@@ -93,6 +99,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert b"ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString()
 
 
+def test_task_code_loads_where_the_package_is_not_installed():
+    task = cloudpickle.dumps((unzip.csv_blocks, backprop.adam_steps, untrained_network("deep", 0)))
+    load = "import pickle, sys; sys.modules['blocktime'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=task, check=True, timeout=60)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
