@@ -71,7 +71,8 @@ def train_network(
         for split, files in (("train", train_files), ("val", val_files))
     )
     rows = filter_trainable(train.union(val).withColumnRenamed("label", "ontime"))
-    with training_set(rows, "row_id") as data:
+    # Ids in other people's files may be blank or repeated, so the whole row decides its shard.
+    with training_set(rows.withColumn("row_key", F.xxhash64(*rows.columns)), "row_key") as data:
         state = fit_network(data, kind, DEVELOPMENT if develop else Schedule())
     return _save_result(spark, state, output)
 

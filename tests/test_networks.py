@@ -18,6 +18,7 @@ from blocktime.operators.populations import filter_trainable
 from blocktime.operators.sampling import split_train_val_test
 from blocktime.plans import training as plans
 from blocktime.plans.inputs import labelled_flights, saved_model
+from blocktime.sinks.files import write_csv
 from blocktime.sources.tables import read_table
 from tests.support import records, rows, table_of
 
@@ -133,6 +134,16 @@ def test_development_mode_takes_two_epochs_of_three_steps(spark, by_airport, tmp
     assert all(len(values) == 2 for values in history.values())
 
 
+def test_files_with_one_repeated_id_train_alike_in_any_order(spark, by_airport, tmp_path):
+    same_id, models = by_airport.withColumn("row_id", F.lit(7)), []
+    for name, rows_in_order in {"given": same_id, "sorted": same_id.orderBy("origin")}.items():
+        folder = f"{tmp_path}/{name}"
+        write_csv(rows_in_order, f"{folder}/csv")
+        files = f"{folder}/csv/*.csv"
+        models.append(jobs.train_network(spark, files, files, "simple", folder, develop=True))
+    assert np.array_equal(*(model.parameters() for model in models))
+
+
 def test_a_restart_repeats_no_epoch_and_equals_an_unbroken_run(spark, by_airport, tmp_path):
     start, schedule = TrainingState.starting_from(untrained_network("deep", 1)), Schedule(3)
 
