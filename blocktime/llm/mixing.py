@@ -54,14 +54,17 @@ def repetition_rates(
     return sizes.select("source", "volume", share.alias("share"), rate.alias("rate"))
 
 
-def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool = True
+) -> DataFrame:
     """Repeat each document a Poisson number of times, and shuffle all copies globally.
 
     ``rates`` has one ``rate`` per ``source``; a source that it lacks gets no copies. Each copy has
-    the columns of its document, its number ``copy`` from 0 and a ``shuffle_key`` in [0, 1), by
-    which the result is sorted; these two replace columns of the same name. Nulls hash like any
-    other value, so rows with the same id and text make the same draw and tie in the order.
+    the columns of its document. If ``numbered``, it also has its number ``copy`` from 0 and the
+    ``shuffle_key`` in [0, 1) by which the result is sorted, in place of columns of those names.
+    Nulls hash like any other value, and rows with the same id and text make the same draw.
     """
+    copy, key = (name if numbered else unused_name(docs, name) for name in ("copy", "shuffle_key"))
     source, rate, identity = (unused_name(docs, name) for name in ("name", "rate", "identity"))
     lookup = rates.select(F.col("source").alias(source), F.col("rate").cast("double").alias(rate))
     rated = docs.join(
@@ -70,14 +73,15 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     count = F.arrow_udf(_poisson_counts, "int")(_unit_interval(F.col(identity)), rate)
     numbers = F.transform(F.array_repeat(F.lit(True), count), lambda _, number: number)
     copies = (
-        rated.withColumn("copy", F.explode(numbers))
-        .withColumn("shuffle_key", _unit_interval(F.xxhash64(identity, "copy")))
+        rated.withColumn(copy, F.explode(numbers))
+        .withColumn(key, _unit_interval(F.xxhash64(identity, copy)))
         .drop(source, rate, identity)
     )
     # The keys are uniform, so equal ranges balance without the sampling pass of a global sort.
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = copies.repartitionById(ranges, (F.col("shuffle_key") * ranges).cast("int"))
-    return ranged.sortWithinPartitions("shuffle_key")
+    ranged = copies.repartitionById(ranges, (F.col(key) * ranges).cast("int"))
+    shuffled = ranged.sortWithinPartitions(key)
+    return shuffled if numbered else shuffled.drop(copy, key)
 
 
 def poisson_quantiles(chances: np.ndarray, mean: float) -> np.ndarray:
