@@ -7,8 +7,54 @@ from blocktime.llm.bpe import Vocabulary, round_trip
 from blocktime.llm.corpus import fold, read_corpus_table
 from blocktime.llm.exact_dedup import find_exact_copies
 from blocktime.llm.language import fit_language_profiles, identify_languages
+from blocktime.llm.lsh_forest import Forest
 from blocktime.llm.mixing import mix_sources, repetition_rates
+from blocktime.llm.near_dedup import find_near_copies
+from blocktime.llm.neighbours import build_index, nearest_neighbours
 from blocktime.llm.quality import fit_quality_model, score_quality
+from blocktime.llm.shingles import Similarity
+from blocktime.llm.substring_dedup import remove_repeated_strings
+from blocktime.llm.toxicity import (
+    fit_toxicity_model,
+    grade_by_density,
+    sample_examples,
+    score_toxicity,
+    select_terms,
+)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, for each one whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    found = nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0))
+    return found.orderBy("query_id", "rank")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that have occurred before."""
+    return remove_repeated_strings(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 85% of their three-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_near_copies(docs, Forest(Similarity(words=3, threshold=0.85))).drop("row_key")
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The severity of each document, from 0 to 3. The labels only flag, so density grades them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    flags = read_corpus_table(spark, data_dir, "labels").withColumnRenamed("toxic", "grade")
+    examples = sample_examples(docs, flags)
+    terms = select_terms(examples)
+    model = fit_toxicity_model(grade_by_density(examples, terms), terms)
+    return score_toxicity(docs, model).select("doc_id", "toxic", "p_toxic", "grade", "severity")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,3 +12,34 @@ SELECT doc_id,
        sha256(text) AS text_sha256
 FROM normalised
 """
+
+NEAR_COPIES = r"""
+WITH RECURSIVE
+worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+sets AS MATERIALIZED (
+    SELECT doc_id, list_distinct([
+        concat_ws(' ', words[i], words[i + 1], words[i + 2])
+        FOR i IN generate_series(1, greatest(len(words) - 2, least(len(words), 1)))
+    ]) AS shingles
+    FROM worded
+),
+members AS MATERIALIZED (SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM members a JOIN members b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n
+    HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))
+),
+reachable AS (
+    SELECT doc_id, doc_id AS other FROM sets
+    UNION
+    SELECT r.doc_id, l.other FROM reachable r JOIN links l ON l.doc_id = r.other
+)
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reachable GROUP BY ALL) USING (doc_id)
+"""
