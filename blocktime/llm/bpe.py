@@ -33,6 +33,16 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # How byte-level tokenizers split a text into the words that they encode separately.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that came after Unicode 16. The tokenizers library takes them for symbols.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 # A task remembers at most this many words, and as many pairs of tokens.
 _MEMO_ENTRIES = 400_000
 _LONGEST_REMEMBERED_WORD = 64
@@ -165,29 +175,37 @@ class _Codec:
         self.spellings = pa.array([*vocabulary.spellings, b""], pa.large_binary())
         self.compatible = _Memo(lambda pair: vocabulary.compatible(*pair))
         self.encoded = _Memo(self._encode_word)
-        self.find_words = regex.compile(WORD_PATTERN).findall
+        ranges = (entry.split("-") for entry in _NEWER_CODE_POINTS.split())
+        self.newer = f"[{''.join('-'.join(chr(int(end, 16)) for end in ends) for ends in ranges)}]"
+        narrowed = regex.sub(r"\\p\{.\}", lambda kind: f"[{kind[0]}--{self.newer}]", WORD_PATTERN)
+        # The second pattern is slower, and is for the rare texts with newer characters.
+        self.patterns = regex.compile(WORD_PATTERN), regex.compile(narrowed, regex.V1)
         longest_first = sorted(self.special, key=len, reverse=True)
         choices = "|".join(map(regex.escape, longest_first)) or "(?!)"
         self.split_at_special = regex.compile(f"({choices})").split
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._encode_text(text) for text in texts.to_pylist()], pa.binary())
+        has_newer = pc.match_substring_regex(texts, self.newer).to_pylist()
+        patterns = (self.patterns[flag] for flag in has_newer)
+        return pa.array(list(map(self._encode_text, texts.to_pylist(), patterns)), pa.binary())
 
     def decode(self, lists: pa.Array) -> pa.Array:
         unknown = len(self.spellings) - 1
         ids = lists.flatten().fill_null(unknown).to_numpy()
-        data, ends = flat_bytes(self.spellings.take(np.where(ids < 0, unknown, ids.clip(0, unknown))))
+        ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
+        data, ends = flat_bytes(self.spellings.take(ids))
         cuts = ends[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
         texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(cuts, cuts[1:])]
         return pa.array(texts, pa.string())
 
-    def _encode_text(self, text: str) -> bytes:
+    def _encode_text(self, text: str, pattern: regex.Pattern) -> bytes:
         packed = []
         for index, part in enumerate(self.split_at_special(text)):
             if index % 2:
                 packed.append(self.special[part].to_bytes(4, "little"))
             else:
-                packed.extend(map(self.encoded.__getitem__, self.find_words(part, concurrent=False)))
+                words = pattern.findall(part, concurrent=False)
+                packed.extend(map(self.encoded.__getitem__, words))
         return b"".join(packed)
 
     def _encode_word(self, word: str) -> bytes:
