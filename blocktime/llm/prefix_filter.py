@@ -3,6 +3,9 @@
 With all sets sorted from their rarest shingle on, two similar sets must have a shingle in common
 near the start of both: what follows their first common shingle bounds their intersection. Texts
 that share boilerplate but differ otherwise start with their own shingles, and so never meet.
+
+Pairs that do meet must also pass a bitmap filter (Sandes et al., 2020): each shingle flips one bit
+of its set's bitmap, so two sets differ in at least as many shingles as their bitmaps do in bits.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +15,8 @@ from blocktime.llm.arrays import text_function
 from blocktime.llm.corpus import stash
 from blocktime.llm.shingles import Similarity
 
+_BITMAP = [f"bits_{word}" for word in range(8)]
+
 
 def possible_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of ``node`` and a smaller ``other`` that include all similar ones across components.
@@ -37,10 +42,12 @@ def possible_links(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     # The largest component of a shingle is on one side only, so it is never paired with itself.
     a, b = contenders.where("component != largest").alias("a"), contenders.alias("b")
+    differing = sum(F.expr(f"bit_count(a.{word} ^ b.{word})") for word in _BITMAP)
+    overlap = F.least("a.rest", "b.rest", F.shiftright(F.expr("a.shared + b.shared") - differing, 1))
     pairs = a.join(
         b,
         F.expr("a.shingle = b.shingle AND (a.component < b.component OR b.component = b.largest)")
-        & suffices(F.least("a.rest", "b.rest"), F.col("a.size"), F.col("b.size")),
+        & suffices(overlap, F.col("a.size"), F.col("b.size")),
     )
     ends = "a.node", "b.node"
     return pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other")).distinct()
@@ -56,8 +63,16 @@ def _prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.explode_outer("hashes").alias("shingle"),
     )
     shared = stash(shingles.groupBy("shingle").count().where("count > 1"), "frequencies")
-    # Shingles that only one set has come first and match nothing, so counting from the end is enough.
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    ranked = shingles.join(shared, "shingle")
-    ranked = ranked.withColumn("rest", F.row_number().over(commonest_first).cast("long"))
+    # Shingles of one set alone come first and match nothing, so counting from the end is enough.
+    own_set = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    whole_set = own_set.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    word, bit = F.expr(f"pmod(shingle >> 6, {len(_BITMAP)})"), F.expr("1L << int(shingle & 63)")
+    flips = {name: F.when(word == at, bit).otherwise(0) for at, name in enumerate(_BITMAP)}
+    ranked = shingles.join(shared, "shingle").withColumns(
+        {
+            "rest": F.row_number().over(own_set).cast("long"),
+            "shared": F.count("*").over(whole_set),
+            **{name: F.bit_xor(flip).over(whole_set) for name, flip in flips.items()},
+        }
+    )
     return stash(ranked.where(similarity.reached(F.col("rest"), F.col("size"))), "prefixes")
