@@ -68,10 +68,10 @@ def sample_examples(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES
     return stash(examples.groupBy("doc_id", "grade").agg(F.max("text").alias("text")), "examples")
 
 
-def select_terms(examples: DataFrame, most: int = MAX_TERMS, evidence: float = 3.5) -> list[str]:
+def select_terms(examples: DataFrame, most: int = MAX_TERMS, evidence: float = 2.5) -> list[str]:
     """The terms that speak most for a grade above 0, by a log-likelihood ratio over ``evidence``.
 
-    A term must also be twice as common there as overall. One that ends in a blank is a whole word.
+    Most of a term's use must be in such texts. A term that ends in a blank is a whole word.
     """
     (share,) = examples.agg(F.avg((F.col("grade") > 0).cast("double"))).first()
     if share is None or not 0 < share < 1:
@@ -81,7 +81,7 @@ def select_terms(examples: DataFrame, most: int = MAX_TERMS, evidence: float = 3
     toxic, clean = F.col("toxic"), F.greatest("clean", F.lit(1e-9))
     total = toxic + clean
     ratio = toxic * F.log(toxic / (total * share)) + clean * F.log(clean / (total * (1 - share)))
-    telling = sums.where((toxic / total >= min(2 * share, (1 + share) / 2)) & (ratio > evidence))
+    telling = sums.where((toxic / total > max(share, 0.5)) & (ratio > evidence))
     return [row.term for row in telling.orderBy(F.round(-ratio, 6), "term").take(most)]
 
 
@@ -106,7 +106,7 @@ def grade_by_density(
 
 
 def fit_toxicity_model(
-    examples: DataFrame, terms: Sequence[str], penalty: float = 0.02
+    examples: DataFrame, terms: Sequence[str], penalty: float = 0.2
 ) -> ToxicityModel:
     """Maximise the likelihood of a bounded sample's grades, less ``penalty`` per unit of weight.
 
@@ -127,23 +127,8 @@ def fit_toxicity_model(
     columns, values = columns.flatten().to_numpy(), values.flatten().to_numpy()
     if not grades.any():
         return ToxicityModel([], np.zeros(0), np.array([np.inf]))
-    levels = grades.max()
-
-    def gradient(point: np.ndarray) -> np.ndarray:
-        """The point holds the first threshold, the gaps to the next ones, and the weights."""
-        borders = np.concatenate(([-np.inf], np.cumsum(point[:levels]), [np.inf]))
-        scores = np.bincount(rows, values * point[levels:][columns], len(grades))
-        below, above = sigmoid(borders[grades] - scores), sigmoid(scores - borders[grades + 1])
-        narrowness = 1 / np.expm1(np.diff(borders))[grades]
-        by_border = np.bincount(grades, below + narrowness, levels + 2)
-        by_border -= np.bincount(grades + 1, above + narrowness, levels + 2)
-        by_weight = np.bincount(columns, values * (above - below)[rows], len(terms)) + penalty
-        return np.concatenate((np.cumsum(by_border[levels:0:-1])[::-1], by_weight))
-
-    start = np.concatenate((np.ones(levels), np.zeros(len(terms))))
-    lowest = np.concatenate(([-np.inf], np.full(levels - 1, 1e-3), np.zeros(len(terms))))
-    point = minimise(gradient, start, lowest)
-    return ToxicityModel(list(terms), point[levels:], np.cumsum(point[:levels]))
+    features = rows, columns, values
+    return ToxicityModel(list(terms), *_maximise_likelihood(features, grades, len(terms), penalty))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -165,6 +150,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return judged.withColumns({name: F.col(result)[name] for name in names}).drop(result)
 
 
+def _maximise_likelihood(
+    features: tuple[np.ndarray, ...], grades: np.ndarray, width: int, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and the thresholds."""
+    (rows, columns, values), levels = features, grades.max()
+
+    def gradient(point: np.ndarray) -> np.ndarray:
+        """The point holds the first threshold, the gaps to the next ones, and the weights."""
+        borders = np.concatenate(([-np.inf], np.cumsum(point[:levels]), [np.inf]))
+        scores = np.bincount(rows, values * point[levels:][columns], len(grades))
+        below, above = sigmoid(borders[grades] - scores), sigmoid(scores - borders[grades + 1])
+        narrowness = 1 / np.expm1(np.diff(borders))[grades]
+        by_border = np.bincount(grades, below + narrowness, levels + 2)
+        by_border -= np.bincount(grades + 1, above + narrowness, levels + 2)
+        by_weight = np.bincount(columns, values * (above - below)[rows], width) + penalty
+        return np.concatenate((np.cumsum(by_border[levels:0:-1])[::-1], by_weight))
+
+    start = np.concatenate((np.ones(levels), np.zeros(width)))
+    lowest = np.concatenate(([-np.inf], np.full(levels - 1, 1e-3), np.zeros(width)))
+    point = minimise(gradient, start, lowest)
+    return point[levels:], np.cumsum(point[:levels])
+
+
 def _words(texts: pa.Array) -> Words:
     """The runs of letters and digits, in lower case. The slow pattern sees each token only once."""
     tokens = split_words(texts)
