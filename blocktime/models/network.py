@@ -1,14 +1,16 @@
 """Data-parallel training of the embedding networks.
 
-In an epoch, every shard takes Adam steps over all its rows from the same weights, and the results
-are averaged by row count (Zinkevich et al., 2010; McMahan et al., 2017). The same pass measures the
-weights it starts from, so an epoch costs one scan of the cached shards and no shuffle of rows.
+An epoch goes through the shards in rounds. In a round, every shard takes Adam steps over all its
+rows from the same weights, and the results are averaged by row count (Zinkevich et al., 2010;
+McMahan et al., 2017). Batches, shards and rounds have the same size however many rows there are:
+more rows only make more rounds. The same scan measures the weights that the epoch started from.
 """
 
 import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 
@@ -29,9 +31,8 @@ class Schedule:
     """How long and how fast to train.
 
     ``learning_rate``, by default that of the model's kind, applies in epoch 1 and shrinks by
-    ``decay`` each epoch. A shard that ``steps`` batches of ``batch_size`` would not cover takes
-    larger batches, unless ``cover_all_rows`` is off. A ``patience`` of None turns early stopping
-    off.
+    ``decay`` each epoch. A ``patience`` of None turns early stopping off. An epoch covers every
+    row, unless ``trial_steps`` cuts it short after so many steps of its first round.
     """
 
     last_epoch: int = 10
@@ -39,8 +40,7 @@ class Schedule:
     batch_size: int = BATCH_SIZE
     learning_rate: float | None = None
     decay: float = 0.8
-    steps: int = 256
-    cover_all_rows: bool = True
+    trial_steps: int | None = None
     seed: int = 42
 
     def rate(self, kind: str, epoch: int) -> float:
@@ -49,13 +49,12 @@ class Schedule:
 
     def batches(self, epoch: int, shard: int, rows: int) -> list[np.ndarray]:
         """The positions of a shard's rows in each batch of an epoch."""
-        size = max(self.batch_size, math.ceil(rows / self.steps) if self.cover_all_rows else 0)
         order = np.random.default_rng([self.seed, epoch, shard]).permutation(rows)
-        return np.split(order, range(size, rows, size))[: self.steps]
+        return np.split(order, range(self.batch_size, rows, self.batch_size))[: self.trial_steps]
 
 
 # A smoke run that shows in seconds whether the files and the cluster are set up right.
-DEVELOPMENT = Schedule(last_epoch=2, steps=3, cover_all_rows=False)
+DEVELOPMENT = Schedule(last_epoch=2, trial_steps=3)
 
 
 @dataclass(frozen=True, eq=False)
@@ -126,39 +125,46 @@ def _run_pass(
     data: TrainingSet, state: TrainingState, schedule: Schedule, learn: bool
 ) -> tuple[dict, TrainingState]:
     """Measure the state's weights on all rows and, in the same scan, train the next epoch."""
-    model = state.model.for_scaled_numbers(data.centre, data.scale)
-    epoch, moments, steps = state.epoch + 1, state.moments, state.steps
-    rate = schedule.rate(model.kind, epoch)
-
-    def visit(shard: Shard) -> Sums:
-        errors = backprop.error_sums(model, *shard.rows())
-        sums = {"train_errors" if shard.is_train else "val_errors": errors}
-        if learn and shard.is_train:
-            size = len(shard.labels)
-            batches = map(shard.rows, schedule.batches(epoch, shard.number, size))
-            own, own_moments, own_steps = backprop.adam_steps(model, moments, steps, batches, rate)
-            sums["weights"] = size * own.parameters()
-            sums["moments"] = size * own_moments
-            sums["steps"] = size * own_steps
-        return sums
-
-    sums = data.sum_over_shards(visit)
+    measured = state.model.for_scaled_numbers(data.centre, data.scale)
+    current, errors = replace(state, model=measured, epoch=state.epoch + 1, history=()), {}
+    for number in range(data.rounds):
+        learning = learn and (number == 0 or schedule.trial_steps is None)
+        visit = partial(_visit, measured, current if learning else None, schedule)
+        sums = data.sum_over_round(number, visit)
+        for name in sums.keys() & {"train_errors", "val_errors"}:
+            errors[name] = errors.get(name, 0) + sums[name]
+        if "rows" in sums:
+            current = replace(
+                current,
+                model=measured.with_parameters(sums["weights"] / sums["rows"]),
+                moments=(sums["moments"] / sums["rows"]).reshape(state.moments.shape),
+                steps=int((sums["steps"] / sums["rows"]).item()),
+            )
     metrics = {
         "epoch": state.epoch,
         "train_rows": data.train_rows,
         "val_rows": data.val_rows,
-        **_metrics("", sums["train_errors"], data.train_rows),
-        **_metrics("val_", sums.get("val_errors"), data.val_rows),
+        **_metrics("", errors["train_errors"], data.train_rows),
+        **_metrics("val_", errors.get("val_errors"), data.val_rows),
     }
     if not learn:
         return metrics, state
-    mean = {name: total / data.train_rows for name, total in sums.items()}
-    return metrics, TrainingState(
-        model=model.with_parameters(mean["weights"]).for_raw_numbers(data.centre, data.scale),
-        epoch=epoch,
-        moments=mean["moments"].reshape(moments.shape),
-        steps=int(mean["steps"].item()),
-    )
+    return metrics, replace(current, model=current.model.for_raw_numbers(data.centre, data.scale))
+
+
+def _visit(measured: Model, start: TrainingState | None, schedule: Schedule, shard: Shard) -> Sums:
+    """A shard's errors under one model and, weighted by its rows, what it learns from a state."""
+    errors = backprop.error_sums(measured, *shard.rows())
+    sums = {"train_errors" if shard.is_train else "val_errors": errors}
+    if start is not None and shard.is_train:
+        size, rate = len(shard.labels), schedule.rate(measured.kind, start.epoch)
+        batches = map(shard.rows, schedule.batches(start.epoch, shard.number, size))
+        model, moments, steps = backprop.adam_steps(
+            start.model, start.moments, start.steps, batches, rate
+        )
+        learned = {"rows": 1, "weights": model.parameters(), "moments": moments, "steps": steps}
+        sums |= {name: size * value for name, value in learned.items()}
+    return sums
 
 
 def _metrics(prefix: str, errors: np.ndarray | None, rows: int) -> dict:

@@ -1,4 +1,4 @@
-"""Training rows, dealt into shards that each fit a task, and sums over those shards.
+"""Training rows, dealt into shards of one size and those into rounds, and sums over a round.
 
 Which shard a row is in, the order within a shard and the order of every sum depend only on the
 data. A retried task, a different cluster or a restart therefore gets the same bits.
@@ -11,15 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blocktime import storage
 from blocktime.domain import NUMERIC_FEATURES
 from blocktime.functions.categories import FLIGHT_CATEGORIES
 from blocktime.operators.frames import cached
 from blocktime.operators.sampling import keyed_shard
+from blocktime.session import shared_folder
 
-# With more shards than cores, a task takes this many, one after the other.
+# With more shards than cores, a task packs this many, one after the other.
 _SHARDS_PER_TASK = 8
 
 # No step adds up more partial results than this.
@@ -33,15 +35,17 @@ Sums = Mapping[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Sharding:
-    """Shards have about ``min_rows`` until there are ``spread``, and then grow to ``max_rows``."""
+    """Shards have about ``rows`` rows, and a round has at most ``per_round`` training shards.
 
-    min_rows: int = 8192
-    max_rows: int = 500_000
-    spread: int = 16
+    The shards of a round are trained side by side, so raise ``per_round`` to use more cores.
+    """
+
+    rows: int = 16_384
+    per_round: int = 64
 
     def count(self, rows: int) -> int:
         """The number of shards for this many rows."""
-        return max(1, min(rows // self.min_rows, self.spread), math.ceil(rows / self.max_rows))
+        return max(1, math.ceil(rows / self.rows))
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,28 +65,33 @@ class Shard:
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Cached shards, whose numbers are stored as ``(number - centre) / scale``."""
+    """Shards in a folder per round, whose numbers are stored as ``(number - centre) / scale``."""
 
-    packed: DataFrame
+    spark: SparkSession
+    folder: str
     train_rows: int
     val_rows: int
     train_shards: int
     shards: int
+    rounds: int
     centre: np.ndarray
     scale: np.ndarray
 
-    def sum_over_shards(self, visit: Callable[[Shard], Sums]) -> Sums:
-        """Call ``visit`` on every shard, and add up the arrays that it returns by name."""
-        train_shards = self.train_shards
+    def sum_over_round(self, number: int, visit: Callable[[Shard], Sums]) -> Sums:
+        """Call ``visit`` on every shard of a round, and add up the arrays it returns by name."""
+        train_shards, rounds, path = self.train_shards, self.rounds, f"{self.folder}/round={number}"
+        if not storage.exists(self.spark, path):
+            return {}
 
         def visit_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in _unpack(batches, train_shards):
-                yield from _sums_table(shard.number, visit(shard)).to_batches()
+                yield from _sums_table(shard.number // rounds, visit(shard)).to_batches()
 
         def add_branch(branch: pa.Table) -> pa.Table:
             return _sums_table(branch["branch"][0].as_py(), _add_in_order(branch))
 
-        sums, parts = self.packed.mapInArrow(visit_each, _PARTIAL_SUMS), self.shards
+        packed = self.spark.read.schema(_PACKED_SHARD).parquet(path)
+        sums, parts = packed.mapInArrow(visit_each, _PARTIAL_SUMS), math.ceil(self.shards / rounds)
         while parts > _FAN_IN:
             branches = sums.withColumn("branch", F.expr(f"part DIV {_FAN_IN}")).groupBy("branch")
             sums = branches.applyInArrow(add_branch, _PARTIAL_SUMS)
@@ -94,33 +103,48 @@ class TrainingSet:
 def training_set(
     rows: DataFrame, key: str, sharding: Sharding = Sharding()
 ) -> Iterator[TrainingSet]:
-    """Encode, shard and cache labelled rows whose numbers have no nulls.
+    """Encode and shard labelled rows whose numbers have no nulls, reading them once.
 
     Rows whose ``split`` is not ``train`` are for validation. They get shards of their own, and
-    nothing about them affects the others. Rows that share a key must be copies.
+    nothing about them affects the others. Rows that share a key must be copies. The shards stay in
+    the shared folder for the length of the block.
     """
-    is_train = F.col("split") == "train"
-    train_rows, val_rows, centre, scale = _sizes_and_scaling(rows, is_train)
-    train_shards, val_shards = sharding.count(train_rows), sharding.count(val_rows)
-    shards = train_shards + val_shards
-    shard = F.when(is_train, keyed_shard(0, train_shards, key)).otherwise(
-        keyed_shard(0, val_shards, key) + train_shards
-    )
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(shards, cores), shards // _SHARDS_PER_TASK)
+    spark, is_train = rows.sparkSession, F.col("is_train")
     encoded = rows.select(
-        shard.alias("shard"),
+        (F.col("split") == "train").alias("is_train"),
         F.col(key).alias("key"),
         "ontime",
         *(category.slot().alias(category.slot_name) for category in FLIGHT_CATEGORIES),
         *NUMERIC_FEATURES,
-    ).repartitionById(tasks, "shard")
+    )
+    with storage.scratch_folder(spark, shared_folder(spark)) as scratch:
+        with cached(encoded):
+            train_rows, val_rows, centre, scale = _sizes_and_scaling(encoded, is_train)
+            train_shards = sharding.count(train_rows)
+            shards = train_shards + sharding.count(val_rows)
+            counts = train_shards, shards, math.ceil(train_shards / sharding.per_round)
+            folder = f"{scratch}/shards"
+            data = TrainingSet(spark, folder, train_rows, val_rows, *counts, centre, scale)
+            _write_shards(encoded, data)
+        yield data
+
+
+def _write_shards(encoded: DataFrame, data: TrainingSet) -> None:
+    centre, scale = data.centre, data.scale
 
     def pack(members: pa.Table) -> pa.Table:
         return _pack(members, centre, scale)
 
-    with cached(encoded.groupBy("shard").applyInArrow(pack, _PACKED_SHARD)) as packed:
-        yield TrainingSet(packed, train_rows, val_rows, train_shards, shards, centre, scale)
+    shard = F.when(F.col("is_train"), keyed_shard(0, data.train_shards, "key")).otherwise(
+        keyed_shard(0, data.shards - data.train_shards, "key") + data.train_shards
+    )
+    cores = data.spark.sparkContext.defaultParallelism
+    tasks = max(min(data.shards, cores), data.shards // _SHARDS_PER_TASK)
+    sharded = encoded.withColumn("shard", shard).repartitionById(tasks, "shard").groupBy("shard")
+    packed = sharded.applyInArrow(pack, _PACKED_SHARD)
+    # A file per shard lets a round be spread over as many tasks as it has shards.
+    writer = packed.withColumn("round", F.col("shard") % data.rounds).write.partitionBy("round")
+    writer.option("maxRecordsPerFile", 1).parquet(data.folder)
 
 
 def _sizes_and_scaling(
