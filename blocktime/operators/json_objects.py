@@ -23,12 +23,13 @@ def parse_objects(rows: DataFrame, text: str, names: Iterable[str]) -> DataFrame
     """
     keys = {name: f"`{STRING_MARK}{name.upper()}`" for name in names}
     # Spark stops reading after the first value. Inside an envelope, whatever follows that value
-    # either breaks the parse, becomes a second item or keeps the closing key from being reached.
+    # either breaks the parse or takes the place of the closing item, whose unmarked key no text
+    # can imitate.
     marked = mark_strings(F.col(text))
-    envelope = F.concat(F.lit('{"items": ['), marked, F.lit('], "closed": true}'))
-    item = ", ".join(f"{key}: string" for key in keys.values())
-    schema = f"items array<struct<{item}>>, closed boolean, fault string"
-    is_whole = "_parsed.closed AND _parsed.fault IS NULL AND size(_parsed.items) = 1"
+    envelope = F.concat(F.lit('{"items": ['), marked, F.lit(', {"closed": true}]}'))
+    item = ", ".join([*(f"{key}: string" for key in keys.values()), "closed: boolean"])
+    schema = f"items array<struct<{item}>>, fault string"
+    is_whole = "_parsed.fault IS NULL AND size(_parsed.items) = 2 AND get(_parsed.items, 1).closed"
     return (
         with_column_once(rows, "_parsed", F.from_json(envelope, schema, _STRICT))
         .withColumn("_object", F.expr(f"CASE WHEN {is_whole} THEN _parsed.items[0] END"))

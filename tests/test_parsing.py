@@ -70,6 +70,8 @@ def test_json_is_read_as_the_json_module_reads_it(spark):
     texts += ['{"N": 1} x', '{"N": 1}{"N": 2}', '{"N": 1}, {"N": 2}', '{"N": 1}]}', '{"N": 1,}']
     texts += ["{'N': 1}", '{"N": NaN}', '{"N": 01}', '{"N": 1, "N": 2}', '{" N": 1, "I": 1e2}']
     texts += ['{"\\u004e": 4, "S": "\\u0022 x"}', '\n{\r\n\t"N" : 2 }\n']
+    endings = ['],"x":[', '], "x": [1', ', {}], "x": [1', ', {"closed": true}]}', '], "items": [{}']
+    texts += ['{"N": 1}' + ending for ending in endings]
     draw = random.Random(7)
     for _ in range(1500):
         text = json.dumps({key: draw.choice(values) for key in draw.sample("SCNIX", 4)}, indent=1)
