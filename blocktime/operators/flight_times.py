@@ -33,12 +33,12 @@ _OFFSETS = {
     "arr_airport_tzoffset": ("dest", "arr_time"),
 }
 
-# Each actual time, with its side, its schedule and the minutes after that at which it is due.
-_EXPECTED_TIMES = {
-    "dep_time": ("origin", "crs_dep_time", "coalesce(dep_delay, 0)"),
-    "wheels_off": ("origin", "crs_dep_time", "coalesce(dep_delay, 0) + coalesce(taxi_out, 0)"),
-    "wheels_on": ("dest", "crs_arr_time", "coalesce(arr_delay, dep_delay, 0) - nvl(taxi_in, 0)"),
-    "arr_time": ("dest", "crs_arr_time", "coalesce(arr_delay, dep_delay, 0)"),
+# The minutes after its schedule at which each actual time is due.
+_MINUTES_LATE = {
+    "dep_time": "dep_delay",
+    "wheels_off": "coalesce(dep_delay, 0) + coalesce(taxi_out, 0)",
+    "wheels_on": "coalesce(arr_delay, dep_delay, 0) - coalesce(taxi_in, 0)",
+    "arr_time": "coalesce(arr_delay, dep_delay)",
 }
 
 
@@ -147,21 +147,42 @@ def date_times_by_delays(flights: DataFrame, airports: DataFrame) -> DataFrame:
     clock shows, and each actual time is the one nearest to its schedule plus delay and taxi time.
     Unlike :func:`convert_clocks`, this is right for departures that slip past midnight, flights
     across the date line and daylight-saving nights.
+
+    No time is lost for want of a schedule. An unknown scheduled departure is taken to lie on
+    ``fl_date``, and an arrival without a schedule is the next after the departure. If nothing is
+    known of the departure, the arrival is taken to be scheduled on ``fl_date``.
     """
     kept, _ = reject_bad_flights(flights, airports)
-    departs, arrives = F.col("crs_dep_time"), F.col("crs_arr_time")
-    departure = local_to_utc(F.col("fl_date"), departs, F.col("origin_tz"), "wall_clock")
-    expected, actual = {}, {}
-    for name, (side, schedule, minutes) in _EXPECTED_TIMES.items():
-        seconds = F.unix_seconds(schedule) + (F.expr(minutes) * 60).try_cast("int")
-        expected[f"due_{name}"] = F.timestamp_seconds(seconds)
-        actual[name] = nearest_showing(F.col(name), F.col(f"{side}_tz"), F.col(f"due_{name}"))
+    day, origin, dest = F.col("fl_date"), F.col("origin_tz"), F.col("dest_tz")
+
+    def shifted(time: Column | str, minutes: str) -> Column:
+        seconds = F.coalesce((F.expr(minutes) * 60).try_cast("int"), F.lit(0))
+        return F.timestamp_seconds(F.unix_seconds(time) + seconds)
+
+    def actual(rows: DataFrame, names: tuple[str, ...], zone: Column, schedule: str) -> DataFrame:
+        for name in names:
+            due = shifted(schedule, _MINUTES_LATE[name])
+            rows = split_generated_code(rows.withColumn("due", due))
+            rows = rows.withColumn(name, nearest_showing(F.col(name), zone, F.col("due")))
+        return rows.drop("due", schedule)
+
+    # The day runs from 0001 to 2400, so all of it lies within twelve hours of 1201.
+    midday = local_to_utc(day, F.lit("1201"), origin, "wall_clock")
+    departs = F.coalesce(
+        "crs_dep_time",
+        *(shifted(name, f"-({_MINUTES_LATE[name]})") for name in ("dep_time", "wheels_off")),
+        local_to_utc(day, F.lit("0001"), dest, "wall_clock"),
+    )
     return (
         split_generated_code(kept)
-        .withColumn("crs_dep_time", departure)
-        .withColumn("crs_arr_time", next_showing(arrives, F.col("dest_tz"), departs))
-        .withColumns(expected)
+        .withColumn("crs_dep_time", local_to_utc(day, F.col("crs_dep_time"), origin, "wall_clock"))
+        .withColumn("leaves", F.coalesce("crs_dep_time", midday))
+        .transform(actual, ("dep_time", "wheels_off"), origin, "leaves")
         .transform(split_generated_code)
-        .withColumns(actual)
-        .drop(*expected, *ZONE_COLUMNS)
+        .withColumn("departs", departs)
+        .withColumn("crs_arr_time", next_showing(F.col("crs_arr_time"), dest, F.col("departs")))
+        .withColumn("arrives", F.coalesce("crs_arr_time", shifted("departs", "12 * 60")))
+        .drop("departs")
+        .transform(actual, ("wheels_on", "arr_time"), dest, "arrives")
+        .drop(*ZONE_COLUMNS)
     )
