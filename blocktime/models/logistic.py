@@ -15,7 +15,7 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from blocktime.domain import CANCEL_THRESHOLD, NUMERIC_FEATURES
@@ -224,12 +224,9 @@ def backtest_by_quarter(
             if before.has_both_labels():
                 earlier[key] = before
             rows, ontime_rows = rows + own.rows, ontime_rows + own.ontime_rows
-        training = (
-            cells.withColumnRenamed("group", "own_quarter")
-            .withColumn("group", F.explode(array_literal(list(earlier), "int")))
-            .where("own_quarter < group")
-        )
-        fits = _solve(training, earlier, features)
+        with cached(_running_cells(cells, max(earlier, default=0))) as running:
+            training = running.withColumn("group", F.explode(F.sequence("first", "last")))
+            fits = _solve(training, earlier, features)
         evaluated = _evaluate(cells, fits, len(features), threshold)
 
     weights = ", ".join(f"w_{name} double" for name in features)
@@ -250,6 +247,20 @@ def backtest_by_quarter(
     )
 
 
+def _running_cells(cells: DataFrame, last_group: int) -> DataFrame:
+    """Each cell with its counts so far, which hold for the groups from ``first`` to ``last``.
+
+    A group thus sees every distinct input once, in however many earlier groups it occurred.
+    """
+    counts = "rows", "ontime_rows"
+    over_time = Window.partitionBy(cells.drop("group", *counts).columns).orderBy("group")
+    so_far = over_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.least(F.lead("group").over(over_time), F.lit(last_group))
+    totals = {name: F.sum(name).over(so_far) for name in counts}
+    spans = cells.withColumns({"first": F.col("group") + 1, "last": last, **totals})
+    return spans.where(F.col("first") <= F.col("last")).drop("group")
+
+
 def _evaluate(
     cells: DataFrame, fits: dict[int, LogisticFit], width: int, threshold: float
 ) -> list[Row]:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from blocktime.domain import CARRIERS, NUMERIC_FEATURES
 from blocktime.jobs import logistic as jobs
-from blocktime.models.logistic import fit_logistic, fit_logistic_per_group
+from blocktime.models import logistic
+from blocktime.models.logistic import backtest_by_quarter, fit_logistic, fit_logistic_per_group
 from blocktime.models.model import logistic_model
 from blocktime.models.scoring import predict_probability
 from blocktime.models.store import load_model, save_new_version
@@ -18,6 +19,7 @@ from blocktime.operators.frames import local_table
 from blocktime.operators.populations import filter_trainable
 from blocktime.plans import training as plans
 from blocktime.plans.features_sql import with_slots
+from blocktime.plans.inputs import flights_and_days
 from blocktime.plans.inputs_sql import LABELLED_FLIGHTS, MODEL_FLIGHTS, TRAINABLE_ROWS
 from blocktime.sources.tables import FolderSource, read_table
 from tests.support import records
@@ -91,6 +93,35 @@ def test_each_quarter_is_judged_by_a_model_of_earlier_flights(spark, data_dir, s
         _assert_evaluated(row, flights[quarter == row["quarter_start"]])
 
 
+def test_a_long_backtest_sees_each_input_once_per_quarter(spark, monkeypatch):
+    flights = spark.range(40 * 150).selectExpr(
+        "add_months(DATE '2010-01-01', 3 * int(id / 150)) AS fl_date",
+        "double(id % 5) AS dep_delay",
+        "double(id % 3) AS taxi_out",
+        "double(id % 2) AS distance",
+        "int(pmod(xxhash64(id), 7) > id % 5) AS ontime",
+    )
+    solve, handled = logistic._solve, []
+
+    def counting(cells, *others):
+        handled.append(cells.count())
+        return solve(cells, *others)
+
+    monkeypatch.setattr(logistic, "_solve", counting)
+    quarters, frame = records(backtest_by_quarter(flights)), flights.toPandas()
+    assert len(quarters) == 39 and handled == [39 * 30]
+    for row in quarters:
+        _assert_optimal(row, frame[frame["fl_date"] < row["quarter_start"]])
+
+
+def test_the_model_of_each_carrier_is_saved(spark, sample_dir, tmp_path):
+    fitted = records(jobs.train_by_carrier(*flights_and_days(spark, sample_dir), str(tmp_path)))
+    assert {folder.name for folder in (tmp_path / "models").iterdir()} == set(CARRIERS)
+    for row in fitted:
+        saved = load_model(spark, f"{tmp_path}/models/{row['carrier']}")
+        assert saved.coefficients() == [row[name] for name in jobs.COEFFICIENTS]
+
+
 def test_refitting_reaches_the_maximum_likelihood(spark, data_dir, sql):
     labelled = sql.sql(TRAINABLE_ROWS).df()
     terms = records(plans.refit_saved_logistic(spark, data_dir))
