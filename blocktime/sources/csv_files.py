@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blocktime.domain import REJECT_REASON
 from blocktime.functions.parsing import csv_fields, finite, whole_number
@@ -12,12 +13,14 @@ from blocktime.operators.frames import with_column_once
 from blocktime.schemas import MODEL_INPUTS, ddl
 from blocktime.sinks.files import CSV_DIALECT
 
+# By default Spark reads both an absent value and "" as null. With a null marker that no text uses,
+# only the absent value is null.
+_ABSENT = "\0"
+
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    # By default Spark reads both an absent value and "" as null. With a null marker that no text
-    # uses, only the absent value is null.
     return spark.read.options(
-        **CSV_DIALECT, nullValue="\0", multiLine=multiline, enforceSchema=False
+        **CSV_DIALECT, nullValue=_ABSENT, multiLine=multiline, enforceSchema=False
     )
 
 
@@ -31,8 +34,10 @@ def read_labelled_csv(
 ) -> DataFrame:
     """Read training files by pattern into ``row_id``, ``label`` and the six model inputs.
 
-    The files share one header, whose columns may come in any order and case. A record whose label
-    is not 0 or 1 gets a ``reject_reason``. Files without ``ROW_ID`` are numbered as they are read.
+    The header's columns may come in any order and case, but a file whose header differs from the
+    others' is refused. A record whose label is not 0 or 1 gets a ``reject_reason``. Files without
+    ``ROW_ID`` are numbered as they are read.
+
     Pass ``multiline=False`` to let Spark split large files that have no quoted line breaks.
     """
     try:
@@ -46,11 +51,14 @@ def read_labelled_csv(
         raise ValueError(f"the files matching {pattern} lack the columns {', '.join(missing)}")
 
     types = {"row_id": "bigint", **MODEL_INPUTS}
-    schema = ddl({name: types.get(name.lower(), "string") for name in header})
-    # Spark names a column with an empty header, such as a row index, by its position. It then
-    # cannot check that each file has the same header.
-    unnamed = any(name == f"_c{position}" for position, name in enumerate(header))
-    records = _reader(spark, multiline).csv(pattern, schema, enforceSchema=unnamed)
+    schema = StructType.fromDDL(ddl({name: types.get(name.lower(), "string") for name in header}))
+    # Spark names a column with an empty header, such as a row index, by its position. Under the
+    # name that the parser really sees, it can still compare the header of every file.
+    for position, field in enumerate(schema):
+        if field.name == f"_c{position}":
+            written = _reader(spark, multiline).csv(pattern, header=False).first()[position]
+            field.name = _ABSENT if written is None else written
+    records = _reader(spark, multiline).csv(pattern, schema)
     value = whole_number(F.col(label))
     row_id = F.col("row_id") if "row_id" in present else F.monotonically_increasing_id()
     return records.select(

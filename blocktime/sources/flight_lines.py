@@ -25,13 +25,15 @@ def read_json_lines(
 ) -> DataFrame:
     """Read ``line_id``, ``file_name`` and ``line_text`` with ``spark.read`` or ``readStream``.
 
-    Plain files have a report on each line, and no ids. In ``wrapped`` files a collector has put
-    each line into a JSON object with those three keys, so events can be traced to their line.
+    Plain files have a report on each line. Its id is a hash of the file's path and the text, which
+    unlike a line number is the same however the file is split, in a batch or a stream. Identical
+    lines of one file share it. In ``wrapped`` files a collector has put each line into a JSON
+    object with the three keys.
     """
     if wrapped:
         return reader.schema(ddl(TABLES["flight_lines"])).json(path, mode="FAILFAST")
     return reader.text(path).select(
-        F.lit(None).cast("bigint").alias("line_id"),
+        F.xxhash64("_metadata.file_path", "value").alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line_text"),
     )

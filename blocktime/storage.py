@@ -44,17 +44,42 @@ def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield status.getPath().toString()
 
 
+def find_files(spark: SparkSession, folder: str, name_pattern: str) -> Iterator[tuple[str, int]]:
+    """The URI and the time of last change, in milliseconds, of matching files at any depth."""
+    system, _ = _locate(spark, folder)
+    while system.globStatus(_locate(spark, folder)[1]):
+        for status in system.globStatus(_locate(spark, f"{folder}/{name_pattern}")[1]) or ():
+            if status.isFile():
+                yield status.getPath().toUri().toASCIIString(), status.getModificationTime()
+        folder += "/[^_.]*"
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one strictly valid JSON document. A new file appears whole or not at all."""
+    """Write one strictly valid JSON document. It takes the place of an earlier one only whole."""
     content = json.dumps(document, allow_nan=False).encode() + b"\n"
     system, target = _locate(spark, path)
-    is_new = not system.exists(target)
-    draft_path = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
-    draft = _locate(spark, draft_path)[1] if is_new else target
+    _, draft = _locate(spark, posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft"))
+    forced = system.exists(target)
+    if system.getUri().getScheme() == "file" and not system.exists(system.getChecksumFile(target)):
+        # A local file would get a checksum file beside it, and no rename moves two files at once.
+        system = getattr(spark._jvm, "org.apache.hadoop.fs.RawLocalFileSystem")()
+        system.initialize(system.getUri(), spark._jsc.hadoopConfiguration())
+        forced = False
     with closing(system.create(draft, True)) as stream:
         stream.write(content)
-    if is_new and not system.rename(draft, target):
-        raise OSError(f"could not write {path}")
+    _move(spark, system, draft, target, forced=forced)
+
+
+def _move(spark: SparkSession, system: Any, source: Any, target: Any, forced: bool) -> None:
+    """Rename a file. Most file systems replace an existing target only if ``forced``."""
+    if forced:
+        rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(system.getUri(), system.getConf()).rename(source, target, options)
+    elif not system.rename(source, target):
+        raise OSError(f"could not write {target.toString()}")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

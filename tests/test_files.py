@@ -2,12 +2,16 @@ import json
 
 import pytest
 
+from blocktime import storage
+from blocktime.jobs.files import load_airports, load_flight_lines, load_labelled_csv
 from blocktime.operators.frames import local_table
 from blocktime.schemas import ddl
 from blocktime.sinks.files import write_csv, write_json_lines, write_metrics, write_parquet
+from blocktime.sinks.quarantine import quarantined
 from blocktime.sources.csv_files import read_csv, read_labelled_csv
 from blocktime.sources.flight_lines import parse_flight_lines
 from blocktime.sources.tables import query_views
+from tests.builders import airport_line
 from tests.support import assert_rows, rows, table_of, utc
 
 HEADER = "ONTIME,DEP_DELAY,TAXI_OUT,DISTANCE,CARRIER,ORIGIN,DEST"
@@ -40,6 +44,18 @@ def test_metrics_are_one_json_object(spark, tmp_path):
         write_metrics(spark.range(2), str(path))
 
 
+def test_a_stop_while_replacing_a_document_leaves_the_old_one(spark, tmp_path, monkeypatch):
+    path, move = str(tmp_path / "model.json"), storage._move
+    storage.write_json(spark, path, "old")
+    monkeypatch.setattr(storage, "_move", lambda *_, forced: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        storage.write_json(spark, path, "new")
+    assert storage.read_json(spark, path) == "old"
+    monkeypatch.setattr(storage, "_move", lambda *paths, forced: move(*paths, forced=True))
+    storage.write_json(spark, path, "forced")
+    assert storage.read_json(spark, path) == "forced"
+
+
 def test_only_earlier_output_is_replaced(spark, tmp_path):
     write_parquet(spark.range(3), str(tmp_path / "out"))
     assert write_parquet(spark.range(2), str(tmp_path / "out")).count() == 2
@@ -74,6 +90,38 @@ def test_labelled_files_must_exist_have_the_label_and_agree(spark, tmp_path):
         rows(read_labelled_csv(spark, f"{tmp_path}/*.csv"))
 
 
+@pytest.mark.parametrize(("index", "multiline"), [("", True), ('""', True), ("", False)])
+def test_an_index_column_does_not_hide_exchanged_columns(spark, tmp_path, index, multiline):
+    def origins():
+        return rows(read_labelled_csv(spark, f"{tmp_path}/*", multiline=multiline).select("origin"))
+
+    (tmp_path / "a.csv").write_text(f"{index},{HEADER}\n0,1,1,2,3,AA,SAN,PHX\n")
+    assert origins() == [("SAN",)]
+    swapped = HEADER.replace("ORIGIN,DEST", "DEST,ORIGIN")
+    (tmp_path / "b.csv").write_text(f"{index},{swapped}\n0,1,1,2,3,AA,PHX,SAN\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        origins()
+
+
+def test_the_loading_jobs_keep_what_they_cannot_read(spark, tmp_path):
+    # Each file has one good record and one that is deliberately broken.
+    (tmp_path / "lines").write_text('{"CARRIER": "AA"}\n{"CARR\n')
+    (tmp_path / "labelled").write_text(f"{HEADER}\n1,1,2,3,AA,SAN,PHX\nmaybe,1,2,3,DL,SAN,PHX\n")
+    (tmp_path / "airports").write_text(f"header\n{airport_line('1', '40', '-73')}\n2,short\n")
+    loads = {"lines": load_flight_lines, "labelled": load_labelled_csv, "airports": load_airports}
+    for name, load in loads.items():
+        assert load(spark, str(tmp_path / name), f"{tmp_path}/out").count() == 1
+
+    reports, labelled, short = (
+        spark.read.parquet(f"{tmp_path}/out/{name}")
+        for name in ("reports", "labelled", "short_airport_lines")
+    )
+    unreadable = quarantined(reports).selectExpr("line_id IS NOT NULL", "file_name", "line_text")
+    assert_rows(unreadable, [(True, "lines", '{"CARR')])
+    assert_rows(quarantined(labelled).select("carrier", "reject_reason"), [("DL", "bad_label")])
+    assert_rows(short, [("2,short", "short_line")])
+
+
 def test_a_bad_value_on_a_flight_line_spoils_only_its_own_column(spark):
     report = {"FL_DATE": "2023-02-30", "DEP_TIME": 930, "ARR_TIME": 930.0}
     report |= {"CARRIER": "", "DEST": " x"}
