@@ -37,6 +37,15 @@ INGESTED_RECORD = {
     OUTCOME: "string",
 }
 
+FETCH = {
+    "archive_id": "bigint",
+    "file_path": "string",
+    "fetched_at": "timestamp",
+    "year": "int",
+    "month": "int",
+    REJECT_REASON: "string",
+}
+
 # The folder in which the streaming ingest lists its fetches. Its table has another layout than that
 # of the batch ingest, so the two refuse to share a destination.
 STREAM_CATALOG = "archive_catalog"
@@ -66,15 +75,20 @@ def ingested_flights(spark: SparkSession, output: str) -> DataFrame:
     return accepted(record_table(spark, output).read()).drop("rejected_text")
 
 
-def records_to_load(archives: DataFrame, catalog: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The records of the chosen archives, and a quarantined row naming each unusable archive."""
-    unusable = catalog.where(F.col(REJECT_REASON).isNotNull()).select(
-        "archive_id", "year", "month", F.col("file_path").alias("rejected_text"), REJECT_REASON
-    )
-    records = read_records(select_archives(archives, chosen))
-    return with_outcome(
-        records.unionByName(unusable.hint("rebalance", "year", "month"), allowMissingColumns=True)
-    )
+def unusable_archives(spark: SparkSession, output: str) -> PartitionedTable:
+    """Every fetch that a load has refused, with the reason."""
+    return PartitionedTable(spark, f"{output}/unusable_archives", FETCH, ("year",))
+
+
+def quarantine_unusable(catalog: DataFrame, output: str) -> None:
+    """Add the unusable ones among inspected archives to :func:`unusable_archives`."""
+    unusable = catalog.where(F.col(REJECT_REASON).isNotNull())
+    unusable_archives(catalog.sparkSession, output).upsert(unusable, ["archive_id"], ["fetched_at"])
+
+
+def records_to_load(archives: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The accepted and the quarantined records of the chosen archives."""
+    return with_outcome(read_records(select_archives(archives, chosen)))
 
 
 def ingest_monthly_archives(
@@ -90,8 +104,6 @@ def ingest_monthly_archives(
     were first reported. A loaded month replaces that month in the table and leaves the others.
     Raises :class:`MissingArchiveError`, before writing anything, if a given month has no archive.
     """
-    if storage.exists(spark, f"{output}/{STREAM_CATALOG}"):
-        raise FileExistsError(f"the flight table in {output} belongs to a streaming ingest")
     wanted = None if months is None else sorted({parse_month(*month) for month in months})
     if isinstance(archives, str):
         archives = read_archive_files(spark, archives, wanted)
@@ -100,21 +112,54 @@ def ingest_monthly_archives(
         endings = (F.col("file_path").endswith(name_ending(month)) for month in wanted)
         archives = archives.where(reduce(or_, endings, F.lit(False)))
 
-    catalog = checkpoint(inspect_archives(archives))
+    return _load(archives, checkpoint(inspect_archives(archives)), output, wanted or (), fetch)
+
+
+def _load(
+    archives: DataFrame, catalog: DataFrame, output: str, required: Iterable[Month], fetch: str
+) -> list[Month]:
+    spark = archives.sparkSession
+    if storage.exists(spark, f"{output}/{STREAM_CATALOG}"):
+        raise FileExistsError(f"the flight table in {output} belongs to a streaming ingest")
     usable = catalog.where(F.col(REJECT_REASON).isNull())
     found = sorted(map(tuple, usable.select("year", "month").distinct().collect()))
-    if missing := [month for month in wanted or () if month not in found]:
+    if missing := [month for month in required if month not in found]:
         names = ", ".join(f"{year}-{month:02}" for year, month in missing)
         raise MissingArchiveError(f"no usable archive for {names}")
 
+    quarantine_unusable(catalog, output)
     table = record_table(spark, output)
     table.replace(
-        records_to_load(archives, catalog, choose_fetches(catalog, fetch)),
+        records_to_load(archives, choose_fetches(catalog, fetch)),
         [table.partition(side, *month) for month in found for side in OUTCOMES],
     )
     return found
 
 
+def ingest_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Load all archives below a folder, which stays as it is, and account for every file.
+
+    A file's ``status`` is ``loaded``, ``unreadable`` or ``misnamed``. Its ``flights``,
+    ``bad_records`` and ``arr_delay_sum`` are read back from the written table.
+    """
+    archives = read_archive_files(spark, folder)
+    catalog = checkpoint(inspect_archives(archives))
+    _load(archives, catalog, output, required=(), fetch="latest")
+    totals = (
+        record_table(spark, output)
+        .read()
+        .groupBy("archive_id")
+        .agg(
+            F.count_if(F.col(REJECT_REASON).isNull()).alias("flights"),
+            F.count(REJECT_REASON).alias("bad_records"),
+            F.sum("arr_delay").alias("arr_delay_sum"),
+        )
+    )
+    status = F.coalesce(REJECT_REASON, F.lit("loaded")).alias("status")
+    files = catalog.select("archive_id", "file_path", "year", "month", status)
+    return files.join(totals, "archive_id", "left").fillna(0, ["flights", "bad_records"])
+
+
 def reingest_month(
     spark: SparkSession, archives: Archives, year: int | str, month: int | str, output: str
 ) -> None:

@@ -9,13 +9,15 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from blocktime import storage
 from blocktime.domain import REJECT_REASON
 from blocktime.functions.parsing import parse_text
-from blocktime.operators.frames import broadcast_if_small
+from blocktime.operators.frames import broadcast_if_small, local_table
 from blocktime.operators.ordering import latest_per_key
 from blocktime.schemas import FLIGHT_REPORT, ddl
 from blocktime.session import checkpoint
@@ -53,12 +55,15 @@ def read_archive_files(
     """The files below a staging folder as an archive table.
 
     Given months, only their files are opened. A file counts as fetched when it was last changed.
-    Spark does not see files whose name starts with an underscore or a dot.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    if months:
-        reader = reader.option("pathGlobFilter", "*{" + ",".join(map(name_ending, months)) + "}")
-    return reader.load(folder).select(
+    endings = tuple(map(name_ending, months or ()))
+    names = "*{" + ",".join(endings) + "}" if endings else "*"
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
+    files = reader.load(folder).select("path", "modificationTime", "content")
+    hidden = storage.find_files(spark, folder, "_*.zip")
+    if hidden := [(uri, changed) for uri, changed in hidden if uri.endswith(endings or "")]:
+        files = files.union(_read_hidden_files(spark, hidden))
+    return files.select(
         F.xxhash64("path", "modificationTime").alias("archive_id"),
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("fetched_at"),
@@ -66,6 +71,24 @@ def read_archive_files(
     )
 
 
+def _read_hidden_files(spark: SparkSession, files: Sequence[tuple[str, int]]) -> DataFrame:
+    """Spark's readers skip names that start with an underscore, so tasks open these themselves."""
+    schema = pa.schema({"path": pa.string(), "changed": pa.int64(), "content": pa.binary()})
+
+    def content_of(uri: str) -> bytes:
+        system, path = FileSystem.from_uri(uri)
+        with system.open_input_file(path) as file:
+            return file.read()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contents = ((uri, changed, content_of(uri)) for uri, changed in _rows(batches))
+        return unzip.in_batches(contents, schema, unzip.BLOCK_BYTES)
+
+    listed = local_table(spark, files, "path string, changed bigint")
+    contents = listed.mapInArrow(read, from_arrow_schema(schema))
+    return contents.withColumn("changed", F.timestamp_millis("changed"))
+
+
 def with_month(archives: DataFrame) -> DataFrame:
     """Add the ``year`` and ``month`` in the file name, both null if it is not an archive's."""
     named = F.col("file_path").rlike(_ARCHIVE_NAME)

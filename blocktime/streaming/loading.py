@@ -6,38 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blocktime.domain import REJECT_REASON
 from blocktime.jobs.decisions import write_decision_table
-from blocktime.jobs.ingest import STREAM_CATALOG, record_table, records_to_load
+from blocktime.jobs.ingest import (
+    FETCH,
+    STREAM_CATALOG,
+    quarantine_unusable,
+    record_table,
+    records_to_load,
+)
 from blocktime.operators.decision_table import choose_thresholds, count_by_distance, exact_rate_grid
 from blocktime.operators.frames import broadcast_if_small, cached
 from blocktime.operators.populations import training_flights
+from blocktime.session import checkpoint
 from blocktime.sinks.quarantine import OUTCOMES
 from blocktime.sinks.tables import PartitionedTable
 from blocktime.sources.archives import choose_fetches, inspect_archives
 from blocktime.streaming.runtime import StreamOptions, each_batch
 
-_CATALOG = {
-    "archive_id": "bigint",
-    "file_path": "string",
-    "fetched_at": "timestamp",
-    "year": "int",
-    "month": "int",
-    REJECT_REASON: "string",
-    "batch": "bigint",
-}
-
 
 def archive_catalog(spark: SparkSession, output: str) -> PartitionedTable:
     """One row for every fetch that :func:`ingest_archives` has seen, usable or not."""
-    return PartitionedTable(spark, f"{output}/{STREAM_CATALOG}", _CATALOG, ("batch",))
+    path, columns = f"{output}/{STREAM_CATALOG}", {**FETCH, "batch": "bigint"}
+    return PartitionedTable(spark, path, columns, ("year", "month", "batch"))
 
 
 def load_archive_batch(archives: DataFrame, batch: int, output: str) -> None:
     """Bring the flight table up to date with one numbered batch of newly arrived archives.
 
     Each batch adds a folder of its own below year and month. A catalog of all fetches tells which
-    earlier folders hold an archive that has now been replaced, and only those are rewritten.
+    earlier folders hold an archive that has now been replaced, and only those are rewritten. The
+    catalog is read only for the months that have arrived.
     """
     spark = archives.sparkSession
     catalog = archive_catalog(spark, output)
@@ -49,9 +47,11 @@ def load_archive_batch(archives: DataFrame, batch: int, output: str) -> None:
     )
     number = F.lit(batch).cast("bigint")
 
-    catalog.replace(inspect_archives(archives).hint("rebalance").withColumn("batch", number))
-    arrived = catalog.read([catalog.partition(batch)])
-    earlier = catalog.read().where(F.col("batch") < batch).join(arrived, "file_path", "semi")
+    arrived = checkpoint(inspect_archives(archives).withColumn("batch", number))
+    months = replace(catalog, partition_by=("year", "month")).partitions_of(arrived)
+    catalog.replace(catalog.clustered(arrived))
+    quarantine_unusable(arrived, output)
+    earlier = catalog.read(months).where(F.col("batch") < batch).join(arrived, "file_path", "semi")
     chosen = choose_fetches(earlier.unionByName(arrived)).where(F.col("batch") == batch)
 
     if records.exists():
@@ -63,7 +63,7 @@ def load_archive_batch(archives: DataFrame, batch: int, output: str) -> None:
                 [records.partition(side, *folder) for folder in folders for side in OUTCOMES],
                 lambda stored: stored.join(gone, "archive_id", "anti"),
             )
-    records.replace(records_to_load(archives, arrived, chosen).withColumn("batch", number))
+    records.replace(records_to_load(archives, chosen).withColumn("batch", number))
 
 
 def ingest_archives(
