@@ -19,15 +19,6 @@ from blocktime.schemas import ddl
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def id_bucket(identifier: Column, run: int = 1 << 20, buckets: int = 4096) -> Column:
-    """A partition number for a table that is keyed by id and has no date to partition by.
-
-    Runs of neighbouring ids share a bucket, so a batch of recent ids touches few partitions, while
-    ids of any other pattern still make only a bounded number of them.
-    """
-    return F.pmod(F.floor(identifier / run), F.lit(buckets)).cast("int")
-
-
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table at ``path``, partitioned by columns that hold integers, dates or plain words.

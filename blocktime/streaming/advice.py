@@ -1,17 +1,18 @@
 """Streams that advise travellers, and check that advice against what happened."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blocktime.functions.clocks import DAY_SECONDS
 from blocktime.models.model import Model
 from blocktime.models.scoring import advise, answer_requests, predict_probability
 from blocktime.operators.feed import decode_payloads
 from blocktime.operators.frames import broadcast_if_small, cached, split_generated_code
 from blocktime.operators.outcomes import match_arrivals
 from blocktime.schemas import ddl
+from blocktime.sinks.changes import ChangeLog
 from blocktime.sinks.quarantine import OUTCOME, read_checked, with_outcome
-from blocktime.sinks.tables import PartitionedTable, id_bucket
 from blocktime.sources.requests import validate_requests
 from blocktime.streaming.runtime import StreamOptions, append_files, drop_copies, each_batch
 
@@ -39,7 +40,6 @@ _TRACKED_MESSAGE = {
     "received_at": "timestamp",
     "cancel_meeting": "boolean",
     "arr_delay": "double",
-    "bucket": "int",
 }
 
 _ANSWER = "request_id bigint, received_at timestamp, probability double, cancel_meeting boolean"
@@ -49,8 +49,7 @@ def serve_predictions(
     requests: DataFrame, model: Model, output: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Answer each request once, however often it is retried. Invalid ones are quarantined."""
-    validated = options.bounded(validate_requests(requests), "received_at")
-    answers = answer_requests(drop_copies(validated, "request_id", options), model)
+    answers = answer_requests(drop_copies(validate_requests(requests), "request_id"), model)
     return append_files(with_outcome(answers), output, "answers", options, OUTCOME)
 
 
@@ -85,8 +84,7 @@ def alert_travellers(
     and ``dest`` and is read once at the start. On an unknown route the advice is null.
     """
     take_offs = _flight_messages(feed, "wheelsoff").dropna(subset=["dep_delay", "taxi_out"])
-    first_seen = drop_copies(options.bounded(take_offs, "received_at"), "message_id", options)
-    alerts = _with_advice(first_seen, routes, model)
+    alerts = _with_advice(drop_copies(take_offs, "message_id"), routes, model)
     return append_files(alerts.select(*ALERT), output, "alerts", options)
 
 
@@ -95,10 +93,10 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(ddl(ALERT)).parquet(f"{output}/alerts")
 
 
-def outcome_table(spark: SparkSession, output: str) -> PartitionedTable:
-    """The table that :func:`track_alert_outcomes` keeps, in buckets of flights."""
-    columns = {**ALERT_OUTCOME, "bucket": "int"}
-    return PartitionedTable(spark, f"{output}/alert_outcomes", columns, ("bucket",))
+def outcome_table(spark: SparkSession, output: str) -> ChangeLog:
+    """The table that :func:`track_alert_outcomes` keeps, with the ``batch`` of each verdict."""
+    columns = {**ALERT_OUTCOME, "batch": "bigint"}
+    return ChangeLog(spark, f"{output}/alert_outcomes", columns, ["message_id"], ["batch"])
 
 
 def track_alert_outcomes(
@@ -111,27 +109,38 @@ def track_alert_outcomes(
     """Keep, for the advice of :func:`alert_travellers`, whether the arrival bore it out.
 
     A stream-stream join could not revise an outcome when a corrected arrival comes. So each batch
-    is merged into a narrow table of messages, and the buckets it touched are matched afresh.
+    is added to a narrow table of messages, and only the advice that it can affect is judged again:
+    that of its own flights, up to a day before its events.
     """
-    event_type, bucket = F.col("event_type"), id_bucket(F.col("flight_id"))
+    event_type = F.col("event_type")
     messages = (
         _with_advice(_flight_messages(feed, "wheelsoff", "arrived"), routes, model)
         .withColumn("cancel_meeting", F.when(event_type == "wheelsoff", F.col("cancel_meeting")))
         .withColumn("arr_delay", F.when(event_type == "arrived", F.col("arr_delay")))
         .where("cancel_meeting IS NOT NULL OR arr_delay IS NOT NULL")
-        .withColumn("bucket", bucket)
     )
 
-    def store(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        seen = PartitionedTable(spark, f"{output}/tracked_messages", _TRACKED_MESSAGE, ("bucket",))
-        with cached(batch):
-            touched = seen.partitions_of(batch)
-            if not touched:
-                return
-            seen.upsert(batch, ["message_id"], order=["received_at"])
-        outcomes = outcome_table(spark, output)
-        matched = match_arrivals(seen.read(touched)).withColumn("bucket", bucket)
-        outcomes.replace(outcomes.clustered(matched))
+    def store(arrived: DataFrame, batch: int) -> None:
+        with cached(arrived):
+            _revise_outcomes(arrived, batch, output)
 
     return each_batch(messages.select(*_TRACKED_MESSAGE), output, "alert_outcomes", options, store)
+
+
+def _revise_outcomes(arrived: DataFrame, batch: int, output: str) -> None:
+    spark, time, folder = arrived.sparkSession, F.col("notify_time"), f"{output}/tracked_messages"
+    keys, order = ["message_id"], ["received_at"]
+    seen = ChangeLog(spark, folder, _TRACKED_MESSAGE, keys, order, sort_by=["notify_time"])
+    seen.upsert(arrived, batch)
+    first, last = arrived.agg(F.min(F.unix_seconds(time)), F.max(F.unix_seconds(time)) + 1).first()
+
+    def instant(seconds: int | None, days: int) -> Column:
+        return F.timestamp_seconds(F.lit(seconds).cast("bigint") + days * DAY_SECONDS)
+
+    # Advice that was given after the batch's last event cannot be about any of its arrivals.
+    is_needed = (time < instant(last, 0)) | F.col("arr_delay").isNotNull()
+    nearby = time.isNull() | (time.between(instant(first, -1), instant(last, 1)) & is_needed)
+    flights = broadcast_if_small(arrived.select("flight_id").distinct())
+    related = seen.read(lambda rows: rows.where(nearby).join(flights, "flight_id", "semi"))
+    verdicts = match_arrivals(related).withColumn("batch", F.lit(batch).cast("bigint"))
+    outcome_table(spark, output).upsert(verdicts, batch)

@@ -1,25 +1,26 @@
 """Streams that make events and deliver them by type. Folders stand in for a broker's topics."""
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blocktime import storage
-from blocktime.domain import EVENT_TYPES, REJECT_REASON
+from blocktime.domain import REJECT_REASON
 from blocktime.operators.events import events_with_rejects
-from blocktime.operators.feed import TOPICS, assign_topics, pack_envelopes
+from blocktime.operators.feed import TOPICS, pack_envelopes
 from blocktime.schemas import TABLES, ddl
 from blocktime.sinks.events import DESTINATION, event_lines
 from blocktime.sinks.quarantine import OUTCOME, read_checked, with_outcome
+from blocktime.sinks.topics import (
+    DESTINATIONS,
+    check_destinations,
+    create_destinations,
+    with_destination,
+)
 from blocktime.sources.flight_lines import parse_flight_lines
 from blocktime.streaming.runtime import StreamOptions, append_files, drop_copies
 
-DESTINATIONS = {name: name for name in EVENT_TYPES}
-UNROUTED = "unrouted"
-
 _ENVELOPE = (
     "message_id bigint, event_type string, topic string, payload binary,"
     " attributes map<string, string>"
@@ -48,13 +49,9 @@ def route_events(
     Payloads are not parsed. A message without a destination or a payload goes to ``unrouted``,
     with the reason.
     """
-    for topic in destinations.values():
-        if topic == UNROUTED or not re.fullmatch(r"[\w.-]+", topic, re.ASCII):
-            raise ValueError(f"{topic!r} cannot be the name of a destination")
-    for topic in (*destinations.values(), UNROUTED):
-        storage.make_folder(feed.sparkSession, f"{output}/topics/topic={topic}")
-    messages = drop_copies(options.bounded(feed, "received_at"), "message_id", options)
-    routed = assign_topics(messages, destinations).fillna({"topic": UNROUTED})
+    check_destinations(destinations)
+    create_destinations(feed.sparkSession, destinations, output)
+    routed = with_destination(drop_copies(feed, "message_id"), destinations)
     return append_files(routed, output, "topics", options, "topic")
 
 

@@ -8,9 +8,16 @@ from blocktime.domain import EVENT_TYPES, REJECT_REASON
 from blocktime.functions.clocks import seconds_between, utc_date
 from blocktime.operators.events import event_stage
 from blocktime.operators.feed import decode_payloads
+from blocktime.sinks.changes import ChangeLog
 from blocktime.sinks.quarantine import OUTCOME, with_outcome
-from blocktime.sinks.tables import PartitionedTable, id_bucket
-from blocktime.streaming.runtime import StreamOptions, append_files, drop_copies, upsert_batches
+from blocktime.sinks.tables import PartitionedTable
+from blocktime.streaming.runtime import (
+    StreamOptions,
+    append_files,
+    drop_copies,
+    each_batch,
+    upsert_batches,
+)
 
 # A message is late if it comes in more than this long after its event.
 LATE_SECONDS = 3600
@@ -59,14 +66,14 @@ def monitor_feed(
 ) -> StreamingQuery:
     """Keep the volume, repeats and lateness of the feed per hour of arrival and event type."""
     event_type = F.col("event_type")
-    deliveries = options.bounded(feed, "received_at").select(
+    deliveries = feed.select(
         "message_id",
         "received_at",
         F.when(event_type.isin(*EVENT_TYPES), event_type).otherwise("other").alias("topic"),
         _lag_seconds().alias("lag"),
     )
     # A stream cannot count distinct values, so each message joins its deliveries as one more row.
-    messages = drop_copies(deliveries, "message_id", options)
+    messages = drop_copies(deliveries, "message_id")
     is_message, lag = F.col("is_message"), F.col("lag")
     figures = (
         deliveries.withColumn("is_message", F.lit(False))
@@ -85,7 +92,7 @@ def monitor_feed(
     return upsert_batches(figures, table, options, ["hour_start", "topic"], order=["deliveries"])
 
 
-def flight_status_table(spark: SparkSession, output: str) -> PartitionedTable:
+def flight_status_table(spark: SparkSession, output: str) -> ChangeLog:
     """The table that :func:`track_flight_status` keeps, with its quarantined messages."""
     columns = {
         **FLIGHT_STATUS,
@@ -96,9 +103,9 @@ def flight_status_table(spark: SparkSession, output: str) -> PartitionedTable:
         "rejected_text": "string",
         REJECT_REASON: "string",
         OUTCOME: "string",
-        "bucket": "int",
     }
-    return PartitionedTable(spark, f"{output}/flight_status", columns, (OUTCOME, "bucket"))
+    keys, order = [OUTCOME, "flight_id", "rejected_id"], ["stage", "received_at", "message_id"]
+    return ChangeLog(spark, f"{output}/flight_status", columns, keys, order)
 
 
 def track_flight_status(
@@ -107,7 +114,7 @@ def track_flight_status(
     """Keep each flight's furthest event, so that a late ``departed`` never undoes ``arrived``.
 
     Among events of one type the last one received wins. The table itself is the only state, and
-    merging a message into it twice changes nothing.
+    merging a message into it twice changes nothing. A batch writes one row per flight in it.
     """
     reason = (
         F.when(F.col("stage") < 0, "unknown_type")
@@ -122,15 +129,10 @@ def track_flight_status(
         .withColumn(REJECT_REASON, reason)
         .withColumn("rejected_id", F.when(refused, F.col("message_id")))
         .withColumn("rejected_text", F.when(refused, F.col("event_data")))
-        .withColumn("bucket", id_bucket(F.coalesce("rejected_id", "flight_id")))
-    )
-    return upsert_batches(
-        with_outcome(messages),
-        flight_status_table(feed.sparkSession, output),
-        options,
-        keys=["flight_id", "rejected_id"],
-        order=["stage", "received_at", "message_id"],
     )
+    table = flight_status_table(feed.sparkSession, output)
+    changes = with_outcome(messages).select(*table.columns)
+    return each_batch(changes, output, "flight_status", options, table.upsert)
 
 
 def delay_window_table(spark: SparkSession, output: str) -> PartitionedTable:
@@ -159,7 +161,7 @@ def track_airport_delays(
         usable = decoded.where("origin IS NOT NULL AND dep_delay IS NOT NULL").select(
             "message_id", "notify_time", "received_at", "origin", "dep_delay"
         )
-        return drop_copies(options.bounded(usable, "notify_time"), "message_id", options)
+        return drop_copies(usable, "message_id")
 
     start = F.col("window.start")
     figures = (

@@ -27,22 +27,15 @@ class StreamOptions:
 
     ``interval`` is the time between polls; with None the job takes what is there and stops.
     ``state_partitions`` is fixed at the first start, by default to the session's shuffle
-    partitions. Without a ``horizon`` a job remembers every id, so that results are exact however
-    late a row comes. With one, such as ``"3 days"``, a watermark bounds its state and it ignores
-    rows that are older than that.
+    partitions.
     """
 
     interval: str | None = "1 second"
     state_partitions: int | None = None
-    horizon: str | None = None
 
-    def bounded(self, stream: DataFrame, time: str) -> DataFrame:
-        """The stream with the horizon, if there is one, as a watermark on a time column."""
-        return stream if self.horizon is None else stream.withWatermark(time, self.horizon)
 
-
-def drop_copies(stream: DataFrame, key: str, options: StreamOptions) -> DataFrame:
-    """Pass only the first delivery of each key, on a stream from :meth:`StreamOptions.bounded`.
+def drop_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Pass only the first delivery of each key, however late it or its copies come.
 
     Streaming deduplication has no combine step of its own, so a flood of retries would all go to
     one task. Repeats are therefore first removed within each Arrow batch, before the shuffle.
@@ -52,10 +45,7 @@ def drop_copies(stream: DataFrame, key: str, options: StreamOptions) -> DataFram
         for batch in batches:
             yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
-    thinned = stream.mapInArrow(first_in_batch, stream.schema)
-    if options.horizon is None:
-        return thinned.dropDuplicates([key])
-    return thinned.dropDuplicatesWithinWatermark([key])
+    return stream.mapInArrow(first_in_batch, stream.schema).dropDuplicates([key])
 
 
 def _start(

@@ -1,5 +1,6 @@
 """Streams are fed in shuffled deliveries, with a restart after each and one batch replayed."""
 
+import json
 import random
 import re
 from datetime import UTC, datetime, timedelta
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from blocktime.jobs.decisions import read_decision_table
+from blocktime.models.model import logistic_model
 from blocktime.operators.airports import route_distances
 from blocktime.operators.feed import pack_envelopes
 from blocktime.operators.frames import local_table
@@ -145,27 +147,48 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path, output
         delivery.route_events(feed, output, {"departed": "../elsewhere"})
 
 
-@pytest.mark.parametrize("horizon", [None, "1 day"])
-def test_a_redelivery_with_a_later_arrival_time_is_still_a_copy(spark, tmp_path, output, horizon):
-    options = StreamOptions(interval=None, state_partitions=1, horizon=horizon)
+def test_a_redelivery_with_a_later_arrival_time_is_still_a_copy(spark, tmp_path, output):
     for received_at in (NOON, NOON + timedelta(hours=5)):
         feed = _feed(spark, tmp_path, {"message_id": 1, "received_at": received_at})
-        wait_for(delivery.route_events(feed, output, options=options))
+        wait_for(delivery.route_events(feed, output, options=ONCE))
     assert_rows(delivery.read_topics(spark, output).select("received_at"), [(NOON,)])
 
 
-def test_a_horizon_empties_the_state_but_not_the_tables(spark, tmp_path, output):
-    bounded = StreamOptions(interval=None, state_partitions=1, horizon="1 day")
-    just_in_time = {"message_id": 1, "received_at": NOON + timedelta(hours=1)}
-    next_week = dict.fromkeys(["notify_time", "received_at"], NOON + timedelta(days=7))
-    feed = _feed(spark, tmp_path, just_in_time, {"message_id": 2} | next_week)
-    windows, too_late = monitoring.track_airport_delays(feed, output, bounded)
-    health = monitoring.monitor_feed(feed, output, bounded)
-    wait_for(windows, too_late, health)
-    assert [state.numRowsTotal for state in windows.lastProgress.stateOperators] == [4, 1]
-    assert [state.numRowsTotal for state in health.lastProgress.stateOperators] == [1, 1]
-    assert monitoring.delay_window_table(spark, output).read().count() == 8
-    assert monitoring.feed_health_table(spark, output).read().count() == 2
+def test_the_destinations_add_up_to_the_feed_however_old_a_message_is(spark, tmp_path, output):
+    last_year = dict.fromkeys(["notify_time", "received_at"], NOON - timedelta(days=365))
+    old = [{"message_id": 2} | last_year, {"message_id": 3, "event_type": None} | last_year]
+    for messages in ([{"message_id": 1}], old):
+        wait_for(delivery.route_events(_feed(spark, tmp_path, *messages), output, options=ONCE))
+    delivered = delivery.read_topics(spark, output).select("message_id", "topic")
+    assert_rows(delivered, [(1, "departed"), (2, "departed"), (3, "unrouted")])
+
+
+@pytest.mark.parametrize("id_step", [1, 2**40 + 2**20])
+def test_a_small_batch_writes_little_into_large_tables(spark, tmp_path, output, id_step):
+    routes = local_table(spark, [("A", "B", 1.0)], "origin string, dest string, distance double")
+    values = {"ORIGIN": "A", "DEST": "B", "DEP_DELAY": 0, "TAXI_OUT": 0, "ARR_DELAY": 0}
+
+    def message(number, flight, event_type, hours=0):
+        payload = json.dumps(values | {"FLIGHT_ID": flight * id_step})
+        fields = {"message_id": number, "event_type": event_type, "event_data": payload}
+        return fields | {"notify_time": NOON + timedelta(hours=hours)}
+
+    def run(*messages):
+        feed = _feed(spark, tmp_path, *messages)
+        wait_for(
+            monitoring.track_flight_status(feed, output, ONCE),
+            advice.track_alert_outcomes(feed, routes, logistic_model([9, 0, 0, 0]), output, ONCE),
+        )
+        return set((tmp_path / "out").rglob("part-*.parquet"))
+
+    next_day = message(-1, 7, "wheelsoff", 25), message(-2, 7, "arrived", 49)
+    earlier = run(*(message(number, number, "wheelsoff") for number in range(5000)), *next_day)
+    written = run(message(5000, 7, "arrived", 24), message(5001, 4321, "arrived", 24)) - earlier
+    assert sum(pq.read_metadata(file).num_rows for file in written) <= 6
+    outcomes = advice.outcome_table(spark, output).read().groupBy("outcome").count()
+    assert_rows(outcomes, [("no_arrival", 4998), ("right", 3)])
+    statuses = monitoring.flight_status_table(spark, output).read().groupBy("status").count()
+    assert_rows(statuses, [("arrived", 2), ("wheelsoff", 4998)])
 
 
 def test_a_job_keeps_polling_by_default(spark, tmp_path, output):

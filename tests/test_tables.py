@@ -6,6 +6,7 @@ import pytest
 from blocktime.jobs import ingest
 from blocktime.operators.frames import local_table
 from blocktime.schemas import ddl
+from blocktime.sinks.changes import ChangeLog
 from blocktime.sinks.quarantine import quarantined
 from blocktime.sinks.tables import PartitionedTable
 from tests.support import assert_rows, table_of, utc
@@ -46,6 +47,16 @@ def test_a_stop_in_the_middle_of_replacing_a_partition_loses_nothing(table, tmp_
     assert_rows(table.read(), [("a", 3, 1), ("b", 5, 1), ("c", 2, 2), ("d", 1, None)])
 
 
+def test_a_change_log_keeps_few_folders_and_survives_repeated_batches(spark, tmp_path):
+    log, expected = ChangeLog(spark, str(tmp_path), COLUMNS, ["key"], ["version"], fan_in=2), {}
+    for batch in (0, 1, 2, 3, 3, 4, 5, 5, 6, 7, 8):
+        changes = [] if batch == 5 else [(f"own {batch}", 0, batch), ("shared", batch % 7, batch)]
+        log.upsert(local_table(spark, changes, ddl(COLUMNS)), batch)
+        expected |= {row[0]: max(row, expected.get(row[0], row)) for row in changes}
+        assert_rows(log.read(), expected.values())
+    assert len(list(tmp_path.glob("level=*/slot=*"))) == 7
+
+
 def test_loads_can_be_merged_twice_and_in_any_order(spark, tmp_path):
     flight = {"fl_date": date(2023, 1, 15), "carrier": "AA", "flight_number": "1", "origin": ""}
     early, late = ({**flight, "loaded_at": utc(day)} for day in ("2023-02-01", "2023-03-01"))
