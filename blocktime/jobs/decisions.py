@@ -34,12 +34,17 @@ def read_decision_table(
 
 
 def build_decision_table(
-    source: Source, output: str, exact: bool = False, open_last_band: bool = False
+    source: Source,
+    output: str,
+    exact: bool = False,
+    open_last_band: bool = False,
+    flights_table: str = "flights",
+    days_table: str = "traindays",
 ) -> DataFrame:
     """Fit the table on the training days of a folder or database, store it and return it."""
     fit = fit_exact_decision_table if exact else fit_decision_table
-    table = fit(source.read("flights"), source.read("traindays"), open_last_band=open_last_band)
-    return write_decision_table(table, output)
+    flights, days = source.read("flights", flights_table), source.read("traindays", days_table)
+    return write_decision_table(fit(flights, days, open_last_band=open_last_band), output)
 
 
 def archives_to_decision_table(

@@ -19,10 +19,11 @@ from blocktime.operators.evaluation import decision_figures
 from blocktime.operators.features import count_codes
 from blocktime.operators.frames import local_table
 from blocktime.operators.populations import filter_trainable
-from blocktime.operators.sampling import SPLITS, split_train_val_test
+from blocktime.operators.sampling import SPLITS, split_train_val_test, with_content_key
 from blocktime.schemas import TABLES, ddl, upper_case
 from blocktime.sinks.files import write_csv, write_metrics, write_parquet
 from blocktime.sources.csv_files import read_csv, read_labelled_csv
+from blocktime.sources.tables import Source
 
 HISTORY = {
     "epoch": "int",
@@ -38,16 +39,30 @@ def split_files(output: str, split: str) -> str:
 
 
 def export_splits(labelled: DataFrame, output: str, seed: int = 42) -> DataFrame:
-    """Write the train, val and test splits as CSV in one pass, and return them as read back."""
-    spark, columns, path = labelled.sparkSession, TABLES["modelvars"], f"{output}/splits"
+    """Write the train, val and test splits as CSV, and return them as read back.
+
+    A row is drawn by its ``row_id``. If any row lacks one, rows are drawn by their values instead,
+    each copy separately, and a table without any ids gives files without that column.
+    """
+    spark, columns, path = labelled.sparkSession, dict(TABLES["modelvars"]), f"{output}/splits"
+    row_id = F.col("row_id") if "row_id" in labelled.columns else F.lit(None)
+    total, with_id = labelled.agg(F.count("*"), F.count(row_id)).first()
+    if "row_id" not in labelled.columns or with_id == 0 < total:
+        del columns["row_id"]
     rows = labelled.select(*columns).toDF(*upper_case(columns))
-    write_csv(split_train_val_test(rows, "ROW_ID", seed), path, "split")
+    keyed = rows.withColumn("key", row_id) if with_id == total else with_content_key(rows, "key")
+    write_csv(split_train_val_test(keyed, "key", seed).drop("key"), path, "split")
     for split in SPLITS:
         if not storage.exists(spark, f"{path}/split={split}"):
             write_csv(rows.where(F.lit(False)), f"{path}/split={split}")
     return read_csv(spark, path, upper_case(columns)).toDF(*columns, "split")
 
 
+def split_table(source: Source, output: str, table: str = "modelvars", seed: int = 42) -> DataFrame:
+    """:func:`export_splits` for the labelled table of this name in a folder or database."""
+    return export_splits(source.read("modelvars", table), output, seed)
+
+
 def _save_result(spark: SparkSession, state: TrainingState, output: str) -> Model:
     history = {name: [epoch[name] for epoch in state.history] for name in HISTORY_METRICS}
     storage.write_json(spark, f"{output}/history.json", history)

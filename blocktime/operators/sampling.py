@@ -15,6 +15,8 @@ from blocktime.operators.frames import broadcast_if_small
 
 SPLITS = ("train", "val", "test")
 
+_COPIES_PER_BUNDLE = 10_000
+
 
 def keyed_hash(seed: int, *key: Column | str) -> Column:
     """64 random-looking bits that depend only on the seed and the key."""
@@ -52,6 +54,29 @@ def sample_training_flights(
     return sample_rows(listed, ["flight_id", "listing"], fraction, seed).select(*flights.columns)
 
 
+def draw_train_days(flights: DataFrame, seed: int = 42, share: float = 0.7) -> DataFrame:
+    """Each day with flights and its ``is_train_day``, which depends only on the date and seed."""
+    days = flights.select("fl_date").where("fl_date IS NOT NULL").distinct()
+    return days.withColumn("is_train_day", keyed_uniform(seed, "fl_date") < share)
+
+
+def with_content_key(rows: DataFrame, name: str) -> DataFrame:
+    """Add a key for rows without ids: a hash of a row's values and its number among its copies.
+
+    Copies are counted and then made again, so a flood of identical rows is never sorted in one
+    task. Those beyond the first bundle are spread over tasks before they are made.
+    """
+    first, bundle = F.col("_first"), _COPIES_PER_BUNDLE
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    starts = F.sequence(F.lit(bundle + 1), "_copies", F.lit(bundle))
+    floods = counted.where(F.col("_copies") > bundle).withColumn("_first", F.explode(starts))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    bundles = counted.withColumn("_first", F.lit(1)).union(floods.repartition(tasks, "_first"))
+    copy = F.explode(F.sequence(first, F.least("_copies", first + bundle - 1)))
+    key = F.xxhash64(F.to_json(F.struct(*rows.columns)), "_copy")
+    return bundles.withColumn("_copy", copy).select(*rows.columns, key.alias(name))
+
+
 def split_train_val_test(
     rows: DataFrame, key: str, seed: int = 42, held_out: float = 0.3, test_share: float = 0.33
 ) -> DataFrame:

@@ -5,10 +5,12 @@ from datetime import date
 
 import pytest
 
+from blocktime.jobs.decisions import build_decision_table
+from blocktime.jobs.logistic import train_evaluate_logistic
 from blocktime.operators.frames import local_table
 from blocktime.sources.database import Credentials
-from blocktime.sources.tables import open_source
-from tests.support import assert_rows, physical_plan
+from blocktime.sources.tables import FolderSource, open_source
+from tests.support import assert_rows, physical_plan, rows
 
 # This login is made up for the test.
 LOGIN = {"host": "db.example", "database": "ontime", "user": "app", "password": "made-up-password"}
@@ -23,8 +25,8 @@ def source(spark, tmp_path):
     return open_source(spark, str(tmp_path / "login.json"))
 
 
-def _store(source, name, rows):
-    rows.coalesce(1).write.jdbc(source.credentials.url, name)
+def _store(source, name, table):
+    table.coalesce(1).write.jdbc(source.credentials.url, name)
 
 
 def test_a_table_is_read_in_parallel_with_filters_pushed_down(spark, source):
@@ -46,6 +48,16 @@ def test_a_table_without_ids_is_divided_by_date_and_keeps_its_null_dates(spark,
     assert_rows(source.read("flights"), days)
 
 
+def test_models_from_a_database_equal_those_from_files(spark, source, sample_dir, tmp_path):
+    folder, names = FolderSource(spark, sample_dir), {"flights_table": "f", "days_table": "d"}
+    columns = "fl_date", "dep_delay", "taxi_out", "arr_delay", "distance", "cancelled", "diverted"
+    _store(source, "f", folder.read("flights").select(*columns))
+    _store(source, "d", folder.read("traindays"))
+    for job, options in ((build_decision_table, {"exact": True}), (train_evaluate_logistic, {})):
+        expected = rows(job(folder, f"{tmp_path}/files", **options))
+        assert_rows(job(source, f"{tmp_path}/database", **options, **names), expected)
+
+
 def test_credentials_name_the_host_and_hide_the_password(spark, tmp_path):
     credentials = Credentials(**LOGIN)
     assert credentials.url == "jdbc:postgresql://db.example:5432/ontime"

@@ -8,7 +8,7 @@ from blocktime.jobs import networks
 from blocktime.operators import sampling
 from blocktime.plans import explore, features
 from blocktime.plans.explore_sql import EXPLORED_FLIGHTS
-from blocktime.sources.tables import read_table
+from blocktime.sources.tables import FolderSource, read_table
 from tests.support import rows, table_of
 
 SHARES = {"train": 0.7, "val": 0.201, "test": 0.099}
@@ -27,6 +27,28 @@ def test_splits_keep_every_value_and_have_their_shares(spark, data_dir):
             assert abs(counts[split] - len(part) * share) <= slack
 
 
+def test_a_table_without_ids_is_split_repeatably_and_copy_by_copy(spark, tmp_path):
+    flood, pairs = 25_000, 3000
+    delays = [None] * flood + [float(number) for number in range(pairs)] * 2
+    labelled = ({"ontime": 1, "dep_delay": d, "taxi_out": 1.0, "distance": 1.0} for d in delays)
+    keyless = table_of(spark, "modelvars", labelled).drop("row_id")
+    keyless.write.parquet(f"{tmp_path}/plain.parquet")
+    output = f"{tmp_path}/out"
+    splits = networks.split_table(FolderSource(spark, str(tmp_path)), output, "plain")
+    assert rows(splits.drop("split")) == rows(keyless)
+    assert rows(splits) == rows(networks.export_splits(keyless.repartition(7), f"{tmp_path}/again"))
+
+    def is_near(count, size, share):
+        return abs(count - size * share) <= 4 * math.sqrt(size * share * (1 - share)) + 1
+
+    counts = dict(rows(splits.where("dep_delay IS NULL").groupBy("split").count()))
+    assert all(is_near(counts[split], flood, share) for split, share in SHARES.items())
+    parted = splits.where("dep_delay IS NOT NULL").distinct().count() - pairs
+    assert is_near(parted, pairs, 1 - sum(share**2 for share in SHARES.values()))
+    files = networks.split_files(output, "train"), networks.split_files(output, "val")
+    assert networks.train_network(spark, *files, "simple", output, develop=True).kind == "simple"
+
+
 def test_a_rerun_replaces_all_three_splits(spark, tmp_path):
     for size in (200, 1):
         labelled = table_of(spark, "modelvars", ({"row_id": i} for i in range(size)))
