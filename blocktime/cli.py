@@ -7,9 +7,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktime.jobs import decisions, events, ingest, logistic, networks, scoring
+from blocktime.jobs import (
+    decisions,
+    events,
+    ingest,
+    logistic,
+    networks,
+    promotion,
+    scoring,
+    training_tables,
+)
 from blocktime.models.store import load_model
 from blocktime.operators.airports import route_distances
+from blocktime.operators.drift import DRIFT_LIMIT, request_drift
+from blocktime.operators.populations import model_flights, split_by_day
 from blocktime.session import build_session, checkpoint
 from blocktime.sinks.files import write_parquet
 from blocktime.sources.airports import read_zoned_airports
@@ -39,10 +50,13 @@ _OPTIONS = {
     "airports": {"required": True, "help": "airport CSV file, plain or gzipped"},
     "zones": {"required": True, "help": "Parquet grid of time zones"},
     "event-table": {"required": True, "help": "the table that backfill wrote"},
-    "start": {"required": True, "type": datetime.fromisoformat, "help": "like 2023-11-03T00:00Z"},
-    "end": {"required": True, "type": datetime.fromisoformat, "help": "the first time left out"},
+    "start": {"type": datetime.fromisoformat, "help": "like 2023-11-03T00:00Z; default: open"},
+    "end": {"type": datetime.fromisoformat, "help": "the first time left out; default: open"},
     "flights-table": {"default": "flights"},
     "days-table": {"default": "traindays"},
+    "labelled-table": {"default": "modelvars"},
+    "run-id": {"required": True, "help": "a run that is started again skips its finished stages"},
+    "limit": {"type": float, "default": DRIFT_LIMIT, "help": "the drift that is still tolerated"},
     "exact": {"action": "store_true", "help": "use exact distance edges"},
     "open-last-band": {"action": "store_true", "help": "give the longest flights a band too"},
     "seed": {"type": int, "default": 42},
@@ -51,18 +65,18 @@ _OPTIONS = {
     "kind": {"required": True, "choices": ["simple", "deep"]},
     "develop": {"action": "store_true", "help": "run only two epochs of three steps"},
     "model": {"required": True, "help": "folder of a saved model"},
+    "models": {"required": True, "help": "folder of the model versions and the serving model"},
     "requests": {"required": True, "help": "JSON files with one request each"},
     "statement": {"required": True, "help": "SQL over the views flights and traindays"},
     "interval": {"default": "1 second", "help": "time between polls"},
     "once": {"action": "store_true", "help": "take what is there, then stop"},
-    "horizon": {"help": "bound the state by ignoring rows older than this, such as '3 days'"},
 }
 
 _POLLING = "interval once"
 
 
 def _stream_options(args: Arguments) -> StreamOptions:
-    return StreamOptions(None if args.once else args.interval, horizon=vars(args).get("horizon"))
+    return StreamOptions(None if args.once else args.interval)
 
 
 def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -74,6 +88,20 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     ingest.ingest_monthly_archives(spark, args.archives, args.output, args.months)
 
 
+def _ingest_folder(spark: SparkSession, args: Arguments) -> None:
+    """Load all archives of a folder, and store an account of every file."""
+    account = ingest.ingest_folder(spark, args.archives, args.output)
+    write_parquet(account, f"{args.output}/files").show()
+
+
+def _training_tables(spark: SparkSession, args: Arguments) -> None:
+    """Turn archives into the calendar of training days and the labelled table."""
+    names = args.days_table, args.labelled_table
+    training_tables.archives_to_training_tables(
+        spark, args.archives, args.output, args.run_id, args.seed, *names
+    )
+
+
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Store every member of every archive."""
     ingest.extract_members(spark, args.archives, args.output)
@@ -99,6 +127,11 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 def _export_feed(spark: SparkSession, args: Arguments) -> None:
     """Turn a time range of past events into a feed for the streaming jobs."""
+    events.export_feed(spark.read.parquet(args.event_table), args.start, args.end, args.output)
+
+
+def _deliver(spark: SparkSession, args: Arguments) -> None:
+    """Deliver a time range of past events by type."""
     events.events_to_feed(spark.read.parquet(args.event_table), args.start, args.end, args.output)
 
 
@@ -111,8 +144,9 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 def _decision_table(spark: SparkSession, args: Arguments) -> None:
     """Fit the decision table."""
-    source = open_source(spark, args.source)
-    decisions.build_decision_table(source, args.output, args.exact, args.open_last_band).show()
+    source, tables = open_source(spark, args.source), (args.flights_table, args.days_table)
+    options = args.exact, args.open_last_band
+    decisions.build_decision_table(source, args.output, *options, *tables).show()
 
 
 def _train_logistic(spark: SparkSession, args: Arguments) -> None:
@@ -123,8 +157,8 @@ def _train_logistic(spark: SparkSession, args: Arguments) -> None:
 
 def _export_splits(spark: SparkSession, args: Arguments) -> None:
     """Write the labelled table as train, val and test CSV files."""
-    labelled = open_source(spark, args.source).read("modelvars")
-    networks.export_splits(labelled, args.output, args.seed)
+    source = open_source(spark, args.source)
+    networks.split_table(source, args.output, args.labelled_table, args.seed)
 
 
 def _train_network(spark: SparkSession, args: Arguments) -> None:
@@ -137,6 +171,30 @@ def _predict(spark: SparkSession, args: Arguments) -> None:
     scoring.predict_requests(spark, args.requests, args.model, args.output).show()
 
 
+def _deploy(spark: SparkSession, args: Arguments) -> None:
+    """Make a saved model the serving one of the output folder."""
+    promotion.deploy(spark, load_model(spark, args.model), args.output)
+
+
+def _retrain(spark: SparkSession, args: Arguments) -> None:
+    """Retrain the deep network, let it serve if it is better, and answer requests."""
+    source = open_source(spark, args.source)
+    days = source.read("traindays", args.days_table).distinct()
+    judged = split_by_day(model_flights(source.read("flights", args.flights_table)), days, False)
+    labelled = source.read("modelvars", args.labelled_table)
+    promotion.retrain_and_promote(
+        labelled, judged, args.requests, args.models, args.output, args.run_id
+    )
+
+
+def _drift(spark: SparkSession, args: Arguments) -> None:
+    """Compare each day's prediction requests with the labelled table."""
+    source = open_source(spark, args.source)
+    labelled = source.read("modelvars", args.labelled_table)
+    compared = request_drift(source.read("score_requests"), labelled, args.limit)
+    write_parquet(compared, f"{args.output}/drift").where("drifted").show()
+
+
 def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
     """Keep the flight table current as archives are added to the monthly_archives table."""
     archives = stream_table(spark, args.tables, "monthly_archives")
@@ -196,24 +254,30 @@ def _stream_decision_table(spark: SparkSession, args: Arguments) -> None:
 # Each subcommand, with its function and the options that it takes beside --output.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "ingest": (_ingest, "archives months"),
+    "ingest-folder": (_ingest_folder, "archives"),
+    "training-tables": (_training_tables, "archives run-id seed days-table labelled-table"),
     "extract": (_extract, "archives"),
     "merge": (_merge, "source flights-table"),
     "events": (_events, "flights airports zones"),
     "backfill": (_backfill, "source flights-table airports zones"),
     "export-feed": (_export_feed, "event-table start end"),
+    "deliver": (_deliver, "event-table start end"),
     "sql": (_sql, "source statement"),
-    "decision-table": (_decision_table, "source exact open-last-band"),
+    "decision-table": (_decision_table, "source flights-table days-table exact open-last-band"),
     "train-logistic": (_train_logistic, "source flights-table days-table"),
-    "export-splits": (_export_splits, "source seed"),
+    "export-splits": (_export_splits, "source labelled-table seed"),
     "train-network": (_train_network, "train val kind develop"),
     "predict": (_predict, "requests model"),
+    "deploy": (_deploy, "model"),
+    "retrain": (_retrain, "source flights-table days-table labelled-table models requests run-id"),
+    "drift": (_drift, "source labelled-table limit"),
     "stream-ingest": (_stream_ingest, f"tables {_POLLING}"),
     "stream-events": (_stream_events, f"flights airports zones {_POLLING}"),
-    "stream-route": (_stream_route, f"tables horizon {_POLLING}"),
+    "stream-route": (_stream_route, f"tables {_POLLING}"),
     "stream-publish": (_stream_publish, f"tables {_POLLING}"),
-    "stream-monitor": (_stream_monitor, f"tables horizon {_POLLING}"),
-    "stream-alerts": (_stream_alerts, f"tables model horizon {_POLLING}"),
-    "stream-predict": (_stream_predict, f"tables model horizon {_POLLING}"),
+    "stream-monitor": (_stream_monitor, f"tables {_POLLING}"),
+    "stream-alerts": (_stream_alerts, f"tables model {_POLLING}"),
+    "stream-predict": (_stream_predict, f"tables model {_POLLING}"),
     "stream-decision-table": (_stream_decision_table, f"tables {_POLLING}"),
 }
 

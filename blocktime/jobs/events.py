@@ -5,7 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktime.domain import HIDDEN_FIELDS
+from blocktime import storage
+from blocktime.domain import EVENT_TYPES, HIDDEN_FIELDS
 from blocktime.jobs.ingest import Archives, ingest_monthly_archives, ingested_flights
 from blocktime.jobs.stages import run_stages
 from blocktime.operators.airports import ZONE_COLUMNS
@@ -21,6 +22,13 @@ from blocktime.sinks.events import (
 )
 from blocktime.sinks.files import write_parquet
 from blocktime.sinks.quarantine import accepted, quarantined, write_checked
+from blocktime.sinks.topics import (
+    DESTINATIONS,
+    UNROUTED,
+    check_destinations,
+    create_destinations,
+    with_destination,
+)
 from blocktime.sources.airports import read_zoned_airports
 from blocktime.sources.flight_lines import parse_flight_lines, read_json_lines
 
@@ -65,8 +73,8 @@ def backfill_events(
     return write_event_table(events, f"{output}/event_table")
 
 
-def events_to_feed(
-    event_table: DataFrame, start: datetime, end: datetime, output: str
+def export_feed(
+    event_table: DataFrame, start: datetime | None, end: datetime | None, output: str
 ) -> DataFrame:
     """Write a time range of past events as an ``event_feed`` table, and return it.
 
@@ -77,6 +85,29 @@ def events_to_feed(
     return write_parquet(messages, f"{output}/event_feed.parquet")
 
 
+def events_to_feed(
+    event_table: DataFrame,
+    start: datetime | None,
+    end: datetime | None,
+    output: str,
+    destinations: Mapping[str, str] = DESTINATIONS,
+) -> DataFrame:
+    """Deliver a time range of stored events by type, and return the messages as read back.
+
+    This is a pruned scan and a write, with no shuffle and no state. A rerun replaces the delivery.
+    ``delivered.json`` reports how many messages of each type reached their destination.
+    """
+    spark = event_table.sparkSession
+    check_destinations(destinations)
+    messages = encode_messages(events_between(event_table, start, end))
+    written = write_parquet(with_destination(messages, destinations), f"{output}/topics", "topic")
+    create_destinations(spark, destinations, output)
+    counts = written.where(written.topic != UNROUTED).groupBy("event_type").count().collect()
+    report = dict.fromkeys(EVENT_TYPES, 0) | dict(counts)
+    storage.write_json(spark, f"{output}/delivered.json", report)
+    return written
+
+
 def archives_to_events(
     spark: SparkSession, archives: Archives, airports: DataFrame, output: str, run_id: str
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from blocktime.functions.json_values import json_integer, json_number, json_payl
 from blocktime.functions.literals import array_literal
 from blocktime.operators.events import event_stage
 from blocktime.operators.json_objects import extract_fields
-from blocktime.schemas import FLIGHT_EVENT
+from blocktime.schemas import FLIGHT_EVENT, ddl, upper_case
 
 PAYLOAD_FIELDS = {
     "flight_id": json_integer,
@@ -42,6 +42,13 @@ def encode_messages(events: DataFrame) -> DataFrame:
     )
 
 
+def encoded_event() -> Column:
+    """The event that :func:`encode_messages` put into ``event_data``, as a struct."""
+    columns = {"flight_id": "bigint", **FLIGHT_EVENT}
+    event = F.from_json("event_data", ddl(upper_case(columns)), {"timeZone": "UTC"})
+    return event.cast(f"struct<{ddl(columns)}>")
+
+
 def decode_payloads(feed: DataFrame, fields: Iterable[str] = PAYLOAD_FIELDS) -> DataFrame:
     """Add ``readable`` and the named fields of the JSON payload in ``event_data``."""
     readers = {name: PAYLOAD_FIELDS[name] for name in fields}

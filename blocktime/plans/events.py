@@ -1,19 +1,31 @@
 """Queries on airport zones, UTC times and flight events."""
 
+from datetime import UTC, datetime
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.domain import CLOCKS, REJECT_REASON
 from blocktime.functions.clocks import timestamp_text, utc_date
 from blocktime.jobs import events
-from blocktime.operators import airports, flight_times
-from blocktime.operators.feed import PAYLOAD_FIELDS, decode_payloads, lost_events
-from blocktime.operators.frames import spread
+from blocktime.operators import airports, flight_times, recent_delays
+from blocktime.operators.feed import PAYLOAD_FIELDS, decode_payloads, encoded_event, lost_events
+from blocktime.operators.frames import spread, with_column_once
 from blocktime.schemas import FLIGHT_REPORT
 from blocktime.session import new_run_folder
 from blocktime.sources.airports import parse_airports
 from blocktime.sources.tables import read_table
 
+# The instants that cut the stored events into the ranges that are delivered.
+FEED_CUTS = (datetime(2023, 5, 1, tzinfo=UTC), datetime(2023, 5, 3, tzinfo=UTC))
+
+_EVENT_FIELDS = (
+    *("origin", "dest", "wheels_off", "wheels_on", "arr_time"),
+    *("dep_delay", "taxi_out", "taxi_in", "arr_delay", "distance"),
+)
+
 
 def locate_airport_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time zone of every United States airport, from its coordinates."""
@@ -66,16 +78,36 @@ def repair_flight_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight_times.date_times_by_delays(*_flights_and_airports(spark, data_dir))
 
 
+def _event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    flights, zones = _flights_and_airports(spark, data_dir)
+    return events.backfill_events(spread(flights), zones, new_run_folder(spark, "events"))
+
+
 def backfill_flight_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the whole flight table, numbered in time order."""
-    flights, zones = _flights_and_airports(spark, data_dir)
-    return events.backfill_events(spread(flights), zones, new_run_folder(spark, "events")).select(
-        *("flight_id", "event_type", "event_time", "event_date", "event_no", "origin", "dest"),
-        *("wheels_off", "wheels_on", "arr_time"),
-        *("dep_delay", "taxi_out", "taxi_in", "arr_delay", "distance"),
+    return _event_table(spark, data_dir).select(
+        "flight_id", "event_type", "event_time", "event_date", "event_no", *_EVENT_FIELDS
+    )
+
+
+def events_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored event as a message, delivered by type in three ranges of time, and decoded."""
+    table, output = _event_table(spark, data_dir), new_run_folder(spark, "feed")
+    deliveries = []
+    for number, (start, end) in enumerate(pairwise([None, *FEED_CUTS, None]), start=1):
+        delivered = events.events_to_feed(table, start, end, f"{output}/{number}")
+        deliveries.append(delivered.withColumn("range_no", F.lit(number)))
+    return with_column_once(reduce(DataFrame.union, deliveries), "event", encoded_event()).select(
+        *("message_id", "range_no", "topic", "notify_time", "event_data"),
+        *(f"event.{name}" for name in ("flight_id", *_EVENT_FIELDS)),
     )
 
 
+def recent_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every take-off, the past hour's delays at the flight's origin and destination."""
+    return recent_delays.recent_airport_delays(normalize_flight_times(spark, data_dir))
+
+
 def archives_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per type and UTC day of the events that the raw archives turn into."""
     delivered = events.archives_to_events(

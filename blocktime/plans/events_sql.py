@@ -165,6 +165,29 @@ SELECT flight_id, event_type, event_time, timezone('UTC', event_time)::DATE AS e
 FROM ({masked_events(_REPORTS)})
 """
 
+
+def _recent(event_type: str, airport: str, delay: str) -> str:
+    return f"""
+    SELECT own.flight_id, count(other.{delay}) AS events, avg(other.{delay}) AS delay
+    FROM events own JOIN events other
+      ON other.{airport} = own.{airport} AND other.flight_id <> own.flight_id
+     AND other.second >= own.second - 3600 AND other.second < own.second
+    WHERE own.event_type = 'wheelsoff' AND other.event_type = '{event_type}' AND own.{airport} <> ''
+    GROUP BY ALL
+    """
+
+
+RECENT_AIRPORT_DELAYS = f"""
+WITH events AS MATERIALIZED (SELECT *, epoch(event_time) AS second FROM ({NUMBERED_EVENTS}))
+SELECT flight_id, event_time,
+    coalesce(o.events, 0) AS origin_departures, o.delay AS origin_dep_delay,
+    coalesce(d.events, 0) AS dest_arrivals, d.delay AS dest_arr_delay
+FROM events
+LEFT JOIN ({_recent("departed", "origin", "dep_delay")}) o USING (flight_id)
+LEFT JOIN ({_recent("arrived", "dest", "arr_delay")}) d USING (flight_id)
+WHERE event_type = 'wheelsoff'
+"""
+
 DECODED_MESSAGES = f"""
 SELECT message_id, event_type, notify_time, received_at, doc IS NOT NULL AS readable,
     {integer_at("FLIGHT_ID")} AS flight_id,

@@ -7,7 +7,7 @@ from blocktime.domain import HISTORY_METRICS, REJECT_REASON
 from blocktime.jobs import scoring as jobs
 from blocktime.models import scoring
 from blocktime.models.store import catalog_epochs, catalog_models, save_model
-from blocktime.operators import evaluation
+from blocktime.operators import drift, evaluation
 from blocktime.operators.frames import spread
 from blocktime.operators.histories import history_lists
 from blocktime.operators.populations import filter_trainable, model_flights, split_by_day
@@ -35,6 +35,12 @@ def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_requests(requests).drop("body").distinct()
 
 
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input of each day's requests lies from the labelled table."""
+    requests = spread(read_table(spark, data_dir, "score_requests"))
+    return drift.request_drift(requests, read_table(spark, data_dir, "modelvars"))
+
+
 def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deep network's on-time probability for each distinct request that is valid."""
     output = new_run_folder(spark, "predictions")

@@ -84,6 +84,43 @@ SELECT request_id, CASE
 FROM (SELECT *, CASE {_FAULTS} END AS fault FROM documents)
 """
 
+
+def _feature_values(rows: str) -> str:
+    numbers = [f"{name}, NULL, '{name}'" for name in ("dep_delay", "taxi_out", "distance")]
+    codes = [f"NULL, coalesce({name}, ''), '{name}'" for name in ("carrier", "origin", "dest")]
+    return " UNION ALL ".join(f"SELECT {value}, day FROM {rows}" for value in numbers + codes)
+
+
+REQUEST_DRIFT = f"""
+WITH valid AS MATERIALIZED (
+    SELECT DISTINCT v.*, timezone('UTC', received_at)::DATE AS day
+    FROM ({VALIDATED_REQUESTS}) v JOIN score_requests USING (request_id) WHERE status = 'ok'
+),
+baseline AS (SELECT *, NULL::DATE AS day FROM ({TRAINABLE_ROWS})),
+asked (number, code, feature, day) AS ({_feature_values("valid")}),
+known (number, code, feature, day) AS ({_feature_values("baseline")}),
+counts AS (
+    SELECT request_date, feature, number, code, count_if(is_asked) AS a, count_if(NOT is_asked) AS k
+    FROM (SELECT DISTINCT day AS request_date FROM valid)
+    JOIN (SELECT *, true AS is_asked FROM asked UNION ALL SELECT *, false FROM known)
+      ON NOT is_asked OR day IS NOT DISTINCT FROM request_date
+    GROUP BY ALL
+),
+gaps AS (
+    SELECT *, sum(a) OVER whole AS all_a, nullif(sum(k) OVER whole, 0) AS all_k,
+        if(code IS NULL, sum(a) OVER so_far, a) AS own_a,
+        if(code IS NULL, sum(k) OVER so_far, k) AS own_k
+    FROM counts
+    WINDOW whole AS (PARTITION BY request_date, feature),
+        so_far AS (PARTITION BY request_date, feature ORDER BY number)
+)
+SELECT request_date, feature, sum(a)::BIGINT AS requests, sum(k)::BIGINT AS baseline_rows,
+    max(abs(own_a / all_a - own_k / all_k)) AS drift,
+    sum(if(k = 0 AND own_k IN (0, all_k), a, 0) + 0 * all_k)::BIGINT AS unseen,
+    drift - 0.1 > 1e-9 AS drifted
+FROM gaps GROUP BY request_date, feature
+"""
+
 REQUEST_PREDICTIONS = f"""
 SELECT request_id, status IS NOT NULL AS valid, probability
 FROM (SELECT DISTINCT request_id FROM score_requests)

@@ -2,15 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktime.jobs import logistic, networks
+from blocktime.jobs import logistic, networks, promotion, training_tables
 from blocktime.models.logistic import backtest_by_quarter
 from blocktime.models.network import Schedule, TrainingState
 from blocktime.models.scoring import predict_probability
 from blocktime.models.store import save_new_version
 from blocktime.operators.frames import spread
 from blocktime.operators.histories import early_stop, history_lists
-from blocktime.operators.populations import filter_trainable, model_flights
-from blocktime.plans.inputs import LOGISTIC_MODEL, flights_and_days, labelled_flights, saved_model
+from blocktime.operators.populations import filter_trainable, model_flights, split_by_day
+from blocktime.plans.inputs import (
+    DEEP_MODEL,
+    LOGISTIC_MODEL,
+    flights_and_days,
+    labelled_flights,
+    saved_model,
+)
 from blocktime.session import new_run_folder
 from blocktime.sinks.files import write_json_lines
 from blocktime.sources.tables import FolderSource, read_table
@@ -20,6 +26,13 @@ RESUMED_EPOCH = 3
 SITTINGS_END_AFTER = (5, 6)
 
 
+def archives_to_training_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled flights that the raw archives turn into, each with the flag of its day."""
+    archives = read_table(spark, data_dir, "monthly_archives")
+    output = new_run_folder(spark, "tables")
+    return training_tables.archives_to_training_tables(spark, archives, output, run_id="initial")
+
+
 def train_evaluate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model of the training days, and how good its advice is on the test days."""
     output = new_run_folder(spark, "logistic")
@@ -69,6 +82,19 @@ def train_deep_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_score(spark, data_dir, "deep")
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test flights and requests, scored by the deployed network, a retrained one and the better."""
+    output = new_run_folder(spark, "promotion")
+    models = f"{output}/models"
+    promotion.deploy(spark, saved_model(spark, data_dir, DEEP_MODEL), models)
+    flights, days = flights_and_days(spark, data_dir)
+    judged = split_by_day(model_flights(flights), days.distinct(), train=False)
+    labelled, requests = (
+        spread(read_table(spark, data_dir, name)) for name in ("modelvars", "score_requests")
+    )
+    return promotion.retrain_and_promote(labelled, judged, requests, models, output, "initial")
+
+
 def resume_deep_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of a saved deep network that is trained for three more epochs in two sittings."""
     flights = labelled_flights(spark, data_dir)

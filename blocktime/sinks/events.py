@@ -62,14 +62,15 @@ def write_event_table(events: DataFrame, path: str, key: str = "flight_id") -> D
     return write_parquet(table, path, "event_month")
 
 
-def events_between(table: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The events of such a table from ``start`` up to ``end``, which must carry a time zone."""
-    if start.tzinfo is None or end.tzinfo is None:
+def events_between(table: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The events of such a table from ``start`` up to ``end``. None leaves that end open."""
+    if any(time is not None and time.tzinfo is None for time in (start, end)):
         raise ValueError("start and end must carry a time zone")
-    first_day, last_day = start.astimezone(UTC).date(), end.astimezone(UTC).date()
-    return table.where(
-        F.col("event_month").between(first_day.replace(day=1), last_day)
-        & F.col("event_date").between(first_day, last_day)
-        & (F.col("event_time") >= start)
-        & (F.col("event_time") < end)
-    )
+    month, day, time = map(F.col, ("event_month", "event_date", "event_time"))
+    if start is not None:
+        first = start.astimezone(UTC).date()
+        table = table.where((month >= first.replace(day=1)) & (day >= first) & (time >= start))
+    if end is not None:
+        last = end.astimezone(UTC).date()
+        table = table.where((month <= last) & (day <= last) & (time < end))
+    return table

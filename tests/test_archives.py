@@ -10,16 +10,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from blocktime.jobs import decisions, events, ingest
+from blocktime.jobs import decisions, events, ingest, networks
+from blocktime.jobs.training_tables import archives_to_training_tables
 from blocktime.plans import decisions as decision_plans
 from blocktime.plans import decisions_sql, events_sql
 from blocktime.plans import events as event_plans
 from blocktime.plans import ingest as plans
 from blocktime.plans import streams as stream_plans
-from blocktime.schemas import FLIGHT_REPORT
+from blocktime.plans import training as training_plans
+from blocktime.schemas import FLIGHT_REPORT, MODEL_INPUTS
 from blocktime.sinks.quarantine import quarantined
 from blocktime.sources.archives import read_members, read_records
-from blocktime.sources.tables import read_table, stream_table
+from blocktime.sources.tables import FolderSource, read_table, stream_table
 from blocktime.streaming import loading
 from blocktime.streaming.runtime import StreamOptions, wait_for
 from tests.builders import deliver, zip_of
@@ -132,6 +134,42 @@ def test_events_and_decision_table_follow_from_the_archives(spark, data_dir, fet
     assert_rows(decision_plans.archives_to_decision_table(spark, data_dir), table)
 
 
+def test_the_labelled_table_follows_from_the_archives(spark, data_dir, fetches):
+    needed = ("dep_delay", "taxi_out", "distance", "arr_delay")
+    expected = [
+        (
+            fetch["archive_id"],
+            row["fl_date"],
+            int(row["arr_delay"] < 15),
+            *map(row.get, MODEL_INPUTS),
+        )
+        for fetch in _last_usable(fetches)
+        for row in fetch["good"]
+        if row["cancelled"] == row["diverted"] == 0 and None not in map(row.get, needed)
+    ]
+    labelled = training_plans.archives_to_training_tables(spark, data_dir)
+    assert_rows(labelled.drop("is_train_day"), expected)
+    days = rows(labelled.select("fl_date", "is_train_day").distinct())
+    assert len(dict(days)) == len(days) and all(
+        (day is None) == (flag is None) for day, flag in days
+    )
+    chosen = sum(bool(flag) for _, flag in days)
+    assert abs(chosen - 0.7 * len(days)) <= 4 * (0.21 * len(days)) ** 0.5 + 1
+
+
+def test_training_tables_are_written_once_under_names_that_jobs_accept(spark, sample_dir, tmp_path):
+    output, names = str(tmp_path), {"days_table": "calendar", "labelled_table": "examples"}
+    first, second = (
+        archives_to_training_tables(spark, archives, output, "a", **names).count()
+        for archives in (read_table(spark, sample_dir, "monthly_archives"), f"{output}/gone")
+    )
+    source = FolderSource(spark, output)
+    assert first == second == networks.split_table(source, output, "examples").count()
+    ingest.ingested_flights(spark, output).write.parquet(f"{output}/reports.parquet")
+    tables = {"flights_table": "reports", "days_table": "calendar"}
+    assert not decisions.build_decision_table(source, output, **tables).isEmpty()
+
+
 def _report(*carriers):
     return zip_of({"a.csv": "CARRIER,DEST\n" + "".join(f"{code},X\n" for code in carriers)})
 
@@ -153,8 +191,13 @@ def _loaded(spark, output):
 
 
 def _refused(spark, output):
-    refused = quarantined(ingest.record_table(spark, str(output)).read())
-    return rows(refused.select("archive_id", "reject_reason", "rejected_text"))
+    bad_records = quarantined(ingest.record_table(spark, str(output)).read())
+    unusable = ingest.unusable_archives(spark, str(output)).read()
+    return rows(
+        bad_records.select("archive_id", "reject_reason", "rejected_text").union(
+            unusable.select("archive_id", "reject_reason", "file_path")
+        )
+    )
 
 
 @pytest.mark.parametrize("block_bytes", [1, 9, 1 << 20])
@@ -229,6 +272,40 @@ def test_loading_a_month_from_files_replaces_it_and_nothing_else(spark, tmp_path
     assert sorted(output.glob("flights/*/*/month=2/*")) == february != []
 
 
+def test_a_broken_later_fetch_leaves_the_quarantine_as_it_was(spark, tmp_path):
+    for number, content in enumerate([_report("AA", "too,long"), b"", b"<html>"], start=1):
+        fetched = _archives(spark, (number, "r_2023_1.zip", number, content))
+        ingest.ingest_monthly_archives(spark, fetched, str(tmp_path))
+    assert _loaded(spark, tmp_path) == [(1, "AA")]
+    reasons = [reason for _, reason, _ in _refused(spark, tmp_path)]
+    assert reasons == ["wrong_field_count", "unreadable", "unreadable"]
+
+
+def test_a_folder_is_accounted_for_even_where_names_start_with_an_underscore(spark, tmp_path):
+    files = {
+        "_2023_3.zip": _report("AA", "too,long"),
+        "desk 1/deep/_2023_4.zip": _report("DL", "DL"),
+        "desk 1/_2023_5.zip": b"",
+        "notes.txt": b"text",
+        "r_2023_6.zip": _report(),
+    }
+    folder, output = tmp_path / "downloads", str(tmp_path / "out")
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    assert ingest.ingest_monthly_archives(spark, str(folder), output, [(2023, 4)]) == [(2023, 4)]
+    account = ingest.ingest_folder(spark, str(folder), output)
+    assert rows(account.select("month", "status", "flights", "bad_records")) == [
+        (None, "misnamed", 0, 0),
+        (3, "loaded", 1, 1),
+        (4, "loaded", 2, 0),
+        (5, "unreadable", 0, 0),
+        (6, "loaded", 0, 0),
+    ]
+    assert _loaded(spark, output) == [(3, "AA"), (4, "DL"), (4, "DL")]
+    assert all((folder / name).read_bytes() == content for name, content in files.items())
+
+
 def test_a_named_month_without_an_archive_fails_before_writing(spark, tmp_path):
     archives = _archives(spark, (1, "r_2023_1.zip", 1, _report("AA")), (2, "r_2023_2.zip", 1, b""))
     with pytest.raises(ingest.MissingArchiveError, match="2023-02"):
@@ -248,6 +325,28 @@ def test_a_restart_skips_the_stage_that_had_finished(spark, sample_dir, tmp_path
         events.archives_to_events(spark, gone, days, output, "another-run")
 
 
+def test_events_are_restarted_without_ingesting_again(spark, sample_dir, tmp_path):
+    archives, output = read_table(spark, sample_dir, "monthly_archives"), str(tmp_path)
+    airports = event_plans.locate_airport_zones(spark, sample_dir)
+    with pytest.raises(Exception, match="zone_status"):
+        events.archives_to_events(spark, archives, airports.drop("zone_status"), output, "a")
+    gone = str(tmp_path / "no-archives-here")
+    first, second = (
+        events.archives_to_events(spark, gone, airports, output, "a").count() for _ in range(2)
+    )
+    assert first == second > ingest.ingested_flights(spark, output).count()
+
+
+def test_a_stream_reads_the_catalog_only_for_the_months_that_arrive(spark, tmp_path):
+    january, february = (_archives(spark, (n, f"r_2023_{n}.zip", 1, _report("AA"))) for n in (1, 2))
+    loading.load_archive_batch(january, 0, str(tmp_path))
+    (entry,) = tmp_path.glob("archive_catalog/year=2023/month=1/*/part-*")
+    # The file is deliberately corrupted, so that reading it would fail.
+    entry.write_bytes(b"not Parquet")
+    loading.load_archive_batch(february, 1, str(tmp_path))
+    assert _loaded(spark, tmp_path) == [(1, "AA"), (2, "AA")]
+
+
 def test_a_stream_keeps_the_latest_fetch_whatever_the_order_of_arrival(spark, tmp_path):
     output = tmp_path / "out"
     first = _archives(

@@ -10,7 +10,9 @@ from blocktime.jobs import events as jobs
 from blocktime.operators import flight_times
 from blocktime.operators.feed import decode_payloads
 from blocktime.operators.frames import local_table
+from blocktime.operators.recent_delays import recent_airport_delays
 from blocktime.plans import events as plans
+from blocktime.plans.events_sql import NUMBERED_EVENTS
 from blocktime.sinks.events import events_between, read_event_files
 from blocktime.sources.airports import read_zoned_airports
 from blocktime.sources.flight_lines import read_json_lines
@@ -18,7 +20,7 @@ from blocktime.sources.tables import stream_table
 from blocktime.streaming.delivery import read_topics, route_events, stream_flight_events
 from blocktime.streaming.runtime import StreamOptions, wait_for
 from tests.builders import airport_line
-from tests.support import assert_rows, records, rows, table_of, utc
+from tests.support import assert_matches_sql, assert_rows, records, rows, table_of, utc
 
 OVERNIGHT = {
     "fl_date": date(2023, 1, 15),
@@ -112,9 +114,32 @@ def test_delays_date_flights_past_midnight_the_date_line_and_a_clock_change(spar
     )
 
 
-def test_repaired_dates_leave_few_contradictions_in_the_sample(spark, sample_dir):
+def test_times_survive_a_missing_schedule_or_origin_zone(spark, airports):
+    flights = _flights(
+        spark,
+        SLIPPED | {"crs_dep_time": ""},
+        {"crs_arr_time": None},
+        {"origin_airport_seq_id": "sea"},
+        {"dep_delay": 1e300, "arr_delay": -1e300},
+    )
+    repaired = flight_times.date_times_by_delays(flights, airports)
+    left, due, arrived = (utc(f"2023-01-16 {time}") for time in ("04:30", "06:05", "06:10"))
+    assert_rows(
+        repaired.select("flight_id", "dep_time", "crs_arr_time", "arr_time"),
+        [
+            (0, utc("2023-01-16 05:20"), due, arrived),
+            (1, left, None, arrived),
+            (2, None, utc("2023-01-15 06:05"), utc("2023-01-15 06:10")),
+            (3, left, due, arrived),
+        ],
+    )
+
+
+def test_repaired_dates_lose_no_time_and_leave_few_contradictions(spark, sample_dir):
     repaired = plans.repair_flight_dates(spark, sample_dir)
-    assert repaired.count() == plans.normalize_flight_times(spark, sample_dir).count()
+    known = "flight_id", *(f"{name} IS NOT NULL" for name in CLOCKS)
+    converted = plans.normalize_flight_times(spark, sample_dir)
+    assert rows(repaired.selectExpr(*known)) == rows(converted.selectExpr(*known))
     remaining = flight_times.audit_utc_times(repaired)
     assert remaining.where("abs(dep_gap) > 720 OR abs(arr_gap) > 720").isEmpty()
     assert remaining.count() < plans.audit_utc_times(spark, sample_dir).count() / 5
@@ -138,7 +163,7 @@ def test_the_event_table_is_in_time_order_and_readable_by_range(spark, airports,
 def test_a_range_of_past_events_can_be_delivered_like_a_live_feed(spark, airports, tmp_path):
     folder = str(tmp_path)
     table = jobs.backfill_events(_flights(spark, {}), airports, folder)
-    jobs.events_to_feed(table, utc("2023-01-16 04:45"), utc("2023-01-17"), folder)
+    jobs.export_feed(table, utc("2023-01-16 04:45"), utc("2023-01-17"), folder)
     feed = stream_table(spark, folder, "event_feed")
     wait_for(route_events(feed, folder, options=StreamOptions(interval=None)))
     delivered = decode_payloads(read_topics(spark, folder))
@@ -151,6 +176,55 @@ def test_a_range_of_past_events_can_be_delivered_like_a_live_feed(spark, airport
     )
 
 
+def test_a_range_is_delivered_once_and_reported(spark, airports, tmp_path):
+    table = jobs.backfill_events(_flights(spark, {}, {}), airports, str(tmp_path))
+    destinations = {"departed": "left", "arrived": "landed"}
+    for _ in range(2):
+        sent = jobs.events_to_feed(
+            table, utc("2023-01-16 04:45"), None, str(tmp_path), destinations
+        )
+    expected = [(3, "unrouted"), (4, "unrouted"), (5, "landed"), (6, "landed")]
+    assert_rows(sent.select("message_id", "topic"), expected)
+    assert (tmp_path / "topics" / "topic=left").is_dir()
+    report = json.loads((tmp_path / "delivered.json").read_text())
+    assert report == {"departed": 0, "wheelsoff": 0, "arrived": 2}
+
+
+def test_three_ranges_deliver_every_stored_event(spark, sample_dir):
+    expected = f"""
+        SELECT event_no AS message_id,
+            1 + (event_date >= '2023-05-01')::INT + (event_date >= '2023-05-03')::INT AS range_no,
+            event_type AS topic, event_time AS notify_time,
+            * EXCLUDE (event_no, event_type, event_time, event_date)
+        FROM ({NUMBERED_EVENTS})
+    """
+    delivered = plans.events_to_feed(spark, sample_dir).drop("event_data")
+    assert_matches_sql(delivered, expected, sample_dir)
+
+
+def test_recent_delays_count_other_flights_from_an_hour_before_take_off(spark):
+    def flight(number, origin, left, off=None):
+        times = [None if time is None else utc(f"2023-01-{time}") for time in (left, off, left)]
+        return number, origin, "B", float(number), None if number == 2 else 1.0, *times
+
+    flights = [
+        flight(1, "A", "15 23:29:59"),
+        flight(2, "A", "15 23:30"),
+        flight(4, "A", "16 00:29:59"),
+        flight(5, "A", "16 00:30"),
+        flight(6, "a", "16 00:10"),
+        flight(7, "A", "16 00:10", off="16 00:30"),
+        flight(8, "", "16 03:10"),
+        flight(9, "", "16 03:20", off="16 03:30"),
+    ]
+    schema = (
+        "flight_id long, origin string, dest string, dep_delay double, arr_delay double,"
+        " dep_time timestamp, wheels_off timestamp, arr_time timestamp"
+    )
+    recent = recent_airport_delays(local_table(spark, flights, schema)).drop("event_time")
+    assert_rows(recent, [(7, 2, 3.0, 2, 1.0), (9, 0, None, 1, 1.0)])
+
+
 @pytest.fixture
 def raw_files(spark, tmp_path):
     """A folder for flight files, an airport file and a zone map."""
@@ -191,6 +265,8 @@ def test_flight_files_become_masked_json_events_and_a_rerun_adds_none(spark, raw
     assert arrived.keys() - wheelsoff.keys() == unknown_aloft
 
     refused = {entry["REJECT_REASON"]: entry for entry in _written(output, "quarantined")}
+    line_ids = {entry.pop("LINE_ID") for entry in (departed, *refused.values())}
+    assert len(line_ids) == 3 and arrived["LINE_ID"] in line_ids
     assert refused["bad_clock"] == {**json.loads(lines[1]), "REJECT_REASON": "bad_clock"}
     assert refused["unreadable_line"]["LINE_TEXT"] == lines[2]
     assert refused["unreadable_line"]["FILE_NAME"] == "a.json"
@@ -205,7 +281,8 @@ def test_the_stream_equals_the_batch_job_across_restarts(spark, raw_files, tmp_p
         once = StreamOptions(interval=None)
         wait_for(stream_flight_events(arriving, airports, str(output), once))
 
-    batch = jobs.flights_to_events(spark, *raw_files, str(tmp_path / "batch")).drop("line_id")
+    batch = jobs.flights_to_events(spark, *raw_files, str(tmp_path / "batch"))
     assert len(records(batch)) == 9
-    assert_rows(read_event_files(spark, str(output / "events")), rows(batch))
+    assert len({event["line_id"] for event in records(batch)} - {None}) == 3
+    assert_rows(read_event_files(spark, str(output / "events"), {"line_id": "bigint"}), rows(batch))
     assert [entry["LINE_TEXT"] for entry in _written(output, "quarantined")] == ["[]"]

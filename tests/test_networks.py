@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blocktime.domain import HISTORY_METRICS
 from blocktime.jobs import networks as jobs
+from blocktime.jobs import promotion
 from blocktime.models import backprop, network
 from blocktime.models.model import untrained_network
 from blocktime.models.network import Schedule, TrainingState, fit_network, train_epochs
@@ -16,11 +17,13 @@ from blocktime.models.store import load_model
 from blocktime.operators.evaluation import probability_metrics
 from blocktime.operators.populations import filter_trainable
 from blocktime.operators.sampling import split_train_val_test
+from blocktime.plans import scoring as scoring_plans
 from blocktime.plans import training as plans
 from blocktime.plans.inputs import labelled_flights, saved_model
+from blocktime.plans.scoring_sql import REQUEST_PREDICTIONS
 from blocktime.sinks.files import write_csv
 from blocktime.sources.tables import read_table
-from tests.support import records, rows, table_of
+from tests.support import assert_matches_sql, records, rows, table_of
 
 
 @pytest.fixture(scope="module")
@@ -86,8 +89,9 @@ def test_a_few_enormous_delays_do_not_stall_training(spark, sample_dir):
             assert fit_network(data, kind).history[-1]["val_loss"] < 0.25
 
 
-def test_many_shards_give_the_same_model_however_the_input_is_laid_out(by_airport):
-    sharding, schedule = Sharding(min_rows=10, max_rows=50), Schedule(last_epoch=2, batch_size=8)
+@pytest.mark.parametrize("per_round", [30, 80])
+def test_many_shards_give_the_same_model_however_the_input_is_laid_out(by_airport, per_round):
+    sharding, schedule = Sharding(50, per_round), Schedule(last_epoch=2, batch_size=8)
     states = []
     for train, val in [(by_airport, by_airport), (by_airport.repartition(5), by_airport.limit(0))]:
         with training_set(_with_split(train, val), "row_id", sharding) as data:
@@ -100,7 +104,7 @@ def test_many_shards_give_the_same_model_however_the_input_is_laid_out(by_airpor
     assert states[1].history[-1]["val_loss"] is None
 
 
-def test_losing_the_cached_shards_does_not_change_the_model(spark, by_airport):
+def test_losing_all_cached_data_does_not_change_the_model(spark, by_airport):
     start = TrainingState.starting_from(untrained_network("deep", 1))
     with training_set(_with_split(by_airport, by_airport), "row_id", Sharding(500)) as data:
         *_, undisturbed = train_epochs(data, start, Schedule(3))
@@ -118,9 +122,24 @@ def test_training_stops_when_validation_keeps_getting_worse(by_airport):
 
 
 @pytest.mark.parametrize("rows_in_shard", [1, 64, 1000, 100_001])
-def test_an_epoch_covers_every_row_once(rows_in_shard):
+def test_an_epoch_covers_every_row_once_in_batches_of_64(rows_in_shard):
     batches = Schedule().batches(epoch=1, shard=0, rows=rows_in_shard)
     assert sorted(np.concatenate(batches)) == list(range(rows_in_shard))
+    assert all(len(batch) == 64 for batch in batches[:-1])
+
+
+def test_more_rows_make_more_successive_steps_and_a_good_model(spark, sample_dir):
+    labelled = filter_trainable(read_table(spark, sample_dir, "modelvars"))
+    splits = split_train_val_test(labelled, "row_id")
+    copies = F.explode(F.expr("sequence(1, if(split = 'train', 60, 1))"))
+    large = splits.withColumn("copy", copies).withColumn("key", F.xxhash64("row_id", "copy"))
+    with training_set(large, "key", Sharding(per_round=8)) as data:
+        state = fit_network(data, "deep", Schedule(last_epoch=1))
+    assert data.train_rows > 400_000 and data.rounds == 4
+    assert state.steps == pytest.approx(4 * data.train_rows / data.train_shards / 64, rel=0.02)
+    (share,) = labelled.agg(F.avg("ontime")).first()
+    guessing = -share * np.log(share) - (1 - share) * np.log(1 - share)
+    assert state.history[-1]["val_loss"] < 0.5 * guessing
 
 
 def test_development_mode_takes_two_epochs_of_three_steps(spark, by_airport, tmp_path):
@@ -183,6 +202,65 @@ def test_every_compared_model_beats_never_cancelling(spark, data_dir):
         assert row["accuracy"] > ontime / size + 0.05
 
 
+def test_the_comparison_saves_the_models_behind_its_predictions(spark, by_airport, tmp_path):
+    labelled = split_train_val_test(by_airport, "row_id")
+    comparison = records(jobs.compare_models(labelled, "row_id", str(tmp_path)))
+    assert json.loads((tmp_path / "comparison.json").read_text()) == {"models": comparison}
+    for kind in ("logistic", "simple", "deep"):
+        written = spark.read.parquet(f"{tmp_path}/predictions/kind={kind}")
+        saved = load_model(spark, f"{tmp_path}/{kind}/model")
+        rescored = predict_probability(labelled.where("split = 'test'"), saved)
+        assert saved.kind == kind and rows(written) == rows(rescored.select(*written.columns))
+
+
+def test_learning_curves_are_saved_as_one_history(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(scoring_plans, "new_run_folder", lambda *_: str(tmp_path))
+    curves = records(scoring_plans.learning_curves(spark, sample_dir).orderBy("epoch"))
+    history = json.loads((tmp_path / "history.json").read_text())
+    assert history == {name: [epoch[name] for epoch in curves] for name in HISTORY_METRICS}
+
+
+def test_only_a_better_model_is_promoted_and_a_restart_does_not_train(spark, by_airport, tmp_path):
+    models, judged = f"{tmp_path}/models", by_airport.withColumnRenamed("row_id", "flight_id")
+    request = {
+        "DEP_DELAY": 1, "TAXI_OUT": 10, "DISTANCE": 0, "CARRIER": "", "ORIGIN": "AAA", "DEST": ""
+    }
+    promotion.deploy(spark, untrained_network("deep", 1), models)
+
+    def run(labelled, run_id):
+        inputs = labelled, judged, [request, {}], models, str(tmp_path), run_id
+        (answer,) = records(promotion.retrain_and_promote(*inputs).where("source = 'request'"))
+        decision = json.loads((tmp_path / "runs" / run_id / "decision.json").read_text())
+        assert answer["promoted"] == (decision["new_loss"] < decision["old_loss"])
+        return answer
+
+    better = run(by_airport, "first")
+    assert better["promoted"] and better["probability"] == better["p_new"] > 0.9
+    assert run(by_airport.limit(0), "first") == better
+    worse = run(by_airport.withColumn("ontime", 1 - F.col("ontime")), "second")
+    assert not worse["promoted"] and worse["probability"] == worse["p_old"] == better["p_new"]
+    assert len(list(tmp_path.glob("models/versions/*/model.json"))) == 3
+    assert spark.read.parquet(f"{tmp_path}/predictions/outcome=quarantined").count() == 1
+
+
+def test_retraining_scores_each_test_flight_and_valid_request_once(spark, sample_dir):
+    scored = plans.retrain_and_promote(spark, sample_dir).cache()
+    flights, requests = (scored.where(F.col("source") == name) for name in ("flight", "request"))
+    judged = labelled_flights(spark, sample_dir, train=False).select("flight_id", "ontime")
+    assert rows(flights.select("id", "ontime")) == rows(judged.distinct())
+    answers = f"""
+        SELECT request_id AS id, probability AS p_old FROM ({REQUEST_PREDICTIONS}) WHERE valid
+    """
+    assert_matches_sql(requests.select("id", "p_old"), answers, sample_dir)
+    old, new = (
+        probability_metrics(flights.withColumn("probability", F.col(name))).first().loss
+        for name in ("p_old", "p_new")
+    )
+    assert rows(scored.select("promoted").distinct()) == [(new < old,)]
+    assert scored.where("NOT probability <=> if(promoted, p_new, p_old)").isEmpty()
+    scored.unpersist()
+
+
 def test_exported_vectors_tell_punctual_airports_from_late_ones(spark, by_airport, tmp_path):
     exported = records(jobs.export_embeddings(by_airport, str(tmp_path)))
     vectors = {row["code"]: np.array(row["vector"]) for row in exported}

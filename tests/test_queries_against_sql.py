@@ -28,6 +28,7 @@ from tests.support import assert_matches_sql
 
 DEFINITIONS = {
     ingest.merge_refiled_flights: ingest_sql.LATEST_FILINGS,
+    events.recent_airport_delays: events_sql.RECENT_AIRPORT_DELAYS,
     events.locate_airport_zones: events_sql.AIRPORT_ZONES,
     events.attach_airport_zones: events_sql.FLIGHT_ZONES,
     events.reject_bad_flights: events_sql.REJECTED_FLIGHTS,
@@ -65,6 +66,7 @@ DEFINITIONS = {
     features.ontime_by_category: features_sql.ONTIME_BY_CATEGORY,
     training.export_training_histories: training_sql.RUN_HISTORIES,
     training.early_stop_runs: training_sql.EARLY_STOPS,
+    scoring.request_drift: scoring_sql.REQUEST_DRIFT,
     scoring.predict_requests: scoring_sql.REQUEST_PREDICTIONS,
     scoring.validate_score_requests: scoring_sql.VALIDATED_REQUESTS,
     scoring.score_flights_logistic: scoring_sql.LOGISTIC_FLIGHT_SCORES,
