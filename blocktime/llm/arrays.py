@@ -14,7 +14,7 @@ CHUNK_BYTES = 1024 * 1024
 
 
 class Words(NamedTuple):
-    """The words of several texts in order: word ``i`` is ``distinct[codes[i]]`` of ``owners[i]``."""
+    """The words of several texts: word ``i`` is ``distinct[codes[i]]``, in text ``owners[i]``."""
 
     distinct: pa.Array
     codes: np.ndarray
@@ -53,6 +53,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """Consecutive values as lists of the given lengths."""
+    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space."""
     lists = pc.ascii_split_whitespace(texts)

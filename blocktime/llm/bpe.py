@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.llm.arrays import chunks, flat_bytes, offsets_of
+from blocktime.llm.arrays import chunks, flat_bytes, list_array, offsets_of
 from blocktime.llm.corpus import unused_name, whole_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -244,7 +244,7 @@ def _with_codec(
 
 def _id_lists(packed: pa.Array) -> pa.Array:
     data, offsets = flat_bytes(packed)
-    return pa.ListArray.from_arrays((offsets // 4).astype(np.int32), data.view("<i4"))
+    return list_array(data.view("<i4"), np.diff(offsets) // 4)
 
 
 def _byte_alphabet() -> dict[str, int]:

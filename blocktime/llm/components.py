@@ -50,6 +50,8 @@ def _skip_generation(pointers: DataFrame) -> DataFrame:
 
 def _stars(edges: DataFrame) -> DataFrame:
     """Each node's parents, of which it gets at most one from a batch of edges."""
+    # Pointers from different batchings do not add up, so a retried task must form the same batches.
+    edges = edges.sortWithinPartitions("other", "node", "moved")
     pointers = edges.mapInArrow(_contract, "node long, parent long, moved boolean").groupBy("node")
     parents = F.collect_set("parent").alias("parents")
     return stash(pointers.agg(parents, F.bool_or("moved").alias("moved")), "pointers")

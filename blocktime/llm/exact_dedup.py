@@ -157,9 +157,10 @@ def _groups_with_copies(received: pa.Table) -> pa.Table:
     run = _merge_received(received)
     run = run[run["copies"] > 1]
     ids = (run["ordered_id"] ^ _SIGN_BIT).view(np.int64)
+    offsets = np.arange(len(run) + 1) * _DIGEST_BYTES
     return pa.table(
         {
-            "digest": binary_array(run["digest"].flatten(), np.arange(len(run) + 1) * _DIGEST_BYTES),
+            "digest": binary_array(run["digest"].flatten(), offsets),
             "length": run["length"].copy(),
             "checksum": run["checksum"].copy(),
             "keep_id": pa.array(ids, mask=run["lacks_id"] == 1),

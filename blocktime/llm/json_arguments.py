@@ -36,7 +36,9 @@ _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "forma
 
 def canonical_json(value: Any) -> str:
     """JSON with sorted keys, no white space and no needless escapes."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return json.dumps(
+        value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False
+    )
 
 
 def parse_arguments(text: str | None) -> dict | None:
@@ -85,7 +87,9 @@ def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
         for index, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{index}]")
     if isinstance(value, dict):
-        yield from (f"{path}.{key} required" for key in schema.get("required", ()) if key not in value)
+        yield from (
+            f"{path}.{key} required" for key in schema.get("required", ()) if key not in value
+        )
         for key, item in sorted(value.items()):
             part = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
             yield from violations(item, part, f"{path}.{key}")

@@ -25,6 +25,7 @@ MAX_LANGUAGES = 256
 
 _BLANK = ord(" ")
 _BITS_PER_CHARACTER = 21
+_COUNTED_BYTES = 64 * 1024
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
@@ -111,8 +112,8 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            parts = [_count_grams(" ".join(texts[chunk].to_pylist())) for chunk in chunks(texts, 2**16)]
-            grams, counts = map(np.concatenate, zip(*parts))
+            joined = (" ".join(texts[chunk].to_pylist()) for chunk in chunks(texts, _COUNTED_BYTES))
+            grams, counts = map(np.concatenate, zip(*map(_count_grams, joined)))
             distinct, positions = np.unique(grams, return_inverse=True)
             totals = np.bincount(positions, counts).astype(np.int64)
             columns = {"lang": pa.repeat(language, len(distinct)), "gram": distinct, "n": totals}

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.llm.arrays import expand_ranges, offsets_of, run_starts, scramble
+from blocktime.llm.arrays import expand_ranges, list_array, offsets_of, run_starts, scramble
 from blocktime.llm.shingles import Similarity
 
 PATHS = "array<struct<root: long, branch: long>>"
@@ -35,7 +35,7 @@ class Forest:
 
     @property
     def root_depth(self) -> int:
-        """The values in a root: as many as a pair at the threshold shares about a third of the time."""
+        """The values in a root: as many as a pair at the threshold shares one time in three."""
         return max(round(math.log(1 / 3) / math.log(min(self.similarity.threshold, 0.9))), 1)
 
     @property
@@ -48,7 +48,8 @@ class Forest:
         """The path in each tree of each set of shingle hashes. An empty set has none."""
         trees, root_depth = self.trees, self.root_depth
         sizes = sets.value_lengths().to_numpy()
-        hashes, starts = sets.flatten().to_numpy().astype(np.uint32), offsets_of(sizes)[:-1][sizes > 0]
+        hashes = sets.flatten().to_numpy().astype(np.uint32)
+        starts = offsets_of(sizes)[:-1][sizes > 0]
         seeds = scramble(np.arange(1, trees * root_depth + 1, dtype=np.uint64))
         # Multiplying by an odd number permutes the 32-bit integers.
         minima = [np.minimum.reduceat(hashes * odd, starts) for odd in seeds.astype(np.uint32) | 1]
@@ -61,8 +62,9 @@ class Forest:
         root, branch, depth = digest(0, root_depth), np.uint64(0), root_depth
         for count in _VALUES_PER_LEVEL:
             branch, depth = branch << 8 | digest(depth, count) >> 56, depth + count
-        paths = pa.StructArray.from_arrays([root.view(np.int64), branch.view(np.int64)], ["root", "branch"])
-        return pa.ListArray.from_arrays(offsets_of((sizes > 0) * trees).astype(np.int32), paths)
+        parts = [root.view(np.int64), branch.view(np.int64)]
+        paths = pa.StructArray.from_arrays(parts, ["root", "branch"])
+        return list_array(paths, (sizes > 0) * trees)
 
     def neighbours(self, nodes: DataFrame) -> DataFrame:
         """For nodes with ``paths`` and ``n_shingles``, their ``neighbours`` in each tree.
@@ -93,8 +95,11 @@ class Forest:
         own, others = np.repeat(rows, reach), expand_ranges(rows - reach, reach)
         fits = self.similarity.reached(*np.sort([sizes[own], sizes[others]], axis=0))
         counts = np.bincount(own[fits], minlength=len(nodes))
-        neighbours = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), nodes[others[fits]])
-        columns = {"node": nodes, "neighbours": neighbours, "open_root": pa.array(roots, mask=~is_open)}
+        columns = {
+            "node": nodes,
+            "neighbours": list_array(nodes[others[fits]], counts),
+            "open_root": pa.array(roots, mask=~is_open),
+        }
         return pa.record_batch(columns).filter(is_open | (counts > 0))
 
 

@@ -97,7 +97,8 @@ def _link(nodes: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
         links = stash(_confirm(pairs, texts, forest.similarity), "links")
         return components if links.isEmpty() else connected_components(links.union(components))
 
-    components = connected_components(_confirm(_most_promising(proposals), texts, forest.similarity))
+    first_links = _confirm(_most_promising(proposals), texts, forest.similarity)
+    components = connected_components(first_links)
     apart = with_component(proposals, components, "node", "own")
     apart = with_component(apart, components, "other", "theirs").where("own != theirs")
     components = extended(components, apart)
@@ -105,20 +106,23 @@ def _link(nodes: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     undecided = stash(_under_divided_roots(entries, components).join(texts, "node"), "undecided")
     if undecided.isEmpty():
         return components
-    untried = possible_links(undecided, forest.similarity).join(proposals, ["node", "other"], "anti")
-    return extended(components, untried)
+    possible = possible_links(undecided, forest.similarity)
+    return extended(components, possible.join(proposals, ["node", "other"], "anti"))
 
 
 def _most_promising(proposals: DataFrame) -> DataFrame:
     """For each node, the smaller and the larger neighbour that most trees propose."""
-    down = proposals.groupBy("node").agg(F.max_by("other", F.struct("trees", "other")).alias("other"))
-    up = proposals.groupBy("other").agg(F.max_by("node", F.struct("trees", "node")).alias("node"))
+    down, up = (
+        proposals.groupBy(own).agg(F.max_by(partner, F.struct("trees", partner)).alias(partner))
+        for own, partner in (("node", "other"), ("other", "node"))
+    )
     return down.unionByName(up).distinct()
 
 
 def _under_divided_roots(entries: DataFrame, components: DataFrame) -> DataFrame:
     """The nodes of the open roots that still hold more than one component."""
-    members = with_component(entries.where("open_root IS NOT NULL"), components, "node", "component")
+    members = entries.where("open_root IS NOT NULL")
+    members = with_component(members, components, "node", "component")
     is_divided = F.min("component") != F.max("component")
     divided = members.groupBy("open_root").agg(is_divided.alias("divided")).where("divided")
     members = members.join(stash(divided, "roots"), "open_root", "left_semi")

@@ -17,11 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.literals import array_literal
-from blocktime.llm.arrays import expand_ranges, offsets_of, run_starts
+from blocktime.llm.arrays import expand_ranges, list_array, run_starts
 from blocktime.llm.corpus import stash
 from blocktime.llm.quantiser import Quantiser, as_matrix, fit_quantiser
 
@@ -37,7 +37,7 @@ _MATCHES = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
-    """A table of ``list_id``, ``vec_id``, ``embedding`` and one column per block, and its layout."""
+    """A table of ``list_id``, ``vec_id``, ``embedding`` and a column per block."""
 
     table: DataFrame
     quantiser: Quantiser
@@ -45,7 +45,9 @@ class VectorIndex:
     list_sizes: np.ndarray
 
 
-def build_index(vectors: DataFrame, block_width: int = 16, sample_size: int = 20_000) -> VectorIndex:
+def build_index(
+    vectors: DataFrame, block_width: int = 16, sample_size: int = 20_000
+) -> VectorIndex:
     """Index every vector. The centroids are fitted on a hash sample of at most ``sample_size``."""
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
     dimensions, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -88,25 +90,27 @@ def nearest_neighbours(
         ranked = quantiser.rank_lists(quantiser.rotate(as_matrix(embeddings, quantiser.dimensions)))
         chosen = np.cumsum(sizes[ranked], axis=1) - sizes[ranked] <= k
         chosen[:, :probes] = True
-        return pa.ListArray.from_arrays(offsets_of(chosen.sum(axis=1)).astype(np.int32), ranked[chosen])
+        return list_array(ranked[chosen], chosen.sum(axis=1))
 
-    queries = _one_per_id(_usable(queries, quantiser.dimensions)).withColumnRenamed("vec_id", "query_id")
-    lists = F.arrow_udf(choose_lists, "array<long>")("embedding")
-    queries = stash(queries.withColumn("lists", lists), "queries")
+    lists = F.arrow_udf(choose_lists, "array<long>")("embedding").alias("lists")
+    queries = _one_per_id(_usable(queries, quantiser.dimensions)).toDF("query_id", "embedding")
+    queries = stash(queries.select("*", lists), "queries")
 
-    def scan(bounded: DataFrame, first: int, count: int) -> DataFrame:
+    def scan(asking: DataFrame, worst: Column, first: int, count: int) -> DataFrame:
+        worst = F.coalesce(worst, F.lit(-math.inf)).alias("worst")
         list_id = F.explode(F.slice("lists", first + 1, count)).alias("list_id")
-        return _scan_lists(index, bounded.select("query_id", "embedding", "worst", list_id), k, confidence)
+        probed = asking.select("query_id", "embedding", worst, list_id)
+        return _scan_lists(index, probed, k, confidence)
 
     early = math.ceil(probes / 8)
-    found = stash(_best(scan(queries.withColumn("worst", F.lit(-math.inf)), 0, early), k), "found")
-    worst = found.where(F.col("rank") == k).select("query_id", F.col("score").alias("worst"))
-    later = scan(queries.join(worst, "query_id", "left").fillna(-math.inf, "worst"), early, len(sizes))
+    found = stash(_best(scan(queries, F.lit(None), 0, early), k), "found")
+    bounded = queries.join(found.where(F.col("rank") == k), "query_id", "left")
+    later = scan(bounded, F.col("score"), early, quantiser.lists)
     return _best(found.drop("rank").unionByName(later), k)
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of an exhaustive search's neighbours that another search found; 1 if it has none."""
+    """The share of an exhaustive search's neighbours that were found; 1 if it has none."""
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
     judged = exact.join(hits, ["query_id", "vec_id"], "left")
     return judged.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
@@ -115,7 +119,7 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
 def adaptive_scan(
     queries: np.ndarray, blocks: Sequence[np.ndarray], bounds: np.ndarray, confidence: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of queries and of candidates whose squared distance may be within the query's bound."""
+    """Rows of queries and candidates whose squared distance may be within the query's bound."""
     dimensions, candidates = queries.shape[1], len(blocks[0])
     asking, offered = np.divmod(np.arange(len(queries) * candidates), candidates)
     distances, seen = np.zeros(len(asking), np.float32), 0
@@ -143,18 +147,19 @@ def _scan_lists(index: VectorIndex, probes: DataFrame, k: int, confidence: float
     slice_rows = np.clip(2 * index.list_sizes.mean(), _STRIP_ROWS, TILE_ROWS)
     slices = _parts_of_list(index.list_sizes, slice_rows)
     batches = _parts_of_list(_rows_per_list(probes, quantiser), TILE_ROWS)
+    parts = {"slice": slices, "batch": batches}
 
-    def tiled(rows: DataFrame, key: str, own: tuple[str, Column], other: tuple[str, Column]):
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         rows = rows.where((slices > 0) & (batches > 0))
-        rows = rows.withColumn(own[0], F.pmod(F.xxhash64(key), own[1]) + 1)
-        rows = rows.withColumn(other[0], F.explode(F.sequence(F.lit(1), other[1])))
-        return rows.groupBy("list_id", "slice", "batch")
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(key), parts[own]) + 1)
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(1), parts[other])))
+        return rows.groupBy("list_id", *parts)
 
     def scan_tile(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         return _scan_tile(candidates, queries, quantiser, blocks, k, confidence)
 
-    candidates = tiled(index.table, "vec_id", ("slice", slices), ("batch", batches))
-    queries = tiled(probes, "query_id", ("batch", batches), ("slice", slices))
+    candidates = tiled(index.table, "vec_id", "slice", "batch")
+    queries = tiled(probes, "query_id", "batch", "slice")
     return candidates.cogroup(queries).applyInArrow(scan_tile, _MATCHES)
 
 
@@ -209,7 +214,8 @@ def _paired_products(
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
@@ -238,5 +244,4 @@ def _parts_of_list(sizes: np.ndarray, rows_per_part: float) -> Column:
 
 
 def _lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    return list_array(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))

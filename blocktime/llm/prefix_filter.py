@@ -43,7 +43,8 @@ def possible_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     # The largest component of a shingle is on one side only, so it is never paired with itself.
     a, b = contenders.where("component != largest").alias("a"), contenders.alias("b")
     differing = sum(F.expr(f"bit_count(a.{word} ^ b.{word})") for word in _BITMAP)
-    overlap = F.least("a.rest", "b.rest", F.shiftright(F.expr("a.shared + b.shared") - differing, 1))
+    by_bitmaps = F.shiftright(F.expr("a.shared + b.shared") - differing, 1)
+    overlap = F.least("a.rest", "b.rest", by_bitmaps)
     pairs = a.join(
         b,
         F.expr("a.shingle = b.shingle AND (a.component < b.component OR b.component = b.largest)")

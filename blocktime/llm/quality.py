@@ -92,7 +92,9 @@ def score_quality(docs: DataFrame, model: QualityModel, cutoff: float = ACCEPT_F
     return scored.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, cutoff: float = ACCEPT_FROM) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, cutoff: float = ACCEPT_FROM
+) -> DataFrame:
     """The rows for which ``score_quality`` predicts 1, unchanged."""
     return docs.where(model.score() >= cutoff)
 

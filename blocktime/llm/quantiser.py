@@ -14,7 +14,7 @@ _TRIAL_NEIGHBOURS = 5
 
 @dataclass(frozen=True, eq=False)
 class Quantiser:
-    """``coverage[p]`` is the share of the sample's true neighbours in the ``p + 1`` nearest lists."""
+    """``coverage[p]`` is the share of true neighbours in the ``p + 1`` nearest lists."""
 
     rotation: np.ndarray
     centroids: np.ndarray
@@ -48,7 +48,7 @@ class Quantiser:
 
 
 def as_matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """Vectors as rows. Each is scaled by a power of two, which keeps cosines and avoids overflow."""
+    """Vectors as rows, each scaled by a power of two, which keeps cosines and avoids overflow."""
     matrix = pc.list_flatten(embeddings).to_numpy().reshape(-1, dimensions)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 

@@ -41,5 +41,6 @@ reachable AS (
     SELECT r.doc_id, l.other FROM reachable r JOIN links l ON l.doc_id = r.other
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reachable GROUP BY ALL) USING (doc_id)
+FROM sets
+JOIN (SELECT doc_id, min(other) AS component_id FROM reachable GROUP BY ALL) USING (doc_id)
 """

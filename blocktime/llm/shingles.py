@@ -13,12 +13,12 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 
-from blocktime.llm.arrays import is_run_start, offsets_of, scramble, split_words
+from blocktime.llm.arrays import is_run_start, list_array, offsets_of, scramble, split_words
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are similar if their shingles of ``words`` words have a Jaccard index of ``threshold``."""
+    """The number of ``words`` in a shingle, and the least Jaccard index of similar texts."""
 
     words: int = 5
     threshold: float = 0.8
@@ -55,4 +55,4 @@ class Similarity:
         for start, end in zip(borders, borders[1:]):
             hashes[start:end].sort()
         is_new = is_run_start(owners, hashes)
-        return pa.ListArray.from_arrays(offsets_of(is_new)[borders].astype(np.int32), hashes[is_new])
+        return list_array(hashes[is_new], np.bincount(owners[is_new], minlength=len(texts)))

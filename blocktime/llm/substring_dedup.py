@@ -29,6 +29,7 @@ from blocktime.llm.arrays import (
     chunks,
     flat_bytes,
     is_run_start,
+    list_array,
     offsets_of,
     run_starts,
 )
@@ -54,13 +55,15 @@ _RESULT = (
 )
 
 
-def remove_repeated_strings(docs: DataFrame, window: int = 100, crowded_from: int = 2048) -> DataFrame:
+def remove_repeated_strings(
+    docs: DataFrame, window: int = 100, crowded_from: int = 2048
+) -> DataFrame:
     """Remove each byte covered by a string of ``window`` bytes that also starts earlier.
 
     Earlier means a smaller ``doc_id``, or an earlier start in the same document. Strings are judged
-    on the input and may overlap. For each row of ``docs``, whatever other columns it has, the result
-    has ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` as half-open byte
-    ranges, and the ``kept`` bytes, in which a character may have been cut.
+    on the input and may overlap. For each row of ``docs``, whatever other columns it has, the
+    result has ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` as half-open
+    byte ranges, and the ``kept`` bytes, in which a character may have been cut.
 
     A null text is empty. Rows with the same id and text are one document and get the same result;
     different texts of one id are ordered by their hashes. A row without an id has no place in the
@@ -75,7 +78,9 @@ def remove_repeated_strings(docs: DataFrame, window: int = 100, crowded_from: in
         """Both uses are the same left join, so they share one shuffle of the texts."""
         return texts.join(by_document, "doc_id", "left").withColumn("version", F.xxhash64("text"))
 
+    # Where a row is sent depends on its batch, so a retried task must form the same batches.
     ranges = with_texts(_shared_anchors(texts, window, crowded_from))
+    ranges = ranges.sortWithinPartitions("doc_id", "version")
     ranges = ranges.mapInArrow(partial(_combined_pieces, window), _RANGES)
     blocks = ranges.repartition("route").sortWithinPartitions("route")
     repeats = blocks.mapInArrow(partial(_find_repeats, window), _REPEATS)
@@ -85,7 +90,8 @@ def remove_repeated_strings(docs: DataFrame, window: int = 100, crowded_from: in
 
 def _shared_anchors(texts: DataFrame, window: int, crowded_from: int) -> DataFrame:
     """Per document, its anchors that occur more than once, as ``calm`` and ``crowded`` ones."""
-    anchors = texts.where("doc_id IS NOT NULL").mapInArrow(partial(_list_anchors, window), _ANCHORS)
+    in_order = texts.where("doc_id IS NOT NULL").sortWithinPartitions("doc_id", "text")
+    anchors = in_order.mapInArrow(partial(_list_anchors, window), _ANCHORS)
     is_shared = F.col("repeats") | (F.count("*").over(Window.partitionBy("anchor", "salt")) > 1)
     shared = anchors.withColumn("repeats", is_shared).where("repeats")
     shared = stash(shared.select("anchor", "doc_id", "witness"), "anchors")
@@ -238,18 +244,14 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         borders = np.concatenate(([0], np.column_stack((starts, stops)).ravel(), [len(data)]))
         stays = np.repeat(np.arange(len(borders) - 1) % 2 == 0, np.diff(borders))
         removed = np.bincount(owners, stops - starts, len(docs)).astype(np.int64)
-        spans = pa.ListArray.from_arrays(
-            np.searchsorted(owners, np.arange(len(docs) + 1)).astype(np.int32),
-            pa.StructArray.from_arrays(
-                [starts - offsets[owners], stops - offsets[owners]], ["start", "stop"]
-            ),
-        )
+        ends = [starts - offsets[owners], stops - offsets[owners]]
+        spans = pa.StructArray.from_arrays(ends, ["start", "stop"])
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"],
                 "n_bytes": np.diff(offsets),
                 "n_removed": removed,
-                "spans": spans,
+                "spans": list_array(spans, np.bincount(owners, minlength=len(docs))),
                 "kept": binary_array(data[stays], offsets - offsets_of(removed)),
             }
         )

@@ -40,7 +40,7 @@ def adjacent_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 
 def _sort_directly(words: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """Sort by the first eight bytes, and each group of ties by the next eight, until none is left."""
+    """Sort by the first eight bytes, then each group of ties by the next eight, and so on."""
     order = suffixes[np.argsort(words[suffixes])]
     slots, opens_group, depth = np.arange(len(order)), is_run_start(words[order]), 8
     while not opens_group.all():

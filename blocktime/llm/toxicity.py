@@ -23,6 +23,7 @@ from blocktime.llm.arrays import (
     chunks,
     count_values,
     expand_ranges,
+    list_array,
     offsets_of,
     split_words,
     text_function,
@@ -116,9 +117,9 @@ def fit_toxicity_model(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
             rows, columns, values = _features(some["text"], terms)
-            offsets = np.searchsorted(rows, np.arange(len(some) + 1)).astype(np.int32)
+            lengths = np.bincount(rows, minlength=len(some))
             lists = [columns.astype(np.int32), values.astype(np.float32)]
-            lists = [pa.ListArray.from_arrays(offsets, items) for items in lists]
+            lists = [list_array(items, lengths) for items in lists]
             yield pa.record_batch([some["grade"], *lists], ["grade", "columns", "values"])
 
     encoded = examples.mapInArrow(encode, "grade int, columns array<int>, values array<float>")
@@ -143,7 +144,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def judge(texts: pa.Array) -> pa.Array:
         above = model.chances_above(texts)
         grades = (above > 0.5).sum(axis=1, dtype=np.int32)
-        return pa.StructArray.from_arrays([grades > 0, above[:, 0], grades, above.sum(axis=1)], names)
+        verdicts = [grades > 0, above[:, 0], grades, above.sum(axis=1)]
+        return pa.StructArray.from_arrays(verdicts, names)
 
     result = unused_name(docs, "result")
     judged = docs.withColumn(result, text_function(judge, _VERDICT)(whole_text()))
@@ -180,7 +182,8 @@ def _words(texts: pa.Array) -> Words:
     parts = split_words(spaced.cast(pa.string()))
     counts = np.bincount(parts.owners, minlength=len(spaced))
     positions = expand_ranges(offsets_of(counts)[tokens.codes], counts[tokens.codes])
-    return Words(parts.distinct, parts.codes[positions], np.repeat(tokens.owners, counts[tokens.codes]))
+    owners = np.repeat(tokens.owners, counts[tokens.codes])
+    return Words(parts.distinct, parts.codes[positions], owners)
 
 
 def _terms_of(words: pa.Array) -> pa.Array:
@@ -206,7 +209,8 @@ def _rates(words: Words, term_columns: pa.Array) -> tuple[np.ndarray, ...]:
         cells.append(words.owners[columns >= 0] << 32 | columns[columns >= 0])
     cells, counts = count_values(np.concatenate(cells))
     rows, columns = np.divmod(cells, 1 << 32)
-    return rows, columns, np.log1p(100 * counts / (np.bincount(words.owners)[rows] + _PADDING_WORDS))
+    percents = 100 * counts / (np.bincount(words.owners)[rows] + _PADDING_WORDS)
+    return rows, columns, np.log1p(percents)
 
 
 def _sum_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

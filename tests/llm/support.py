@@ -33,7 +33,9 @@ def assert_clashing_columns_survive(result: DataFrame) -> None:
     assert set(rows(result.select(*WORKING_NAMES))) == {("theirs",) * len(WORKING_NAMES)}
 
 
-def words(generator: random.Random, count: int, syllables: str = "ka lo mi ne ru sa ti vo") -> list[str]:
+def words(
+    generator: random.Random, count: int, syllables: str = "ka lo mi ne ru sa ti vo"
+) -> list[str]:
     """Nonsense words."""
     parts = syllables.split()
     return ["".join(generator.choices(parts, k=generator.randint(1, 4))) for _ in range(count)]
@@ -56,5 +58,7 @@ def assert_matches_document_sql(result: DataFrame, sql: str, data_dir: str) -> N
         connection.register("documents", pq.read_table(Path(data_dir, "documents.parquet")))
         expected = connection.sql(sql).to_arrow_table()
     actual = result.toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert (actual.schema.names, actual.schema.types) == (
+        expected.schema.names, expected.schema.types
+    )
     assert rows(actual) == rows(expected)

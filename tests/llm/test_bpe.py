@@ -49,7 +49,7 @@ def assert_encodes_like(tokenizer, spark, vocabulary, texts):
     assert coded["decoded"].to_pylist() == [text or "" for text in texts]
 
 
-def test_odd_and_very_long_texts_get_the_ids_of_the_tokenizers_library(spark, vocabulary, tokenizer):
+def test_odd_and_very_long_texts_get_the_ids_of_the_library(spark, vocabulary, tokenizer):
     assert_encodes_like(tokenizer, spark, vocabulary, ODD_TEXTS)
 
 
@@ -71,7 +71,9 @@ def test_every_character_falls_in_the_same_class_as_in_the_library(spark, vocabu
 
 def test_broken_and_unknown_ids_decode_as_in_the_library(spark, vocabulary, tokenizer):
     generator = random.Random(2)
-    lists = [[generator.randrange(300) for _ in range(9)] for _ in range(300)] + [[5, 99_999, 50_256]]
+    lists = [
+        [generator.randrange(300) for _ in range(9)] for _ in range(300)
+    ] + [[5, 99_999, 50_256]]
     table = local_table(spark, enumerate([*lists, None, [None, -1, 64]]), "n long, ids array<int>")
     expected = [tokenizer.decode(ids, skip_special_tokens=False) for ids in lists] + ["", "a"]
     assert rows(decode_ids(table, vocabulary).select("n", "decoded")) == list(enumerate(expected))

@@ -66,7 +66,9 @@ def test_a_hot_text_is_merged_over_several_rounds(spark, many_partitions, monkey
     monkeypatch.setattr(exact_dedup, "ROWS_PER_WORKER", 150)
     generator = random.Random(radix)
     pairs = [(n, "hot" if n % 3 == 0 else f"text {generator.randrange(900)}") for n in range(3000)]
-    assert_rows(find_exact_copies(documents(spark, pairs, 7), radix).drop("row_key"), brute_force(pairs))
+    assert_rows(
+        find_exact_copies(documents(spark, pairs, 7), radix).drop("row_key"), brute_force(pairs)
+    )
 
 
 def test_equal_digests_of_different_texts_are_not_merged(spark):
@@ -77,7 +79,9 @@ def test_equal_digests_of_different_texts_are_not_merged(spark):
         [(bytes(32), *identity, n, n) for n, identity in enumerate(identities)],
         "digest binary, length long, checksum long, doc_id long, row long",
     )
-    assert rows(merge_digest_runs(fingerprints, 2).select("keep_id", "group_size")) == [(0, 2), (2, 2)]
+    assert rows(
+        merge_digest_runs(fingerprints, 2).select("keep_id", "group_size")
+    ) == [(0, 2), (2, 2)]
 
 
 @pytest.mark.parametrize("workers", [1, 2, 8, 9, 1000, 800_000])

@@ -36,13 +36,20 @@ def profile(texts, size):
 
 def test_distances_match_brute_force(spark):
     generator = random.Random(1)
-    pairs = [(lang, ", ".join(words(generator, 30, parts)).title()) for lang, parts in [*LANGUAGES.items()] * 20]
+    pairs = [
+        (lang, ", ".join(words(generator, 30, parts)).title())
+        for lang, parts in [*LANGUAGES.items()] * 20
+    ]
     train, test = pairs[:45], pairs[45:]
-    profiles = {lang: profile([text for own, text in train if own == lang], 40) for lang in LANGUAGES}
+    profiles = {
+        lang: profile([text for own, text in train if own == lang], 40) for lang in LANGUAGES
+    }
     expected = []
     for n, (lang, text) in enumerate(test):
         ranked, own = profiles[lang], profile([text], 25)
-        distance = sum(abs(ranked.index(gram) - at) if gram in ranked else 40 for at, gram in enumerate(own))
+        distance = sum(
+            abs(ranked.index(gram) - at) if gram in ranked else 40 for at, gram in enumerate(own)
+        )
         expected.append((n, lang, 1 - distance / (40 * len(own))))
     docs = documents(spark, enumerate(text for _, text in test))
     found = identify_languages(docs, fit_language_profiles(labelled(spark, train), 40), 25)
@@ -50,10 +57,20 @@ def test_distances_match_brute_force(spark):
 
 
 def test_odd_rows_ties_and_the_end_of_a_long_text(spark):
-    train = [("b", "kalo"), ("a", "kalo"), ("c", "дану"), ("c", "дану"), (None, "xyz"), ("d", None), ("e", "1")]
+    train = [
+        ("b", "kalo"),
+        ("a", "kalo"),
+        ("c", "дану"),
+        ("c", "дану"),
+        (None, "xyz"),
+        ("d", None),
+        ("e", "1"),
+    ]
     profiles = fit_language_profiles(with_clashing_columns(labelled(spark, train), "gram"))
     assert profiles.languages == ["a", "b", "c"]
-    texts = {1: None, 2: "", 3: "12 ?! ²", 4: "Kalo", 5: "kalo " * 20_000 + "дану " * 200_000, None: "д"}
+    texts = {
+        1: None, 2: "", 3: "12 ?! ²", 4: "Kalo", 5: "kalo " * 20_000 + "дану " * 200_000, None: "д"
+    }
     docs = with_clashing_columns(documents(spark, [*texts.items(), (4, "Kalo")]), "score", "lang")
     found = identify_languages(docs, profiles)
     expected = [(None, "c"), (1, "und"), (2, "und"), (3, "und"), (4, "a"), (4, "a"), (5, "c")]
@@ -64,14 +81,22 @@ def test_odd_rows_ties_and_the_end_of_a_long_text(spark):
 
 def test_without_training_rows_every_text_is_undetermined(spark):
     profiles = fit_language_profiles(labelled(spark, []))
-    assert rows(identify_languages(documents(spark, [(1, "kalo")]), profiles)) == [(1, "kalo", "und", 0.0)]
+    assert rows(
+        identify_languages(documents(spark, [(1, "kalo")]), profiles)
+    ) == [(1, "kalo", "und", 0.0)]
     assert identify_languages(documents(spark, []), profiles).collect() == []
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, full_dir):
-    truth = {row[0]: row[1] for row in sample_columns(full_dir, "documents", "doc_id", "lang", "text") if all(row[1:])}
+    truth = {
+        row[0]: row[1]
+        for row in sample_columns(full_dir, "documents", "doc_id", "lang", "text")
+        if all(row[1:])
+    }
     found = rows(document_languages(spark, full_dir))
-    assert all(held == (zlib.crc32(b"%d" % n) % 4 == 2) and 0 <= score <= 1 for n, held, _, score in found)
+    assert all(
+        held == (zlib.crc32(b"%d" % n) % 4 == 2) and 0 <= score <= 1 for n, held, _, score in found
+    )
     assert mean(lang == truth[n] for n, held, lang, _ in found if held and n in truth) >= 0.98
 
 
@@ -79,4 +104,6 @@ def test_held_out_labels_have_no_influence(spark, sample_dir, tmp_path):
     docs = read_corpus_table(spark, sample_dir, "documents")
     falsified = docs.withColumn("lang", F.when(fold(4) == 2, "zz").otherwise(F.col("lang")))
     falsified.write.parquet(f"{tmp_path}/documents.parquet")
-    assert rows(document_languages(spark, str(tmp_path))) == rows(document_languages(spark, sample_dir))
+    assert rows(
+        document_languages(spark, str(tmp_path))
+    ) == rows(document_languages(spark, sample_dir))

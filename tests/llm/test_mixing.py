@@ -25,7 +25,9 @@ def skewed(spark):
 def test_quantiles_invert_the_poisson_distribution(mean):
     chances = np.random.default_rng(1).random(2000)
     masses = [math.exp(n * math.log(mean) - mean - math.lgamma(n + 1)) for n in range(200)]
-    assert (poisson_quantiles(chances, mean) == (np.cumsum(masses) <= chances[:, None]).sum(axis=1)).all()
+    assert (
+        poisson_quantiles(chances, mean) == (np.cumsum(masses) <= chances[:, None]).sum(axis=1)
+    ).all()
 
 
 def test_a_huge_rate_does_not_underflow():
@@ -63,7 +65,9 @@ def test_the_order_is_global_and_depends_on_the_seed_alone(spark, skewed, many_p
 
 
 def test_odd_rows_keep_their_columns(spark):
-    triples = [(None, "a", None), (1, None, "s"), (2, "long " * 100_000, "s"), *[(3, "twice", "s")] * 2]
+    triples = [
+        (None, "a", None), (1, None, "s"), (2, "long " * 100_000, "s"), *[(3, "twice", "s")] * 2
+    ]
     docs = with_clashing_columns(corpus(spark, triples), "copy", "shuffle_key", "volume")
     rates = local_table(spark, [(None, 12.0), ("s", 12.0)], "source string, rate double")
     mixed = mix_sources(docs, rates, numbered=False)

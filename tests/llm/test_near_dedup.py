@@ -45,7 +45,9 @@ def assert_matches_brute_force(spark, texts, forest):
         low, high = sorted((labels[a], labels[b]))
         if low != high:
             labels = [low if label == high else label for label in labels]
-    found = find_near_copies(with_clashing_columns(documents(spark, enumerate(texts)), "kept"), forest)
+    found = find_near_copies(
+        with_clashing_columns(documents(spark, enumerate(texts)), "kept"), forest
+    )
     expected = [(n, len(sets[n]), label, n == label) for n, label in enumerate(labels)]
     assert_rows(found.drop("row_key"), expected)
 
@@ -58,7 +60,7 @@ def edited(generator, base, edits):
 
 
 def crowd(generator):
-    """Variants of one text around the threshold, a few of which have a close variant of their own."""
+    """Variants of one text around the threshold, some with a close variant of their own."""
     base = words(generator, 120)
     variants = [edited(generator, base, generator.choice((1, 2, 3, 4))) for _ in range(250)]
     variants += [edited(generator, variant, 2) for variant in variants[:60]]
@@ -97,7 +99,9 @@ def test_regions_get_deeper_where_a_tree_is_dense(spark):
     sparse = [node(n, 1, n) for n in (10, 11, 12)]
     dense = [node(n, 2, n // 3) for n in range(21, 27)]
     table = local_table(
-        spark, [node(0, 0, 0), *sparse, *dense, node(99, 3, 0)], f"node long, n_shingles long, paths {PATHS}"
+        spark, [
+            node(0, 0, 0), *sparse, *dense, node(99, 3, 0)
+        ], f"node long, n_shingles long, paths {PATHS}"
     )
     assert rows(Forest(STRICT, region_size=3).neighbours(table).where("node NOT IN (0, 99)")) == [
         (11, [10], None),
@@ -134,7 +138,9 @@ def test_components_of_a_long_path_and_a_large_star(spark, many_partitions):
     path = random.Random(6).sample(range(1000), 1000)
     links = [*zip(path, path[1:]), *((5000, leaf) for leaf in range(2000, 4000)), (7000, 7000)]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        found = connected_components(local_table(spark, links, "node long, other long").repartition(5))
+        found = connected_components(
+            local_table(spark, links, "node long, other long").repartition(5)
+        )
     expected = [(n, 0) for n in range(1, 1000)] + [(n, 2000) for n in (*range(2001, 4000), 5000)]
     assert rows(found) == expected
 
@@ -142,7 +148,9 @@ def test_components_of_a_long_path_and_a_large_star(spark, many_partitions):
 def test_repeated_rows_and_null_ids_leave_one_row_per_group(spark):
     generator = random.Random(7)
     text, other = prose(generator), prose(generator)
-    pairs = [(4, text), (4, text), (5, text + " more"), (None, text), (None, other), (6, None), (7, "")]
+    pairs = [
+        (4, text), (4, text), (5, text + " more"), (None, text), (None, other), (6, None), (7, "")
+    ]
     docs = with_clashing_columns(documents(spark, pairs))
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns

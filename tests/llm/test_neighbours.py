@@ -19,7 +19,9 @@ def cosines(pairs, every):
     ids, matrix = [vec_id for vec_id, _ in pairs], np.array([vector for _, vector in pairs])
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     return {
-        query: {other: score for other, score in zip(ids, (matrix * row).sum(axis=1)) if other != query}
+        query: {
+            other: score for other, score in zip(ids, (matrix * row).sum(axis=1)) if other != query
+        }
         for query, row in zip(ids, matrix)
         if query % every == 0
     }
@@ -28,23 +30,31 @@ def cosines(pairs, every):
 def brute_force(pairs, every):
     for query, scores in cosines(pairs, every).items():
         nearest = sorted(scores, key=lambda other: (-scores[other], other))[:5]
-        yield from ((query, rank, other, float(scores[other])) for rank, other in enumerate(nearest, 1))
+        yield from (
+            (query, rank, other, float(scores[other])) for rank, other in enumerate(nearest, 1)
+        )
 
 
-def test_an_exhaustive_search_in_small_tiles_equals_brute_force(spark, many_partitions, monkeypatch):
+def test_an_exhaustive_search_in_small_tiles_equals_brute_force(
+    spark, many_partitions, monkeypatch
+):
     monkeypatch.setattr(neighbours, "TILE_ROWS", 40)
     matrix = np.random.default_rng(1).standard_normal((900, 21))
     matrix[::3] = matrix[0]
     pairs = list(enumerate(matrix.tolist()))
     table = with_clashing_columns(vectors(spark, pairs), "list_id", "score", "rank", "query_id")
-    found = nearest_neighbours(build_index(table), table.where("vec_id % 10 = 0"), recall=1, confidence=math.inf)
+    found = nearest_neighbours(
+        build_index(table), table.where("vec_id % 10 = 0"), recall=1, confidence=math.inf
+    )
     assert_rows(found, brute_force(pairs, 10))
 
 
 def test_clustered_vectors_need_few_lists_for_high_recall(spark):
     random = np.random.default_rng(2)
     matrix = random.standard_normal((40, 96))[random.integers(40, size=6000)]
-    table = vectors(spark, enumerate((matrix + 0.3 * random.standard_normal(matrix.shape)).tolist()))
+    table = vectors(
+        spark, enumerate((matrix + 0.3 * random.standard_normal(matrix.shape)).tolist())
+    )
     index, queries = build_index(table, sample_size=1500), table.where("vec_id % 50 = 0")
     assert index.list_sizes.sum() == 6000
     assert index.quantiser.probes_for(0.98) < index.quantiser.lists / 5
@@ -63,8 +73,12 @@ def test_a_far_candidate_is_abandoned_on_its_first_block():
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1.0, 0.0]), (1, [1e300, 1e300]), (2, [-1e-300, 0.0]), (3, [0.0, 2.0])]
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
-    table = vectors(spark, [*usable, usable[3], (3, [5.0, 5.0]), (None, [1.0, 0.0]), *enumerate(unusable, 50)])
+    unusable = [
+        None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]
+    ]
+    table = vectors(
+        spark, [*usable, usable[3], (3, [5.0, 5.0]), (None, [1.0, 0.0]), *enumerate(unusable, 50)]
+    )
     found = nearest_neighbours(build_index(table), table.where("vec_id NOT BETWEEN 1 AND 3"))
     assert_rows(found, [(0, 1, 1, math.sqrt(0.5)), (0, 2, 3, 0.0), (0, 3, 2, -1.0)])
 
@@ -76,9 +90,13 @@ def test_without_candidates_there_are_no_rows(spark, pairs):
 
 
 def test_the_query_finds_nine_in_ten_true_neighbours_with_exact_scores(spark, full_dir):
-    pairs = [pair for pair in sample_columns(full_dir, "embeddings", "vec_id", "embedding") if pair[1]]
+    pairs = [
+        pair for pair in sample_columns(full_dir, "embeddings", "vec_id", "embedding") if pair[1]
+    ]
     result = nearest_embeddings(spark, full_dir)
-    assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    assert result.dtypes == [
+        ("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")
+    ]
     found, scores = rows(result), cosines(pairs, 50)
     true = {(query, other) for query, _, other, _ in brute_force(pairs, 50)}
     assert len(found) == len(true)

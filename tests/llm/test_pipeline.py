@@ -36,8 +36,13 @@ def test_each_stage_takes_effect_and_bears_odd_rows(spark, labels_dir):
     texts |= {n: f"BUY!! NOW!! $$$ {n} " * 20 for n in range(200, 230)}
     texts |= {300: texts[0].replace(" ", "  "), 301: texts[1] + " Extra."}
     texts |= {400: None, 401: "", 402: prose(generator, 20_000)}
-    table = [(n, text, None, None if n == 5 else "web", None) for n, text in [*texts.items(), (2, texts[2])]]
-    docs = with_clashing_columns(local_table(spark, table, TABLES["documents"]), "score", "copy", "ids")
+    table = [
+        (n, text, None, None if n == 5 else "web", None)
+        for n, text in [*texts.items(), (2, texts[2])]
+    ]
+    docs = with_clashing_columns(
+        local_table(spark, table, TABLES["documents"]), "score", "copy", "ids"
+    )
 
     ids = apply_stages(spark, docs, labels_dir)
     assert ids["quality"] == [None, *sorted([2, *range(200), 300, 301, 400, 401, 402])]

@@ -34,7 +34,9 @@ def trusted(spark, ids):
 def web(spark):
     """Three documents in ten are junk."""
     generator = random.Random(1)
-    texts = [junk(generator, n % 10) if n % 10 < 3 else prose(generator, 1 + n % 9) for n in range(2000)]
+    texts = [
+        junk(generator, n % 10) if n % 10 < 3 else prose(generator, 1 + n % 9) for n in range(2000)
+    ]
     return with_clashing_columns(documents(spark, enumerate(texts)), "trusted")
 
 
@@ -62,7 +64,9 @@ def test_an_overstated_prior_does_not_drive_the_weights_apart(spark, web, model)
 def test_odd_rows_get_a_score_from_their_whole_text(spark, model):
     generator = random.Random(2)
     spoiled = prose(generator, 100) + junk(generator, 0) * 3000
-    pairs = [(1, None), (2, ""), (2, ""), (None, "日本語"), (3, prose(generator, 20_000)), (4, spoiled)]
+    pairs = [
+        (1, None), (2, ""), (2, ""), (None, "日本語"), (3, prose(generator, 20_000)), (4, spoiled)
+    ]
     scored = score_quality(with_clashing_columns(documents(spark, pairs), "score"), model)
     scores = dict(rows(scored.select("doc_id", "score")))
     assert scored.count() == len(pairs) and all(0 <= score <= 1 for score in scores.values())
@@ -82,7 +86,9 @@ def test_the_query_is_accurate_on_held_out_documents(spark, full_dir):
     assert all(held == (zlib.crc32(b"%d" % n) % 5 == 0) for n, held, *_ in scored)
     assert all(predicted == (score >= 0.3) for *_, score, predicted in scored)
     for label, least in ((0, 0.8), (1, 0.97)):
-        assert mean(guess == label for n, held, _, guess in scored if held and truth.get(n) == label) >= least
+        assert mean(
+            guess == label for n, held, _, guess in scored if held and truth.get(n) == label
+        ) >= least
 
 
 def test_held_out_labels_have_no_influence(spark, sample_dir, tmp_path):

@@ -29,7 +29,9 @@ def brute_force(pairs, window):
             "doc_id": doc_id,
             "n_bytes": len(data),
             "n_removed": sum(removed),
-            "spans": [{"start": run.start(), "stop": run.end()} for run in re.finditer(b"\1+", removed)],
+            "spans": [
+                {"start": run.start(), "stop": run.end()} for run in re.finditer(b"\1+", removed)
+            ],
             "kept": bytes(byte for byte, gone in zip(data, removed) if not gone),
         }
     return results
@@ -37,7 +39,9 @@ def brute_force(pairs, window):
 
 def assert_matches_brute_force(spark, pairs, window=100, **options):
     docs = with_clashing_columns(documents(spark, pairs), "kept", "repeats", "start")
-    found, expected = records(remove_repeated_strings(docs, window, **options)), brute_force(pairs, window)
+    found, expected = records(
+        remove_repeated_strings(docs, window, **options)
+    ), brute_force(pairs, window)
     assert len(found) == len(pairs)
     assert [row["doc_id"] for row in found if row != expected[row["doc_id"]]] == []
 
@@ -88,16 +92,28 @@ def test_repetitive_texts_match_brute_force_in_small_batches(spark, many_partiti
 def test_a_line_in_many_surroundings_and_a_hot_copy_are_exact(spark, many_partitions, crowded_from):
     generator = random.Random(2)
     line, hot = prose(generator)[:95], prose(generator)
-    texts = [hot if n % 3 == 0 else prose(generator, 1) + line + prose(generator, 1) for n in range(1500)]
+    texts = [
+        hot if n % 3 == 0 else prose(generator, 1) + line + prose(generator, 1) for n in range(1500)
+    ]
     assert_matches_brute_force(spark, list(enumerate(texts)), crowded_from=crowded_from)
 
 
 def test_repeated_rows_agree_and_a_row_without_id_stays_whole(spark):
     generator = random.Random(3)
     text, shared = prose(generator), prose(generator)
-    pairs = [(None, text), (1, text), (1, text), (2, text), (2, text), (3, shared + "a"), (3, shared + "b")]
+    pairs = [
+        (None, text),
+        (1, text),
+        (1, text),
+        (2, text),
+        (2, text),
+        (3, shared + "a"),
+        (3, shared + "b"),
+    ]
     found = remove_repeated_strings(documents(spark, pairs)).select("doc_id", "n_removed")
-    assert rows(found) == [(None, 0), (1, 0), (1, 0), *[(2, len(text))] * 2, (3, 0), (3, len(shared))]
+    assert rows(found) == [
+        (None, 0), (1, 0), (1, 0), *[(2, len(text))] * 2, (3, 0), (3, len(shared))
+    ]
 
 
 def test_no_rows_give_no_rows(spark):
@@ -109,7 +125,13 @@ def test_the_query_matches_brute_force_and_shuffles_the_texts_once(spark, full_d
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = repeated_strings(spark, full_dir)
         assert rows(result) == [
-            (r["doc_id"], r["n_bytes"], r["n_removed"], len(r["spans"]), sha256(r["kept"]).hexdigest())
+            (
+                r["doc_id"],
+                r["n_bytes"],
+                r["n_removed"],
+                len(r["spans"]),
+                sha256(r["kept"]).hexdigest(),
+            )
             for r in expected
         ]
     assert "ReusedExchange" in physical_plan(result)

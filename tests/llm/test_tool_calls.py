@@ -103,8 +103,12 @@ def test_nulls_and_repeated_rows(spark):
 
 
 def test_equal_conversations_serialise_to_the_same_canonical_text(spark):
-    spellings = {1: '{"terms": [1.0, 2e1], "mode": "\\u0065xact"}', None: '{"mode":"exact","terms":[1,20]}'}
-    messages = [asks(0, call("a", name="add", arguments=text), conv_id=n) for n, text in spellings.items()]
+    spellings = {
+        1: '{"terms": [1.0, 2e1], "mode": "\\u0065xact"}', None: '{"mode":"exact","terms":[1,20]}'
+    }
+    messages = [
+        asks(0, call("a", name="add", arguments=text), conv_id=n) for n, text in spellings.items()
+    ]
     messages += [answers(1, "a", 'é "21"\n', conv_id=n) for n in spellings]
     parts = records(serialise_conversations(link_tool_calls(chat(spark, messages), TOOLS)))
     events = (
@@ -150,7 +154,9 @@ def test_arguments_that_nest_without_end_are_malformed():
 
 def test_violations_say_where_and_what():
     assert list(violations({"terms": [0, 5], "mode": None}, ADD)) == []
-    assert list(violations({"terms": [], "mode": True}, ADD)) == ["$.mode anyOf", "$.terms minItems"]
+    assert list(
+        violations({"terms": [], "mode": True}, ADD)
+    ) == ["$.mode anyOf", "$.terms minItems"]
     assert list(violations({"terms": [-1, True, 0.5], "x": 0}, ADD)) == [
         "$.terms[0] minimum",
         "$.terms[1] type",
