@@ -31,7 +31,12 @@ def deploy(spark: SparkSession, model: Model, models: str) -> None:
 
 
 def retrain_and_promote(
-    labelled: DataFrame, judged: DataFrame, requests: Requests, models: str, output: str, run_id: str
+    labelled: DataFrame,
+    judged: DataFrame,
+    requests: Requests,
+    models: str,
+    output: str,
+    run_id: str,
 ) -> DataFrame:
     """Train a candidate, promote it if its loss on the ``judged`` flights is lower, and answer.
 
