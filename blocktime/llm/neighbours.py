@@ -71,7 +71,11 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int = 5, recall: float = 0.98, confidence: float = 3.0
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int = 5,
+    recall: float = 0.98,
+    confidence: float = 3.0,
 ) -> DataFrame:
     """Each query's ``k`` nearest found vectors of other ids: ``query_id, rank, vec_id, score``.
 
