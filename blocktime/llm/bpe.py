@@ -198,7 +198,7 @@ class _Codec:
         texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(cuts, cuts[1:])]
         return pa.array(texts, pa.string())
 
-    def _encode_text(self, text: str, pattern: regex.Pattern) -> bytes:
+    def _encode_text(self, text: str, pattern: "regex.Pattern") -> bytes:
         packed = []
         for index, part in enumerate(self.split_at_special(text)):
             if index % 2:
