@@ -5,6 +5,8 @@ works on all that the stage before has kept. All but the last return the columns
 extra ones included. Every stage reads a null text as empty and turns no rows into no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from blocktime.llm.exact_dedup import drop_exact_copies
 from blocktime.llm.mixing import mix_sources, repetition_rates
 from blocktime.llm.near_dedup import drop_near_copies
 from blocktime.llm.quality import drop_low_quality, fit_quality_model
+from blocktime.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stash(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokenised mix")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
