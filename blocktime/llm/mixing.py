@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.llm.arrays import run_starts
 from blocktime.llm.corpus import LOOKUP_BYTES, unused_name, whole_text
 from blocktime.operators.frames import broadcast_if_small, local_table
 from blocktime.session import checkpoint
@@ -98,9 +99,9 @@ def poisson_quantiles(chances: np.ndarray, mean: float) -> np.ndarray:
 
 def _poisson_counts(chances: pa.Array, means: pa.Array) -> pa.Array:
     chances, means = chances.to_numpy(), means.fill_null(0).to_numpy()
-    counts = np.zeros(len(means), np.int32)
-    for mean in np.unique(means):
-        counts[means == mean] = poisson_quantiles(chances[means == mean], mean)
+    counts, by_mean = np.zeros(len(means), np.int32), np.argsort(means)
+    for rows in np.split(by_mean, run_starts(means[by_mean]))[1:]:
+        counts[rows] = poisson_quantiles(chances[rows], means[rows[0]])
     return pa.array(counts)
 
 
