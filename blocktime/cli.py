@@ -17,6 +17,7 @@ from blocktime.jobs import (
     scoring,
     training_tables,
 )
+from blocktime.models.shards import Sharding
 from blocktime.models.store import load_model
 from blocktime.operators.airports import route_distances
 from blocktime.operators.drift import DRIFT_LIMIT, request_drift
@@ -64,6 +65,7 @@ _OPTIONS = {
     "val": {"required": True, "help": "pattern of the validation CSV files"},
     "kind": {"required": True, "choices": ["simple", "deep"]},
     "develop": {"action": "store_true", "help": "run only two epochs of three steps"},
+    "shards-per-round": {"type": int, "default": Sharding.per_round, "help": "cores to keep busy"},
     "model": {"required": True, "help": "folder of a saved model"},
     "models": {"required": True, "help": "folder of the model versions and the serving model"},
     "requests": {"required": True, "help": "JSON files with one request each"},
@@ -163,7 +165,8 @@ def _export_splits(spark: SparkSession, args: Arguments) -> None:
 
 def _train_network(spark: SparkSession, args: Arguments) -> None:
     """Train and save an embedding network."""
-    networks.train_network(spark, args.train, args.val, args.kind, args.output, args.develop)
+    options = args.develop, Sharding(per_round=args.shards_per_round)
+    networks.train_network(spark, args.train, args.val, args.kind, args.output, *options)
 
 
 def _predict(spark: SparkSession, args: Arguments) -> None:
@@ -266,7 +269,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "decision-table": (_decision_table, "source flights-table days-table exact open-last-band"),
     "train-logistic": (_train_logistic, "source flights-table days-table"),
     "export-splits": (_export_splits, "source labelled-table seed"),
-    "train-network": (_train_network, "train val kind develop"),
+    "train-network": (_train_network, "train val kind develop shards-per-round"),
     "predict": (_predict, "requests model"),
     "deploy": (_deploy, "model"),
     "retrain": (_retrain, "source flights-table days-table labelled-table models requests run-id"),

@@ -13,7 +13,7 @@ from blocktime.models.logistic import fit_logistic
 from blocktime.models.model import HIDDEN_LAYERS, Model
 from blocktime.models.network import DEVELOPMENT, Schedule, TrainingState, fit_network, train_epochs
 from blocktime.models.scoring import predict_with_each
-from blocktime.models.shards import training_set
+from blocktime.models.shards import Sharding, training_set
 from blocktime.models.store import from_document, load_model, save_model, to_document
 from blocktime.operators.evaluation import decision_figures
 from blocktime.operators.features import count_codes
@@ -76,6 +76,7 @@ def train_network(
     kind: str,
     output: str,
     develop: bool = False,
+    sharding: Sharding = Sharding(),
 ) -> Model:
     """Train a ``simple`` or ``deep`` network on labelled CSV files, and return it as loaded.
 
@@ -87,13 +88,19 @@ def train_network(
     )
     rows = filter_trainable(train.union(val).withColumnRenamed("label", "ontime"))
     # Ids in other people's files may be blank or repeated, so the whole row decides its shard.
-    with training_set(rows.withColumn("row_key", F.xxhash64(*rows.columns)), "row_key") as data:
+    keyed = rows.withColumn("row_key", F.xxhash64(*rows.columns))
+    with training_set(keyed, "row_key", sharding) as data:
         state = fit_network(data, kind, DEVELOPMENT if develop else Schedule())
     return _save_result(spark, state, output)
 
 
 def resume_training(
-    labelled: DataFrame, key: str, start: TrainingState, schedule: Schedule, output: str
+    labelled: DataFrame,
+    key: str,
+    start: TrainingState,
+    schedule: Schedule,
+    output: str,
+    sharding: Sharding = Sharding(),
 ) -> DataFrame:
     """Train up to the schedule's last epoch, saving every epoch, and return the history.
 
@@ -103,7 +110,7 @@ def resume_training(
     """
     spark = labelled.sparkSession
     state = _last_saved_state(spark, output) or start
-    with training_set(labelled, key) as data:
+    with training_set(labelled, key, sharding) as data:
         for state in train_epochs(data, state, schedule):
             _save_state(spark, state, output)
     _save_result(spark, state, output)

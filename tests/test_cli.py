@@ -23,6 +23,11 @@ def test_from_the_labelled_table_to_a_prediction(spark, sample_dir, tmp_path):
     main(["predict", "--requests", f"{tmp_path}/late.json", "--model", model, *output])
     assert_rows(spark.read.parquet(f"{tmp_path}/predictions").select("cancel_meeting"), [(True,)])
 
+    main(["deploy", "--model", model, "--output", f"{tmp_path}/live"])
+    inputs = ["--source", sample_dir, "--requests", f"{tmp_path}/late.json"]
+    main(["retrain", *inputs, "--models", f"{tmp_path}/live", "--run-id", "next", *output])
+    assert sorted(path.name for path in tmp_path.glob("live/versions/*")) == ["v1", "v2"]
+
 
 def test_months_are_chosen_by_name(spark, tmp_path):
     for month in (3, 4):
@@ -32,6 +37,20 @@ def test_months_are_chosen_by_name(spark, tmp_path):
     assert_rows(ingested_flights(spark, f"{tmp_path}/out").select("month", "carrier"), [(3, "AA")])
 
 
+def test_from_downloads_to_splits_of_a_table_with_its_own_name(spark, tmp_path):
+    header = "FL_DATE,DEP_DELAY,TAXI_OUT,DISTANCE,ARR_DELAY,CANCELLED,DIVERTED\n"
+    downloads, output = tmp_path / "downloads", f"{tmp_path}/out"
+    downloads.mkdir()
+    content = zip_of({"a.csv": header + "2023-03-01,1,2,3,4,0,0\n" * 200})
+    (downloads / "_2023_3.zip").write_bytes(content)
+    folders, name = ["--archives", str(downloads), "--output", output], ["--labelled-table", "own"]
+    main(["ingest-folder", *folders])
+    assert_rows(spark.read.parquet(f"{output}/files").select("flights"), [(200,)])
+    main(["training-tables", *folders, *name, "--run-id", "first"])
+    main(["export-splits", "--source", output, *name, "--output", output])
+    assert spark.read.csv(f"{output}/splits", header=True).select("split").distinct().count() == 3
+
+
 def test_a_stream_can_be_run_once(spark, sample_dir, tmp_path):
     main(["stream-route", "--tables", sample_dir, "--once", "--output", str(tmp_path)])
     assert read_topics(spark, str(tmp_path)).select("topic").distinct().count() == 4
