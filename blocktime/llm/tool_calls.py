@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from blocktime.llm.corpus import stash
 from blocktime.llm.json_arguments import (
@@ -28,13 +29,16 @@ from blocktime.llm.json_arguments import (
     violations,
 )
 from blocktime.operators.ordering import cut_by_range, running
+from blocktime.schemas import ddl
+
+TOOL_CALL = "struct<id: string, name: string, arguments: string, depends_on: array<string>>"
 
 MESSAGE_COLUMNS = {
     "conv_id": "bigint",
     "turn": "bigint",
     "role": "string",
     "text": "string",
-    "tool_calls": "array<struct<id string, name string, arguments string, depends_on array<string>>>",
+    "tool_calls": f"array<{TOOL_CALL}>",
     "tool_call_id": "string",
 }
 
@@ -67,47 +71,25 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     """
     for schema in tools.values():
         require_supported(schema)
-    events = _declared(messages).distinct().withColumn("tiebreak", F.xxhash64(F.to_json(F.struct("*"))))
-    events = stash(events.mapInArrow(partial(_expand, tools), from_arrow_schema(_EVENTS)), "events")
-
-    place, is_call, is_result = F.col("place"), F.expr("kind = 'call'"), F.expr("kind = 'result'")
-    # One row per identifier, however often it is used: the place of its first call and result.
-    ledger = events.where("call_id IS NOT NULL").groupBy(_key("call_id").alias("identifier"))
-    firsts = F.min(F.when(is_call, place)).alias("call"), F.min(F.when(is_result, place)).alias("result")
-    ledger = stash(ledger.agg(*firsts), "ledger").hint("shuffle_hash")
-
-    uses = events.where("call_id IS NOT NULL").withColumn("identifier", _key("call_id"))
-    linked = uses.join(ledger, "identifier", "left")
-    linked = linked.unionByName(events.where("call_id IS NULL"), allowMissingColumns=True)
-    linked = linked.withColumn("event", _key("place")).join(_unmet_needs(events, ledger), "event", "left")
-
-    faults = {
-        "missing_result": is_call & F.col("result").isNull(),
-        "orphan_result": is_result & F.col("call").isNull(),
-        "duplicate_call": is_call & (place != F.col("call")),
-        "duplicate_result": is_result & (place != F.col("result")),
-        "unknown_dependency": F.col("needs_unknown"),
-        "cyclic_dependency": F.col("needs_later"),
-    }
-    found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in faults.items())))
-    placed = linked.select(
-        "conv_id",
-        F.coalesce(F.when(is_result, F.col("call")), place).alias("anchor"),
-        "kind",
-        "place",
-        "call_id",
-        "json",
-        F.array_union("problems", found).alias("problems"),
+    events = _declared(messages).withColumn("tiebreak", F.xxhash64(F.to_json(F.struct("*"))))
+    events = events.mapInArrow(partial(_expand, tools), from_arrow_schema(_EVENTS))
+    events = stash(events.withColumn("row", F.monotonically_increasing_id()), "events")
+
+    # Linking and ordering move only these few columns. The content joins them at the end.
+    outline = events.groupBy("conv_id", "place", "kind", "call_id", "needs")
+    linked, order = _link(outline.agg(F.min("row").alias("row"))), ["anchor", "kind", "place"]
+    blocks = cut_by_range(linked, order, by=["conv_id"])
+    positions = running(blocks, order, {"position": ("sum", F.lit(1))})
+    return events.join(positions.select("row", "position", "faults"), "row").select(
+        *("conv_id", "position", "kind", "call_id", "json"),
+        F.array_union("problems", "faults").alias("problems"),
     )
-    order = ["anchor", "kind", "place"]
-    numbered = running(cut_by_range(placed, order, ["conv_id"]), order, {"position": ("sum", F.lit(1))})
-    return numbered.select("conv_id", "position", "kind", "call_id", "json", "problems")
 
 
 def serialise_conversations(events: DataFrame, events_per_part: int = 256) -> DataFrame:
-    """Linked events as canonical JSON documents: ``conv_id, part, n_events, n_calls, problems, json``.
+    """Linked events as canonical JSON: ``conv_id, part, n_events, n_calls, problems, json``.
 
-    A conversation goes on in a new ``part``, counted from 0, after every ``events_per_part`` events.
+    A conversation goes on in a new ``part``, counted from 0, every ``events_per_part`` events.
     """
     part = F.expr(f"(position - 1) DIV {int(events_per_part)}").alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
@@ -127,7 +109,7 @@ def serialise_conversations(events: DataFrame, events_per_part: int = 256) -> Da
 
 
 def topological_order(needs: Sequence[set[int]]) -> list[int]:
-    """Positions in an order that meets their needs, earliest first. Those behind a cycle are left out."""
+    """The earliest order of positions that meets their needs, without those behind a cycle."""
     waiting, needed_by = [len(own) for own in needs], [[] for _ in needs]
     for position, own in enumerate(needs):
         for needed in own:
@@ -143,32 +125,65 @@ def topological_order(needs: Sequence[set[int]]) -> list[int]:
 
 
 def _declared(messages: DataFrame) -> DataFrame:
-    absent = {"tool_calls", "tool_call_id"} - set(messages.columns)
-    columns = {name: F.lit(None) if name in absent else F.col(name) for name in MESSAGE_COLUMNS}
-    return messages.select(*(c.cast(MESSAGE_COLUMNS[name]).alias(name) for name, c in columns.items()))
+    for name in ("tool_calls", "tool_call_id"):
+        if name not in messages.columns:
+            messages = messages.withColumn(name, F.lit(None).cast(MESSAGE_COLUMNS[name]))
+    return messages.to(StructType.fromDDL(ddl(MESSAGE_COLUMNS)))
 
 
-def _key(name: str) -> Column:
-    """A key within a conversation. Unlike bare columns, structs with null fields match in a join."""
-    return F.struct("conv_id", F.col(name).alias("value"))
+def _link(events: DataFrame) -> DataFrame:
+    """Add the ``anchor``, which for a result is the place of its call, and any ``faults``."""
+    place, is_call, is_result = F.col("place"), F.expr("kind = 'call'"), F.expr("kind = 'result'")
+    uses = events.where("call_id IS NOT NULL").withColumn("identifier", _identifier("call_id"))
+    # One row per identifier, however often it is used: the place of its first call and result.
+    ledger = uses.groupBy("identifier").agg(
+        F.min(F.when(is_call, place)).alias("call"), F.min(F.when(is_result, place)).alias("result")
+    )
+    ledger = stash(ledger, "ledger").hint("shuffle_hash")
+    linked = (
+        uses.join(ledger, "identifier", "left")
+        .unionByName(events.where("call_id IS NULL"), allowMissingColumns=True)
+        .join(_unmet_needs(events, ledger), "row", "left")
+    )
+    faults = {
+        "missing_result": is_call & F.col("result").isNull(),
+        "orphan_result": is_result & F.col("call").isNull(),
+        "duplicate_call": is_call & (place != F.col("call")),
+        "duplicate_result": is_result & (place != F.col("result")),
+        "unknown_dependency": F.col("needs_unknown"),
+        "cyclic_dependency": F.col("needs_later"),
+    }
+    found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in faults.items())))
+    anchor = F.coalesce(F.when(is_result, F.col("call")), place).alias("anchor")
+    return linked.select("row", "conv_id", anchor, "kind", "place", found.alias("faults"))
+
+
+def _identifier(name: str) -> Column:
+    """An id within its conversation. Unlike bare columns, structs with nulls match in a join."""
+    return F.struct("conv_id", F.col(name).alias("id"))
 
 
 def _unmet_needs(events: DataFrame, ledger: DataFrame) -> DataFrame:
     """The calls that depend on a call that no earlier message makes."""
-    needs = events.select("conv_id", "place", F.explode("needs").alias("needed"))
-    needs = needs.withColumn("identifier", _key("needed")).join(ledger, "identifier", "left")
+    needs = events.select("row", "conv_id", "place", F.explode("needs").alias("needed"))
+    needs = needs.withColumn("identifier", _identifier("needed")).join(ledger, "identifier", "left")
     is_unknown, is_later = F.col("call").isNull(), F.col("call") > F.col("place")
-    unmet = needs.where(is_unknown | is_later).groupBy(_key("place").alias("event"))
-    return unmet.agg(F.bool_or(is_unknown).alias("needs_unknown"), F.bool_or(is_later).alias("needs_later"))
+    return (
+        needs.where(is_unknown | is_later)
+        .groupBy("row")
+        .agg(F.bool_or(is_unknown).alias("needs_unknown"), F.bool_or(is_later).alias("needs_later"))
+    )
 
 
-def _expand(tools: Mapping[str, Schema], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _expand(
+    tools: Mapping[str, Schema], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        events = [
-            {"conv_id": message["conv_id"], "place": (message["turn"], message["tiebreak"], step)} | event
-            for message in batch.to_pylist()
-            for step, event in enumerate([_message_event(message), *_call_events(message, tools)])
-        ]
+        events = []
+        for message in batch.to_pylist():
+            for step, event in enumerate([_message_event(message), *_call_events(message, tools)]):
+                place = message["turn"], message["tiebreak"], step
+                events.append(event | {"conv_id": message["conv_id"], "place": place})
         yield pa.RecordBatch.from_pylist(events, _EVENTS)
 
 
@@ -185,7 +200,9 @@ def _call_events(message: dict, tools: Mapping[str, Schema]) -> Iterator[dict]:
     calls = [call for call in message["tool_calls"] or () if call is not None]
     positions = {call["id"]: at for at, call in reversed(list(enumerate(calls)))}
     needs = [set(call["depends_on"] or ()) - {None} for call in calls]
-    order = topological_order([{positions[name] for name in own & positions.keys()} for own in needs])
+    order = topological_order(
+        [{positions[name] for name in own & positions.keys()} for own in needs]
+    )
     blocked = set(range(len(calls))) - set(order)
     for at in [*order, *sorted(blocked)]:
         call, problems = calls[at], ["cyclic_dependency"] if at in blocked else []
