@@ -26,6 +26,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return pointers.select("node", F.col("parents")[0].alias("component"))
 
 
+def add_links(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links. Only the links between components are iterated on."""
+    between = across(links, components).select("own", "theirs").toDF("node", "other")
+    merged = connected_components(between)
+    relabelled = with_component(components, merged, "component", "merged").select("node", "merged")
+    return stash(merged.union(relabelled), "components")
+
+
+def across(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose ``node`` and ``other`` lie in two components, ``own`` and ``theirs``."""
+    pairs = with_component(pairs, components, "node", "own")
+    return with_component(pairs, components, "other", "theirs").where("own != theirs")
+
+
 def with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
     """Add the component of the column ``node``. A node that is not listed is its own."""
     lookup = components.select(F.col("node").alias(node), F.col("component").alias(name))

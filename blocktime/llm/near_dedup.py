@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.llm.arrays import chunks
-from blocktime.llm.components import connected_components, with_component
-from blocktime.llm.corpus import keep_rows, row_key, stash, whole_text
+from blocktime.llm.components import across, add_links, connected_components, with_component
+from blocktime.llm.corpus import LOOKUP_BYTES, keep_rows, row_key, stash, whole_text
 from blocktime.llm.lsh_forest import PATHS, Forest
 from blocktime.llm.prefix_filter import possible_links
 from blocktime.llm.shingles import Similarity
+from blocktime.operators.frames import broadcast_if_small
 
 _SKETCHES = f"node long, doc_id long, row_key string, n_shingles long, digest binary, paths {PATHS}"
 
@@ -44,7 +45,8 @@ def find_near_copies(docs: DataFrame, forest: Forest = Forest(Similarity())) ->
     sketches = stash(_sketch(texts, forest), "sketches")
     sets = sketches.where("n_shingles > 0").groupBy("digest")
     sets = stash(sets.agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id")), "sets")
-    components = _link(sketches.join(sets, "node", "left_semi"), texts, forest)
+    copies = broadcast_if_small(sketches.select("node").join(sets, "node", "anti"), LOOKUP_BYTES)
+    components = _link(sketches.join(copies, "node", "anti"), texts, forest)
 
     sets = with_component(sets, components, "node", "component")
     names = stash(sets.groupBy("component").agg(F.min("first_id").alias("component_id")), "names")
@@ -90,24 +92,19 @@ def _link(nodes: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
 
     involved = entries.select(F.explode(F.array_append("neighbours", F.col("node"))).alias("node"))
     involved = nodes.join(involved.distinct(), "node", "left_semi").select("row_key", "node")
-    texts = texts.join(involved, "row_key").select("node", "text").dropDuplicates(["node"])
-    texts = stash(texts, "texts")
+    texts = texts.join(broadcast_if_small(involved, LOOKUP_BYTES), "row_key")
+    texts = stash(texts.select("node", "text").dropDuplicates(["node"]), "texts")
 
-    def extended(components: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = stash(_confirm(pairs, texts, forest.similarity), "links")
-        return components if links.isEmpty() else connected_components(links.union(components))
-
-    first_links = _confirm(_most_promising(proposals), texts, forest.similarity)
-    components = connected_components(first_links)
-    apart = with_component(proposals, components, "node", "own")
-    apart = with_component(apart, components, "other", "theirs").where("own != theirs")
-    components = extended(components, apart)
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return _confirm(pairs, texts, forest.similarity)
 
+    components = connected_components(confirmed(_most_promising(proposals)))
+    components = add_links(components, confirmed(across(proposals, components)))
     undecided = stash(_under_divided_roots(entries, components).join(texts, "node"), "undecided")
     if undecided.isEmpty():
         return components
     possible = possible_links(undecided, forest.similarity)
-    return extended(components, possible.join(proposals, ["node", "other"], "anti"))
+    return add_links(components, confirmed(possible.join(proposals, ["node", "other"], "anti")))
 
 
 def _most_promising(proposals: DataFrame) -> DataFrame:
