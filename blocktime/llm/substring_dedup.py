@@ -46,9 +46,9 @@ _PIECES_PER_BLOCK = 2048
 
 _ANCHORS = "anchor long, doc_id long, salt int, witness long, repeats boolean"
 # A row without a piece is a range of bytes that is already known to be a repeat.
-_RANGES = "route long, doc_id long, version long, start long, stop long, piece binary"
+_RANGES = "route int, doc_id long, version int, start long, stop long, piece binary"
 _PLACE = ["doc_id", "version", "start"]
-_REPEATS = "doc_id long, version long, start long, stop long"
+_REPEATS = "doc_id long, version int, start long, stop long"
 _RESULT = (
     "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>,"
     " kept binary"
@@ -76,7 +76,7 @@ def remove_repeated_strings(
 
     def with_texts(by_document: DataFrame) -> DataFrame:
         """Both uses are the same left join, so they share one shuffle of the texts."""
-        return texts.join(by_document, "doc_id", "left").withColumn("version", F.xxhash64("text"))
+        return texts.join(by_document, "doc_id", "left").withColumn("version", F.hash("text"))
 
     # Where a row is sent depends on its batch, so a retried task must form the same batches.
     ranges = with_texts(_shared_anchors(texts, window, crowded_from))
@@ -168,7 +168,7 @@ def _shared_pieces(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 cut = [content[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
                 yield pa.record_batch(
                     {
-                        "route": routes,
+                        "route": routes.astype(np.int32),
                         "doc_id": docs["doc_id"].take(owners),
                         "version": docs["version"].take(owners),
                         "start": starts - offsets[owners],
@@ -186,7 +186,7 @@ def _reduce_copies(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBat
     is_earliest = is_run_start(keys[0])
     later = pieces.take(order[is_run_start(*keys) & ~is_earliest])
     columns = dict(zip(later.schema.names, later.columns))
-    columns["route"] = pc.add(later["doc_id"], later["start"])
+    columns["route"] = later["doc_id"].cast(pa.int32(), safe=False)
     columns["piece"] = pa.nulls(len(later), later["piece"].type)
     return pieces.take(order[is_earliest]), pa.record_batch(columns)
 
