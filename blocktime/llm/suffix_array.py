@@ -5,10 +5,12 @@ are put in place by one scan over the buckets of first bytes.
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from blocktime.llm.arrays import expand_ranges, is_run_start, run_starts
 
 _BYTE_VALUES = 256
+_KEY_BYTES = 128
 
 
 def eight_byte_words(text: np.ndarray) -> np.ndarray:
@@ -22,7 +24,7 @@ def sort_suffixes(text: np.ndarray) -> np.ndarray:
     runs = run_starts(text)
     rises = np.append(text[runs[:-1]] < text[runs[1:]], False)
     is_smaller = np.repeat(rises, np.diff(runs, append=len(text)))
-    smaller = _sort_directly(eight_byte_words(text), np.flatnonzero(is_smaller))
+    smaller = _sort_directly(text, np.flatnonzero(is_smaller))
     return _induce(text, is_smaller, smaller)
 
 
@@ -39,21 +41,22 @@ def adjacent_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     return np.repeat(ends, np.diff(fresh, append=size))[order] - order
 
 
-def _sort_directly(words: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """Sort by the first eight bytes, then each group of ties by the next eight, and so on."""
+def _sort_directly(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Sort by the first eight bytes, then the groups of ties by the bytes that follow."""
+    words = eight_byte_words(text)
     order = suffixes[np.argsort(words[suffixes])]
+    following = sliding_window_view(np.pad(text, (0, _KEY_BYTES)), _KEY_BYTES)
     slots, opens_group, depth = np.arange(len(order)), is_run_start(words[order]), 8
     while not opens_group.all():
         tied = ~(opens_group & np.append(opens_group[1:], True))
-        slots, opens_group = slots[tied], opens_group[tied]
-        keys, groups = words.take(order[slots] + depth, mode="clip"), np.cumsum(opens_group)
-        is_unsorted = np.zeros(groups[-1] + 1, bool)
-        is_unsorted[groups[1:][~opens_group[1:] & (keys[1:] < keys[:-1])]] = True
-        moving = np.flatnonzero(is_unsorted[groups])
-        ranked = moving[np.lexsort((keys[moving], groups[moving]))]
-        order[slots[moving]], keys[moving] = order[slots[ranked]], keys[ranked]
-        opens_group |= is_run_start(keys)
-        depth += 8
+        slots = slots[tied]
+        # A key starts four bytes early, and those known bytes make way for its group's number.
+        keys = following[np.minimum(order[slots] + depth - 4, len(text))]
+        keys.view(">u4")[:, 0] = np.cumsum(opens_group[tied])
+        ranked = np.argsort(keys.view(f"S{_KEY_BYTES}").ravel(), kind="stable")
+        order[slots] = order[slots[ranked]]
+        opens_group = is_run_start(keys.view(f"V{_KEY_BYTES}").ravel().take(ranked))
+        depth += _KEY_BYTES - 4
     return order
 
 

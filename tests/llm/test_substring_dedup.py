@@ -47,7 +47,7 @@ def assert_matches_brute_force(spark, pairs, window=100, **options):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"a" * 20, b"ab" * 9, b"\0" * 9])))
+@given(st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"a" * 99, b"ab" * 70, b"\0" * 9])))
 def test_suffixes_are_sorted_and_their_common_prefixes_measured(parts):
     data = b"".join(parts) + b"a"
     text = np.frombuffer(data, np.uint8)
