@@ -13,11 +13,11 @@ their vectors. Other columns than ``vec_id`` and ``embedding`` are ignored.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.literals import array_literal
@@ -25,9 +25,13 @@ from blocktime.llm.arrays import expand_ranges, list_array, run_starts
 from blocktime.llm.corpus import stash
 from blocktime.llm.quantiser import Quantiser, as_matrix, fit_quantiser
 
-# A task compares at most this many vectors of a list with about as many of its queries.
+# A task compares about this many vectors at most with as many of the queries that probe them.
 TILE_ROWS = 4096
 
+# Short lists share a shelf, so that a query travels once for all that it probes there.
+_MOST_LISTS_PER_SHELF = 8
+# One vector in this many is scanned ahead of the others.
+_PILOT_STRIDE = 8
 _STRIP_ROWS = 256
 _GATHERED_NUMBERS = 1 << 20
 # Distances in single precision are off by less than this, so ties are never dropped.
@@ -44,6 +48,16 @@ class VectorIndex:
     blocks: list[str]
     list_sizes: np.ndarray
 
+    @property
+    def shelf_width(self) -> int:
+        """How many consecutive lists make a shelf: no more than would fill a tile."""
+        return int(np.clip(TILE_ROWS // max(self.list_sizes.mean(), 1), 1, _MOST_LISTS_PER_SHELF))
+
+    def sum_by_shelf(self, by_list: np.ndarray) -> np.ndarray:
+        """Add up the last axis, which has a number per list, to a number per shelf."""
+        firsts = np.arange(0, self.quantiser.lists, self.shelf_width)
+        return np.add.reduceat(by_list, firsts, axis=-1)
+
 
 def build_index(
     vectors: DataFrame, block_width: int = 16, sample_size: int = 20_000
@@ -67,7 +81,7 @@ def build_index(
     schema = ", ".join(f"{name} array<float>" for name in spans)
     schema = f"list_id long, vec_id long, embedding array<double>, {schema}"
     table = stash(_one_per_id(vectors).mapInArrow(file_away, schema), "vectors")
-    return VectorIndex(table, quantiser, list(spans), _rows_per_list(table, quantiser))
+    return VectorIndex(table, quantiser, list(spans), _rows_per(table, "list_id", quantiser.lists))
 
 
 def nearest_neighbours(
@@ -85,31 +99,33 @@ def nearest_neighbours(
     the bound by ``confidence`` standard errors. With ``recall=1`` and infinite ``confidence`` the
     search is exhaustive.
 
-    The nearest eighth of the lists is scanned first, which gives the rest a tight bound.
+    An eighth of each probed list is scanned first, which gives the rest a tight bound. No vector
+    takes part in both scans.
     """
-    quantiser, sizes = index.quantiser, index.list_sizes
-    probes = quantiser.probes_for(recall)
-
-    def choose_lists(embeddings: pa.Array) -> pa.Array:
-        ranked = quantiser.rank_lists(quantiser.rotate(as_matrix(embeddings, quantiser.dimensions)))
-        chosen = np.cumsum(sizes[ranked], axis=1) - sizes[ranked] <= k
-        chosen[:, :probes] = True
-        return list_array(ranked[chosen], chosen.sum(axis=1))
-
-    lists = F.arrow_udf(choose_lists, "array<long>")("embedding").alias("lists")
+    quantiser, blocks = index.quantiser, index.blocks
     queries = _one_per_id(_usable(queries, quantiser.dimensions)).toDF("query_id", "embedding")
-    queries = stash(queries.select("*", lists), "queries")
+    queries = stash(queries.withColumn("shelves", _choose_lists(index, k, recall)), "queries")
 
-    def scan(asking: DataFrame, worst: Column, first: int, count: int) -> DataFrame:
+    def visits(asking: DataFrame, worst: Column) -> DataFrame:
         worst = F.coalesce(worst, F.lit(-math.inf)).alias("worst")
-        list_id = F.explode(F.slice("lists", first + 1, count)).alias("list_id")
-        probed = asking.select("query_id", "embedding", worst, list_id)
-        return _scan_lists(index, probed, k, confidence)
+        visit = F.posexplode("shelves").alias("shelf", "probed")
+        return asking.select("query_id", "embedding", worst, visit).where("probed != 0")
+
+    unbounded = visits(queries, F.lit(None))
+    sizes = index.sum_by_shelf(index.list_sizes)
+    visitors = _rows_per(unbounded, "shelf", len(sizes))
+
+    def scan_tile(candidates: pa.Table, asking: pa.Table) -> pa.Table:
+        return _scan_tile(candidates, asking, quantiser, blocks, k, confidence)
+
+    def scan(chosen: Column, share: float, probes: DataFrame) -> DataFrame:
+        tiles = _tiles(_shelved(index).where(chosen), sizes * share, probes, visitors)
+        return tiles.applyInArrow(scan_tile, _MATCHES)
 
-    early = math.ceil(probes / 8)
-    found = stash(_best(scan(queries, F.lit(None), 0, early), k), "found")
+    is_pilot = F.pmod(F.hash("vec_id"), F.lit(_PILOT_STRIDE)) == 0
+    found = stash(_best(scan(is_pilot, 1 / _PILOT_STRIDE, unbounded), k), "found")
     bounded = queries.join(found.where(F.col("rank") == k), "query_id", "left")
-    later = scan(bounded, F.col("score"), early, quantiser.lists)
+    later = scan(~is_pilot, 1 - 1 / _PILOT_STRIDE, visits(bounded, F.col("score")))
     return _best(found.drop("rank").unionByName(later), k)
 
 
@@ -145,26 +161,62 @@ def adaptive_scan(
     return asking, offered
 
 
-def _scan_lists(index: VectorIndex, probes: DataFrame, k: int, confidence: float) -> DataFrame:
-    """Scan in tiles: long lists and the queries of popular ones are each split by hash."""
-    quantiser, blocks = index.quantiser, index.blocks
-    slice_rows = np.clip(2 * index.list_sizes.mean(), _STRIP_ROWS, TILE_ROWS)
-    slices = _parts_of_list(index.list_sizes, slice_rows)
-    batches = _parts_of_list(_rows_per_list(probes, quantiser), TILE_ROWS)
+def _choose_lists(index: VectorIndex, k: int, recall: float) -> Column:
+    """For each shelf, a bit for each of its lists that the query in ``embedding`` probes."""
+    # Tasks get the layout of the index, not its table.
+    layout, quantiser, sizes = replace(index, table=None), index.quantiser, index.list_sizes
+    probes = quantiser.probes_for(recall)
+
+    def choose(embeddings: pa.Array) -> pa.Array:
+        ranked = quantiser.rank_lists(quantiser.rotate(as_matrix(embeddings, quantiser.dimensions)))
+        chosen = np.cumsum(sizes[ranked], axis=1) - sizes[ranked] <= k
+        chosen[:, :probes] = True
+        bits = np.zeros_like(ranked)
+        np.put_along_axis(bits, ranked, chosen << ranked % layout.shelf_width, axis=1)
+        return _lists(layout.sum_by_shelf(bits))
+
+    return F.arrow_udf(choose, "array<long>")("embedding")
+
+
+def _shelved(index: VectorIndex) -> DataFrame:
+    """The indexed vectors, each with its ``shelf`` and the ``bit`` of its list there."""
+    return index.table.withColumns(
+        {
+            "shelf": F.expr(f"int(list_id DIV {index.shelf_width})"),
+            "bit": F.expr(f"1 << int(list_id % {index.shelf_width})"),
+        }
+    ).drop("list_id")
+
+
+def _tiles(
+    candidates: DataFrame, sizes: np.ndarray, visits: DataFrame, visitors: np.ndarray
+) -> PandasCogroupedOps:
+    """Pair vectors with queries by shelf. Long shelves and crowds of queries are split by hash."""
+    slices = _parts_of_shelf(sizes, np.clip(2 * sizes.mean(), _STRIP_ROWS, TILE_ROWS))
+    batches = _parts_of_shelf(visitors, TILE_ROWS)
     parts = {"slice": slices, "batch": batches}
 
     def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         rows = rows.where((slices > 0) & (batches > 0))
         rows = rows.withColumn(own, F.pmod(F.xxhash64(key), parts[own]) + 1)
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(1), parts[other])))
-        return rows.groupBy("list_id", *parts)
+        return rows.groupBy("shelf", *parts)
+
+    candidates = tiled(candidates, "vec_id", "slice", "batch")
+    return candidates.cogroup(tiled(visits, "query_id", "batch", "slice"))
 
-    def scan_tile(candidates: pa.Table, queries: pa.Table) -> pa.Table:
-        return _scan_tile(candidates, queries, quantiser, blocks, k, confidence)
 
-    candidates = tiled(index.table, "vec_id", "slice", "batch")
-    queries = tiled(probes, "query_id", "batch", "slice")
-    return candidates.cogroup(queries).applyInArrow(scan_tile, _MATCHES)
+def _strips(
+    candidates: pa.Table, probed: np.ndarray, k: int
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Growing strips of each list in a tile, with the rows of the queries that probe the list."""
+    bits, scanned = candidates["bit"].to_numpy(), 0
+    for bit in np.unique(bits):
+        rest, probing = candidates.filter(bits == bit), np.flatnonzero(probed & bit)
+        while len(rest) and len(probing):
+            strip = rest.slice(0, min(scanned + 2 * k, _STRIP_ROWS))
+            rest, scanned = rest.slice(len(strip)), scanned + len(strip)
+            yield strip, probing
 
 
 def _scan_tile(
@@ -180,15 +232,12 @@ def _scan_tile(
     rotated, lengths = quantiser.rotate(originals), np.linalg.norm(originals, axis=1)
     query_ids, worst = queries["query_id"].to_numpy(), queries["worst"].to_numpy().copy()
     askers, ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    done = 0
-    while done < len(candidates):
-        strip = candidates.slice(done, min(done + 2 * k, _STRIP_ROWS))
-        done += len(strip)
+    for strip, probing in _strips(candidates, queries["probed"].to_numpy(), k):
         parts = [strip[name].combine_chunks().flatten().to_numpy() for name in blocks]
         parts = [part.reshape(len(strip), -1) for part in parts]
-        asking, offered = adaptive_scan(rotated, parts, 2 - 2 * worst, confidence)
+        asking, offered = adaptive_scan(rotated[probing], parts, 2 - 2 * worst[probing], confidence)
 
-        strip_ids = strip["vec_id"].to_numpy()
+        asking, strip_ids = probing[asking], strip["vec_id"].to_numpy()
         is_other = query_ids[asking] != strip_ids[offered]
         asking, offered = asking[is_other], offered[is_other]
         vectors = as_matrix(strip["embedding"], quantiser.dimensions)
@@ -236,15 +285,15 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _rows_per_list(rows: DataFrame, quantiser: Quantiser) -> np.ndarray:
-    counts, sizes = rows.groupBy("list_id").count().toArrow(), np.zeros(quantiser.lists, np.int64)
-    sizes[counts["list_id"].to_numpy()] = counts["count"].to_numpy()
+def _rows_per(rows: DataFrame, number: str, length: int) -> np.ndarray:
+    counts, sizes = rows.groupBy(number).count().toArrow(), np.zeros(length, np.int64)
+    sizes[counts[number].to_numpy()] = counts["count"].to_numpy()
     return sizes
 
 
-def _parts_of_list(sizes: np.ndarray, rows_per_part: float) -> Column:
+def _parts_of_shelf(sizes: np.ndarray, rows_per_part: float) -> Column:
     parts = np.ceil(sizes / rows_per_part).astype(int).tolist()
-    return F.get(array_literal(parts, "bigint"), F.col("list_id").cast("int"))
+    return F.get(array_literal(parts, "bigint"), "shelf")
 
 
 def _lists(matrix: np.ndarray) -> pa.Array:

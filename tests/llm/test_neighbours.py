@@ -62,6 +62,16 @@ def test_clustered_vectors_need_few_lists_for_high_recall(spark):
     assert measure_recall(nearest_neighbours(index, queries), exact) >= 0.95
 
 
+def test_sharing_a_shelf_does_not_change_which_lists_are_probed(spark, monkeypatch):
+    table = vectors(spark, enumerate(np.random.default_rng(3).standard_normal((900, 21)).tolist()))
+    index, queries = build_index(table), table.where("vec_id % 10 = 0")
+    assert index.shelf_width > 1 and index.quantiser.probes_for(0.5) < index.quantiser.lists / 4
+    shared = rows(nearest_neighbours(index, queries, recall=0.5, confidence=math.inf))
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 40)
+    assert index.shelf_width == 1 and len(shared) == 90 * 5
+    assert_rows(nearest_neighbours(index, queries, recall=0.5, confidence=math.inf), shared)
+
+
 def test_a_far_candidate_is_abandoned_on_its_first_block():
     query = np.zeros((1, 64), np.float32)
     # Both lie within the bound, but the second has all its distance in the first block.
