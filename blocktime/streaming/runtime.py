@@ -1,11 +1,13 @@
 """What the streaming jobs share: their options, sinks and the removal of repeated deliveries."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blocktime.operators.frames import cached
@@ -39,13 +41,15 @@ def drop_copies(stream: DataFrame, key: str) -> DataFrame:
 
     Streaming deduplication has no combine step of its own, so a flood of retries would all go to
     one task. Repeats are therefore first removed within each Arrow batch, before the shuffle.
+    Only the keys go to Python for that; the payloads stay in the JVM.
     """
 
-    def first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+    def first_in_batch(keys: pa.Array) -> pa.Array:
+        return pa.array(pc.index_in(keys, keys).to_numpy() == np.arange(len(keys)))
 
-    return stream.mapInArrow(first_in_batch, stream.schema).dropDuplicates([key])
+    # The answer depends on the rest of the batch, so the optimiser must not move filters past it.
+    is_first = F.arrow_udf(first_in_batch, "boolean").asNondeterministic()
+    return stream.where(is_first(key)).dropDuplicates([key])
 
 
 def _start(
