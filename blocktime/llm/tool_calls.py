@@ -42,6 +42,9 @@ MESSAGE_COLUMNS = {
     "tool_call_id": "string",
 }
 
+EVENTS_PER_PART = 256
+PART_JSON = '{"conv_id":%s,"events":[%s],"part":%s}'
+
 # A place orders events: the turn, a hash that breaks ties between messages, and the step in one.
 _PLACE = pa.struct({"turn": pa.int64(), "tiebreak": pa.int64(), "step": pa.int32()})
 _EVENTS = pa.schema(
@@ -71,7 +74,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     """
     for schema in tools.values():
         require_supported(schema)
-    events = _declared(messages).withColumn("tiebreak", F.xxhash64(F.to_json(F.struct("*"))))
+    events = with_tiebreak(declared_messages(messages))
     events = events.mapInArrow(partial(_expand, tools), from_arrow_schema(_EVENTS))
     events = stash(events.withColumn("row", F.monotonically_increasing_id()), "events")
 
@@ -86,16 +89,14 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     )
 
 
-def serialise_conversations(events: DataFrame, events_per_part: int = 256) -> DataFrame:
+def serialise_conversations(events: DataFrame, events_per_part: int = EVENTS_PER_PART) -> DataFrame:
     """Linked events as canonical JSON: ``conv_id, part, n_events, n_calls, problems, json``.
 
     A conversation goes on in a new ``part``, counted from 0, every ``events_per_part`` events.
     """
     part = F.expr(f"(position - 1) DIV {int(events_per_part)}").alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    document = F.format_string(
-        '{"conv_id":%s,"events":[%s],"part":%s}', "conv_id", F.array_join(in_order, ","), "part"
-    )
+    document = F.format_string(PART_JSON, "conv_id", F.array_join(in_order, ","), "part")
     return (
         events.select("conv_id", part, "position", "kind", "json", "problems")
         .groupBy("conv_id", "part")
@@ -124,13 +125,24 @@ def topological_order(needs: Sequence[set[int]]) -> list[int]:
     return order
 
 
-def _declared(messages: DataFrame) -> DataFrame:
+def declared_messages(messages: DataFrame) -> DataFrame:
+    """The messages with exactly the ``MESSAGE_COLUMNS``. Absent tool columns are null."""
     for name in ("tool_calls", "tool_call_id"):
         if name not in messages.columns:
             messages = messages.withColumn(name, F.lit(None).cast(MESSAGE_COLUMNS[name]))
     return messages.to(StructType.fromDDL(ddl(MESSAGE_COLUMNS)))
 
 
+def with_tiebreak(messages: DataFrame) -> DataFrame:
+    """Add the hash of the content, which orders the declared messages of one turn."""
+    return messages.withColumn("tiebreak", F.xxhash64(F.to_json(F.struct("*"))))
+
+
+def events_of(message: dict, tools: Mapping[str, Schema]) -> list[dict]:
+    """A message or result, then its calls in topological order, with their arguments checked."""
+    return [_message_event(message), *_call_events(message, tools)]
+
+
 def _link(events: DataFrame) -> DataFrame:
     """Add the ``anchor``, which for a result is the place of its call, and any ``faults``."""
     place, is_call, is_result = F.col("place"), F.expr("kind = 'call'"), F.expr("kind = 'result'")
@@ -181,7 +193,7 @@ def _expand(
     for batch in batches:
         events = []
         for message in batch.to_pylist():
-            for step, event in enumerate([_message_event(message), *_call_events(message, tools)]):
+            for step, event in enumerate(events_of(message, tools)):
                 place = message["turn"], message["tiebreak"], step
                 events.append(event | {"conv_id": message["conv_id"], "place": place})
         yield pa.RecordBatch.from_pylist(events, _EVENTS)
