@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.literals import array_literal
 from blocktime.llm.arrays import expand_ranges, list_array, run_starts
-from blocktime.llm.corpus import stash
+from blocktime.llm.corpus import LOOKUP_BYTES, stash
 from blocktime.llm.quantiser import Quantiser, as_matrix, fit_quantiser
+from blocktime.operators.frames import broadcast_if_small
 
 # A task compares about this many vectors at most with as many of the queries that probe them.
 TILE_ROWS = 4096
@@ -282,7 +283,11 @@ def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
-    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    """The least vector of each id. Ids are counted first, so that most vectors need not move."""
+    repeated = vectors.groupBy("vec_id").count().where("count > 1").select("vec_id")
+    repeated = broadcast_if_small(repeated, LOOKUP_BYTES)
+    least = vectors.join(repeated, "vec_id", "semi").groupBy("vec_id").agg(F.min("embedding"))
+    return vectors.join(repeated, "vec_id", "anti").union(least)
 
 
 def _rows_per(rows: DataFrame, number: str, length: int) -> np.ndarray:
