@@ -22,7 +22,7 @@ def preview(rows: DataFrame, n: int = 5, key: str | None = None) -> DataFrame:
 
 def most_delayed(flights: DataFrame, k: int | None = 5, key: str = "flight_id") -> DataFrame:
     """The ``k`` longest departure delays, or with None all flights, numbered by ``place``."""
-    order = [F.desc("dep_delay"), F.asc(key)]
+    order = [F.isnull("dep_delay"), -F.col("dep_delay"), key]
     if k is None:
         return number_rows(flights, order, "place").select("place", *flights.columns)
     # A top-k result is a single sorted partition, in which the generated ids count up from 0.

@@ -5,6 +5,7 @@ Tasks work inside blocks, and only one summary row per block is carried from blo
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from blocktime.session import checkpoint
 
 _GROUP = "_group"
 _BLOCK = "_block"
+_KEY = "_key"
+
+# The low bits of a generated id count the rows of its partition.
+_IDS_PER_PARTITION = 1 << 33
 
 
 def _add(earlier: Column, own: Column) -> Column:
@@ -65,24 +70,31 @@ def running(
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Sort the rows and number them from 1 without gaps, with one shuffle of the data.
+    """Sort the rows by ascending values, nulls first, and number them from 1 without gaps.
 
+    The ranges and their sizes come from the sort keys alone, so whole rows are computed once,
+    shuffled once and never stored. The keys must be the same each time that they are computed.
     The partitions of the result are in order, so files written from it are in order too.
     """
-    ranged = checkpoint(
-        rows.orderBy(*order).withColumns(
-            {_BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}
-        )
-    )
-    # One row per partition: its ids are consecutive, so a single shift makes them global.
-    extents = sorted(ranged.groupBy(_BLOCK).agg(F.min(name), F.count("*")).collect())
-    shifts = [0] * (extents[-1][0] + 1 if extents else 0)
-    next_number = 1
-    for block, first_id, size in extents:
-        shifts[block] = next_number - first_id
-        next_number += size
-    shift = F.get(array_literal(shifts, "bigint"), _BLOCK)
-    return ranged.withColumn(name, F.col(name) + shift).drop(_BLOCK)
+    keyed = rows.withColumn(_KEY, F.struct(*order))
+    keys = keyed.select(_KEY).repartitionByRange(_KEY).withColumn(_BLOCK, F.spark_partition_id())
+    # One row per shuffle partition. Equal keys share a range, so its first key delimits it exactly.
+    ranges = keys.groupBy(_BLOCK).agg(F.min(_KEY).alias("first"), F.count("*").alias("size"))
+    ranges = checkpoint(ranges.agg(F.sort_array(F.collect_list(F.struct("first", "size")))))
+    firsts, sizes = (ranges.select(ranges[0][field]) for field in ("first", "size"))
+    starts = list(accumulate(sizes.first()[0][:-1], initial=1))
+
+    # A binary search for the last range that starts at or before the key.
+    placed, block = keyed.withColumn(_BLOCK, F.lit(0)), F.col(_BLOCK)
+    for bit in reversed(range((len(starts) - 1).bit_length())):
+        later = block + (1 << bit)
+        is_reached = F.get(firsts.scalar(), later) <= F.col(_KEY)
+        placed = placed.withColumn(_BLOCK, F.when(is_reached, later).otherwise(block))
+
+    ranged = placed.drop(_KEY).repartitionById(len(starts), block).sortWithinPartitions(*order)
+    start = F.get(array_literal(starts, "bigint"), block)
+    number = start + F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    return ranged.withColumn(name, number).drop(_BLOCK)
 
 
 def latest_per_key(

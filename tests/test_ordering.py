@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -40,7 +41,7 @@ def test_a_hot_group_is_divided_among_tasks(spark, skewed):
 
 
 def test_rows_are_numbered_without_gaps_and_stay_in_order(spark, skewed):
-    order = [F.desc("value"), "position"]
+    order = [-F.col("value"), "position"]
     numbered = records(ordering.number_rows(local_table(spark, skewed * 2, SCHEMA), order, "place"))
     expected = sorted(skewed * 2, key=lambda row: (-row[2], row[1]))
     assert [tuple(row.values()) for row in numbered] == [
@@ -48,6 +49,27 @@ def test_rows_are_numbered_without_gaps_and_stay_in_order(spark, skewed):
     ]
 
 
+@pytest.mark.parametrize("size", [0, 1, 5, 2000])
+def test_null_and_tied_keys_are_numbered_too(spark, skewed, size):
+    table = local_table(spark, skewed[:size], SCHEMA)
+    numbered = records(ordering.number_rows(table, ["key"], "place"))
+    expected = sorted((key for key, _, _ in skewed[:size]), key=lambda key: key or "")
+    assert [(row["place"], row["key"]) for row in numbered] == list(enumerate(expected, start=1))
+
+
+def test_numbering_computes_other_columns_once_and_divides_a_hot_value(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(ids):
+        computed.add(len(ids))
+        return ids
+
+    table = spark.range(3000).withColumn("costly", F.arrow_udf(counting, "long")("id"))
+    numbered = ordering.number_rows(table, [F.col("id") % 3 > 0, "id"], "place")
+    sizes = Counter(task for *_, task in rows(numbered.withColumn("task", F.spark_partition_id())))
+    assert computed.value == sizes.total() == 3000 and max(sizes.values()) < 3000 / 4
+
+
 def test_the_latest_row_is_kept_whole_with_its_nulls(spark):
     table = local_table(spark, [("a", 1, 5), ("a", 2, None), (None, 1, 7), (None, 3, 8)], SCHEMA)
     last = ordering.latest_per_key(table, ["key"], ["position"])
