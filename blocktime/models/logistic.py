@@ -213,7 +213,7 @@ def backtest_by_quarter(
     """Fit a model on everything before each quarter, and judge its decisions in that quarter.
 
     Gives one row per quarter that has flights and whose earlier flights show both labels. All
-    quarters are fitted together, in the same passes.
+    quarters are fitted together, in the same passes, starting from the model of the first.
     """
     dated = labelled.where("fl_date IS NOT NULL")
     quarter = F.year("fl_date") * 4 + F.quarter("fl_date") - 1
@@ -226,7 +226,7 @@ def backtest_by_quarter(
             rows, ontime_rows = rows + own.rows, ontime_rows + own.ontime_rows
         with cached(_running_cells(cells, max(earlier, default=0))) as running:
             training = running.withColumn("group", F.explode(F.sequence("first", "last")))
-            fits = _solve(training, earlier, features)
+            fits = _solve(training, earlier, features, _first_model(running, earlier, features))
         evaluated = _evaluate(cells, fits, len(features), threshold)
 
     weights = ", ".join(f"w_{name} double" for name in features)
@@ -261,6 +261,18 @@ def _running_cells(cells: DataFrame, last_group: int) -> DataFrame:
     return spans.where(F.col("first") <= F.col("last")).drop("group")
 
 
+def _first_model(
+    running: DataFrame, groups: dict[int, _Group], features: Sequence[str]
+) -> Model | None:
+    """The model of the first group, which has the fewest cells and lies near all later ones."""
+    if len(groups) < 2:
+        return None
+    first = min(groups)
+    own = running.where(F.lit(first).between(F.col("first"), F.col("last")))
+    cells = own.withColumn("group", F.lit(first))
+    return _solve(cells, {first: groups[first]}, features)[first].model
+
+
 def _evaluate(
     cells: DataFrame, fits: dict[int, LogisticFit], width: int, threshold: float
 ) -> list[Row]:

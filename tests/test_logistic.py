@@ -109,7 +109,7 @@ def test_a_long_backtest_sees_each_input_once_per_quarter(spark, monkeypatch):
 
     monkeypatch.setattr(logistic, "_solve", counting)
     quarters, frame = records(backtest_by_quarter(flights)), flights.toPandas()
-    assert len(quarters) == 39 and handled == [39 * 30]
+    assert len(quarters) == 39 and handled == [30, 39 * 30]
     for row in quarters:
         _assert_optimal(row, frame[frame["fl_date"] < row["quarter_start"]])
 
