@@ -14,6 +14,7 @@ from blocktime.operators.events import events_with_rejects, expand_events, mask_
 from blocktime.operators.feed import encode_messages
 from blocktime.operators.flight_times import check_flights, normalize_flight_times
 from blocktime.operators.frames import spread
+from blocktime.session import session_settings
 from blocktime.sinks.events import (
     events_between,
     read_event_files,
@@ -32,6 +33,9 @@ from blocktime.sinks.topics import (
 from blocktime.sources.airports import read_zoned_airports
 from blocktime.sources.flight_lines import parse_flight_lines, read_json_lines
 
+# Stored flights unpack to some forty times their size in events, which a task holds to shuffle them.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def flights_to_events(
     spark: SparkSession,
@@ -70,7 +74,8 @@ def backfill_events(
 ) -> DataFrame:
     """Build the time-ordered event table of a whole flight table, and return it."""
     events = mask_future_fields(expand_events(normalize_flight_times(flights, airports)), masks)
-    return write_event_table(events, f"{output}/event_table")
+    with session_settings(flights.sparkSession, _SMALL_SPLITS):
+        return write_event_table(events, f"{output}/event_table")
 
 
 def export_feed(

@@ -4,6 +4,7 @@ A plain window sorts a whole group in one task. Here a group is first cut into c
 Tasks work inside blocks, and only one summary row per block is carried from block to block.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -20,6 +21,12 @@ _KEY = "_key"
 # The low bits of a generated id count the rows of its partition.
 _IDS_PER_PARTITION = 1 << 33
 
+# A task sorts this many rows of some hundred bytes in memory, without spilling.
+RANGE_ROWS = 400_000
+
+# With this many sampled keys for each, ranges differ in size by about a tenth.
+_SAMPLE_PER_RANGE = 200
+
 
 def _add(earlier: Column, own: Column) -> Column:
     return F.coalesce(earlier + own, earlier, own)
@@ -69,32 +76,49 @@ def running(
     return joined.withColumns(results).drop(_GROUP, _BLOCK)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, range_rows: int = RANGE_ROWS
+) -> DataFrame:
     """Sort the rows by ascending values, nulls first, and number them from 1 without gaps.
 
+    A task sorts one range of up to about ``range_rows`` rows, however many there are in all.
     The ranges and their sizes come from the sort keys alone, so whole rows are computed once,
     shuffled once and never stored. The keys must be the same each time that they are computed.
     The partitions of the result are in order, so files written from it are in order too.
     """
+    spark, block = rows.sparkSession, F.col(_BLOCK)
     keyed = rows.withColumn(_KEY, F.struct(*order))
-    keys = keyed.select(_KEY).repartitionByRange(_KEY).withColumn(_BLOCK, F.spark_partition_id())
-    # One row per shuffle partition. Equal keys share a range, so its first key delimits it exactly.
-    ranges = keys.groupBy(_BLOCK).agg(F.min(_KEY).alias("first"), F.count("*").alias("size"))
-    ranges = checkpoint(ranges.agg(F.sort_array(F.collect_list(F.struct("first", "size")))))
-    firsts, sizes = (ranges.select(ranges[0][field]) for field in ("first", "size"))
-    starts = list(accumulate(sizes.first()[0][:-1], initial=1))
+    total = max(rows.count(), 1)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fewest = min(partitions, 2 * spark.sparkContext.defaultParallelism)
+    ranges = max(fewest, math.ceil(total / range_rows))
+
+    # The sample only places the boundaries. The numbers come from exact counts of the ranges.
+    sample = keyed.select(_KEY).sample(min(1.0, ranges * _SAMPLE_PER_RANGE / total), seed=0)
+    placed = _place_in_ranges(keyed, checkpoint(sample), ranges).drop(_KEY)
+    sizes = dict(placed.groupBy(_BLOCK).count().collect())
+    starts = list(accumulate((sizes.get(index, 0) for index in range(ranges - 1)), initial=1))
+
+    ranged = placed.repartitionById(ranges, block).sortWithinPartitions(*order)
+    start = F.get(array_literal(starts, "bigint"), block)
+    number = start + F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    return ranged.withColumn(name, number).drop(_BLOCK)
+
+
+def _place_in_ranges(keyed: DataFrame, sample: DataFrame, ranges: int) -> DataFrame:
+    """Give each row the index of its range, of ranges that divide a sample of the keys evenly."""
+    cut = sample.repartitionByRange(ranges, _KEY).withColumn(_BLOCK, F.spark_partition_id())
+    # Equal keys share a range, so its first key delimits it exactly.
+    firsts = cut.groupBy(_BLOCK).agg(F.min(_KEY).alias("first"))
+    firsts = checkpoint(firsts.agg(F.sort_array(F.collect_list("first"))))
 
     # A binary search for the last range that starts at or before the key.
     placed, block = keyed.withColumn(_BLOCK, F.lit(0)), F.col(_BLOCK)
-    for bit in reversed(range((len(starts) - 1).bit_length())):
+    for bit in reversed(range((ranges - 1).bit_length())):
         later = block + (1 << bit)
         is_reached = F.get(firsts.scalar(), later) <= F.col(_KEY)
         placed = placed.withColumn(_BLOCK, F.when(is_reached, later).otherwise(block))
-
-    ranged = placed.drop(_KEY).repartitionById(len(starts), block).sortWithinPartitions(*order)
-    start = F.get(array_literal(starts, "bigint"), block)
-    number = start + F.monotonically_increasing_id() % _IDS_PER_PARTITION
-    return ranged.withColumn(name, number).drop(_BLOCK)
+    return placed
 
 
 def latest_per_key(

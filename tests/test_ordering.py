@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blocktime.operators import ordering
 from blocktime.operators.frames import local_table
+from blocktime.session import session_settings
 from tests.support import assert_rows, records, rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -70,6 +71,23 @@ def test_numbering_computes_other_columns_once_and_divides_a_hot_value(spark):
     assert computed.value == sizes.total() == 3000 and max(sizes.values()) < 3000 / 4
 
 
+def test_a_task_sorts_a_bounded_range_however_few_partitions_the_session_has(spark):
+    size = 1_500_000
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        numbered = ordering.number_rows(spark.range(size), [-F.col("id")], "place")
+        tasks = numbered.withColumn("task", F.spark_partition_id()).groupBy("task")
+        counts = rows(tasks.agg(F.count("*"), F.count_if(F.col("place") + F.col("id") == size)))
+    assert max(held for _, held, _ in counts) < 500_000
+    assert sum(held for _, held, _ in counts) == sum(right for *_, right in counts) == size
+
+
+def test_numbers_have_no_gaps_where_ties_leave_ranges_empty(spark, skewed):
+    table = local_table(spark, skewed, SCHEMA)
+    numbered = records(ordering.number_rows(table, ["value"], "place", range_rows=8))
+    expected = sorted(value for *_, value in skewed)
+    assert [(row["place"], row["value"]) for row in numbered] == list(enumerate(expected, start=1))
+
+
 def test_the_latest_row_is_kept_whole_with_its_nulls(spark):
     table = local_table(spark, [("a", 1, 5), ("a", 2, None), (None, 1, 7), (None, 3, 8)], SCHEMA)
     last = ordering.latest_per_key(table, ["key"], ["position"])
