@@ -10,7 +10,7 @@ from blocktime.domain import EVENT_TYPES, HIDDEN_FIELDS
 from blocktime.jobs.ingest import Archives, ingest_monthly_archives, ingested_flights
 from blocktime.jobs.stages import run_stages
 from blocktime.operators.airports import ZONE_COLUMNS
-from blocktime.operators.events import events_with_rejects, expand_events, mask_future_fields
+from blocktime.operators.events import events_with_rejects, expand_events
 from blocktime.operators.feed import encode_messages
 from blocktime.operators.flight_times import check_flights, normalize_flight_times
 from blocktime.operators.frames import spread
@@ -28,12 +28,12 @@ from blocktime.sinks.topics import (
     UNROUTED,
     check_destinations,
     create_destinations,
-    with_destination,
+    write_topics,
 )
 from blocktime.sources.airports import read_zoned_airports
 from blocktime.sources.flight_lines import parse_flight_lines, read_json_lines
 
-# Stored flights unpack to some forty times their size in events, which a task holds to shuffle them.
+# Stored flights make some forty times their size in events, which a task holds to shuffle them.
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
@@ -73,9 +73,9 @@ def backfill_events(
     masks: Mapping[str, Sequence[str]] = HIDDEN_FIELDS,
 ) -> DataFrame:
     """Build the time-ordered event table of a whole flight table, and return it."""
-    events = mask_future_fields(expand_events(normalize_flight_times(flights, airports)), masks)
+    events = expand_events(normalize_flight_times(flights, airports))
     with session_settings(flights.sparkSession, _SMALL_SPLITS):
-        return write_event_table(events, f"{output}/event_table")
+        return write_event_table(events, f"{output}/event_table", masks=masks)
 
 
 def export_feed(
@@ -99,13 +99,13 @@ def events_to_feed(
 ) -> DataFrame:
     """Deliver a time range of stored events by type, and return the messages as read back.
 
-    This is a pruned scan and a write, with no shuffle and no state. A rerun replaces the delivery.
+    It is a pruned scan and a write, with no shuffle, sort or state. A rerun replaces the delivery.
     ``delivered.json`` reports how many messages of each type reached their destination.
     """
     spark = event_table.sparkSession
     check_destinations(destinations)
     messages = encode_messages(events_between(event_table, start, end))
-    written = write_parquet(with_destination(messages, destinations), f"{output}/topics", "topic")
+    written = write_topics(messages, destinations, output)
     create_destinations(spark, destinations, output)
     counts = written.where(written.topic != UNROUTED).groupBy("event_type").count().collect()
     report = dict.fromkeys(EVENT_TYPES, 0) | dict(counts)

@@ -1,6 +1,6 @@
 """The two stored forms of flight events: JSON lines by type, and a time-ordered table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from blocktime.domain import REJECT_REASON
 from blocktime.functions.clocks import utc_date
 from blocktime.functions.json_values import json_payload
-from blocktime.operators.events import event_stage
+from blocktime.operators.events import event_stage, mask_future_fields
 from blocktime.operators.ordering import number_rows
 from blocktime.schemas import FLIGHT_EVENT, ddl, upper_case
-from blocktime.sinks.files import replacing, write_parquet
+from blocktime.sinks.files import replacing, write_compact_parquet
 from blocktime.sinks.quarantine import QUARANTINED
 
 DESTINATION = "destination"
@@ -46,20 +46,26 @@ def read_event_files(
     return lines.where(F.col(DESTINATION) != QUARANTINED).drop(DESTINATION).toDF(*columns)
 
 
-def write_event_table(events: DataFrame, path: str, key: str = "flight_id") -> DataFrame:
+def write_event_table(
+    events: DataFrame,
+    path: str,
+    key: str = "flight_id",
+    masks: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
     """Number events in time order as ``event_no``, write them in that order and read them back.
 
     The table has a folder per UTC month. Within a month, each file covers a stretch of time of
-    its own, so Parquet statistics skip the rest.
+    its own, so Parquet statistics skip the rest. The fields in ``masks`` are hidden only after the
+    shuffle, in which the events of a flight then compress to little more than one row.
     """
     order = ["event_time", key, event_stage(F.col("event_type"))]
     table = (
-        number_rows(events, order, "event_no")
+        mask_future_fields(number_rows(events, order, "event_no"), masks or {})
         .withColumn("event_date", utc_date(F.col("event_time")))
         .withColumn("event_month", F.trunc("event_date", "month"))
         .sortWithinPartitions("event_month", "event_no")
     )
-    return write_parquet(table, path, "event_month")
+    return write_compact_parquet(table, path, "event_month", rising=["event_time"])
 
 
 def events_between(table: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:

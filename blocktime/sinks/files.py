@@ -1,11 +1,13 @@
 """Parquet, CSV and JSON output. Writing again replaces the earlier output, so reruns are safe."""
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from blocktime import storage
 from blocktime.functions.json_values import JSON_TIME_OPTIONS
+from blocktime.session import session_settings
 
 # Standard CSV: quotes are doubled, spaces are data, and only a null is written as nothing.
 CSV_DIALECT = {
@@ -18,6 +20,14 @@ CSV_DIALECT = {
 # A CSV file that may hold quoted line breaks cannot be split, so each must suit one task.
 _CSV_ROWS_PER_FILE = 2_000_000
 
+_COMPACT_PARQUET = {
+    "compression": "zstd",
+    # This version stores numbers as differences where they have no dictionary.
+    "parquet.writer.version": "v2",
+    # A task holds one row group for each file that it has open.
+    "parquet.block.size": str(32 * 1024 * 1024),
+}
+
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces earlier Spark output at the path, and refuses to replace other files.
@@ -33,12 +43,22 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a Parquet table, and return it as read back."""
-    replacing(rows, path).partitionBy(*partition_by).parquet(path)
+def write_parquet(rows: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
+    """Write a Parquet table with any options of Spark's writer, and return it as read back."""
+    replacing(rows, path).options(**options).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_compact_parquet(
+    rows: DataFrame, path: str, *partition_by: str, rising: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`write_parquet`, in less space, above all for JSON and for ``rising`` columns."""
+    as_differences = {f"parquet.enable.dictionary#{name}": "false" for name in rising}
+    times_as_numbers = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+    with session_settings(rows.sparkSession, times_as_numbers):
+        return write_parquet(rows, path, *partition_by, **_COMPACT_PARQUET, **as_differences)
+
+
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write CSV files that each have a header and no index column."""
     writer = replacing(rows, path).options(**CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from blocktime import storage
 from blocktime.domain import EVENT_TYPES
 from blocktime.operators.feed import assign_topics
+from blocktime.session import session_settings
+from blocktime.sinks.files import write_compact_parquet
 
 DESTINATIONS = {name: name for name in EVENT_TYPES}
 UNROUTED = "unrouted"
@@ -29,3 +31,16 @@ def create_destinations(spark: SparkSession, destinations: Mapping[str, str], ou
 def with_destination(messages: DataFrame, destinations: Mapping[str, str]) -> DataFrame:
     """Add each message's ``topic``, which is ``unrouted`` if it has a ``reject_reason``."""
     return assign_topics(messages, destinations).fillna({"topic": UNROUTED})
+
+
+def write_topics(messages: DataFrame, destinations: Mapping[str, str], output: str) -> DataFrame:
+    """Replace what the destinations hold by these messages, and return them as read back.
+
+    A task keeps a file open for each destination, so it need not sort its payloads by topic.
+    """
+    topics = {*destinations.values(), UNROUTED}
+    # Spark goes back to sorting as soon as the open files reach this number.
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(topics) + 1)}
+    with session_settings(messages.sparkSession, open_files):
+        routed, times = with_destination(messages, destinations), ["notify_time", "received_at"]
+        return write_compact_parquet(routed, f"{output}/topics", "topic", rising=times)

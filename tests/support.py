@@ -99,3 +99,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def physical_plan(result: DataFrame) -> str:
     """The text of the plan that Spark would start with."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def recent_plans(spark: SparkSession, count: int = 10) -> list[str]:
+    """The text of the plans that ran last, those of writes included."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    ran = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(count)
+    return [ran.apply(index).physicalPlanDescription() for index in range(ran.size())]

@@ -20,7 +20,15 @@ from blocktime.sources.tables import stream_table
 from blocktime.streaming.delivery import read_topics, route_events, stream_flight_events
 from blocktime.streaming.runtime import StreamOptions, wait_for
 from tests.builders import airport_line
-from tests.support import assert_matches_sql, assert_rows, records, rows, table_of, utc
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    recent_plans,
+    records,
+    rows,
+    table_of,
+    utc,
+)
 
 OVERNIGHT = {
     "fl_date": date(2023, 1, 15),
@@ -190,6 +198,18 @@ def test_a_range_is_delivered_once_and_reported(spark, airports, tmp_path):
     assert report == {"departed": 0, "wheelsoff": 0, "arrived": 2}
 
 
+def test_a_delivery_sorts_no_payloads_and_is_stored_compactly(spark, airports, tmp_path):
+    table = jobs.backfill_events(_flights(spark, {}, {}), airports, str(tmp_path))
+    assert jobs.events_to_feed(table, None, None, str(tmp_path)).count() == 6
+    writes = [plan for plan in recent_plans(spark) if "WriteFiles" in plan]
+    (write,) = (plan for plan in writes if f"{tmp_path}/topics" in plan)
+    assert "Sort" not in write
+    for folder in ("event_table", "topics"):
+        files = (tmp_path / folder).glob("*/part-*")
+        columns = [pq.read_metadata(file).row_group(0).column(0) for file in files]
+        assert {column.compression for column in columns} == {"ZSTD"}
+
+
 def test_three_ranges_deliver_every_stored_event(spark, sample_dir):
     expected = f"""
         SELECT event_no AS message_id,
