@@ -22,6 +22,7 @@ from blocktime.sources.archives import (
     read_members,
     read_records,
     select_archives,
+    small_batches,
 )
 
 # An archive table, or a staging folder of ZIP files.
@@ -112,7 +113,8 @@ def ingest_monthly_archives(
         endings = (F.col("file_path").endswith(name_ending(month)) for month in wanted)
         archives = archives.where(reduce(or_, endings, F.lit(False)))
 
-    return _load(archives, checkpoint(inspect_archives(archives)), output, wanted or (), fetch)
+    with small_batches(archives.sparkSession):
+        return _load(archives, checkpoint(inspect_archives(archives)), output, wanted or (), fetch)
 
 
 def _load(
@@ -175,7 +177,8 @@ def extract_members(spark: SparkSession, archives: Archives, output: str) -> Dat
     """
     if isinstance(archives, str):
         archives = read_archive_files(spark, archives)
-    parts = accepted(write_checked(read_members(archives), f"{output}/members"))
+    with small_batches(archives.sparkSession):
+        parts = accepted(write_checked(read_members(archives), f"{output}/members"))
     return parts.where("part = 0").select("archive_id", "member_name", "size_bytes", "md5")
 
 

@@ -6,6 +6,7 @@ archives themselves are never grouped.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from blocktime.functions.parsing import parse_text
 from blocktime.operators.frames import broadcast_if_small, local_table
 from blocktime.operators.ordering import latest_per_key
 from blocktime.schemas import FLIGHT_REPORT, ddl
-from blocktime.session import checkpoint
+from blocktime.session import checkpoint, session_settings
 from blocktime.sources import unzip
 
 Month = tuple[int, int]
@@ -28,6 +29,9 @@ Month = tuple[int, int]
 # An archive is named for its year and its month, which is not padded.
 _ARCHIVE_NAME = r"_([0-9]{4})_([1-9]|1[0-2])\.zip\z"
 
+# A Python worker takes on this much at a time. Parsing small members needs many times their size.
+_BATCH_BYTES = 1024 * 1024
+
 _ORIGIN = [("archive_id", pa.int64()), ("year", pa.int32()), ("month", pa.int32())]
 _BLOCKS = pa.schema(
     [*_ORIGIN, ("block", pa.int32()), ("header", pa.list_(pa.string())), ("text", pa.string())]
@@ -49,6 +53,15 @@ def name_ending(month: Month) -> str:
     return "_{:04}_{}.zip".format(*month)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Python workers get archives and their text about a megabyte at a time.
+
+    By default Spark sends up to 64 MB at once. A single row is never divided.
+    """
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}
+    return session_settings(spark, limit)
+
+
 def read_archive_files(
     spark: SparkSession, folder: str, months: Sequence[Month] | None = None
 ) -> DataFrame:
@@ -148,7 +161,7 @@ def read_records(
         return unzip.in_batches(blocks, _BLOCKS, block_bytes)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for blocks in batches:
+        for blocks in unzip.in_slices(batches, _BATCH_BYTES):
             tables, sizes = [], []
             for header, text in zip(blocks["header"].to_pylist(), blocks["text"]):
                 records, misfits = unzip.split_records(header, text.as_buffer(), fields)
@@ -204,13 +217,14 @@ def audit_archives(archives: DataFrame) -> DataFrame:
 
     The other statuses are ``misnamed``, ``unreadable`` and ``superseded``.
     """
-    catalog = checkpoint(inspect_archives(archives))
-    current = choose_fetches(catalog).select("archive_id", F.lit(True).alias("current"))
-    counts = (
-        read_records(select_archives(archives, current), {"fl_date": "string"})
-        .groupBy("archive_id")
-        .agg(F.count("*").alias("records"), F.count(REJECT_REASON).alias("bad"))
-    )
+    with small_batches(archives.sparkSession):
+        catalog = checkpoint(inspect_archives(archives))
+        current = choose_fetches(catalog).select("archive_id", F.lit(True).alias("current"))
+        counts = checkpoint(
+            read_records(select_archives(archives, current), {"fl_date": "string"})
+            .groupBy("archive_id")
+            .agg(F.count("*").alias("records"), F.count(REJECT_REASON).alias("bad"))
+        )
     is_current = F.col("current")
     status = F.when(is_current, "current").otherwise(F.coalesce(REJECT_REASON, F.lit("superseded")))
     return (

@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from typing import TextIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
 
 BLOCK_BYTES = 4 * 1024 * 1024
@@ -113,3 +114,14 @@ def in_batches(
             gathered, size = [], 0
     if gathered:
         yield pa.record_batch(list(zip(*gathered)), schema=schema)
+
+
+def in_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Divide batches whose last column is their bulk into slices of about the given size."""
+    for batch in batches:
+        start, size = 0, 0
+        for end, length in enumerate(pc.binary_length(batch.columns[-1]).to_pylist(), start=1):
+            size += length + 100
+            if size >= slice_bytes or end == batch.num_rows:
+                yield batch.slice(start, end - start)
+                start, size = end, 0

@@ -20,7 +20,7 @@ from blocktime.operators.populations import training_flights
 from blocktime.session import checkpoint
 from blocktime.sinks.quarantine import OUTCOMES
 from blocktime.sinks.tables import PartitionedTable
-from blocktime.sources.archives import choose_fetches, inspect_archives
+from blocktime.sources.archives import choose_fetches, inspect_archives, small_batches
 from blocktime.streaming.runtime import StreamOptions, each_batch
 
 
@@ -78,7 +78,8 @@ def ingest_archives(
         raise FileExistsError(f"the flight table in {output} belongs to the batch ingest")
 
     def store(arrived: DataFrame, batch: int) -> None:
-        load_archive_batch(arrived, batch, output)
+        with small_batches(arrived.sparkSession):
+            load_archive_batch(arrived, batch, output)
 
     return each_batch(archives, output, "flights", options, store)
 

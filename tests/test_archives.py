@@ -9,6 +9,7 @@ from datetime import date
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from blocktime.jobs import decisions, events, ingest, networks
 from blocktime.jobs.training_tables import archives_to_training_tables
@@ -20,6 +21,7 @@ from blocktime.plans import streams as stream_plans
 from blocktime.plans import training as training_plans
 from blocktime.schemas import FLIGHT_REPORT, MODEL_INPUTS
 from blocktime.sinks.quarantine import quarantined
+from blocktime.sources import unzip
 from blocktime.sources.archives import read_members, read_records
 from blocktime.sources.tables import FolderSource, read_table, stream_table
 from blocktime.streaming import loading
@@ -221,6 +223,32 @@ def test_records_do_not_depend_on_where_a_member_is_cut(spark, block_bytes):
     )
 
 
+# Made up for the tests: 100 records of 1 kB each.
+WIDE_REPORT = _report(*["A" * 1000] * 100)
+
+
+@pytest.fixture
+def little_memory(monkeypatch):
+    """Fails a task that may be sent, or holds as parsed records, more than 8 MB at once."""
+    split_records, held = unzip.split_records, []
+
+    def watched(header, block, fields):
+        held.append(pa.total_allocated_bytes())
+        sent = TaskContext.get().getLocalProperty("spark.sql.execution.arrow.maxBytesPerBatch")
+        if sent is None or max(int(sent), held[-1] - held[0]) > 8_000_000:
+            raise MemoryError("too much text at once")
+        return split_records(header, block, fields)
+
+    monkeypatch.setattr(unzip, "split_records", watched)
+
+
+@pytest.mark.usefixtures("little_memory")
+def test_many_archives_of_a_month_are_parsed_a_few_at_a_time(spark, tmp_path):
+    archives = _archives(spark, *((i, f"{i}/r_2023_1.zip", 1, WIDE_REPORT) for i in range(200)))
+    ingest.ingest_monthly_archives(spark, archives, str(tmp_path))
+    assert ingest.ingested_flights(spark, str(tmp_path)).count() == 20_000
+
+
 def test_members_are_stored_whole_whatever_their_name(spark, tmp_path):
     # The hostile member names are made up for the test.
     members = {"../../escape.txt": b"0123456789" * 3, "/etc/absolute": b"", "folder/": b""}
