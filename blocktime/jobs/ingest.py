@@ -145,8 +145,9 @@ def ingest_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     ``bad_records`` and ``arr_delay_sum`` are read back from the written table.
     """
     archives = read_archive_files(spark, folder)
-    catalog = checkpoint(inspect_archives(archives))
-    _load(archives, catalog, output, required=(), fetch="latest")
+    with small_batches(spark):
+        catalog = checkpoint(inspect_archives(archives))
+        _load(archives, catalog, output, required=(), fetch="latest")
     totals = (
         record_table(spark, output)
         .read()

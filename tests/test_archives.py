@@ -334,6 +334,15 @@ def test_a_folder_is_accounted_for_even_where_names_start_with_an_underscore(spa
     assert all((folder / name).read_bytes() == content for name, content in files.items())
 
 
+@pytest.mark.usefixtures("little_memory")
+def test_many_downloads_are_parsed_a_few_at_a_time(spark, tmp_path):
+    (tmp_path / "downloads").mkdir()
+    for desk in range(200):
+        (tmp_path / "downloads" / f"_{desk}_2023_1.zip").write_bytes(WIDE_REPORT)
+    account = ingest.ingest_folder(spark, f"{tmp_path}/downloads", f"{tmp_path}/out")
+    assert rows(account.select("status", "flights")) == [("loaded", 100)] * 200
+
+
 def test_a_named_month_without_an_archive_fails_before_writing(spark, tmp_path):
     archives = _archives(spark, (1, "r_2023_1.zip", 1, _report("AA")), (2, "r_2023_2.zip", 1, b""))
     with pytest.raises(ingest.MissingArchiveError, match="2023-02"):
