@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from blocktime import storage
 from blocktime.domain import EVENT_TYPES, HIDDEN_FIELDS
@@ -102,13 +102,13 @@ def events_to_feed(
     It is a pruned scan and a write, with no shuffle, sort or state. A rerun replaces the delivery.
     ``delivered.json`` reports how many messages of each type reached their destination.
     """
-    spark = event_table.sparkSession
+    spark, delivered = event_table.sparkSession, Observation()
     check_destinations(destinations)
     messages = encode_messages(events_between(event_table, start, end))
-    written = write_topics(messages, destinations, output)
+    written = write_topics(messages, destinations, output, delivered)
     create_destinations(spark, destinations, output)
-    counts = written.where(written.topic != UNROUTED).groupBy("event_type").count().collect()
-    report = dict.fromkeys(EVENT_TYPES, 0) | dict(counts)
+    counts = {name: count for name, count in delivered.get.items() if count}
+    report = dict.fromkeys(EVENT_TYPES, 0) | counts
     storage.write_json(spark, f"{output}/delivered.json", report)
     return written
 

@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.literals import array_literal
@@ -27,6 +27,9 @@ RANGE_ROWS = 400_000
 # With this many sampled keys for each, ranges differ in size by about a tenth.
 _SAMPLE_PER_RANGE = 200
 
+# The share of keys that is sampled while they are counted. Only small ranges need a larger one.
+_SAMPLE_SHARE = 0.01
+
 
 def _add(earlier: Column, own: Column) -> Column:
     return F.coalesce(earlier + own, earlier, own)
@@ -88,14 +91,18 @@ def number_rows(
     """
     spark, block = rows.sparkSession, F.col(_BLOCK)
     keyed = rows.withColumn(_KEY, F.struct(*order))
-    total = max(rows.count(), 1)
+    keys, seen = keyed.select(_KEY), Observation()
+    sample = checkpoint(keys.observe(seen, F.count("*").alias("n")).sample(_SAMPLE_SHARE, seed=0))
+    total = max(seen.get["n"], 1)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fewest = min(partitions, 2 * spark.sparkContext.defaultParallelism)
     ranges = max(fewest, math.ceil(total / range_rows))
+    needed_share = min(1.0, ranges * _SAMPLE_PER_RANGE / total)
+    if needed_share > _SAMPLE_SHARE:
+        sample = checkpoint(keys.sample(needed_share, seed=0))
 
     # The sample only places the boundaries. The numbers come from exact counts of the ranges.
-    sample = keyed.select(_KEY).sample(min(1.0, ranges * _SAMPLE_PER_RANGE / total), seed=0)
-    placed = _place_in_ranges(keyed, checkpoint(sample), ranges).drop(_KEY)
+    placed = _place_in_ranges(keyed, sample, ranges).drop(_KEY)
     sizes = dict(placed.groupBy(_BLOCK).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(ranges - 1)), initial=1))
 

@@ -3,7 +3,8 @@
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from blocktime import storage
 from blocktime.domain import EVENT_TYPES
@@ -33,14 +34,25 @@ def with_destination(messages: DataFrame, destinations: Mapping[str, str]) -> Da
     return assign_topics(messages, destinations).fillna({"topic": UNROUTED})
 
 
-def write_topics(messages: DataFrame, destinations: Mapping[str, str], output: str) -> DataFrame:
+def write_topics(
+    messages: DataFrame,
+    destinations: Mapping[str, str],
+    output: str,
+    delivered: Observation | None = None,
+) -> DataFrame:
     """Replace what the destinations hold by these messages, and return them as read back.
 
     A task keeps a file open for each destination, so it need not sort its payloads by topic.
+    The same write counts into ``delivered`` the messages of each type that reach a destination.
     """
+    routed, times = with_destination(messages, destinations), ["notify_time", "received_at"]
+    if delivered is not None:
+        sent_type = F.when(F.col("topic") != UNROUTED, F.col("event_type"))
+        types = sorted({*EVENT_TYPES, *destinations})
+        counts = [F.count_if(sent_type == name).alias(name) for name in types]
+        routed = routed.observe(delivered, *counts)
     topics = {*destinations.values(), UNROUTED}
     # Spark goes back to sorting as soon as the open files reach this number.
     open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(topics) + 1)}
     with session_settings(messages.sparkSession, open_files):
-        routed, times = with_destination(messages, destinations), ["notify_time", "received_at"]
         return write_compact_parquet(routed, f"{output}/topics", "topic", rising=times)

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from blocktime.domain import CLOCKS
+from blocktime.domain import CLOCKS, EVENT_TYPES
 from blocktime.jobs import events as jobs
 from blocktime.operators import flight_times
 from blocktime.operators.feed import decode_payloads
@@ -198,6 +198,33 @@ def test_a_range_is_delivered_once_and_reported(spark, airports, tmp_path):
     assert report == {"departed": 0, "wheelsoff": 0, "arrived": 2}
 
 
+def test_a_delivery_is_counted_without_reading_it_back(spark, airports, tmp_path):
+    table = jobs.backfill_events(_flights(spark, {}, {}), airports, str(tmp_path))
+    jobs.events_to_feed(table, None, None, str(tmp_path))
+    (only,) = (plan for plan in recent_plans(spark) if f"{tmp_path}/topics" in plan)
+    assert "WriteFiles" in only
+    assert json.loads((tmp_path / "delivered.json").read_text()) == dict.fromkeys(EVENT_TYPES, 2)
+
+
+def test_the_report_counts_repeats_and_other_types_but_nothing_unrouted(spark, airports, tmp_path):
+    flights = _flights(spark, {}, {"flight_id": 0}, {"flight_id": None})
+    table = jobs.backfill_events(flights, airports, str(tmp_path))
+    retyped = table.replace({"departed": None, "wheelsoff": "gate.change"}, subset="event_type")
+    destinations = dict.fromkeys(["departed", "arrived", "gate.change", "unused"], "all")
+    sent = jobs.events_to_feed(retyped, None, None, str(tmp_path), destinations)
+    assert_rows(sent.groupBy("topic").count(), [("all", 6), ("unrouted", 3)])
+    report = json.loads((tmp_path / "delivered.json").read_text())
+    assert report == {"departed": 0, "wheelsoff": 0, "arrived": 3, "gate.change": 3}
+
+
+@pytest.mark.parametrize("size", [0, 1])
+def test_an_empty_table_or_range_reports_no_messages(spark, airports, tmp_path, size):
+    flights = _flights(spark, *[{}] * size).repartition(2)
+    table = jobs.backfill_events(flights, airports, str(tmp_path))
+    assert jobs.events_to_feed(table, utc("2024-01-01"), None, str(tmp_path)).isEmpty()
+    assert json.loads((tmp_path / "delivered.json").read_text()) == dict.fromkeys(EVENT_TYPES, 0)
+
+
 def test_a_delivery_sorts_no_payloads_and_is_stored_compactly(spark, airports, tmp_path):
     table = jobs.backfill_events(_flights(spark, {}, {}), airports, str(tmp_path))
     assert jobs.events_to_feed(table, None, None, str(tmp_path)).count() == 6

@@ -71,6 +71,21 @@ def test_numbering_computes_other_columns_once_and_divides_a_hot_value(spark):
     assert computed.value == sizes.total() == 3000 and max(sizes.values()) < 3000 / 4
 
 
+def test_numbering_counts_and_samples_the_rows_in_one_pass(spark):
+    size, read = 100_000, spark.sparkContext.accumulator(0)
+
+    def counting(ids):
+        read.add(len(ids))
+        return ids.is_valid()
+
+    table = spark.range(size).where(F.arrow_udf(counting, "boolean")("id"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        numbered = rows(ordering.number_rows(table, [-F.col("id")], "place"))
+    assert numbered == [(value, size - value) for value in range(size)]
+    # The other two passes count the ranges and shuffle the rows.
+    assert read.value == 3 * size
+
+
 def test_a_task_sorts_a_bounded_range_however_few_partitions_the_session_has(spark):
     size = 1_500_000
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
