recent_airport_delays: shuffle once for each end of a flight

Symptom: The query shuffled more than ten times the size of its input.
Evidence: On 1.6 million flights (0.04 GB) it wrote and read 454 MB: 93 MB to total each second, 219 MB to copy every total into two periods, and 142 MB to join the totals back to the take-offs.
Fix: Take-offs are sorted in among the events and read their figures from the window, in partitions sized by the flight count; only a period's last window is copied, and crowded periods are totalled per second and divided among tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1561 -> 889 s, shuffle 4.36 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 369 -> 68 MB; at 6 GB of input CPU 4614 -> 4118 s, shuffle 21.06 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 1346 -> 657 s, shuffle 4.40 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 369 -> 68 MB.

@@ -1,58 +1,123 @@
 """What was known at a flight's take-off about the delays at both of its airports.
 
-Flights are never paired. Events and take-offs are reduced to one row per airport and second, and
-time is cut into periods of the window's length. A window lies within its own period and the one
-before, so a task sorts at most two periods of seconds, however busy an airport is.
+Flights are never paired. Take-offs are sorted in among an airport's events and read their figures
+from a window, so each end of a flight costs one shuffle. Time is cut into periods, and a crowded
+period into parts, so the rows that must share a task are bounded, however busy an airport is.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from blocktime.operators.frames import broadcast_if_small
+from blocktime.operators.sampling import keyed_shard
 from blocktime.session import checkpoint
 
+# An airport's period is crowded if it has more events and take-offs than this.
+PART_ROWS = 50_000
+
+# A task sorts the take-offs and events of about this many flights, however many there are in all.
+_FLIGHTS_PER_TASK = 125_000
+
+# The events of a period's last window are copied to the next, so longer periods copy fewer.
+_WINDOWS_PER_PERIOD = 24
+
+_GROUP = ["period", "airport"]
+
 
-def recent_airport_delays(flights: DataFrame, minutes: int = 60) -> DataFrame:
+def recent_airport_delays(
+    flights: DataFrame, minutes: int = 60, part_rows: int = PART_ROWS
+) -> DataFrame:
     """For each UTC flight with a take-off, the other flights' delays in the minutes before it.
 
     Gives the number and mean delay of departures at its origin and of arrivals at its destination.
     The window includes its start but not the take-off. A null or empty code matches nothing.
     """
+    length, seen = 60 * minutes, Observation()
     times = {name: F.unix_seconds(name) for name in ("dep_time", "wheels_off", "arr_time")}
     narrow = flights.select("flight_id", "origin", "dest", "dep_delay", "arr_delay", *times)
-    narrow = checkpoint(narrow.withColumns(times))
-    take_offs, figures = narrow.where("wheels_off IS NOT NULL"), []
-    for airport, events, end in (("origin", "departures", "dep"), ("dest", "arrivals", "arr")):
-        time, delay = f"{end}_time", f"{end}_delay"
-        totals = _window_totals(narrow, airport, time, delay, 60 * minutes)
-        take_offs = take_offs.join(totals, [airport, "wheels_off"], "left")
-        own = F.when((F.col("wheels_off") - F.col(time)).between(1, 60 * minutes), F.col(delay))
-        count = F.col(f"{airport}_count") - own.isNotNull().cast("int")
-        total = F.col(f"{airport}_total") - F.coalesce(own, F.lit(0))
-        figures.append(F.coalesce(count, F.lit(0)).alias(f"{airport}_{events}"))
-        figures.append(F.try_divide(total, count).alias(f"{airport}_{delay}"))
-    event_time = F.timestamp_seconds("wheels_off").alias("event_time")
+    narrow = narrow.withColumns(times).fillna("", ["origin", "dest"])
+    narrow = checkpoint(narrow.observe(seen, F.count("*").alias("n")))
+    cores = flights.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(seen.get["n"] / _FLIGHTS_PER_TASK))
+    crowded = broadcast_if_small(_crowded_periods(narrow, length, part_rows))
+
+    take_offs = narrow.where("wheels_off IS NOT NULL").select(
+        *("flight_id", "origin", "dest", F.col("wheels_off").alias("second")),
+        *(_own_delay(end, length).alias(f"own_{end}") for end in ("dep", "arr")),
+    )
+    figures = []
+    for airport, kind, end in (("origin", "departures", "dep"), ("dest", "arrivals", "arr")):
+        events = narrow.select(airport, f"{end}_time", f"{end}_delay")
+        events = events.toDF("airport", "second", "delay")
+        take_offs = take_offs.withColumnRenamed(airport, "airport")
+        totals = _window_totals(take_offs, events, crowded, length, tasks)
+        own = F.col(f"own_{end}")
+        count = F.col("count") - own.isNotNull().cast("int")
+        total = F.col("total") - F.coalesce(own, F.lit(0))
+        added = {
+            f"{airport}_{kind}": F.coalesce(count, F.lit(0)),
+            f"{airport}_{end}_delay": F.try_divide(total, count),
+        }
+        take_offs = totals.withColumns(added).drop("airport", "count", "total")
+        figures.extend(added)
+    event_time = F.timestamp_seconds("second").alias("event_time")
     return take_offs.select("flight_id", event_time, *figures)
 
 
+def _own_delay(end: str, length: int) -> Column:
+    """A flight's delay at one end, if that event lies in the window before its own take-off."""
+    is_in_window = (F.col("wheels_off") - F.col(f"{end}_time")).between(1, length)
+    return F.when(is_in_window, F.col(f"{end}_delay"))
+
+
+def _period(second: Column, length: int) -> Column:
+    return F.floor(second / (_WINDOWS_PER_PERIOD * length))
+
+
+def _in_periods(events: DataFrame, length: int) -> DataFrame:
+    """Each event once for every ``period`` in which a take-off could see it."""
+    first, last = (_period(F.col("second") + lag, length) for lag in (0, length))
+    return events.withColumn("period", F.explode(F.sequence(first, last)))
+
+
+def _crowded_periods(flights: DataFrame, length: int, part_rows: int) -> DataFrame:
+    """The periods in which an airport is crowded, each with the number of ``parts`` it needs."""
+    pairs = "origin, dep_time, origin, wheels_off, dest, wheels_off, dest, arr_time"
+    moments = flights.selectExpr(f"stack(4, {pairs}) AS (airport, second)")
+    parts = F.ceil(F.count("*") / part_rows).alias("parts")
+    return _in_periods(moments, length).groupBy(*_GROUP).agg(parts).where("parts > 1")
+
+
 def _window_totals(
-    flights: DataFrame, airport: str, time: str, delay: str, length: int
+    take_offs: DataFrame, events: DataFrame, crowded: DataFrame, length: int, tasks: int
 ) -> DataFrame:
-    """The count and sum of an airport's delays in the seconds before each of its take-off times."""
-    event = f"struct({time} AS second, {delay} AS delay, false AS asks)"
-    take_off = "struct(wheels_off AS second, double(NULL) AS delay, true AS asks)"
-    seconds = (
-        flights.where(F.col(airport) != "")
-        .selectExpr(airport, f"inline(array({event}, {take_off}))")
-        .where("second IS NOT NULL")
-        .groupBy(airport, "second")
-        .agg(F.count("delay").alias("n"), F.sum("delay").alias("sum"), F.max("asks").alias("asks"))
+    """Add the ``count`` and ``total`` of the airport's delays in the seconds before each take-off.
+
+    The take-offs of a crowded period are dealt over its parts. Its events are reduced to one row
+    per second, and every part gets those rows.
+    """
+    events = _in_periods(events.where("airport != '' AND delay IS NOT NULL"), length)
+    single = events.join(crowded, _GROUP, "anti").withColumns({"n": F.lit(1), "part": F.lit(0)})
+    reduced = (
+        events.join(crowded, _GROUP)
+        .groupBy(*_GROUP, "parts", "second")
+        .agg(F.count("*").alias("n"), F.sum("delay").alias("delay"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .drop("parts")
+    )
+    dealt = (
+        take_offs.withColumn("period", _period(F.col("second"), length))
+        .join(crowded, _GROUP, "left")
+        .withColumn("part", keyed_shard(0, F.coalesce("parts", F.lit(1)), "flight_id"))
     )
-    own_period = F.floor(F.col("second") / length)
-    before = Window.partitionBy(airport, "period").orderBy("second").rangeBetween(-length, -1)
+    before = Window.partitionBy(*_GROUP, "part").orderBy("second").rangeBetween(-length, -1)
+    is_take_off = F.col("n").isNull()
     return (
-        seconds.withColumn("period", F.explode(F.array(own_period, own_period + 1)))
-        .withColumns({"n": F.sum("n").over(before), "sum": F.sum("sum").over(before)})
-        .where(F.col("asks") & (F.col("period") == own_period))
-        .select(airport, "second", "n", "sum")
-        .toDF(airport, "wheels_off", f"{airport}_count", f"{airport}_total")
+        dealt.unionByName(single.unionByName(reduced), allowMissingColumns=True)
+        .repartition(tasks, *_GROUP, "part")
+        .withColumns({"count": F.sum("n").over(before), "total": F.sum("delay").over(before)})
+        .where(is_take_off)
+        .select(*take_offs.columns, "count", "total")
     )
